@@ -1,0 +1,86 @@
+"""All-time totals in Spark's own state store, for when the routed messages are not wanted.
+
+There is no watermark: a message counts however late it is, and no total ever expires.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from tallyrail.catalog import job
+from tallyrail.flows import INVALID, PAYMENTS, SALES, Flow
+from tallyrail.functions.times import moment, utc_now
+from tallyrail.operators.routing import judge_messages
+from tallyrail.operators.totals import message_totals
+from tallyrail.sources.tables import MESSAGE_SCHEMA
+from tallyrail.sources.warehouse import Commit, Table
+from tallyrail.streaming.playback import Playback
+from tallyrail.streaming.runner import Run, start, start_commits
+
+BALANCE_CHANGES = Table(
+    "balance_changes", "change_id bigint, saved_at timestamp_ntz, account_id string, balance bigint"
+)
+
+
+def start_totals(messages: DataFrame, run: Run, flow: Flow) -> list[StreamingQuery]:
+    """Keep a flow's store as streaming state, and quarantine the invalid messages beside it."""
+    spark = messages.sparkSession
+    totals = message_totals(messages, flow).writeStream.outputMode("update").format("noop")
+    invalid = judge_messages(messages, flow).where(F.col("verdict") == INVALID)
+    aside = run.part(flow.quarantine_topic)
+    quarantine = invalid.select(*messages.columns, "reason").writeStream.format("parquet")
+    return [
+        start(spark, totals, run.part(flow.store), flow.store),
+        start(spark, quarantine.option("path", aside.output), aside, flow.quarantine_topic),
+    ]
+
+
+def read_totals(spark: SparkSession, run: Run, flow: Flow) -> DataFrame:
+    """The store of ``start_totals`` as of its last batch, over all state partitions."""
+    state = spark.read.load(run.part(flow.store).progress, format="statestore")
+    return state.select("key.*", "value.*").toDF(flow.store_key, flow.store_value)
+
+
+def read_quarantine(spark: SparkSession, run: Run, flow: Flow) -> DataFrame:
+    """The messages that ``start_totals`` has set aside, with their reasons."""
+    reader = spark.read.schema(f"{MESSAGE_SCHEMA}, reason string")
+    return reader.parquet(run.part(flow.quarantine_topic).output)
+
+
+def start_change_feed(messages: DataFrame, run: Run) -> StreamingQuery:
+    """After each batch, publish the new balance of every account that has sent in it, once.
+
+    All the rows of a batch share a ``change_id``, and an account's highest gives its balance.
+    """
+
+    def publish(commit: Commit, balances: DataFrame) -> None:
+        stamp = {"change_id": F.lit(commit.number), "saved_at": moment(utc_now())}
+        commit.append(BALANCE_CHANGES, balances.withColumns(stamp))
+
+    balances = message_totals(messages, PAYMENTS)
+    return start_commits(balances, run, BALANCE_CHANGES.name, publish, "update")
+
+
+@job
+def payments_stream_balances(spark: SparkSession, tables: str) -> DataFrame:
+    """Keep each account's sum of sent pounds current from the payment topic, across a restart."""
+    return _streamed_totals(spark, tables, PAYMENTS)
+
+
+@job
+def sales_stream_totals(spark: SparkSession, tables: str) -> DataFrame:
+    """Keep each sales type's net total current from the sales topic, across a restart."""
+    return _streamed_totals(spark, tables, SALES)
+
+
+@job
+def balance_stream_change_feed(spark: SparkSession, tables: str) -> DataFrame:
+    """The balance changes published as the payment stream advances, one per account and batch."""
+    playback = Playback(spark, tables, PAYMENTS.messages_table)
+    return playback.play(start_change_feed).read(BALANCE_CHANGES)
+
+
+def _streamed_totals(spark: SparkSession, tables: str, flow: Flow) -> DataFrame:
+    playback = Playback(spark, tables, flow.messages_table)
+    playback.play(lambda messages, run: start_totals(messages, run, flow))
+    return read_totals(spark, playback.run, flow)
