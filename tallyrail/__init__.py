@@ -1,5 +1,5 @@
 """Payment and sales event processing on Apache Spark, in batch and as streams."""
 
-from tallyrail.flows import PAYMENTS, SALES, Flow, PaymentFlow, SalesFlow
+from tallyrail.flows import FLOWS, PAYMENTS, SALES, Flow, PaymentFlow, SalesFlow
 
-__all__ = ["PAYMENTS", "SALES", "Flow", "PaymentFlow", "SalesFlow"]
+__all__ = ["FLOWS", "PAYMENTS", "SALES", "Flow", "PaymentFlow", "SalesFlow"]

@@ -30,7 +30,8 @@ def split_branches(events: DataFrame, flow: Flow) -> DataFrame:
     A label stands in for a frame per branch, which would scan the input once for each.
     """
     taken = events.where(flow.has_branch() & ~flow.cannot_adjust())
-    return taken.withColumn("branch", F.lower(flow.branch_code()))
+    adjusted, plain = flow.adjusted_branch.lower(), flow.plain_branch.lower()
+    return taken.withColumn("branch", F.when(flow.is_adjusted(), adjusted).otherwise(plain))
 
 
 def merge_branches(events: DataFrame, flow: Flow) -> DataFrame:

@@ -7,12 +7,15 @@
 All three change in one commit, so the store always agrees with the topics.
 """
 
+from typing import Self
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyrail.flows import Flow
 from tallyrail.operators.journal import JOURNAL_SCHEMA
 from tallyrail.operators.totals import sum_by_key
+from tallyrail.sources.scratch import new_folder
 from tallyrail.sources.tables import POSITION
 from tallyrail.sources.warehouse import Commit, Table, Warehouse, add_up
 
@@ -59,6 +62,11 @@ class FlowOutputs:
         self.flow = flow
         self.warehouse = Warehouse(spark, folder)
 
+    @classmethod
+    def fresh(cls, spark: SparkSession, flow: Flow) -> Self:
+        """Empty outputs in a new folder within the shared one."""
+        return cls(spark, new_folder(spark, flow.name), flow)
+
     def entries(self, *topics: str) -> DataFrame:
         """The journal entries of some topics. Only their folders are read."""
         return self.warehouse.read(TOPICS).where(F.col("topic").isin(*topics))
@@ -87,6 +95,11 @@ class FlowOutputs:
         """The store."""
         return self.warehouse.read(store_table(self.flow))
 
+    def total_of(self, key: str) -> int | None:
+        """One key's total, or None if it has none. For many keys, use ``look_up``."""
+        entry = self.totals().where(F.col(self.flow.store_key) == key).first()
+        return entry[self.flow.store_value] if entry else None
+
     def positions(self) -> DataFrame:
         """Per input partition, the highest offset consumed and the number of messages."""
         return self.warehouse.read(POSITIONS)

@@ -9,6 +9,7 @@ from tallyrail.operators.codec import decode
 from tallyrail.operators.journal import as_messages
 from tallyrail.operators.routing import judge_messages
 from tallyrail.operators.totals import topic_totals
+from tallyrail.outputs import FlowOutputs
 from tallyrail.plans.inputs import read_events, read_messages
 from tallyrail.plans.replay import replay
 from tallyrail.sources.scratch import new_folder
@@ -102,6 +103,6 @@ def _as_text(messages: DataFrame) -> DataFrame:
 
 
 def _producer_to_consumer(spark: SparkSession, tables: str, flow: Flow) -> DataFrame:
-    outputs = replay(_publish(spark, tables, flow), flow, new_folder(spark, flow.name))
+    outputs = replay(_publish(spark, tables, flow), FlowOutputs.fresh(spark, flow))
     arrived = decode(outputs.routed(), flow).withColumnRenamed(flow.amount_column, "amount")
     return topic_totals(arrived, flow.output_topics)

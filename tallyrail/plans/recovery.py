@@ -142,7 +142,7 @@ def payments_backfill_balances(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _replayed(spark: SparkSession, tables: str) -> FlowOutputs:
-    return replay(read_messages(spark, tables, PAYMENTS), PAYMENTS, new_folder(spark, "payments"))
+    return replay(read_messages(spark, tables, PAYMENTS), FlowOutputs.fresh(spark, PAYMENTS))
 
 
 def _second_chance(

@@ -25,9 +25,9 @@ RESTART_OFFSETS = Table("restart_offsets", "partition_id bigint, restart_offset
 REBUILT_BALANCES = Table("balance", "account_id string, payments bigint, balance bigint")
 
 
-def replay(messages: DataFrame, flow: Flow, folder: str) -> FlowOutputs:
+def replay(messages: DataFrame, outputs: FlowOutputs) -> FlowOutputs:
     """Rebuild a flow's topics, quarantine and store from a log, replacing any earlier ones."""
-    outputs = FlowOutputs(messages.sparkSession, folder, flow)
+    flow = outputs.flow
     with outputs.warehouse.commit() as commit:
         commit.clear(TOPICS, POSITIONS, store_table(flow))
         consume(commit, journal(judge_messages(messages, flow), flow), flow)
@@ -106,11 +106,11 @@ def outputs_reconcile(spark: SparkSession, tables: str) -> DataFrame:
     """Replay both topics and prove from the written outputs that no message or money was lost."""
 
     def replay_and_reconcile(messages: DataFrame, flow: Flow) -> DataFrame:
-        return reconcile(messages, replay(messages, flow, new_folder(spark, flow.name)))
+        return reconcile(messages, replay(messages, FlowOutputs.fresh(spark, flow)))
 
     return for_both_topics(spark, tables, replay_and_reconcile)
 
 
 def _replayed_events(spark: SparkSession, tables: str, flow: Flow) -> DataFrame:
-    outputs = replay(read_messages(spark, tables, flow), flow, new_folder(spark, flow.name))
+    outputs = replay(read_messages(spark, tables, flow), FlowOutputs.fresh(spark, flow))
     return decode(outputs.routed(), flow).select(*POSITION, "topic", "msg_key", *flow.fields)

@@ -80,7 +80,8 @@ def heavy_senders(payments: DataFrame, share: float = 0.005, error: float = 0.00
         F.count("*").alias("payments"),
         F.expr(f"approx_top_k_accumulate(account_id, {counters}) as sketch"),
     )
-    merged = sketches.agg(
+    # Grouping by a constant keeps tasks without input, on which the combine fails, out of it.
+    merged = sketches.groupBy(F.lit(True)).agg(
         F.sum("payments").alias("all_payments"),
         F.expr(f"approx_top_k_combine(sketch, {counters}) as sketch"),
     )

@@ -10,7 +10,6 @@ from tallyrail.operators.routing import judge_messages
 from tallyrail.operators.skew import join_keyed
 from tallyrail.outputs import POSITIONS, FlowOutputs, consume
 from tallyrail.plans.inputs import read_messages
-from tallyrail.sources.scratch import new_folder
 from tallyrail.sources.tables import POSITION
 from tallyrail.sources.warehouse import Table
 
@@ -76,7 +75,7 @@ def sales_stop_on_invalid(spark: SparkSession, tables: str) -> DataFrame:
 
 def _run_and_restart(spark: SparkSession, tables: str, flow: Flow) -> DataFrame:
     messages = read_messages(spark, tables, flow)
-    outputs = FlowOutputs(spark, new_folder(spark, flow.name), flow)
+    outputs = FlowOutputs.fresh(spark, flow)
     if not run_strictly(messages, outputs):
         run_strictly(messages, outputs)
     return strict_report(outputs)

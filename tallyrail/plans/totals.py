@@ -8,7 +8,6 @@ from tallyrail.flows import PAYMENTS, SALES, Flow
 from tallyrail.operators.totals import look_up, look_up_as_of, message_totals, running_totals
 from tallyrail.outputs import FlowOutputs, store_table
 from tallyrail.plans.inputs import by_sender, read_events, read_messages, read_payments, read_sales
-from tallyrail.sources.scratch import new_folder
 from tallyrail.sources.tables import read_table
 
 
@@ -29,11 +28,10 @@ def totals_by_spelling(sales: DataFrame) -> DataFrame:
     return totals.withColumn("class_total", F.sum("total").over(Window.partitionBy("sales_class")))
 
 
-def save_store(totals: DataFrame, flow: Flow, folder: str) -> FlowOutputs:
+def save_store(totals: DataFrame, outputs: FlowOutputs) -> FlowOutputs:
     """Make some totals the whole store of a flow."""
-    outputs = FlowOutputs(totals.sparkSession, folder, flow)
     with outputs.warehouse.commit() as commit:
-        commit.replace(store_table(flow), totals)
+        commit.replace(store_table(outputs.flow), totals)
     return outputs
 
 
@@ -89,7 +87,7 @@ def sales_total_lookup_as_of(spark: SparkSession, tables: str) -> DataFrame:
 
 def _answer_from_store(spark: SparkSession, tables: str, flow: Flow) -> DataFrame:
     totals = message_totals(read_messages(spark, tables, flow), flow)
-    store = save_store(totals, flow, new_folder(spark, flow.name)).totals()
+    store = save_store(totals, FlowOutputs.fresh(spark, flow)).totals()
     requests = read_table(spark, tables, flow.requests_table)
     return look_up(requests.select("request_id", flow.store_key).distinct(), store, flow)
 

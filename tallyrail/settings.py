@@ -3,7 +3,7 @@
 import re
 import tomllib
 from collections.abc import Mapping
-from dataclasses import dataclass, fields, replace
+from dataclasses import dataclass, field, fields, replace
 from pathlib import Path
 from typing import Any, Self
 
@@ -42,6 +42,7 @@ class ServiceSettings:
     sales_enabled: bool = True
     usd_to_gbp_rate: float = PAYMENTS.rate
     card_fee_rate: float = SALES.rate
+    broker_options: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         names = {key: getattr(self, key) for key in REQUIRED_SETTINGS}
@@ -60,7 +61,7 @@ class ServiceSettings:
 
     @classmethod
     def from_mapping(cls, values: Mapping[str, Any]) -> Self:
-        if unknown := sorted(set(values) - {field.name for field in fields(cls)}):
+        if unknown := sorted(set(values) - {known.name for known in fields(cls)}):
             raise SettingsError(f"unknown setting: {', '.join(unknown)}")
         return cls(**{**dict.fromkeys(REQUIRED_SETTINGS), **values})
 
@@ -77,6 +78,17 @@ class ServiceSettings:
         topics = [name for flow in FLOWS for name in (flow.inbound_topic, *flow.output_topics)]
         return cls(service_id, *topics)
 
+    def without(self, *flow_names: str) -> Self:
+        """The same settings with some flows switched off."""
+        return replace(self, **{f"{name}_enabled": False for name in flow_names})
+
+    def flow(self, name: str) -> Flow:
+        """The flow of this name, which must be switched on."""
+        for flow in self.flows():
+            if flow.name == name:
+                return flow
+        raise SettingsError(f"the {name} flow is switched off")
+
     def flows(self) -> list[Flow]:
         """The flows that are switched on, with these topic names and rates."""
         payments = replace(

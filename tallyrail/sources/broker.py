@@ -6,8 +6,9 @@ This needs Spark's Kafka connector, ``org.apache.spark:spark-sql-kafka-0-10_2.13
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tallyrail.functions.text import utf8_text
 from tallyrail.sources.tables import HEADERS_TYPE
@@ -42,17 +43,23 @@ class BrokerTopics:
 
     def read(self, spark: SparkSession, topic: str) -> DataFrame:
         """All the messages that a topic now holds."""
-        return from_records(spark.read.load(format="kafka", **self.source_options(topic)))
+        return from_records(self._load(spark.read, self.source_options(topic)))
 
     def stream(self, spark: SparkSession, topic: str) -> DataFrame:
         """A topic's messages as a stream, from the earliest on."""
         options = {**self.source_options(topic), "maxOffsetsPerTrigger": str(self.batch_messages)}
-        return from_records(spark.readStream.load(format="kafka", **options))
+        return from_records(self._load(spark.readStream, options))
 
     def publish(self, messages: DataFrame, topic: str) -> None:
         """Send messages to a topic, at least once. Returns when the broker has confirmed all."""
         options = {"kafka.acks": "all", **self.connection_options(), "topic": topic}
-        to_records(messages).write.save(format="kafka", **options)
+        self._save(to_records(messages), options)
+
+    def _load(self, reader: DataFrameReader | DataStreamReader, options: dict) -> DataFrame:
+        return reader.load(format="kafka", **options)
+
+    def _save(self, records: DataFrame, options: dict) -> None:
+        records.write.save(format="kafka", **options)
 
 
 def from_records(records: DataFrame) -> DataFrame:

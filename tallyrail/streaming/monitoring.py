@@ -1,22 +1,26 @@
 """Watching the service: how far behind it is, and how much of its input is invalid."""
 
+from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyrail.catalog import job
-from tallyrail.flows import DROPPED, INVALID, PAYMENTS, SALES
+from tallyrail.flows import DROPPED, INVALID, PAYMENTS, SALES, Flow
 from tallyrail.functions.times import epoch_micros, hour_start, moment, utc_now
 from tallyrail.operators.routing import judge_messages
 from tallyrail.operators.skew import join_keyed
 from tallyrail.outputs import FlowOutputs
 from tallyrail.plans.inputs import union_all, with_flow
+from tallyrail.settings import ServiceSettings
+from tallyrail.sources.broker import BrokerTopics
+from tallyrail.sources.topics import FolderTopics
 from tallyrail.sources.warehouse import Table, Warehouse, keep_latest
 from tallyrail.streaming.playback import Playback
 from tallyrail.streaming.runner import Run, start_upserts
-from tallyrail.streaming.service import Service, played_service
+from tallyrail.streaming.service import flow_outputs, played_service
 
 LAG_READINGS = Table(
     "lag_readings",
@@ -48,38 +52,50 @@ def partition_lag(messages: DataFrame, outputs: FlowOutputs) -> DataFrame:
     )
 
 
-def record_lag(service: Service, now: datetime | None = None) -> None:
-    """Take one reading of every partition. It works whether or not the flows are running."""
-    readings = union_all(
-        with_flow(
-            partition_lag(service.topics.read(service.spark, outputs.flow.inbound_topic), outputs),
-            outputs.flow,
-        )
-        for outputs in service.outputs()
-    )
-    with _readings(service).commit() as commit:
-        commit.append(LAG_READINGS, readings.withColumn("observed_at", moment(now or utc_now())))
+@dataclass(frozen=True)
+class LagMonitor:
+    """Compares a service's input topics with its outputs, whether or not it is running."""
 
+    spark: SparkSession
+    settings: ServiceSettings
+    topics: FolderTopics | BrokerTopics
+    output: str
 
-def lag_report(service: Service) -> DataFrame:
-    """All readings, each with its rates since the one before.
+    def record(self, now: datetime | None = None) -> None:
+        """Take one reading of every partition."""
+        readings = union_all(map(self._measure, self.settings.flows()))
+        with self._readings().commit() as commit:
+            observed_at = moment(now or utc_now())
+            commit.append(LAG_READINGS, readings.withColumn("observed_at", observed_at))
 
-    ``catch_up_per_second`` is negative while a flow falls behind. ``seconds_to_catch_up`` is then
-    null, and 0 for a flow that is level.
-    """
-    history = Window.partitionBy("flow", "partition_id").orderBy("observed_at")
-    seconds = epoch_micros("observed_at") / 1e6
-    elapsed = seconds - F.lag(seconds).over(history)
-    lag, catch_up = F.col("lag_messages"), F.col("catch_up_per_second")
-    rates = {
-        "consumed_per_second": F.try_divide(
-            F.col("consumed") - F.lag("consumed").over(history), elapsed
-        ),
-        "catch_up_per_second": F.try_divide(F.lag(lag).over(history) - lag, elapsed),
-    }
-    remaining = F.when(lag == 0, 0.0).when(catch_up > 0, lag / catch_up)
-    readings = _readings(service).read(LAG_READINGS)
-    return readings.withColumns(rates).withColumn("seconds_to_catch_up", remaining)
+    def report(self) -> DataFrame:
+        """All readings, each with its rates since the one before.
+
+        ``catch_up_per_second`` is negative while a flow falls behind. ``seconds_to_catch_up`` is
+        then null, and 0 for a flow that is level.
+        """
+        history = Window.partitionBy("flow", "partition_id").orderBy("observed_at")
+
+        def growth(figure: Column) -> Column:
+            return figure - F.lag(figure).over(history)
+
+        seconds = growth(epoch_micros("observed_at")) / 1e6
+        lag, catch_up = F.col("lag_messages"), F.col("catch_up_per_second")
+        rates = {
+            "consumed_per_second": F.try_divide(growth(F.col("consumed")), seconds),
+            "catch_up_per_second": F.try_divide(growth(-lag), seconds),
+        }
+        remaining = F.when(lag == 0, 0.0).when(catch_up > 0, lag / catch_up)
+        readings = self._readings().read(LAG_READINGS)
+        return readings.withColumns(rates).withColumn("seconds_to_catch_up", remaining)
+
+    def _measure(self, flow: Flow) -> DataFrame:
+        messages = self.topics.read(self.spark, flow.inbound_topic)
+        outputs = flow_outputs(self.spark, self.settings, self.output, flow)
+        return with_flow(partition_lag(messages, outputs), flow)
+
+    def _readings(self) -> Warehouse:
+        return Warehouse(self.spark, f"{self.output}/{self.settings.service_id}/monitor")
 
 
 def start_reject_rates(
@@ -108,11 +124,12 @@ def start_reject_rates(
 def service_lag_monitor(spark: SparkSession, tables: str) -> DataFrame:
     """Each partition's lag and catch-up rate, read before and after the flows clear a backlog."""
     playback, service = played_service(spark, tables)
+    monitor = LagMonitor(spark, service.settings, service.topics, service.run.output)
     for _ in playback.deliveries():
-        record_lag(service)
+        monitor.record()
         service.serve()
-    record_lag(service)
-    return lag_report(service)
+    monitor.record()
+    return monitor.report()
 
 
 @job
@@ -120,7 +137,3 @@ def topics_stream_reject_rate(spark: SparkSession, tables: str) -> DataFrame:
     """The hourly share of invalid messages on both topics, with the unusual hours flagged."""
     playback = Playback(spark, tables, PAYMENTS.messages_table, SALES.messages_table)
     return playback.play(start_reject_rates).read(REJECT_RATES)
-
-
-def _readings(service: Service) -> Warehouse:
-    return Warehouse(service.spark, f"{service.run.output}/{service.settings.service_id}/monitor")

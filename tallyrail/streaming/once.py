@@ -14,7 +14,6 @@ from tallyrail.operators.totals import look_up
 from tallyrail.outputs import FlowOutputs
 from tallyrail.plans.inputs import read_payments
 from tallyrail.plans.totals import balances, save_store
-from tallyrail.sources.scratch import new_folder
 from tallyrail.sources.warehouse import Commit, Table, add_up
 from tallyrail.streaming.playback import Playback
 from tallyrail.streaming.runner import Run, start_commits
@@ -79,6 +78,6 @@ def payments_stream_dedup(spark: SparkSession, tables: str) -> DataFrame:
 def balance_stream_requests(spark: SparkSession, tables: str) -> DataFrame:
     """Serve the stream of balance requests from stored balances, answering each request once."""
     totals = balances(read_payments(spark, tables))
-    store = save_store(totals, PAYMENTS, new_folder(spark, "payments"))
+    store = save_store(totals, FlowOutputs.fresh(spark, PAYMENTS))
     playback = Playback(spark, tables, PAYMENTS.requests_table)
     return playback.play(lambda requests, run: start_answering(requests, run, store)).read(ANSWERS)

@@ -51,15 +51,16 @@ class Service:
         wait_for(*self.start())
 
     def outputs(self) -> list[FlowOutputs]:
-        return service_outputs(self.spark, self.settings, self.run.output)
+        """What each enabled flow has written."""
+        flows = self.settings.flows()
+        return [flow_outputs(self.spark, self.settings, self.run.output, flow) for flow in flows]
 
 
-def service_outputs(
-    spark: SparkSession, settings: ServiceSettings, output: str
-) -> list[FlowOutputs]:
-    """What each enabled flow of a service has written under an output folder."""
-    root = f"{output}/{settings.service_id}"
-    return [FlowOutputs(spark, f"{root}/{flow.name}", flow) for flow in settings.flows()]
+def flow_outputs(
+    spark: SparkSession, settings: ServiceSettings, output: str, flow: Flow
+) -> FlowOutputs:
+    """The outputs of one of a service's flows under its output folder."""
+    return FlowOutputs(spark, f"{output}/{settings.service_id}/{flow.name}", flow)
 
 
 def summarise(outputs: FlowOutputs) -> DataFrame:
@@ -89,9 +90,9 @@ def describe(flow: Flow) -> str:
     return "\n".join([flow.name, *(f"  {stage:<8}{text}" for stage, text in stages)])
 
 
-def played_service(spark: SparkSession, tables: str, parts: int = 2) -> tuple[Playback, Service]:
+def played_service(spark: SparkSession, tables: str) -> tuple[Playback, Service]:
     """A service under the default topic names, and the playback that feeds its topics."""
-    playback = Playback(spark, tables, *(flow.messages_table for flow in FLOWS), parts=parts)
+    playback = Playback(spark, tables, *(flow.messages_table for flow in FLOWS))
     settings = ServiceSettings.with_default_topics("playback")
     return playback, Service(spark, settings, playback.topics, playback.run)
 
