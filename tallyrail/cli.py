@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from tallyrail.catalog import all_jobs
 from tallyrail.flows import FLOWS, Flow
+from tallyrail.operators.frames import union_all
 from tallyrail.operators.journal import as_messages
 from tallyrail.outputs import FlowOutputs
 from tallyrail.plans import recovery, replay, strict
-from tallyrail.plans.inputs import union_all
 from tallyrail.session import build_session
 from tallyrail.settings import ServiceSettings, SettingsError
 from tallyrail.sources.broker import BrokerTopics
@@ -98,6 +98,11 @@ def redrive(args: argparse.Namespace) -> None:
     recovery.redrive_repairable(_outputs(args))
 
 
+def backfill_rails(args: argparse.Namespace) -> None:
+    """Deliver the payments that were dropped before their rails were added to the settings."""
+    recovery.backfill_new_rails(_outputs(args))
+
+
 def jobs(_: argparse.Namespace) -> None:
     """List the jobs that run on recorded tables."""
     for name, function in all_jobs().items():
@@ -147,6 +152,7 @@ def build_parser() -> argparse.ArgumentParser:
     command("strict", run_strictly, flow, settings, source, output)
     command("reconcile", reconcile, flow, settings, source, output)
     command("redrive", redrive, settings, output).set_defaults(flow="payments")
+    command("backfill-rails", backfill_rails, settings, output).set_defaults(flow="payments")
     command("jobs", jobs)
     running = command("run", run_job)
     running.add_argument("job", choices=all_jobs(), metavar="job")

@@ -1 +1 @@
-"""Models learned from the recorded events. Each is saved, and scores from what was saved."""
+"""Models learned from the recorded events. Each is saved, so that it can score later ones."""

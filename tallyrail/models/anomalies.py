@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from tallyrail.catalog import job
 from tallyrail.flows import PAYMENTS
+from tallyrail.operators.routing import by_sender
 from tallyrail.operators.skew import join_keyed
-from tallyrail.plans.inputs import by_sender, read_payments
+from tallyrail.plans.inputs import read_payments
 from tallyrail.sources.scratch import new_folder
 from tallyrail.sources.warehouse import Table, Warehouse
 
@@ -40,11 +41,14 @@ PAYEES = Table("payees", "account_id string, payee bigint, paid bigint")
 def train(payments: DataFrame, model: Warehouse) -> None:
     """Learn and save each sender's habits, and those of all senders together."""
     traits = _traits(payments)
+    tallies = (
+        F.count_if(F.col(trait) == value).alias(name) for name, (trait, value) in _TALLIES.items()
+    )
     profiles = traits.groupBy("account_id").agg(
         F.count("*").alias("payments"),
         F.sum("size").alias("size_sum"),
         F.expr("sum(size * size) as size_squares"),
-        *(F.count_if(F.col(trait) == value).alias(name) for name, (trait, value) in _TALLIES.items()),
+        *tallies,
     )
     pairs = traits.groupBy("account_id", "payee").agg(F.count("*").alias("paid"))
     with model.commit() as commit:
@@ -65,9 +69,9 @@ def score(payments: DataFrame, model: Warehouse, *, seen_in_training: bool) -> D
     everyone = max(population["payments"], 1)
     own = int(seen_in_training)
 
-    known = _traits(payments)
+    known = traits = _traits(payments)
     for table, keys in ((PROFILES, ["account_id"]), (PAYEES, ["account_id", "payee"])):
-        known = join_keyed(known, model.read(table), keys, "left", row_id=["seq"])
+        known = join_keyed(known, model.read(table), keys, "left", row_id=["seq"], probe=traits)
     known = known.fillna(0, [*population, "paid"])
     others = F.col("payments") - own
 
@@ -82,8 +86,10 @@ def score(payments: DataFrame, model: Warehouse, *, seen_in_training: bool) -> D
         return -F.ln(pooled(times_chosen, F.element_at(F.lit(shares), chosen)))
 
     size = F.col("size")
-    mean = pooled(F.col("size_sum") - own * size, population["size_sum"] / everyone)
-    square = pooled(F.col("size_squares") - own * size * size, population["size_squares"] / everyone)
+    mean, square = (
+        pooled(F.col(total) - own * term, population[total] / everyone)
+        for total, term in (("size_sum", size), ("size_squares", size * size))
+    )
     distance = (size - mean) ** 2 / F.greatest(square - mean * mean, F.lit(MIN_SIZE_VARIANCE))
 
     is_new = F.col("paid") == own

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyrail.catalog import job
-from tallyrail.plans.inputs import by_sender, read_payments
+from tallyrail.operators.routing import by_sender
+from tallyrail.plans.inputs import read_payments
 from tallyrail.sources.scratch import materialize, new_folder
 
 FEATURES = ["log_payments", "log_size", "log_payees", "usd_share"]
@@ -46,7 +47,7 @@ def train(features: DataFrame, segments: int = 5) -> PipelineModel:
     ).fit(features)
     scaled = scaling.transform(features)
     clustering = KMeans(
-        featuresCol="_scaled", predictionCol="segment", k=segments, maxIter=200, tol=0.005
+        featuresCol="_scaled", predictionCol="segment", k=segments, maxIter=200, tol=0.001
     )
     for seed in SEEDS:
         centres = clustering.setSeed(seed).fit(scaled)

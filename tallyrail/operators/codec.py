@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tallyrail.flows import Flow
 from tallyrail.functions import json_text
-from tallyrail.functions.text import utf8_text
 
 OK = "ok"
 NO_EVENT = "no_event"
@@ -17,8 +16,8 @@ _VALUES = "_values"
 _CORRUPT = "_corrupt"
 _PARSER_OPTIONS = {**json_text.STRICT_JSON, "columnNameOfCorruptRecord": _CORRUPT}
 
-# How from_json renders values whose spelling it loses: containers, fractions, -0 and huge numbers.
-_RESPELT = r'^(?:[\[{]|-?[0-9]+\.|0$|"-?Infinity)'
+# How from_json renders the numbers whose spelling it loses: fractions, -0 and huge ones.
+_RESPELT_NUMBER = r'^(?:-?[0-9]+\.|0$|"-?Infinity)'
 
 
 def decode(messages: DataFrame, flow: Flow) -> DataFrame:
@@ -50,7 +49,8 @@ def encoded_event(flow: Flow) -> Column:
 @cache
 def _decoder(flow: Flow) -> tuple[Column, Column]:
     """The first parse of a payload, and from its result an array holding the one event."""
-    text = utf8_text(F.col("payload"))
+    # The parser and the patterns replace bad bytes themselves, which spares a validating pass.
+    text = F.col("payload").cast("string")
     values = {column: F.col(_VALUES)[name] for column, name in flow.fields.items()}
     is_object = F.col(_VALUES).isNotNull() & F.col(_VALUES)[_CORRUPT].isNull()
 
@@ -94,7 +94,9 @@ def _event(status: Column, fields: dict[str, Column]) -> Column:
 
 
 def _kept_as_spelt(value: Column) -> Column:
-    return value.isNull() | ~value.rlike(_RESPELT)
+    """Whether a parsed value surely was text. Most start with a letter and need no pattern."""
+    maybe_number = (value < "A") & value.rlike(_RESPELT_NUMBER)
+    return value.isNull() | ~(value.startswith("{") | value.startswith("[") | maybe_number)
 
 
 def _text_field(value: Column, token: Column) -> tuple[Column, Column]:

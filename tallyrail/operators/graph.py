@@ -5,25 +5,33 @@ step. Aggregations combine before they shuffle and joins salt their hot keys, so
 of all edges is shared among tasks like the rest. No loop stops before it has converged.
 """
 
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from itertools import count
 from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyrail.operators.skew import SALT, Skew, join_keyed
+from tallyrail.functions.times import epoch_micros
+from tallyrail.operators.frames import cached, union_all
+from tallyrail.operators.ordered import OrderedGroups, earlier_max
+from tallyrail.operators.skew import SALT, KeyedRows, Skew, join_keyed
 from tallyrail.sources.scratch import LoopState, materialize
 
 # This many ranking iterations run as one plan before their result is written.
-RANK_STEPS_PER_SAVE = 5
+RANK_STEPS_PER_SAVE = 4
+
+# A trace that has not ended after this many hops starts to take longer strides as well.
+HOPS_BEFORE_STRIDES = 12
 
 
 @dataclass(frozen=True)
 class Graph:
     """``vertices`` (vertex, name) and distinct directed ``edges`` (src, dst, weight).
 
-    Vertices are numbers, which join faster than names. They come in random order, on which the
-    component searches rely.
+    Vertices are numbers, which join faster than names. They come in random order, which keeps the
+    component searches short whatever the names are.
     """
 
     vertices: DataFrame
@@ -32,12 +40,16 @@ class Graph:
     @classmethod
     def of(cls, links: DataFrame) -> Self:
         """The graph of rows (src, dst, weight) between names. Repeated links add their weights."""
-        pairs = materialize(links.groupBy("src", "dst").agg(F.sum("weight").alias("weight")), "links")
+        summed = links.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
+        pairs = materialize(summed, "links")
         names = pairs.selectExpr("explode(array(src, dst)) as name").distinct()
         # The hash of a single 64-bit number is a permutation, so it cannot make two vertices equal.
         numbered = names.withColumn("vertex", F.xxhash64(F.monotonically_increasing_id()))
         vertices = materialize(numbered, "vertices")
-        return cls(vertices, materialize(relabel(pairs, vertices, "name", "vertex"), "edges"))
+        edges = label_ends(pairs, vertices, "name", "vertex").selectExpr(
+            "src_label as src", "dst_label as dst", "weight"
+        )
+        return cls(vertices, materialize(edges, "edges"))
 
     def named(self, rows: DataFrame) -> DataFrame:
         """Put the ``name`` in place of the ``vertex`` in a frame with one row per vertex."""
@@ -46,45 +58,31 @@ class Graph:
 
 def label_ends(edges: DataFrame, labels: DataFrame, key: str, label: str) -> DataFrame:
     """Add ``src_label`` and ``dst_label`` to the edges whose ends both have a label."""
+    labelled = edges
     for end in ("src", "dst"):
         of_end = labels.selectExpr(f"{key} as {end}", f"{label} as {end}_label")
-        edges = join_keyed(edges, of_end, [end], row_id=["src", "dst"])
-    return edges
-
-
-def relabel(edges: DataFrame, labels: DataFrame, key: str, label: str) -> DataFrame:
-    """Replace both ends of the edges by their labels."""
-    labelled = label_ends(edges, labels, key, label).drop("src", "dst")
-    return labelled.withColumnsRenamed({"src_label": "src", "dst_label": "dst"})
+        labelled = join_keyed(labelled, of_end, [end], row_id=["src", "dst"], probe=edges)
+    return labelled
 
 
 def connected_components(graph: Graph) -> DataFrame:
-    """Each ``vertex`` with its ``component``, ignoring direction.
+    """Each ``vertex`` with its ``component``, the least vertex joined to it in any direction.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020). Each vertex merges into the
-    least of its neighbourhood, under a fresh permutation every time. The graph shrinks by a
-    constant share per step, so even a long chain takes a logarithmic number of them.
+    Labels spread along the edges, and also as in FastSV (Zhang, Azad and Hu, 2020): a vertex hands
+    a better label to the vertex it followed before, and takes the label of the one it follows now.
+    Whole stretches of a chain thus change at once, and a thousand links take some 20 iterations.
     """
-    state = LoopState(graph.edges.sparkSession, "components")
-    edges, merges = graph.edges.select("src", "dst"), []
-    while not merges or not edges.isEmpty():
-        ends = edges.selectExpr("explode(array(src, dst)) as vertex", "least(src, dst) as lower")
-        leaders = ends.groupBy("vertex").agg(F.xxhash64(F.min("lower")).alias("leader"))
-        merges.append(state.save(f"leaders-{len(merges)}", leaders))
-        contracted = relabel(edges, merges[-1], "vertex", "leader").where("src != dst")
-        ordered = contracted.selectExpr("least(src, dst) as src", "greatest(src, dst) as dst")
-        edges = state.save("edges", ordered.distinct())
-
-    # A component is known by the step at which it became one vertex, and by that vertex.
-    components = None
-    for step, leaders in reversed(list(enumerate(merges))):
-        component = F.struct(F.lit(step).alias("step"), "leader")
-        if components is not None:
-            later = components.withColumnRenamed("vertex", "leader")
-            leaders = join_keyed(leaders, later, ["leader"], "left", row_id=["vertex"])
-            component = F.coalesce("component", component)
-        components = state.save("components", leaders.select("vertex", component.alias("component")))
-    return components
+    both_ways = graph.edges.selectExpr("stack(2, src, dst, dst, src) as (vertex, neighbour)")
+    contacts = KeyedRows(both_ways, ["vertex"], ["neighbour"])
+
+    def offers(labels: DataFrame) -> Iterable[DataFrame]:
+        changed = labels.where("changed")
+        yield contacts.join(changed).selectExpr("neighbour as vertex", "component")
+        yield changed.selectExpr("old_component as vertex", "component")
+        yield _label_of_label(labels, "component")
+
+    first = both_ways.selectExpr("vertex", "least(vertex, neighbour) as component")
+    return _lower_until_stable(first, offers).select("vertex", "component")
 
 
 def strong_components(graph: Graph) -> DataFrame:
@@ -97,47 +95,88 @@ def strong_components(graph: Graph) -> DataFrame:
     do not are cut, and all the remaining pieces are searched again at once.
     """
     state = LoopState(graph.edges.sparkSession, "strong-components")
-    edges, found = graph.edges.select("src", "dst"), None
-    while found is None or not edges.isEmpty():
+    edges, found = graph.edges.select("src", "dst"), []
+    while not found or not edges.isEmpty():
         labels = _least_relatives(edges)
-        settled = labels.where("ancestor = descendant").selectExpr("vertex", "ancestor as component")
-        found = settled if found is None else found.unionByName(settled)
+        settled = labels.where("ancestor = descendant")
+        found.append(settled.selectExpr("vertex", "ancestor as component"))
         unsettled = labels.where("ancestor != descendant")
         labelled = label_ends(edges, unsettled, "vertex", "struct(ancestor, descendant)")
-        edges = state.save("edges", labelled.where("src_label = dst_label").select("src", "dst"))
-    return found
+        uncut = state.save("uncut", labelled.where("src_label = dst_label").select("src", "dst"))
+        edges = state.save("edges", _without_loose_ends(uncut))
+    return union_all(found)
+
+
+def _without_loose_ends(edges: DataFrame) -> DataFrame:
+    """The edges between vertices that both send and receive; no other can lie on a cycle."""
+    ends = edges.selectExpr("stack(2, src, true, dst, false) as (vertex, sends)").groupBy("vertex")
+    inner = ends.agg(F.expr("min(sends) != max(sends) as is_inner")).where("is_inner")
+    return label_ends(edges, inner, "vertex", "is_inner").select("src", "dst")
 
 
 def _least_relatives(edges: DataFrame) -> DataFrame:
     """Per ``vertex``, the least ``ancestor`` and the least ``descendant``, itself included.
 
-    A vertex is reachable from the ancestor known so far and reaches the descendant known so far.
-    Taking those two as extra edges lets labels jump along long cycles instead of walking them.
+    This is the search of ``connected_components`` with direction. Ancestors spread downstream, over
+    the edges and to the descendants that a vertex knows of; descendants spread upstream likewise.
     """
-    state = LoopState(edges.sparkSession, "relatives")
-    least = [F.min("ancestor").alias("ancestor"), F.min("descendant").alias("descendant")]
-    ends = edges.selectExpr(
+    both_ways = edges.selectExpr(
+        "stack(2, src, dst, true, dst, src, false) as (vertex, neighbour, is_downstream)"
+    )
+    contacts = KeyedRows(both_ways, ["vertex"], ["neighbour"])
+
+    def offers(labels: DataFrame) -> Iterable[DataFrame]:
+        changed = labels.where("changed")
+        relatives = changed.selectExpr(
+            "*",
+            "stack(4, descendant, true, old_descendant, true, ancestor, false, old_ancestor, false)"
+            " as (neighbour, is_downstream)",
+        )
+        for reached in (contacts.join(changed), relatives):
+            yield reached.selectExpr(
+                "neighbour as vertex",
+                "if(is_downstream, ancestor, null) as ancestor",
+                "if(is_downstream, null, descendant) as descendant",
+            )
+        yield _label_of_label(labels, "ancestor")
+        yield _label_of_label(labels, "descendant")
+
+    first = edges.selectExpr(
         "stack(2, src, src, least(src, dst), dst, least(src, dst), dst)"
         " as (vertex, ancestor, descendant)"
     )
-    labels = state.save("labels", ends.groupBy("vertex").agg(*least))
-    while True:
-        shortcuts = labels.selectExpr("stack(2, ancestor, vertex, vertex, descendant) as (src, dst)")
-        contacts = edges.unionByName(shortcuts.where("src != dst")).selectExpr(
-            "stack(2, src, dst, true, dst, src, false) as (vertex, neighbour, is_downstream)"
-        )
-        known = labels.select("vertex", "ancestor", "descendant")
-        offers = join_keyed(contacts, known, ["vertex"], row_id=["neighbour"]).selectExpr(
-            "neighbour as vertex",
-            "if(is_downstream, ancestor, null) as ancestor",
-            "if(is_downstream, null, descendant) as descendant",
-        )
-        held = known.selectExpr("*", "ancestor as old_ancestor", "descendant as old_descendant")
-        changed = "min(ancestor) < min(old_ancestor) or min(descendant) < min(old_descendant)"
-        candidates = held.unionByName(offers, allowMissingColumns=True).groupBy("vertex")
-        labels = state.save("labels", candidates.agg(*least, F.expr(changed).alias("changed")))
-        if labels.where("changed").isEmpty():
-            return labels
+    return _lower_until_stable(first, offers)
+
+
+def _label_of_label(labels: DataFrame, label: str) -> DataFrame:
+    """Offer each vertex the label of the vertex that is its label."""
+    followers = labels.selectExpr("vertex", f"{label} as leader")
+    leaders = labels.selectExpr("vertex as leader", label)
+    return join_keyed(followers, leaders, ["leader"], row_id=["vertex"]).drop("leader")
+
+
+def _lower_until_stable(
+    first: DataFrame, offers: Callable[[DataFrame], Iterable[DataFrame]]
+) -> DataFrame:
+    """Let each vertex keep the least labels that it is offered, until no offer is any better.
+
+    ``first`` has a ``vertex`` and a column per label. ``offers`` is given the current labels, each
+    also with its ``old_`` value, and a ``changed`` flag.
+    """
+    state = LoopState(first.sparkSession, "labels")
+    names = [name for name in first.columns if name != "vertex"]
+    remembered = ["vertex", *names, *(f"{name} as old_{name}" for name in names)]
+    changed = F.expr(" or ".join(f"{name} < old_{name}" for name in names))
+
+    def least(rows: DataFrame) -> DataFrame:
+        columns = (name for name in rows.columns if name != "vertex")
+        return rows.groupBy("vertex").agg(*(F.min(name).alias(name) for name in columns))
+
+    labels = state.save("labels", least(first).selectExpr(*remembered, "true as changed"))
+    while not labels.where("changed").isEmpty():
+        lowered = least(union_all([labels.selectExpr(*remembered), *offers(labels)]))
+        labels = state.save("labels", lowered.withColumn("changed", changed))
+    return labels
 
 
 def page_rank(graph: Graph, iterations: int, damping: float) -> DataFrame:
@@ -148,40 +187,32 @@ def page_rank(graph: Graph, iterations: int, damping: float) -> DataFrame:
     such vertices are handed, and passes that on to everybody. An iteration is then one join and
     one aggregation, and the edges are shuffled only once.
     """
-    vertices = graph.vertices.select("vertex")
+    spark, vertices = graph.edges.sparkSession, graph.vertices.select("vertex")
     sent = materialize(graph.edges.groupBy("src").agg(F.sum("weight").alias("sent")), "sent")
-    count = max(vertices.count(), 1)
-    dead_ends = vertices.toDF("dst").join(sent.selectExpr("src as dst"), "dst", "left_anti")
+    size = max(vertices.count(), 1)
     # Vertices are hashes of numbers from 0 up, so this one is free.
-    pool = F.xxhash64(F.lit(-1).cast("long"))
-    even_score = F.when(F.col("vertex") == pool, 1 - sent.count() / count).otherwise(1 / count)
+    pool = F.expr("xxhash64(-1L)")
+    even_score = F.when(F.col("vertex") == pool, 1 - sent.count() / size).otherwise(1 / size)
 
     shares = join_keyed(graph.edges, sent, ["src"], row_id=["dst"])
-    shares = shares.selectExpr("src", "dst", "weight / sent as share").union(
-        vertices.select(pool, "vertex", F.lit(1 / count))
-    )
-    shares = materialize(shares, "shares")
-    pooled = join_keyed(shares, dead_ends, ["dst"], row_id=["src"]).groupBy("src")
-    links = shares.union(pooled.agg(pool, F.sum("share")))
-
-    skew = Skew.of(shares, ["src"])
-    links = skew.spread(links, ["dst"]).repartition("src", SALT).persist()
-    state = LoopState(links.sparkSession, "ranks")
-    everyone = vertices.union(links.sparkSession.range(1).select(pool))
-    scores = everyone.select("vertex", even_score.alias("score"))
-    try:
+    shares = shares.selectExpr("src", "dst", "weight / sent as share")
+    shares = materialize(shares.union(vertices.select(pool, "vertex", F.lit(1 / size))), "shares")
+    dead_ends = vertices.toDF("dst").join(sent.selectExpr("src as dst"), "dst", "left_anti")
+    copies = join_keyed(shares, dead_ends, ["dst"], row_id=["src"]).groupBy("src")
+    links = shares.union(materialize(copies.agg(pool.alias("dst"), F.sum("share")), "pooled"))
+
+    skew = Skew.of(links, ["src"])
+    links = skew.spread(links, ["dst"]).repartition("src", SALT).sortWithinPartitions("src", SALT)
+    state = LoopState(spark, "ranks")
+    scores = vertices.union(spark.range(1).select(pool)).withColumn("score", even_score)
+    new_score = ((1 - damping) * even_score + damping * F.expr("sum(share * score)")).alias("score")
+    with cached(links):
         for iteration in range(1, iterations + 1):
             senders = skew.replicate(scores.withColumnRenamed("vertex", "src"))
-            handed = links.join(senders.hint("shuffle_hash"), ["src", SALT])
-            totals = handed.groupBy(F.col("dst").alias("vertex")).agg(
-                F.expr("sum(share * score) as handed")
-            )
-            score = (1 - damping) * even_score + damping * F.col("handed")
-            scores = totals.select("vertex", score.alias("score"))
+            handed = links.join(senders.hint("merge"), ["src", SALT])
+            scores = handed.withColumnRenamed("dst", "vertex").groupBy("vertex").agg(new_score)
             if iteration % RANK_STEPS_PER_SAVE == 0 or iteration == iterations:
                 scores = state.save("scores", scores)
-    finally:
-        links.unpersist()
     return scores.where(F.col("vertex") != pool)
 
 
@@ -189,19 +220,44 @@ def earliest_arrivals(trips: DataFrame, origin: str) -> DataFrame:
     """Each ``vertex`` that can be reached from an origin, and when at the earliest.
 
     ``trips`` are rows (src, dst, time), and a route takes them at strictly rising times. The origin
-    itself is left out. Only vertices whose arrival has just improved are followed further.
+    itself is left out. Each iteration follows one more trip from the vertices whose arrival has
+    just improved. A long chain would take as many iterations as it has links, so after a while
+    ready-made routes are offered too, which double in length every time.
     """
     state = LoopState(trips.sparkSession, "arrivals")
-    trips = trips.where(F.col("dst") != origin)
-    leaving = trips.where(F.col("src") == origin)
-    direct = leaving.groupBy(F.col("dst").alias("vertex")).agg(F.min("time").alias("reached_at"))
-    arrivals = state.save("arrivals", direct.withColumn("changed", F.lit(True)))
-    while not (frontier := arrivals.where("changed")).isEmpty():
-        starts = frontier.selectExpr("vertex as src", "reached_at")
-        onward = join_keyed(trips, starts, ["src"], row_id=["dst", "time"])
-        offers = onward.where("time > reached_at").selectExpr("dst as vertex", "time")
+    hops = trips.where(F.col("dst") != origin).selectExpr("src", "dst", "time as leaves", "time")
+    by_sender, strides = KeyedRows(hops, ["src"], ["dst", "time"]), hops
+    direct = hops.where(F.col("src") == origin).groupBy(F.col("dst").alias("vertex"))
+    first = direct.agg(F.min("time").alias("reached_at"), F.lit(True).alias("changed"))
+    arrivals = state.save("arrivals", first)
+
+    for hop in count(1):
+        reached = arrivals.withColumnRenamed("vertex", "src")
+        if reached.where("changed").isEmpty():
+            return arrivals.drop("changed")
+        onward = by_sender.join(reached.where("changed"))
+        if hop >= HOPS_BEFORE_STRIDES and not strides.isEmpty():
+            strides = state.save("strides", _doubled(strides))
+            onward = onward.unionByName(join_keyed(strides, reached, ["src"], row_id=["leaves"]))
+        offers = onward.where("leaves > reached_at").selectExpr("dst as vertex", "time")
         held = arrivals.selectExpr("vertex", "reached_at as time", "reached_at as held")
-        best = held.unionByName(offers, allowMissingColumns=True).groupBy("vertex")
         improved = F.expr("min(time) is distinct from min(held) as changed")
+        best = union_all([held, offers]).groupBy("vertex")
         arrivals = state.save("arrivals", best.agg(F.min("time").alias("reached_at"), improved))
-    return arrivals.drop("changed")
+
+
+def _doubled(routes: DataFrame) -> DataFrame:
+    """Each route continued by the first one that leaves its end after it has arrived."""
+    # Time is counted backward, which makes the next departure the greatest of those before.
+    departures = routes.withColumn("back", -epoch_micros("leaves")).selectExpr(
+        "src as vertex", "back", "dst as other", "struct(back, dst, time) as departure"
+    )
+    arrivals = routes.withColumn("back", -epoch_micros("time")).selectExpr(
+        "dst as vertex", "back", "src as other", "leaves"
+    )
+    timeline = union_all([departures, arrivals]).distinct()
+    met = OrderedGroups.of(timeline, ["vertex"], "back", row_id="other").measure(
+        onward=earlier_max("departure")
+    )
+    continued = met.rows.where("leaves is not null and onward is not null")
+    return continued.selectExpr("other as src", "onward.dst", "leaves", "onward.time")

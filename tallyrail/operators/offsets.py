@@ -5,6 +5,8 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyrail.operators.skew import join_keyed
+
 # One bit per offset, 64 offsets to a row. A highest offset would be smaller still, but would skip
 # the messages of a load that runs after a later one.
 APPLIED_SCHEMA = "partition_id bigint, block bigint, applied bigint"
@@ -24,6 +26,14 @@ def instalments(rows: DataFrame, order: str, count: int) -> list[DataFrame]:
     return [rows.where(start & ~end) for start, end in pairwise(passed)]
 
 
+def beyond(messages: DataFrame, positions: DataFrame) -> DataFrame:
+    """The messages after each partition's ``last_offset``, and all of a partition that has none."""
+    last = positions.select("partition_id", "last_offset")
+    # A stream cannot be probed, so its partitions stand in: if they are few, each is hot.
+    placed = join_keyed(messages, last, ["partition_id"], "left", row_id=["msg_offset"], probe=last)
+    return placed.where("last_offset is null or msg_offset > last_offset").drop("last_offset")
+
+
 def applied_offsets(messages: DataFrame) -> DataFrame:
     """The positions of some messages, in ``APPLIED_SCHEMA``."""
     bits = messages.selectExpr("partition_id", f"{_BLOCK} as block", f"{_BIT} as applied")

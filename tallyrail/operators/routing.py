@@ -66,6 +66,23 @@ def judge_messages(messages: DataFrame, flow: Flow) -> DataFrame:
     return judge(decode(messages, flow), flow)
 
 
+def stage_counters(flow: Flow) -> list[Column]:
+    """Aggregates over judged messages that count those passing each stage, branch and route.
+
+    A route's count is named after the last word of its destination, such as ``foo_routed``.
+    """
+    merged = F.col("verdict") == ROUTED
+    taps = {"inbound": F.col("status") == OK, "filtered": flow.is_supported()}
+    for branch in (flow.plain_branch, flow.adjusted_branch):
+        taps[f"{branch.lower()}_branch"] = merged & (flow.branch_code() == branch)
+    taps["merged"] = merged
+    for destination in flow.routes:
+        name = destination.rpartition("_")[2].lower()
+        taps[f"{name}_routed"] = merged & (F.col(flow.route_column) == destination)
+    counts = (F.count_if(passes).alias(name) for name, passes in taps.items())
+    return [F.count("*").alias("received"), *counts]
+
+
 def accepted(events: DataFrame, flow: Flow) -> DataFrame:
     """The routed events that have an amount, not yet adjusted. They are what reports count."""
     has_amount = F.col(flow.amount_column).isNotNull()
@@ -82,3 +99,9 @@ def accepted_sales(events: DataFrame, flow: SalesFlow = SALES) -> DataFrame:
     return accepted(events, flow).withColumns(
         {"sales_class": flow.branch_code(), "fee": flow.fee(), "net_amount": flow.net_amount()}
     )
+
+
+def by_sender(payments: DataFrame) -> DataFrame:
+    """The payments that name a sender, who becomes ``account_id``."""
+    named = payments.where("from_account is not null")
+    return named.withColumnRenamed("from_account", "account_id")

@@ -2,9 +2,11 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Self
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ SALT = "_salt"
 # Hot keys are cut into this many pieces per shuffle task, so that the pieces spread evenly.
 PIECES_PER_TASK = 4
 PROBES_PER_PIECE = 64
+PROBE_BYTES = 16
 
 
 @dataclass(frozen=True)
@@ -35,9 +38,8 @@ class Skew:
     def of(cls, rows: DataFrame, keys: Sequence[str], order: str | None = None) -> Self:
         """Probe a frame. The number of probes follows the cluster's size, not the data's."""
         pieces = PIECES_PER_TASK * parallelism(rows.sparkSession)
-        share = min(1.0, pieces * PROBES_PER_PIECE / max(rows.count(), 1))
         columns = rows.select(F.xxhash64(*keys), F.col(order) if order else F.lit(0))
-        probes = columns.sample(share, seed=0).toArrow()
+        probes = _probe(columns, pieces * PROBES_PER_PIECE)
         hashes, counts = np.unique(probes.column(0).to_numpy(), return_counts=True)
         hot = hashes[counts * pieces > probes.num_rows]
         step = max(1, probes.num_rows // pieces)
@@ -63,14 +65,34 @@ class Skew:
         return table.withColumn(SALT, F.explode(salts.otherwise(F.expr("array(0)"))))
 
 
-def long_literals(values: Sequence[int]) -> str:
-    return ", ".join(f"{value}L" for value in values)
+@dataclass(frozen=True)
+class KeyedRows:
+    """Rows that may crowd on ``keys``, ready to be joined to one table after another.
 
+    ``row_id`` names the columns that tell the rows of one key apart. Where the rows are costly to
+    compute, ``probe`` is a cheaper frame with the same keys in which to look for the hot ones.
+    """
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark puts a frame's size within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    rows: DataFrame
+    keys: Sequence[str]
+    row_id: Sequence[str]
+    probe: DataFrame | None = None
+
+    @cached_property
+    def skew(self) -> Skew:
+        return Skew.of(self.rows if self.probe is None else self.probe, self.keys)
+
+    def join(self, table: DataFrame, how: str = "inner") -> DataFrame:
+        """Join a table that has one row per key. ``how`` is inner or one of the left joins.
+
+        A table that passes the size check is broadcast. Beyond that size the rows of hot keys are
+        salted, and only the table rows of those keys are repeated. Finding the hot keys takes one
+        more pass over the rows.
+        """
+        if fits_broadcast(table):
+            return self.rows.join(F.broadcast(table), list(self.keys), how)
+        salted = self.skew.spread(self.rows, self.row_id)
+        return salted.join(self.skew.replicate(table), [*self.keys, SALT], how).drop(SALT)
 
 
 def join_keyed(
@@ -80,15 +102,45 @@ def join_keyed(
     how: str = "inner",
     *,
     row_id: Sequence[str],
+    probe: DataFrame | None = None,
 ) -> DataFrame:
-    """Join rows that may crowd on a key to a table with one row, or a bounded few, per key.
+    """A single ``KeyedRows.join``: broadcast if the table is small, salted if it is not."""
+    return KeyedRows(rows, keys, row_id, probe).join(table, how)
 
-    A table that passes the size check is broadcast. Beyond that size the rows of hot keys are
-    salted by ``row_id``, the columns that tell them apart, and only the table rows of those keys
-    are repeated. ``how`` is inner or one of the left joins. ``rows`` is then read more than once,
-    so it should be a scan rather than the result of costly work.
-    """
-    if fits_broadcast(table):
-        return rows.join(F.broadcast(table), list(keys), how)
-    skew = Skew.of(rows, keys)
-    return skew.spread(rows, row_id).join(skew.replicate(table), [*keys, SALT], how).drop(SALT)
+
+def join_crowded(left: KeyedRows, right: KeyedRows) -> DataFrame:
+    """An inner join in which either side, or both, may have many rows for one key."""
+    if fits_broadcast(right.rows):
+        return left.join(right.rows)
+    lane = {SALT: "_lane"}
+    spread = right.skew.spread(right.rows, right.row_id).withColumnsRenamed(lane)
+    repeated = right.skew.replicate(left.rows).withColumnsRenamed(lane)
+    return join_keyed(repeated, spread, [*left.keys, "_lane"], row_id=left.row_id).drop("_lane")
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether Spark puts a frame's size within ``spark.sql.autoBroadcastJoinThreshold``."""
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return _estimated_bytes(table) <= limit
+
+
+def long_literals(values: Sequence[int]) -> str:
+    """Numbers as a SQL list, which reaches the JVM in one call however long it is."""
+    return ", ".join(f"{value}L" for value in values)
+
+
+def _estimated_bytes(frame: DataFrame) -> int:
+    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def _probe(columns: DataFrame, wanted: int) -> pa.Table:
+    """Up to ``wanted`` rows at random. They are only counted if the size estimate misleads."""
+
+    def draw(share: float) -> pa.Table:
+        return columns.sample(min(share, 1.0), seed=0).orderBy(F.rand(1)).limit(wanted).toArrow()
+
+    share = wanted * PROBE_BYTES / max(_estimated_bytes(columns), 1)
+    probes = draw(share)
+    if share < 1 and probes.num_rows < wanted / 4:
+        return draw(wanted / max(columns.count(), 1))
+    return probes

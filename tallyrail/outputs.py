@@ -3,10 +3,12 @@
     topics/topic=<name>/   a folder per output topic, one for the quarantine, one for the drop log
     <store>/               the totals: ``balance`` or ``totalAmount``
     positions/             how far each input partition has been consumed
+    handover/              the positions at which a stream took over from a batch run
 
-All three change in one commit, so the store always agrees with the topics.
+The first three change in one commit, so the store always agrees with the topics.
 """
 
+from copy import copy
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +19,7 @@ from tallyrail.operators.journal import JOURNAL_SCHEMA
 from tallyrail.operators.totals import sum_by_key
 from tallyrail.sources.scratch import new_folder
 from tallyrail.sources.tables import POSITION
-from tallyrail.sources.warehouse import Commit, Table, Warehouse, add_up
+from tallyrail.sources.warehouse import AddUp, Commit, Table, Warehouse
 
 
 def _merge_positions(positions: DataFrame) -> DataFrame:
@@ -30,12 +32,16 @@ TOPICS = Table("topics", JOURNAL_SCHEMA, partition_by="topic")
 POSITIONS = Table(
     "positions", "partition_id bigint, last_offset bigint, consumed bigint", _merge_positions
 )
+HANDOVER = Table("handover", "partition_id bigint, last_offset bigint")
+
+# The note that says whether the last batch run got through all its input.
+COMPLETE = "complete"
 
 
 def store_table(flow: Flow) -> Table:
     """The flow's store, to which an upsert adds amounts."""
     schema = f"{flow.store_key} string, {flow.store_value} bigint"
-    return Table(flow.store, schema, add_up(flow.store_key))
+    return Table(flow.store, schema, AddUp([flow.store_key]))
 
 
 def deliver(commit: Commit, entries: DataFrame, flow: Flow) -> DataFrame:
@@ -55,8 +61,14 @@ def consume(commit: Commit, entries: DataFrame, flow: Flow) -> DataFrame:
     return written
 
 
+def end_batch_run(commit: Commit, complete: bool) -> None:
+    """Record how a batch run ended. The progress of any earlier stream no longer applies."""
+    commit.notes.clear()
+    commit.notes[COMPLETE] = complete
+
+
 class FlowOutputs:
-    """Read access to the outputs of a flow, which may still be running."""
+    """The outputs of a flow. They can be read while it is running."""
 
     def __init__(self, spark: SparkSession, folder: str, flow: Flow):
         self.flow = flow
@@ -67,6 +79,12 @@ class FlowOutputs:
         """Empty outputs in a new folder within the shared one."""
         return cls(spark, new_folder(spark, flow.name), flow)
 
+    def under(self, flow: Flow) -> Self:
+        """The same outputs, to be read and written under changed rules."""
+        changed = copy(self)
+        changed.flow = flow
+        return changed
+
     def entries(self, *topics: str) -> DataFrame:
         """The journal entries of some topics. Only their folders are read."""
         return self.warehouse.read(TOPICS).where(F.col("topic").isin(*topics))
@@ -103,3 +121,11 @@ class FlowOutputs:
     def positions(self) -> DataFrame:
         """Per input partition, the highest offset consumed and the number of messages."""
         return self.warehouse.read(POSITIONS)
+
+    def take_over(self) -> DataFrame:
+        """The positions that batch runs have reached, which a stream must not go over again."""
+        if COMPLETE in self.warehouse.notes():
+            with self.warehouse.commit() as commit:
+                commit.replace(HANDOVER, self.positions())
+                del commit.notes[COMPLETE]
+        return self.warehouse.read(HANDOVER)

@@ -10,9 +10,10 @@ from tallyrail.flows import PAYMENTS, SALES, Flow
 from tallyrail.functions.money import at_rate
 from tallyrail.functions.text import has_text
 from tallyrail.functions.times import date_of
+from tallyrail.operators.frames import union_all
 from tallyrail.operators.routing import accepted
 from tallyrail.operators.sampling import stratified_sample
-from tallyrail.plans.inputs import read_events, read_payments, union_all
+from tallyrail.plans.inputs import read_events, read_payments
 
 
 def duplicate_ids(payments: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from tallyrail.operators.totals import message_totals
 from tallyrail.plans.inputs import read_messages
 from tallyrail.sources.scratch import new_folder
 from tallyrail.sources.tables import read_table
-from tallyrail.sources.warehouse import Table, Warehouse, add_up
+from tallyrail.sources.warehouse import AddUp, Table, Warehouse
 
 RESTORED = Table(
     "balance", "account_id string, balance bigint, change_id bigint, saved_at timestamp_ntz"
@@ -18,7 +18,7 @@ RESTORED = Table(
 BALANCES = Table(
     "balance",
     "account_id string, opening bigint, added bigint, balance bigint",
-    add_up("account_id"),
+    AddUp(["account_id"]),
 )
 APPLIED = Table("applied_offsets", offsets.APPLIED_SCHEMA, offsets.merge_applied)
 

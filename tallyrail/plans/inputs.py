@@ -1,12 +1,11 @@
 """The views of the recorded tables from which most jobs start."""
 
-from collections.abc import Callable, Iterable
-from functools import partial, reduce
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyrail.flows import FLOWS, PAYMENTS, SALES, Flow
+from tallyrail.operators.frames import union_all, with_flow
 from tallyrail.operators.routing import accepted_payments, accepted_sales
 from tallyrail.sources.tables import read_table
 
@@ -31,22 +30,6 @@ def read_sales(spark: SparkSession, tables: str) -> DataFrame:
     return accepted_sales(read_events(spark, tables, SALES))
 
 
-def by_sender(payments: DataFrame) -> DataFrame:
-    """The payments that name a sender, who becomes ``account_id``."""
-    named = payments.where("from_account is not null")
-    return named.withColumnRenamed("from_account", "account_id")
-
-
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """The rows of all the frames. A column that a frame lacks is null in its rows."""
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)
-
-
-def with_flow(rows: DataFrame, flow: Flow) -> DataFrame:
-    """Put the flow's name before the other columns."""
-    return rows.select(F.lit(flow.name).alias("flow"), "*")
-
-
 def for_both_topics(
     spark: SparkSession, tables: str, report: Callable[[DataFrame, Flow], DataFrame]
 ) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyrail.catalog import job
-from tallyrail.flows import PAYMENTS, ROUTED, Flow
+from tallyrail.flows import PAYMENTS, ROUTED
 from tallyrail.functions.text import has_text
 from tallyrail.operators.codec import OK, decode
 from tallyrail.operators.journal import journal
@@ -45,7 +45,7 @@ def redrive_repairable(outputs: FlowOutputs) -> None:
     for column in ("rails", "currency"):
         mended |= {f"old_{column}": F.col(column), column: F.upper(F.trim(column))}
     with outputs.warehouse.commit() as commit:
-        repaired = _second_chance(outputs, flow, mended, REPAIRED)
+        repaired = _second_chance(outputs, mended, REPAIRED)
         if not repaired.isEmpty():
             deliver(commit, journal(repaired, flow), flow)
             commit.append(REPAIRS, repaired)
@@ -59,15 +59,15 @@ def repairs(outputs: FlowOutputs) -> DataFrame:
     )
 
 
-def enable_rails(outputs: FlowOutputs, rails: str, topic: str) -> None:
-    """Deliver the payments that were dropped for some rails to a topic of their own.
+def backfill_new_rails(outputs: FlowOutputs) -> None:
+    """Deliver the payments that were dropped for rails which the flow has since come to support.
 
     Only the balances of their senders are touched, and ``corrections`` records by how much. As
     with a redrive, a second run finds nothing to do.
     """
-    flow = outputs.flow.with_route(rails, topic)
+    flow = outputs.flow
     with outputs.warehouse.commit() as commit:
-        recovered = _second_chance(outputs, flow, {}, RAILS_ENABLED)
+        recovered = _second_chance(outputs, {}, RAILS_ENABLED)
         if recovered.isEmpty():
             return
         old_balances = outputs.totals().withColumnRenamed("balance", "old_balance")
@@ -78,7 +78,7 @@ def enable_rails(outputs: FlowOutputs, rails: str, topic: str) -> None:
 
 
 def corrections(outputs: FlowOutputs) -> DataFrame:
-    """The corrections made by ``enable_rails``, beside the balance that the store now holds."""
+    """The corrections that backfills have made, beside the balance that the store now holds."""
     balances = outputs.totals().withColumnRenamed("balance", "new_balance")
     return outputs.warehouse.read(CORRECTIONS).join(balances, "account_id")
 
@@ -125,9 +125,9 @@ def payments_enable_rail_backfill(
 
     The backfill runs twice on freshly replayed outputs; the second run changes nothing.
     """
-    outputs = _replayed(spark, tables)
+    outputs = _replayed(spark, tables).under(PAYMENTS.with_route(rails, topic))
     for _ in range(2):
-        enable_rails(outputs, rails, topic)
+        backfill_new_rails(outputs)
     return corrections(outputs)
 
 
@@ -145,10 +145,9 @@ def _replayed(spark: SparkSession, tables: str) -> FlowOutputs:
     return replay(read_messages(spark, tables, PAYMENTS), FlowOutputs.fresh(spark, PAYMENTS))
 
 
-def _second_chance(
-    outputs: FlowOutputs, flow: Flow, changes: dict[str, Column], reason: str
-) -> DataFrame:
-    """The dropped messages that ``flow`` routes after some changes, marked with a reason."""
+def _second_chance(outputs: FlowOutputs, changes: dict[str, Column], reason: str) -> DataFrame:
+    """The dropped messages that the flow now routes after some changes, marked with a reason."""
+    flow = outputs.flow
     judged = judge(decode(outputs.dropped(), flow).withColumns(changes), flow)
     routed = judged.where(F.col("verdict") == ROUTED).withColumn("reason", F.lit(reason))
     return materialize(routed, reason)

@@ -11,12 +11,13 @@ from tallyrail.flows import PAYMENTS, SALES, Flow
 from tallyrail.functions.money import sum_or_zero
 from tallyrail.functions.times import moment
 from tallyrail.operators.codec import decode
+from tallyrail.operators.frames import union_all
 from tallyrail.operators.journal import journal
 from tallyrail.operators.routing import judge_messages
 from tallyrail.operators.skew import join_keyed
 from tallyrail.operators.totals import keyed_amounts
-from tallyrail.outputs import POSITIONS, TOPICS, FlowOutputs, consume, store_table
-from tallyrail.plans.inputs import for_both_topics, read_messages, union_all
+from tallyrail.outputs import POSITIONS, TOPICS, FlowOutputs, consume, end_batch_run, store_table
+from tallyrail.plans.inputs import for_both_topics, read_messages
 from tallyrail.sources.scratch import new_folder
 from tallyrail.sources.tables import POSITION
 from tallyrail.sources.warehouse import Table, Warehouse
@@ -31,6 +32,7 @@ def replay(messages: DataFrame, outputs: FlowOutputs) -> FlowOutputs:
     with outputs.warehouse.commit() as commit:
         commit.clear(TOPICS, POSITIONS, store_table(flow))
         consume(commit, journal(judge_messages(messages, flow), flow), flow)
+        end_batch_run(commit, complete=True)
     return outputs
 
 

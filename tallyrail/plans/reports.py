@@ -10,8 +10,10 @@ from tallyrail.catalog import job
 from tallyrail.flows import PAYMENTS, SALES, Flow
 from tallyrail.functions.money import sum_or_zero
 from tallyrail.functions.times import at_hour, date_of
+from tallyrail.operators.frames import union_all
 from tallyrail.operators.ordered import OrderedGroups, group_sum, running_sum
-from tallyrail.plans.inputs import by_sender, read_events, read_payments, read_sales, union_all
+from tallyrail.operators.routing import by_sender
+from tallyrail.plans.inputs import read_events, read_payments, read_sales
 from tallyrail.sources.scratch import materialize
 
 # What a column holds in a subtotal over all its values.

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tallyrail.catalog import job
 from tallyrail.functions.times import epoch_micros, micros
 from tallyrail.operators.ordered import OrderedGroups, earlier_max, lower_medians, running_sum
+from tallyrail.operators.routing import by_sender
 from tallyrail.operators.skew import join_keyed
-from tallyrail.plans.inputs import by_sender, read_payments
+from tallyrail.plans.inputs import read_payments
 from tallyrail.sources.scratch import materialize
 
 

@@ -10,7 +10,8 @@ from tallyrail.catalog import job
 from tallyrail.functions.sketches import distinct_sketch
 from tallyrail.functions.times import date_of
 from tallyrail.operators import bloom
-from tallyrail.plans.inputs import by_sender, read_payments
+from tallyrail.operators.routing import by_sender
+from tallyrail.plans.inputs import read_payments
 from tallyrail.session import parallelism
 from tallyrail.sources.scratch import new_folder
 from tallyrail.sources.tables import read_table

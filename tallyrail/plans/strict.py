@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from tallyrail.catalog import job
 from tallyrail.flows import INVALID, PAYMENTS, SALES, Flow
 from tallyrail.operators.journal import journal
+from tallyrail.operators.offsets import beyond
 from tallyrail.operators.routing import judge_messages
 from tallyrail.operators.skew import join_keyed
-from tallyrail.outputs import POSITIONS, FlowOutputs, consume
+from tallyrail.outputs import COMPLETE, FlowOutputs, consume, end_batch_run
 from tallyrail.plans.inputs import read_messages
 from tallyrail.sources.tables import POSITION
 from tallyrail.sources.warehouse import Table
@@ -28,11 +29,10 @@ def run_strictly(messages: DataFrame, outputs: FlowOutputs) -> bool:
     """
     flow = outputs.flow
     with outputs.warehouse.commit() as commit:
-        placed = _per_partition(messages, commit.read(POSITIONS), "left")
-        pending = placed.where("last_offset is null or msg_offset > last_offset")
-        pending = pending.select(*messages.columns)
-
-        if not commit.notes.get("complete", True):
+        pending = beyond(messages, outputs.positions())
+        if commit.notes.get(COMPLETE, True):
+            commit.clear(BLOCKERS)
+        else:
             known = commit.read(BLOCKERS).selectExpr("partition_id", "stop_offset as msg_offset")
             suspects = pending.join(known, list(POSITION), "left_semi")
             standing = commit.replace(BLOCKERS, _first_invalid(suspects, flow))
@@ -44,8 +44,9 @@ def run_strictly(messages: DataFrame, outputs: FlowOutputs) -> bool:
             clear = placed.where("stop_offset is null or msg_offset < stop_offset")
             consume(commit, journal(judge_messages(clear, flow), flow), flow)
 
-        commit.notes["complete"] = commit.read(BLOCKERS).isEmpty()
-        return commit.notes["complete"]
+        complete = commit.read(BLOCKERS).isEmpty()
+        end_batch_run(commit, complete)
+    return complete
 
 
 def strict_report(outputs: FlowOutputs) -> DataFrame:

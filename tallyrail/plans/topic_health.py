@@ -6,35 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyrail.catalog import job
-from tallyrail.flows import DROPPED, INVALID, PAYMENTS, ROUTED, SALES, Flow
+from tallyrail.flows import DROPPED, INVALID, PAYMENTS, SALES, Flow
 from tallyrail.functions import json_text
-from tallyrail.functions.text import last_header, utf8_text
+from tallyrail.functions.text import last_header
 from tallyrail.functions.times import date_of, epoch_micros, micros
-from tallyrail.operators.codec import OK
 from tallyrail.operators.ordered import OrderedGroups, previous, running_max
-from tallyrail.operators.routing import judge_messages
+from tallyrail.operators.routing import judge_messages, stage_counters
 from tallyrail.plans.inputs import for_both_topics, read_messages
 
 _PARTITION = ["flow", "partition_id"]
 
 
 def stage_counts(messages: DataFrame, flow: Flow) -> DataFrame:
-    """Per day, how many messages pass each stage, branch and route of a flow, from one pass.
-
-    A route's column is named after the last word of its destination, such as ``foo_routed``.
-    """
-    merged = F.col("verdict") == ROUTED
-    taps = {"inbound": F.col("status") == OK, "filtered": flow.is_supported()}
-    for branch in (flow.plain_branch, flow.adjusted_branch):
-        taps[f"{branch.lower()}_branch"] = merged & (flow.branch_code() == branch)
-    taps["merged"] = merged
-    for destination in flow.routes:
-        name = destination.rpartition("_")[2].lower()
-        taps[f"{name}_routed"] = merged & (F.col(flow.route_column) == destination)
-
+    """Per day, how many messages pass each stage, branch and route of a flow, from one pass."""
     days = judge_messages(messages, flow).groupBy(date_of("sent_at").alias("sent_date"))
-    counts = (F.count_if(passes).alias(name) for name, passes in taps.items())
-    return days.agg(F.count("*").alias("received"), *counts)
+    return days.agg(*stage_counters(flow))
 
 
 def producer_quality(messages: DataFrame, flow: Flow) -> DataFrame:
@@ -56,7 +42,7 @@ def field_usage(messages: DataFrame, flow: Flow) -> DataFrame:
 
     A name that an object repeats counts once, by its last value.
     """
-    exposed = json_text.expose_tokens(utf8_text(F.col("payload")))
+    exposed = json_text.expose_tokens(F.col("payload").cast("string"))
     members = F.from_json(exposed, "map<string, string>", json_text.STRICT_JSON)
     # The parsed map keeps every member in order, repeats included. They are put last to first, so
     # that the entry which counts is the first of its name.

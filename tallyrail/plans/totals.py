@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from tallyrail.catalog import job
 from tallyrail.flows import PAYMENTS, SALES, Flow
+from tallyrail.operators.routing import by_sender
 from tallyrail.operators.totals import look_up, look_up_as_of, message_totals, running_totals
 from tallyrail.outputs import FlowOutputs, store_table
-from tallyrail.plans.inputs import by_sender, read_events, read_messages, read_payments, read_sales
+from tallyrail.plans.inputs import read_events, read_messages, read_payments, read_sales
 from tallyrail.sources.tables import read_table
 
 

@@ -10,12 +10,14 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     """A session for the command line and for tests. The jobs also run on any other session.
 
     ANSI mode, which is Spark's default, is what makes a total beyond 64 bits fail instead of wrap.
-    Recording a call site for every column expression is switched off, as it slows planning.
+    To keep planning short, no call site is recorded for column expressions, and generated code is
+    kept for all the steps of an iteration or a batch.
     """
     builder = SparkSession.builder.appName("tallyrail").config(
         map={
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.sql.ansi.enabled": "true",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.session.timeZone": "UTC",
             "spark.ui.enabled": "false",
             **(conf or {}),

@@ -2,7 +2,7 @@
 
 import re
 import tomllib
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, fields, replace
 from pathlib import Path
 from typing import Any, Self
@@ -18,6 +18,8 @@ TOPIC_SETTINGS = (
     "es_store_topic",
 )
 REQUIRED_SETTINGS = ("service_id", *TOPIC_SETTINGS)
+_SWITCHES = ("payments_enabled", "sales_enabled", "stop_on_invalid", "count_stages")
+_RATES = ("usd_to_gbp_rate", "card_fee_rate")
 
 # A name that both a broker and a file system take, and that Spark does not treat as hidden.
 _NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9._-]*")
@@ -40,24 +42,27 @@ class ServiceSettings:
     es_store_topic: str
     payments_enabled: bool = True
     sales_enabled: bool = True
+    stop_on_invalid: bool = False
+    count_stages: bool = False
     usd_to_gbp_rate: float = PAYMENTS.rate
     card_fee_rate: float = SALES.rate
+    extra_rails: Mapping[str, str] = field(default_factory=dict)
     broker_options: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
-        names = {key: getattr(self, key) for key in REQUIRED_SETTINGS}
-        if unusable := [key for key, name in names.items() if not _is_name(name)]:
-            raise SettingsError(f"missing or not a valid name: {', '.join(unusable)}")
-        reserved = [name for flow in FLOWS for name in (flow.quarantine_topic, flow.dropped_topic)]
-        topics = [names[key] for key in TOPIC_SETTINGS] + reserved
+        self._require(REQUIRED_SETTINGS, _is_name, "missing or not a valid name")
+        self._require(_SWITCHES, lambda value: isinstance(value, bool), "not true or false")
+        self._require(_RATES, _is_rate, "not a number from 0 up")
+        self._require(["extra_rails"], _is_new_routes, "not a table of new rails and their topics")
+        topics = [
+            *(getattr(self, key) for key in TOPIC_SETTINGS),
+            *self.extra_rails.values(),
+            *(name for flow in FLOWS for name in (flow.quarantine_topic, flow.dropped_topic)),
+        ]
         if shared := sorted({name for name in topics if topics.count(name) > 1}):
             raise SettingsError(f"topic name used twice: {', '.join(shared)}")
-        if not all(isinstance(flag, bool) for flag in (self.payments_enabled, self.sales_enabled)):
-            raise SettingsError("payments_enabled and sales_enabled must be true or false")
         if not (self.payments_enabled or self.sales_enabled):
             raise SettingsError("both flows are switched off")
-        if not all(_is_rate(rate) for rate in (self.usd_to_gbp_rate, self.card_fee_rate)):
-            raise SettingsError("usd_to_gbp_rate and card_fee_rate must be numbers from 0 up")
 
     @classmethod
     def from_mapping(cls, values: Mapping[str, Any]) -> Self:
@@ -94,7 +99,11 @@ class ServiceSettings:
         payments = replace(
             PAYMENTS,
             inbound_topic=self.payment_topic,
-            routes={"BANK_RAILS_FOO": self.rails_foo_topic, "BANK_RAILS_BAR": self.rails_bar_topic},
+            routes={
+                "BANK_RAILS_FOO": self.rails_foo_topic,
+                "BANK_RAILS_BAR": self.rails_bar_topic,
+                **self.extra_rails,
+            },
             rate=self.usd_to_gbp_rate,
         )
         sales = replace(
@@ -106,6 +115,10 @@ class ServiceSettings:
         switches = [(payments, self.payments_enabled), (sales, self.sales_enabled)]
         return [flow for flow, enabled in switches if enabled]
 
+    def _require(self, keys: Sequence[str], is_sound: Callable[[Any], bool], fault: str) -> None:
+        if unsound := [key for key in keys if not is_sound(getattr(self, key))]:
+            raise SettingsError(f"{fault}: {', '.join(unsound)}")
+
 
 def _is_name(value: Any) -> bool:
     return isinstance(value, str) and _NAME.fullmatch(value) is not None
@@ -113,3 +126,9 @@ def _is_name(value: Any) -> bool:
 
 def _is_rate(value: Any) -> bool:
     return type(value) in (int, float) and 0 <= value < float("inf")
+
+
+def _is_new_routes(value: Any) -> bool:
+    return isinstance(value, Mapping) and all(
+        rails not in PAYMENTS.routes and _is_name(topic) for rails, topic in value.items()
+    )

@@ -15,6 +15,10 @@ class Folder:
         self._fs = self._path_class(root).getFileSystem(hadoop_conf)
         self.root = self._fs.makeQualified(self._path_class(root)).toString()
 
+    def resolve(self, path: str) -> str:
+        """The full address of a path."""
+        return f"{self.root}/{path}"
+
     def glob(self, pattern: str) -> list[str]:
         """The paths that match a pattern, sorted."""
         matches = self._fs.globStatus(self._path(pattern)) or []
@@ -40,10 +44,10 @@ class Folder:
             stream.close()
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             self._fs.delete(draft, False)
-            raise FileExistsError(f"{self.root}/{path}")
+            raise FileExistsError(self.resolve(path))
 
     def _path(self, path: str):
-        return self._path_class(f"{self.root}/{path}")
+        return self._path_class(self.resolve(path))
 
 
 class FreshFolder(Folder):

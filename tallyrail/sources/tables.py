@@ -45,3 +45,8 @@ ARRIVAL_ORDER = {
 def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     """Read ``<tables>/<name>.parquet``, which may be one file or a folder of files."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{tables}/{name}.parquet")
+
+
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table. The false filter lets the optimizer see that there is nothing to compute."""
+    return spark.createDataFrame([], schema).where("false")

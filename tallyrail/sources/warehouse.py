@@ -12,9 +12,10 @@ Nothing is ever deleted here. ``unused_folders`` names what a retention job may
 
 import json
 from bisect import bisect_left
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
+from itertools import count
 from posixpath import dirname
 from typing import Any
 from uuid import uuid4
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyrail.sources.files import Folder
+from tallyrail.sources.tables import no_rows
 
 # The column that tells a merge which commit wrote a row. Later commits have higher numbers.
 COMMIT = "commit"
@@ -31,7 +33,8 @@ COMMIT = "commit"
 # This many folders of like age are merged into one, so that n upserts leave O(log n) to read.
 FOLD_SIZE = 8
 
-Merge = Callable[[DataFrame], DataFrame]
+# Sums that cannot reach this are safely within 64 bits.
+SAFE_SUM = 9e18
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -39,43 +42,50 @@ class ConcurrentWriteError(RuntimeError):
 
 
 @dataclass(frozen=True)
-class Table:
-    """A table's layout. ``merge`` reduces the rows of several upserts to the current ones."""
+class KeepLatest:
+    """A merge in which a key's newest row replaces the older ones."""
 
-    name: str
-    schema: str
-    merge: Merge | None = None
-    partition_by: str | None = None
-    format: str = "parquet"
-    options: Mapping[str, str] = field(default_factory=dict)
+    keys: Sequence[str]
 
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        latest = (F.max_by(name, COMMIT).alias(name) for name in _values(rows, self.keys))
+        return rows.groupBy(*self.keys).agg(*latest)
 
-def keep_latest(*keys: str) -> Merge:
-    """A merge in which a key's newest row replaces the older ones."""
 
-    def merge(rows: DataFrame) -> DataFrame:
-        values = [name for name in rows.columns if name not in (*keys, COMMIT)]
-        return rows.groupBy(*keys).agg(*(F.max_by(name, COMMIT).alias(name) for name in values))
+@dataclass(frozen=True)
+class AddUp:
+    """A merge in which a key's new row is added to what the key already has."""
 
-    return merge
+    keys: Sequence[str]
 
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in _values(rows, self.keys))
+        return rows.groupBy(*self.keys).agg(*sums)
 
-def add_up(*keys: str) -> Merge:
-    """A merge in which a key's new row is added to what the key already has."""
+    def peak(self, rows: DataFrame) -> float:
+        """The most by which some rows can move any one sum."""
+        sizes = (f"max(abs(double({name})))" for name in _values(rows, self.keys))
+        return rows.selectExpr(f"greatest(0D, {', '.join(sizes)})").first()[0]
 
-    def merge(rows: DataFrame) -> DataFrame:
-        values = [name for name in rows.columns if name not in (*keys, COMMIT)]
-        return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in values))
 
-    return merge
+@dataclass(frozen=True)
+class Table:
+    """A table's layout. ``merge`` reduces the rows of several upserts to the current ones."""
+
+    name: str
+    schema: str
+    merge: Callable[[DataFrame], DataFrame] | None = None
+    partition_by: str | None = None
+    format: str = "parquet"
+    options: Mapping[str, str] = field(default_factory=dict)
 
 
 @dataclass
 class _Listing:
-    """A commit file: per table, its folders from old to new and how often each was folded."""
+    """A commit file: per table, its folders from old to new, each with its ``age`` in folds."""
 
     number: int = 0
-    tables: dict[str, dict[str, int]] = field(default_factory=dict)
+    tables: dict[str, dict[str, dict[str, float]]] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
 
 
@@ -83,17 +93,17 @@ class Warehouse:
     """The tables under one folder. They take one writer at a time and any number of readers."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
         self._folder = Folder(spark, folder)
+        self._files = _TableFiles(spark, self._folder)
         self._known_commits = 0
 
     def read(self, table: Table) -> DataFrame:
         """A table as of the latest commit; empty if it was never written."""
-        return self._scan(table, list(self._latest().tables.get(table.name, {})))
+        return self._files.scan(table, list(self._latest().tables.get(table.name, {})))
 
     def folders(self, table: Table) -> list[str]:
         """The folders that now make up a table, for tools that read files."""
-        return [f"{self._folder.root}/{path}" for path in self._latest().tables.get(table.name, {})]
+        return [self._folder.resolve(path) for path in self._latest().tables.get(table.name, {})]
 
     def notes(self) -> dict[str, Any]:
         """The small facts that jobs have recorded along with their tables."""
@@ -106,14 +116,14 @@ class Warehouse:
         written = self._folder.glob(f"*/{COMMIT}=*") + self._folder.glob(f"*/*=*/{COMMIT}=*")
         unfinished = f"/{COMMIT}={latest.number + 1}-"
         unused = (path for path in written if path not in used and unfinished not in path)
-        return [f"{self._folder.root}/{path}" for path in unused]
+        return [self._folder.resolve(path) for path in unused]
 
     @contextmanager
     def commit(self) -> Iterator["Commit"]:
         """Make all the writes of a block visible at once, or none of them if it raises."""
         listing = self._latest()
         listing.number += 1
-        yield Commit(self, listing)
+        yield Commit(self._files, listing)
         try:
             self._folder.create_text(_commit_file(listing.number), json.dumps(asdict(listing)))
         except FileExistsError as error:
@@ -134,38 +144,6 @@ class Warehouse:
             return _Listing()
         return _Listing(**json.loads(self._folder.read_text(_commit_file(known))))
 
-    def _scan(self, table: Table, paths: list[str]) -> DataFrame:
-        schema = StructType.fromDDL(table.schema)
-        if not paths:
-            # The false filter lets the optimizer see that there is nothing to compute.
-            return self.spark.createDataFrame([], schema).where("false")
-        root = self._folder.root
-        rows = self.spark.read.load(
-            [f"{root}/{path}" for path in paths],
-            format=table.format,
-            schema=f"{table.schema}, {COMMIT} string",
-            basePath=f"{root}/{table.name}",
-            **table.options,
-        )
-        if table.merge and len(paths) > 1:
-            number = F.substring_index(COMMIT, "-", 1).cast("long")
-            rows = table.merge(rows.withColumn(COMMIT, number))
-        return rows.to(schema)
-
-    def _write(self, table: Table, rows: DataFrame, number: int) -> list[str]:
-        attempt = f"{number}-{uuid4().hex[:12]}"
-        rows = rows.to(StructType.fromDDL(table.schema))
-        root = self._folder.root
-        if table.partition_by is None:
-            path = f"{table.name}/{COMMIT}={attempt}"
-            rows.write.save(f"{root}/{path}", table.format, **table.options)
-            return [path]
-        writer = rows.withColumn(COMMIT, F.lit(attempt)).write.mode("append")
-        writer.partitionBy(table.partition_by, COMMIT).save(
-            f"{root}/{table.name}", table.format, **table.options
-        )
-        return self._folder.glob(f"{table.name}/{table.partition_by}=*/{COMMIT}={attempt}")
-
 
 class Commit:
     """The writes of one commit. Each returns the rows as written, to be used without recomputing.
@@ -173,8 +151,8 @@ class Commit:
     For a table with a ``merge``, the rows of one write must already be merged among themselves.
     """
 
-    def __init__(self, warehouse: Warehouse, listing: _Listing):
-        self._warehouse = warehouse
+    def __init__(self, files: "_TableFiles", listing: _Listing):
+        self._files = files
         self._listing = listing
 
     @property
@@ -188,11 +166,11 @@ class Commit:
 
     def read(self, table: Table) -> DataFrame:
         """A table with what this commit has written to it so far."""
-        return self._warehouse._scan(table, list(self._folders(table)))
+        return self._files.scan(table, list(self._folders(table)))
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows to a table."""
-        return self._add(table, self._warehouse._write(table, rows, self.number))
+        return self._add(table, self._files.write(table, rows, self.number))
 
     def clear(self, *tables: Table) -> None:
         """Empty some tables."""
@@ -206,32 +184,88 @@ class Commit:
 
     def replace_partitions(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace the partitions in which these rows fall, and keep the others."""
-        written = self._warehouse._write(table, rows, self.number)
+        written = self._files.write(table, rows, self.number)
         partitions, folders = set(map(dirname, written)), self._folders(table)
         for path in [path for path in folders if dirname(path) in partitions]:
             del folders[path]
         return self._add(table, written)
 
     def upsert(self, table: Table, changes: DataFrame) -> DataFrame:
-        """Update the known keys by the table's ``merge``, insert the new ones and keep the rest."""
+        """Update the known keys by the table's ``merge``, insert the new ones and keep the rest.
+
+        If a sum might pass 64 bits, the whole table is merged at once. An overflow thus fails the
+        job that causes it, not the readers after it.
+        """
         written = self.append(table, changes)
         folders = self._folders(table)
-        age = 0
-        while len(alike := [path for path in folders if folders[path] == age]) >= FOLD_SIZE:
-            merged = self._warehouse._scan(table, alike)
-            (folded,) = self._warehouse._write(table, merged, self.number)
-            for path in alike:
-                del folders[path]
-            age += 1
-            folders[folded] = age
-        return written
-
-    def _folders(self, table: Table) -> dict[str, int]:
+        if self._may_overflow(table):
+            self._fold(table, list(folders))
+        for age in count():
+            alike = [path for path in folders if folders[path]["age"] == age]
+            if len(alike) < FOLD_SIZE:
+                return written
+            self._fold(table, alike)
+
+    def _may_overflow(self, table: Table) -> bool:
+        folders = self._folders(table)
+        if not isinstance(table.merge, AddUp) or len(folders) < 2:
+            return False
+        for path, facts in folders.items():
+            if "peak" not in facts:
+                facts["peak"] = table.merge.peak(self._files.scan(table, [path]))
+        return sum(facts["peak"] for facts in folders.values()) >= SAFE_SUM
+
+    def _fold(self, table: Table, paths: list[str]) -> None:
+        folders = self._folders(table)
+        (folded,) = self._files.write(table, self._files.scan(table, paths), self.number)
+        folders[folded] = {"age": 1 + max(folders.pop(path)["age"] for path in paths)}
+
+    def _folders(self, table: Table) -> dict[str, dict[str, float]]:
         return self._listing.tables.setdefault(table.name, {})
 
     def _add(self, table: Table, paths: list[str]) -> DataFrame:
-        self._folders(table).update(dict.fromkeys(paths, 0))
-        return self._warehouse._scan(table, paths)
+        self._folders(table).update({path: {"age": 0} for path in paths})
+        return self._files.scan(table, paths)
+
+
+@dataclass(frozen=True)
+class _TableFiles:
+    """Reads and writes the folders of tables, knowing nothing of which of them are current."""
+
+    spark: SparkSession
+    folder: Folder
+
+    def scan(self, table: Table, paths: list[str]) -> DataFrame:
+        if not paths:
+            return no_rows(self.spark, table.schema)
+        rows = self.spark.read.load(
+            [self.folder.resolve(path) for path in paths],
+            format=table.format,
+            schema=f"{table.schema}, {COMMIT} string",
+            basePath=self.folder.resolve(table.name),
+            **table.options,
+        )
+        if table.merge and len(paths) > 1:
+            number = F.substring_index(COMMIT, "-", 1).cast("long")
+            rows = table.merge(rows.withColumn(COMMIT, number))
+        return rows.to(StructType.fromDDL(table.schema))
+
+    def write(self, table: Table, rows: DataFrame, number: int) -> list[str]:
+        attempt = f"{number}-{uuid4().hex[:12]}"
+        rows = rows.to(StructType.fromDDL(table.schema))
+        if table.partition_by is None:
+            path = f"{table.name}/{COMMIT}={attempt}"
+            rows.write.save(self.folder.resolve(path), table.format, **table.options)
+            return [path]
+        writer = rows.withColumn(COMMIT, F.lit(attempt)).write.mode("append")
+        writer.partitionBy(table.partition_by, COMMIT).save(
+            self.folder.resolve(table.name), table.format, **table.options
+        )
+        return self.folder.glob(f"{table.name}/{table.partition_by}=*/{COMMIT}={attempt}")
+
+
+def _values(rows: DataFrame, keys: Sequence[str]) -> list[str]:
+    return [name for name in rows.columns if name not in (*keys, COMMIT)]
 
 
 def _commit_file(number: int) -> str:

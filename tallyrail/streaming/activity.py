@@ -1,6 +1,6 @@
-"""Live views of how senders behave: bursts, payment runs, limits and money passed straight on.
+"""Live views of when senders pay: bursts within a sliding hour, and runs between pauses.
 
-No payment is too late for any of them, and how the stream is cut into batches changes nothing.
+No payment is too late for either, and how the stream is cut into batches changes nothing.
 """
 
 from datetime import timedelta
@@ -12,46 +12,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyrail.catalog import job
 from tallyrail.flows import PAYMENTS
-from tallyrail.functions.times import epoch_micros, micros, period_number
-from tallyrail.operators.ordered import OrderedGroups, running_sum
-from tallyrail.operators.routing import accepted_payments
+from tallyrail.functions.times import micros
+from tallyrail.operators.routing import accepted_payments, by_sender
 from tallyrail.operators.sessions import merge_sessions
-from tallyrail.plans.inputs import by_sender, union_all
-from tallyrail.sources.scratch import LoopState
-from tallyrail.sources.warehouse import Commit, Table, keep_latest
+from tallyrail.sources.warehouse import KeepLatest, Table
 from tallyrail.streaming.playback import Playback
-from tallyrail.streaming.runner import Run, cached, start_commits, start_upserts
+from tallyrail.streaming.runner import Run, start_commits, start_upserts
 
 SESSION_GAP = timedelta(minutes=30)
 
-
-def _merge_accounts(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("account_id").agg(
-        F.max("seq").alias("seq"),
-        F.sum("gbp_amount").alias("gbp_amount"),
-        F.sum("alerts").alias("alerts"),
-    )
-
-
 BURSTS = Table(
     "bursts",
     "account_id string, window_start timestamp_ntz, payments bigint, gbp_amount bigint",
-    keep_latest("account_id", "window_start"),
-)
-LIMIT_ALERTS = Table(
-    "limit_alerts", "account_id string, seq bigint, event_time timestamp_ntz, balance bigint"
-)
-# An account's past as one payment: its last seq, its balance and the alerts it has raised.
-ACCOUNT_HISTORY = Table(
-    "accounts", "account_id string, seq bigint, gbp_amount bigint, alerts bigint", _merge_accounts
-)
-SEEN_PAYMENTS = Table(
-    "seen_payments",
-    "seq bigint, instant bigint, from_account string, to_account string, gbp_amount bigint",
-)
-PASS_THROUGHS = Table(
-    "pass_throughs",
-    "in_seq bigint, out_seq bigint, account_id string, gbp_amount bigint, delay_micros bigint",
+    KeepLatest(["account_id", "window_start"]),
 )
 
 
@@ -103,83 +76,6 @@ def start_sessions(events: DataFrame, run: Run, gap: timedelta = SESSION_GAP) ->
     )
 
 
-def start_limit_alerts(events: DataFrame, run: Run, limit: int = 1_000_000) -> StreamingQuery:
-    """Raise one alert per account, at the payment with which its balance first reaches a limit.
-
-    Within a batch rows may come in any order, but a batch that goes back on an account's ``seq``
-    fails the job. A stateful function per account would get a busy sender's whole batch in one
-    task; the running sum used here splits it.
-    """
-    scratch = LoopState(events.sparkSession, "limit-alerts")
-
-    def alert(commit: Commit, batch: DataFrame) -> None:
-        with cached(batch):
-            active = batch.groupBy("account_id").agg(F.min("seq").alias("next_seq"))
-            past = commit.read(ACCOUNT_HISTORY).join(active, "account_id")
-            in_order = "if(seq < next_seq, seq, raise_error('payments came out of seq order'))"
-            past = scratch.save("past", past.withColumn("seq", F.expr(in_order)).drop("next_seq"))
-            running = OrderedGroups.of(union_all([batch, past]), ["account_id"], "seq").measure(
-                balance=running_sum("gbp_amount"), raised=running_sum("alerts")
-            )
-            over = running.rows.where(f"balance >= {limit} and raised = 0").groupBy("account_id")
-            firsts = (F.min_by(name, "seq").alias(name) for name in ("seq", "event_time", "balance"))
-            raised = commit.append(LIMIT_ALERTS, over.agg(*firsts))
-            marks = raised.selectExpr("account_id", "1 as alerts")
-            commit.upsert(ACCOUNT_HISTORY, _merge_accounts(union_all([batch, marks])))
-
-    payments = by_sender(accepted_payments(events))
-    payments = payments.selectExpr("account_id", "seq", "event_time", "gbp_amount", "0 as alerts")
-    return start_commits(payments, run, LIMIT_ALERTS.name, alert)
-
-
-def pass_through_pairs(incoming: DataFrame, outgoing: DataFrame, within: timedelta) -> DataFrame:
-    """The pairs in which an account sends on the sum it received, later but ``within`` a time.
-
-    The join key holds the period as well as the account and the sum, so a payment only meets
-    those of its own period and the next, and a busy account is spread over many tasks.
-    """
-    period = period_number(F.col("instant"), within)
-    received = incoming.select(
-        F.col("seq").alias("in_seq"),
-        F.col("instant").alias("received"),
-        F.col("to_account").alias("account_id"),
-        "gbp_amount",
-        F.explode(F.array(period, period + 1)).alias("period"),
-    )
-    sent = outgoing.withColumn("period", period).selectExpr(
-        "seq as out_seq", "instant as sent", "from_account as account_id", "gbp_amount", "period"
-    )
-    pairs = received.join(sent, ["account_id", "gbp_amount", "period"])
-    timed = pairs.selectExpr("*", "sent - received as delay_micros")
-    return timed.where(F.col("delay_micros").between(1, micros(within)))
-
-
-def start_pass_throughs(
-    events: DataFrame, run: Run, within: timedelta = timedelta(hours=1)
-) -> StreamingQuery:
-    """Append each pass-through pair once, in the batch that brings the second of its payments.
-
-    Either payment may be weeks late, so none can be forgotten. They are kept in Parquet instead of
-    join state, and only the time range that a batch touches is read back.
-    """
-
-    def match(commit: Commit, batch: DataFrame) -> None:
-        older = commit.read(SEEN_PAYMENTS)
-        new = commit.append(SEEN_PAYMENTS, batch)
-        earliest, latest = new.agg(F.min("instant"), F.max("instant")).first()
-        if earliest is None:
-            return
-        reach = micros(within)
-        near = older.where(F.col("instant").between(earliest - reach, latest + reach))
-        pairs = pass_through_pairs(new, new.union(near), within)
-        commit.append(PASS_THROUGHS, pairs.union(pass_through_pairs(near, new, within)))
-
-    payments = accepted_payments(events).where("gbp_amount > 0")
-    timed = payments.withColumn("instant", epoch_micros("event_time"))
-    timed = timed.select("seq", "instant", "from_account", "to_account", "gbp_amount")
-    return start_commits(timed, run, PASS_THROUGHS.name, match)
-
-
 @job
 def payments_stream_burst_alerts(spark: SparkSession, tables: str) -> DataFrame:
     """The senders that made five or more payments within a sliding hour."""
@@ -192,17 +88,5 @@ def payments_stream_sessions(spark: SparkSession, tables: str) -> DataFrame:
     return _payments(spark, tables).play(start_sessions).read(sessions_table())
 
 
-@job
-def balance_stream_limit_alerts(spark: SparkSession, tables: str) -> DataFrame:
-    """For each account, the payment with which its running balance first reached the limit."""
-    return _payments(spark, tables).play(start_limit_alerts).read(LIMIT_ALERTS)
-
-
-@job
-def payments_stream_pass_through(spark: SparkSession, tables: str) -> DataFrame:
-    """The cases in which an account sent on, within an hour, the very sum that it received."""
-    return _payments(spark, tables).play(start_pass_throughs).read(PASS_THROUGHS)
-
-
 def _payments(spark: SparkSession, tables: str) -> Playback:
     return Playback(spark, tables, PAYMENTS.events_table)

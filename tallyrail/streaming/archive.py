@@ -8,7 +8,7 @@ from tallyrail.catalog import job
 from tallyrail.flows import PAYMENTS, SALES
 from tallyrail.functions.money import sum_or_zero
 from tallyrail.functions.times import date_of
-from tallyrail.plans.inputs import with_flow
+from tallyrail.operators.frames import with_flow
 from tallyrail.sources.tables import MESSAGE_SCHEMA
 from tallyrail.streaming.playback import Playback
 from tallyrail.streaming.runner import Run, start

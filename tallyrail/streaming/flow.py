@@ -9,7 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyrail.catalog import job
 from tallyrail.flows import PAYMENTS, SALES, Flow
 from tallyrail.operators.journal import journal
-from tallyrail.operators.routing import judge_messages
+from tallyrail.operators.offsets import beyond
+from tallyrail.operators.routing import judge_messages, stage_counters
 from tallyrail.outputs import FlowOutputs, consume
 from tallyrail.sources.tables import POSITION
 from tallyrail.sources.warehouse import Commit
@@ -19,23 +20,43 @@ from tallyrail.streaming.runner import Run, start_commits
 Publish = Callable[[DataFrame, str], None]
 
 
+class InvalidMessageError(RuntimeError):
+    """A flow that may not skip invalid messages has met one."""
+
+
 def start_flow(
-    messages: DataFrame, run: Run, flow: Flow, relay: Publish | None = None
+    messages: DataFrame,
+    run: Run,
+    flow: Flow,
+    *,
+    relay: Publish | None = None,
+    stop_on_invalid: bool = False,
+    count_stages: bool = False,
 ) -> StreamingQuery:
     """Run a flow on a stream of messages. ``FlowOutputs`` reads what it writes.
 
     One query feeds every output, so a message is read and parsed once, and only partial sums are
-    shuffled. ``relay`` also sends the output topics elsewhere, such as to a broker. It does so
-    before the commit: after a crash it may repeat messages, but it never loses any.
+    shuffled. Messages that a batch run has already put into the same outputs are passed over.
+
+    ``relay`` also sends the output topics elsewhere, such as to a broker. It does so before the
+    commit: after a crash it may repeat messages, but it never loses any. ``stop_on_invalid`` fails
+    the query, with nothing of the batch delivered, where it would otherwise quarantine a message.
+    ``count_stages`` adds each batch's stage counts to the query's progress, as ``stages``.
     """
 
     def write(commit: Commit, entries: DataFrame) -> None:
         written = consume(commit, entries, flow)
+        if stop_on_invalid:
+            _refuse(written.where(F.col("topic") == flow.quarantine_topic))
         if relay:
             for topic in flow.output_topics:
                 relay(written.where(F.col("topic") == topic), topic)
 
-    return start_commits(journal(judge_messages(messages, flow), flow), run, flow.name, write)
+    handover = FlowOutputs(messages.sparkSession, run.output, flow).take_over()
+    judged = judge_messages(beyond(messages, handover), flow)
+    if count_stages:
+        judged = judged.observe("stages", *stage_counters(flow))
+    return start_commits(journal(judged, flow), run, flow.name, write)
 
 
 @job
@@ -50,6 +71,12 @@ def sales_stream_job(spark: SparkSession, tables: str) -> DataFrame:
     return _streamed_topics(spark, tables, SALES)
 
 
+def _refuse(invalid: DataFrame) -> None:
+    if first := invalid.select(*POSITION, "reason").orderBy(*POSITION).first():
+        partition, offset, reason = first
+        raise InvalidMessageError(f"{reason} at offset {offset} of partition {partition}")
+
+
 def _streamed_topics(spark: SparkSession, tables: str, flow: Flow) -> DataFrame:
     playback = Playback(spark, tables, flow.messages_table)
     playback.play(lambda messages, run: start_flow(messages, run, flow))

@@ -10,14 +10,14 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyrail.catalog import job
 from tallyrail.flows import DROPPED, INVALID, PAYMENTS, SALES, Flow
 from tallyrail.functions.times import epoch_micros, hour_start, moment, utc_now
+from tallyrail.operators.frames import union_all, with_flow
 from tallyrail.operators.routing import judge_messages
 from tallyrail.operators.skew import join_keyed
 from tallyrail.outputs import FlowOutputs
-from tallyrail.plans.inputs import union_all, with_flow
 from tallyrail.settings import ServiceSettings
 from tallyrail.sources.broker import BrokerTopics
 from tallyrail.sources.topics import FolderTopics
-from tallyrail.sources.warehouse import Table, Warehouse, keep_latest
+from tallyrail.sources.warehouse import KeepLatest, Table, Warehouse
 from tallyrail.streaming.playback import Playback
 from tallyrail.streaming.runner import Run, start_upserts
 from tallyrail.streaming.service import flow_outputs, played_service
@@ -31,7 +31,7 @@ REJECT_RATES = Table(
     "reject_rates",
     "flow string, hour_start timestamp_ntz, messages bigint, invalid bigint, dropped bigint, "
     "invalid_share double, alert boolean",
-    keep_latest("flow", "hour_start"),
+    KeepLatest(["flow", "hour_start"]),
 )
 
 

@@ -9,17 +9,18 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyrail.catalog import job
 from tallyrail.flows import PAYMENTS
 from tallyrail.functions.text import has_text
+from tallyrail.operators.frames import cached
 from tallyrail.operators.routing import accepted_payments
 from tallyrail.operators.totals import look_up
 from tallyrail.outputs import FlowOutputs
 from tallyrail.plans.inputs import read_payments
 from tallyrail.plans.totals import balances, save_store
-from tallyrail.sources.warehouse import Commit, Table, add_up
+from tallyrail.sources.warehouse import AddUp, Commit, Table
 from tallyrail.streaming.playback import Playback
 from tallyrail.streaming.runner import Run, start_commits
 
 DEDUPLICATED_BALANCES = Table(
-    "balance", "account_id string, payments bigint, balance bigint", add_up("account_id")
+    "balance", "account_id string, payments bigint, balance bigint", AddUp(["account_id"])
 )
 ANSWERS = Table(
     "answers",
@@ -62,7 +63,9 @@ def start_answering(requests: DataFrame, run: Run, store: FlowOutputs) -> Stream
 
     def answer(commit: Commit, batch: DataFrame) -> None:
         status = F.when(F.col("found"), HTTPStatus.OK.value).otherwise(HTTPStatus.NOT_FOUND.value)
-        commit.append(ANSWERS, look_up(batch, store.totals(), PAYMENTS).withColumn("status", status))
+        with cached(batch):
+            answers = look_up(batch, store.totals(), PAYMENTS)
+            commit.append(ANSWERS, answers.withColumn("status", status))
 
     return start_commits(first_sightings(requests), run, ANSWERS.name, answer, "update")
 

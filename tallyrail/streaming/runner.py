@@ -1,8 +1,7 @@
 """Starting streaming queries so that every batch takes effect exactly once."""
 
 import zlib
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -13,11 +12,13 @@ from tallyrail.session import conf_defaults, parallelism
 from tallyrail.sources.warehouse import Commit, Table, Warehouse
 
 # State that never expires has to be able to outgrow the heap, and is saved by its changes alone.
+# Counting its rows for the progress report would cost a read with every write.
 STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -94,16 +95,6 @@ def start_upserts(aggregates: DataFrame, run: Run, table: Table) -> StreamingQue
     )
 
 
-@contextmanager
-def cached(batch: DataFrame) -> Iterator[None]:
-    """Hold a batch for the length of a block that reads it several times."""
-    batch.persist()
-    try:
-        yield
-    finally:
-        batch.unpersist()
-
-
 def wait_for(*queries: StreamingQuery) -> None:
     """Wait until all the queries have ended. If one fails or the wait is interrupted, stop all."""
     running = list(queries)

@@ -10,23 +10,24 @@ from tallyrail.functions.sketches import distinct_sketch
 from tallyrail.functions.text import has_text
 from tallyrail.functions.times import date_of, hour_start
 from tallyrail.operators.codec import decode
+from tallyrail.operators.frames import cached
 from tallyrail.operators.routing import accepted, route
 from tallyrail.operators.totals import keyed_amounts
 from tallyrail.sources.tables import POSITION, read_table
-from tallyrail.sources.warehouse import Commit, Table, Warehouse, add_up, keep_latest
+from tallyrail.sources.warehouse import AddUp, Commit, KeepLatest, Table, Warehouse
 from tallyrail.streaming.playback import Playback
-from tallyrail.streaming.runner import Run, cached, start_commits, start_upserts
+from tallyrail.streaming.runner import Run, start_commits, start_upserts
 
-TOTALS = Table("totals", "sales_type string, total bigint, messages bigint", add_up("sales_type"))
+TOTALS = Table("totals", "sales_type string, total bigint, messages bigint", AddUp(["sales_type"]))
 HOURLY_TOTALS = Table(
     "hourly_totals",
     "hour_start timestamp_ntz, sales_type string, sale_count bigint, total bigint",
-    keep_latest("hour_start", "sales_type"),
+    KeepLatest(["hour_start", "sales_type"]),
 )
 DISTINCT_SALES = Table(
     "distinct_sales",
     "event_date date, data_store string, sale_count bigint, distinct_ids bigint",
-    keep_latest("event_date", "data_store"),
+    KeepLatest(["event_date", "data_store"]),
 )
 
 

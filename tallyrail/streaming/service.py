@@ -1,6 +1,7 @@
 """The service: both flows side by side, on folder topics or between broker topics."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,9 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyrail.catalog import job
 from tallyrail.flows import FLOWS, Flow
 from tallyrail.functions.money import sum_or_zero
+from tallyrail.operators.frames import union_all
 from tallyrail.operators.totals import topic_totals
 from tallyrail.outputs import FlowOutputs
-from tallyrail.plans.inputs import union_all
 from tallyrail.settings import ServiceSettings
 from tallyrail.sources.broker import BrokerTopics
 from tallyrail.sources.topics import FolderTopics
@@ -34,17 +35,17 @@ class Service:
 
         With a broker, the output topics are published there as well as written to files.
         """
-        relay = self.topics.publish if isinstance(self.topics, BrokerTopics) else None
+        settings, run = self.settings, self.run.part(self.settings.service_id)
+        start = partial(
+            start_flow,
+            relay=self.topics.publish if isinstance(self.topics, BrokerTopics) else None,
+            stop_on_invalid=settings.stop_on_invalid,
+            count_stages=settings.count_stages,
+        )
         # All inputs are opened first, so that a missing one does not leave the other flow running.
-        inputs = {
-            flow: self.topics.stream(self.spark, flow.inbound_topic)
-            for flow in self.settings.flows()
-        }
-        run = self.run.part(self.settings.service_id)
-        return [
-            start_flow(messages, run.part(flow.name), flow, relay)
-            for flow, messages in inputs.items()
-        ]
+        flows = settings.flows()
+        inputs = [self.topics.stream(self.spark, flow.inbound_topic) for flow in flows]
+        return [start(messages, run.part(flow.name), flow) for messages, flow in zip(inputs, flows)]
 
     def serve(self) -> None:
         """Run the flows until they end. If one fails, or on an interrupt, all stop cleanly."""

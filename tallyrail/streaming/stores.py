@@ -8,14 +8,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyrail.catalog import job
-from tallyrail.flows import INVALID, PAYMENTS, SALES, Flow
+from tallyrail.flows import DROPPED, INVALID, PAYMENTS, SALES, Flow
 from tallyrail.functions.times import moment, utc_now
 from tallyrail.operators.routing import judge_messages
-from tallyrail.operators.totals import message_totals
-from tallyrail.sources.tables import MESSAGE_SCHEMA
+from tallyrail.operators.totals import message_totals, sum_by_key
+from tallyrail.outputs import store_table
+from tallyrail.sources.files import Folder
+from tallyrail.sources.tables import MESSAGE_SCHEMA, no_rows
+from tallyrail.sources.topics import stream_folder
 from tallyrail.sources.warehouse import Commit, Table
 from tallyrail.streaming.playback import Playback
-from tallyrail.streaming.runner import Run, start, start_commits
+from tallyrail.streaming.runner import Run, start, start_commits, wait_for
+
+_AMOUNTS, _QUARANTINE = "amounts", "quarantine"
+_SORTED_SCHEMA = (
+    f"store_key string, amount bigint, invalid struct<{MESSAGE_SCHEMA}, reason string>, "
+    "destination string"
+)
 
 BALANCE_CHANGES = Table(
     "balance_changes", "change_id bigint, saved_at timestamp_ntz, account_id string, balance bigint"
@@ -23,28 +32,38 @@ BALANCE_CHANGES = Table(
 
 
 def start_totals(messages: DataFrame, run: Run, flow: Flow) -> list[StreamingQuery]:
-    """Keep a flow's store as streaming state, and quarantine the invalid messages beside it."""
-    spark = messages.sparkSession
-    totals = message_totals(messages, flow).writeStream.outputMode("update").format("noop")
-    invalid = judge_messages(messages, flow).where(F.col("verdict") == INVALID)
-    aside = run.part(flow.quarantine_topic)
-    quarantine = invalid.select(*messages.columns, "reason").writeStream.format("parquet")
-    return [
-        start(spark, totals, run.part(flow.store), flow.store),
-        start(spark, quarantine.option("path", aside.output), aside, flow.quarantine_topic),
-    ]
+    """Keep a flow's store as streaming state, and quarantine the invalid messages beside it.
+
+    A stateful query has only one output, so there are two in a row. The first parses each message
+    once and writes either the whole of an invalid one or the key and amount of a routed one. The
+    second sums those two columns.
+    """
+    spark, sorting = messages.sparkSession, run.part(flow.name)
+    writer = _sorted_out(messages, flow).writeStream.format("parquet").partitionBy("destination")
+    sorter = start(spark, writer.option("path", sorting.output), sorting, flow.name)
+    if run.interval is None:
+        wait_for(sorter)
+
+    sorted_out = stream_folder(spark, sorting.output, _SORTED_SCHEMA)
+    amounts = sorted_out.where(F.col("destination") == _AMOUNTS)
+    totals = sum_by_key(amounts.withColumnRenamed("store_key", flow.store_key), flow)
+    writer = totals.writeStream.outputMode("update").format("noop")
+    return [sorter, start(spark, writer, run.part(flow.store), flow.store)]
 
 
 def read_totals(spark: SparkSession, run: Run, flow: Flow) -> DataFrame:
     """The store of ``start_totals`` as of its last batch, over all state partitions."""
-    state = spark.read.load(run.part(flow.store).progress, format="statestore")
+    checkpoint = run.part(flow.store).progress
+    if not Folder(spark, checkpoint).glob("commits/[0-9]*"):
+        return no_rows(spark, store_table(flow).schema)
+    state = spark.read.load(checkpoint, format="statestore")
     return state.select("key.*", "value.*").toDF(flow.store_key, flow.store_value)
 
 
 def read_quarantine(spark: SparkSession, run: Run, flow: Flow) -> DataFrame:
     """The messages that ``start_totals`` has set aside, with their reasons."""
-    reader = spark.read.schema(f"{MESSAGE_SCHEMA}, reason string")
-    return reader.parquet(run.part(flow.quarantine_topic).output)
+    sorted_out = spark.read.schema(_SORTED_SCHEMA).parquet(run.part(flow.name).output)
+    return sorted_out.where(F.col("destination") == _QUARANTINE).select("invalid.*")
 
 
 def start_change_feed(messages: DataFrame, run: Run) -> StreamingQuery:
@@ -80,6 +99,18 @@ def balance_stream_change_feed(spark: SparkSession, tables: str) -> DataFrame:
     return playback.play(start_change_feed).read(BALANCE_CHANGES)
 
 
+def _sorted_out(messages: DataFrame, flow: Flow) -> DataFrame:
+    is_invalid = F.col("verdict") == INVALID
+    entries = judge_messages(messages, flow).where(F.col("verdict") != DROPPED)
+    sorted_out = entries.withColumns(flow.adjustments()).select(
+        F.col(flow.group_column).alias("store_key"),
+        F.col(flow.amount_column).alias("amount"),
+        F.when(is_invalid, F.struct(*messages.columns, "reason")).alias("invalid"),
+        F.when(is_invalid, _QUARANTINE).otherwise(_AMOUNTS).alias("destination"),
+    )
+    return sorted_out.where("invalid is not null or store_key is not null and amount is not null")
+
+
 def _streamed_totals(spark: SparkSession, tables: str, flow: Flow) -> DataFrame:
     playback = Playback(spark, tables, flow.messages_table)
     playback.play(lambda messages, run: start_totals(messages, run, flow))

@@ -60,7 +60,8 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
             rows += log([clean] * 4 + contents, partition, first)
         for row in random.sample(rows, 40):
             row["msg_key"] = random.choice([None, "", "other"])
-            row["headers"] = random.choice([None, [], row["headers"] + [{"header_key": "producer"}]])
+            unsigned = [*row["headers"], {"header_key": "producer"}]
+            row["headers"] = random.choice([None, [], unsigned])
         return random.sample(rows, len(rows) - 20)
 
     def requests(column, keys):

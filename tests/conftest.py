@@ -16,11 +16,11 @@ def spark() -> SparkSession:
     session = build_session(
         "local[*]",
         {
+            "spark.driver.memory": "4g",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
-            "spark.ui.retainedJobs": "10",
-            "spark.ui.retainedStages": "10",
             "spark.sql.ui.retainedExecutions": "10",
         },
     )

@@ -85,13 +85,12 @@ def test_reconciliation_notices_lost_messages_and_lost_money(spark, mixed, outpu
     assert not replay.reconcile(mixed, outputs).first().balanced
 
 
-def test_recoveries_deliver_once_and_leave_the_outputs_balanced(mixed, outputs, folder):
-    replay.replay(mixed, outputs)
+def test_recoveries_deliver_once_and_leave_the_outputs_balanced(mixed, outputs):
+    widened = replay.replay(mixed, outputs).under(PAYMENTS.with_route(XXX, "third"))
     for _ in range(2):
         recovery.redrive_repairable(outputs)
-        recovery.enable_rails(outputs, XXX, "third")
+        recovery.backfill_new_rails(widened)
 
-    widened = FlowOutputs(mixed.sparkSession, folder, PAYMENTS.with_route(XXX, "third"))
     recovered = widened.routed().where("msg_offset > 2")
     assert as_dict(recovered, "msg_offset", "topic", "string(payload)") == {
         3: ("rails-foo-topic", to_json(payment(8, "A"))),
@@ -99,7 +98,8 @@ def test_recoveries_deliver_once_and_leave_the_outputs_balanced(mixed, outputs,
         5: ("third", to_json(MIXED[5])),
     }
     assert as_dict(outputs.totals()) == {"A": 128, "B": 800, "C": 30}
-    assert as_dict(recovery.corrections(outputs)) == {"A": (1, 20, 108, 128), "C": (1, 30, None, 30)}
+    corrections = as_dict(recovery.corrections(outputs))
+    assert corrections == {"A": (1, 20, 108, 128), "C": (1, 30, None, 30)}
     assert replay.reconcile(mixed, widened).first().balanced
 
 

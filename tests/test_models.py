@@ -61,7 +61,8 @@ def test_few_kinds_of_sender_get_a_segment_each(spark, folder, kinds):
     events = [payment(amount, f"sender{n}") for n, amount in enumerate(amounts)]
     features = segments.sender_features(accepted(spark, events))
     segments.train(features).save(folder)
-    assigned = set(bag(segments.assign(features, PipelineModel.load(folder)), "log_size", "segment"))
+    model = PipelineModel.load(folder)
+    assigned = set(bag(segments.assign(features, model), "log_size", "segment"))
     assert len(assigned) == len({segment for _, segment in assigned}) == kinds
 
 
@@ -74,9 +75,9 @@ def test_rails_are_predicted_as_well_as_by_each_senders_majority(spark, recorded
     majority = np.where(test.from_account.map(bar_share) > 0.5, BAR, FOO)
 
     result = pandas(rails.payments_rails_prediction(spark, recorded))
-    tested = result[result.row_kind == "test"]
+    tested, missing = (result[result.row_kind == kind] for kind in ("test", "missing"))
     assert sorted(tested.seq) == sorted(test.index)
-    assert sorted(result[result.row_kind == "missing"].seq) == sorted(events[events.rails.isna()].index)
+    assert sorted(missing.seq) == sorted(events[events.rails.isna()].index)
     assert result.bar_probability.between(0, 1).all()
     assert (tested.predicted_rails == tested.rails).mean() >= (majority == test.rails).mean() - 0.03
 
@@ -111,7 +112,8 @@ def test_the_forecast_beats_the_mean_of_each_weekly_hour(spark, recorded):
     result = result.pivot(index="hour_start", columns="sales_class")
     np.testing.assert_array_equal(result.index, test.index)
     np.testing.assert_array_equal(result.actual, test)
-    errors = [((guess - test.to_numpy()) ** 2).sum() for guess in (result.predicted.to_numpy(), plain)]
+    guesses = (result.predicted.to_numpy(), plain)
+    errors = [((guess - test.to_numpy()) ** 2).sum() for guess in guesses]
     assert (result.predicted >= 0).all(axis=None)
     assert errors[0] <= errors[1]
 
@@ -157,7 +159,8 @@ def test_a_sender_without_history_gets_a_finite_score(spark, folder):
     alone = accepted(spark, [payment(0, "", None)])
     anomalies.train(alone, model)
     for payments, seen in ((alone, True), (accepted(spark, [payment(-(2**63), "new")]), False)):
-        assert math.isfinite(anomalies.score(payments, model, seen_in_training=seen).first().anomaly_score)
+        scored = anomalies.score(payments, model, seen_in_training=seen)
+        assert math.isfinite(scored.first().anomaly_score)
 
 
 @pytest.mark.parametrize(

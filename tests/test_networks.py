@@ -3,11 +3,13 @@
 from collections import Counter, defaultdict
 from itertools import pairwise
 from random import Random
+from unittest.mock import create_autospec
 
 import pytest
 
 from tallyrail.operators.routing import accepted_payments
 from tallyrail.plans import networks
+from tallyrail.sources.scratch import LoopState
 from tests.support import XXX, as_dict, at, payment, payments_frame
 
 NO_TRANSFERS = [
@@ -111,6 +113,21 @@ def test_trace(payments, transfers, origin):
     assert as_dict(networks.trace(payments, origin)) == expected
 
 
+def test_a_long_trail_is_followed_to_its_end_in_few_iterations(spark, monkeypatch):
+    stops = [f"stop{n}" for n in range(400)]
+    links = list(enumerate(pairwise(stops)))
+    onward = [payment(1, src, dst, event_time=at(minutes=n)) for n, (src, dst) in links]
+    too_soon = [payment(1, dst, "never", event_time=at(minutes=n)) for n, (_, dst) in links]
+    slow_shortcut = payment(1, stops[0], stops[300], event_time=at(days=1))
+    payments = accepted_payments(payments_frame(spark, [*onward, *too_soon, slow_shortcut]))
+
+    save = create_autospec(LoopState.save, side_effect=LoopState.save)
+    monkeypatch.setattr(LoopState, "save", save)
+    reached = as_dict(networks.trace(payments, stops[0]), "account_id", "reached_at")
+    assert reached == {dst: at(minutes=n) for n, (_, dst) in links}
+    assert save.call_count < 40
+
+
 @pytest.mark.parametrize(
     "analyse", [networks.networks, networks.rings, networks.flow_rank, networks.trace]
 )

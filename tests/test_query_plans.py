@@ -58,7 +58,8 @@ def test_the_ranking_is_cut_before_its_shuffle(plan):
 
 
 @pytest.mark.parametrize(
-    "name", ["sales_running_total", "payments_velocity", "topic_offset_gaps", "balance_lookup_as_of"]
+    "name",
+    ["sales_running_total", "payments_velocity", "topic_offset_gaps", "balance_lookup_as_of"],
 )
 def test_windows_over_events_are_sliced(plan, name):
     windows = [line for line in plan(name).splitlines() if "- Window " in line]

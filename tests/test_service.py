@@ -38,7 +38,8 @@ SETTINGS = ServiceSettings.from_mapping(VALUES)
 
 @pytest.fixture
 def topics(spark, tmp_path):
-    return [Inbox(spark, tmp_path / "in" / flow.inbound_topic, flow.messages_table) for flow in FLOWS]
+    root = tmp_path / "in"
+    return [Inbox(spark, root / flow.inbound_topic, flow.messages_table) for flow in FLOWS]
 
 
 @pytest.fixture
@@ -53,8 +54,8 @@ def command(spark, tmp_path, capsys, monkeypatch):
     }
 
     def run(line):
-        code = cli.main([f"{word}={places[word]}" if word in places else word for word in line.split()])
-        return code, capsys.readouterr().out
+        words = [f"{word}={places[word]}" if word in places else word for word in line.split()]
+        return cli.main(words), capsys.readouterr().out
 
     return run
 
@@ -80,6 +81,8 @@ def test_the_id_and_every_topic_are_required(key):
         {"payments_enabled": False, "sales_enabled": False},
         {"sales_enabled": "no"},
         {"card_fee_rate": -1},
+        {"extra_rails": {"BANK_RAILS_FOO": "second-foo-topic"}},
+        {"extra_rails": {"BANK_RAILS_XXX": "rails-foo-topic"}},
         {"salse_topic": "typo"},
     ],
 )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyrail.operators import ordered
 from tallyrail.operators.ordered import OrderedGroups
-from tallyrail.operators.skew import SALT, Skew, fits_broadcast, join_keyed
+from tallyrail.operators.skew import SALT, KeyedRows, Skew, fits_broadcast, join_crowded, join_keyed
 from tests.support import LONG_MAX, as_dict, bag
 
 
@@ -88,7 +88,15 @@ def test_a_salted_join_equals_a_plain_one(spark, no_broadcast, crowded, how):
     rows = table(spark, crowded + [(-n, None) for n in range(1, 500)], "id", "k")
     labels = table(spark, [("hot", 1), ("cold7", 2), ("unused", 3)], "k", "label")
     assert not fits_broadcast(labels)
-    assert bag(join_keyed(rows, labels, ["k"], how, row_id=["id"])) == bag(rows.join(labels, "k", how))
+    salted = join_keyed(rows, labels, ["k"], how, row_id=["id"])
+    assert bag(salted) == bag(rows.join(labels, "k", how))
+
+
+def test_a_join_of_two_crowded_sides_equals_a_plain_one(spark, no_broadcast, crowded):
+    left = table(spark, crowded[:150] + [(-n, "left") for n in range(1, 99)], "a", "k")
+    right = table(spark, crowded[150:300] + [(-1, "left")], "b", "k")
+    salted = join_crowded(KeyedRows(left, ["k"], ["a"]), KeyedRows(right, ["k"], ["b"]))
+    assert bag(salted) == bag(left.join(right, "k"))
 
 
 def test_only_small_tables_are_broadcast(spark):

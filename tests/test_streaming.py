@@ -13,8 +13,18 @@ from tallyrail import PAYMENTS
 from tallyrail.outputs import FlowOutputs
 from tallyrail.plans.replay import replay
 from tallyrail.sources.warehouse import Warehouse
-from tallyrail.streaming import activity, archive, monitoring, once, sales_tables, stores
+from tallyrail.streaming import (
+    activity,
+    archive,
+    limits,
+    monitoring,
+    once,
+    pass_through,
+    sales_tables,
+    stores,
+)
 from tallyrail.streaming.flow import start_flow
+from tallyrail.streaming.runner import wait_for
 from tests.awkward import awkward_tables
 from tests.support import (
     BAR,
@@ -80,8 +90,8 @@ def crashing(start, source, run, rows):
         (
             "payments_stream_pass_through",
             "payment_events",
-            activity.start_pass_throughs,
-            activity.PASS_THROUGHS,
+            pass_through.start_pass_throughs,
+            pass_through.PASS_THROUGHS,
         ),
         (
             "sales_db_table_upsert",
@@ -135,6 +145,41 @@ def test_a_flow_that_lost_its_progress_refuses_to_count_again(inbox, run):
         stream.feed(partial(start_flow, run=amnesic, flow=PAYMENTS), [])
 
 
+def test_a_stream_takes_over_from_a_replay_without_counting_twice(spark, inbox, run):
+    messages = log([payment(10**n) for n in range(5)])
+    stream, start = inbox("payment_messages"), partial(start_flow, run=run, flow=PAYMENTS)
+    outputs = FlowOutputs(spark, run.output, PAYMENTS)
+    stream.feed(start, messages[:1])
+    replay(messages_frame(spark, messages[:3]), outputs)
+    stream.feed(start, [messages[1], messages[4]], messages[2:4])
+    assert as_dict(outputs.totals()) == {"A": 11111}
+
+
+def test_a_flow_can_be_made_to_stop_on_an_invalid_message(spark, inbox, run):
+    messages, stream = log([payment(1), payment(10), None]), inbox("payment_messages")
+    start = partial(start_flow, run=run, flow=PAYMENTS, stop_on_invalid=True)
+    with pytest.raises(StreamingQueryException, match="no_event at offset 2 of partition 0"):
+        stream.feed(start, messages[:1], messages[1:])
+    assert as_dict(FlowOutputs(spark, run.output, PAYMENTS).totals()) == {"A": 1}
+
+
+def test_a_flow_can_report_its_stage_counts(inbox, run):
+    stream = inbox("payment_messages")
+    stream.add(log([None, payment(rails="?"), payment(currency="?"), payment(rails=BAR)]))
+    query = start_flow(stream.stream, run, PAYMENTS, count_stages=True)
+    wait_for(query)
+    stages = query.lastProgress.observedMetrics["stages"]
+    assert [stages[name] for name in ("received", "inbound", "filtered", "merged")] == [4, 3, 2, 1]
+    assert (stages.foo_routed, stages.bar_routed) == (0, 1)
+
+
+def test_a_flood_of_copies_forms_only_its_true_pairs(inbox, run, read):
+    copies = [payment(5, "A", "A", event_time=at(minutes=10))] * 60_000
+    events = numbered([payment(5, "Z", "A"), *copies])
+    inbox("payment_events").feed(partial(pass_through.start_pass_throughs, run=run), events)
+    assert bag(read(pass_through.PASS_THROUGHS), "in_seq") == {(1,): len(copies)}
+
+
 def test_totals_in_state_survive_a_restart(spark, inbox, run):
     messages = log([payment(5), CUT_OFF, payment(-5, event_time=at(days=-900)), payment(1, "")])
     start = partial(stores.start_totals, run=run, flow=PAYMENTS)
@@ -173,10 +218,10 @@ def test_a_request_is_answered_once_from_the_store_as_it_then_is(spark, folder,
 def test_an_account_is_alerted_once_and_order_is_enforced(inbox, run, read):
     moves = [("A", 60), ("B", 100), ("B", -100), ("A", 39), ("A", 1), ("B", 500), ("A", 5)]
     events = numbered(payment(amount, sender) for sender, amount in moves)
-    stream, start = inbox("payment_events"), partial(activity.start_limit_alerts, limit=100)
+    stream, start = inbox("payment_events"), partial(limits.start_limit_alerts, limit=100)
     crashing(start, stream, run, events[:3])
     stream.feed(partial(start, run=run), events[:2:-1])
-    alerts = as_dict(read(activity.LIMIT_ALERTS), "account_id", "seq", "balance")
+    alerts = as_dict(read(limits.LIMIT_ALERTS), "account_id", "seq", "balance")
     assert alerts == {"B": (2, 100), "A": (5, 100)}
 
     with pytest.raises(StreamingQueryException, match="out of seq order"):

@@ -6,13 +6,13 @@ import pytest
 
 from tallyrail.sources import warehouse as storage
 from tallyrail.sources.scratch import LoopState, materialize, shared_folder
-from tallyrail.sources.warehouse import ConcurrentWriteError, Table, Warehouse, add_up, keep_latest
-from tests.support import as_dict
+from tallyrail.sources.warehouse import AddUp, ConcurrentWriteError, KeepLatest, Table, Warehouse
+from tests.support import LONG_MAX, as_dict
 
 SCHEMA = "k string, v bigint"
 PLAIN = Table("plain", SCHEMA)
-SUMS = Table("sums", SCHEMA, add_up("k"))
-LATEST = Table("latest", SCHEMA, keep_latest("k"))
+SUMS = Table("sums", SCHEMA, AddUp(["k"]))
+LATEST = Table("latest", SCHEMA, KeepLatest(["k"]))
 BY_KEY = Table("by_key", SCHEMA, partition_by="k")
 
 
@@ -87,6 +87,15 @@ def test_folding_keeps_the_rows_and_bounds_the_folders(spark, folder, rows, monk
     assert len(warehouse.folders(SUMS)) == 3
 
 
+def test_an_overflow_fails_the_upsert_and_leaves_the_table_readable(warehouse, rows):
+    for values in ({"a": LONG_MAX}, {"b": LONG_MAX}):
+        with warehouse.commit() as commit:
+            commit.upsert(SUMS, rows(**values))
+    with pytest.raises(Exception, match="ARITHMETIC_OVERFLOW"), warehouse.commit() as commit:
+        commit.upsert(SUMS, rows(a=1))
+    assert as_dict(warehouse.read(SUMS)) == {"a": LONG_MAX, "b": LONG_MAX}
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark, rows):
     (file,) = materialize(rows(a=1), "probe").inputFiles()
     assert shared_folder(spark).removeprefix("file:") in file
