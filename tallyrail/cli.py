@@ -3,8 +3,11 @@
 import argparse
 import signal
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from threading import Event
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,13 +34,8 @@ def serve(args: argparse.Namespace) -> None:
     settings = _settings(args).without(*args.off)
     run = Run(args.output, args.progress, args.interval)
     running = service.Service(build_session(), settings, _topics(args), run)
-    previous_handler = signal.signal(signal.SIGTERM, signal.default_int_handler)
-    try:
-        running.serve()
-    except KeyboardInterrupt:
-        print("stopped", file=sys.stderr)
-    finally:
-        signal.signal(signal.SIGTERM, previous_handler)
+    with _stop_signals() as stop:
+        running.serve(stop)
 
 
 def describe(args: argparse.Namespace) -> None:
@@ -166,8 +164,26 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         return args.action(args) or 0
     except SettingsError as error:
-        print(f"refusing to start: {error}", file=sys.stderr)
-        return BAD_SETTINGS
+        fault = str(error)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        fault = f"no input at {error.getMessageParameters()['path']}"
+    print(f"refusing to start: {fault}", file=sys.stderr)
+    return BAD_SETTINGS
+
+
+@contextmanager
+def _stop_signals() -> Iterator[Event]:
+    """An event that SIGINT and SIGTERM set, in place of cutting into a call to Spark."""
+    stop = Event()
+    signals = (signal.SIGINT, signal.SIGTERM)
+    previous = {number: signal.signal(number, lambda *_: stop.set()) for number in signals}
+    try:
+        yield stop
+    finally:
+        for number, handler in previous.items():
+            signal.signal(number, handler)
 
 
 def _settings(args: argparse.Namespace) -> ServiceSettings:

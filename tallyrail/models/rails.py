@@ -2,7 +2,8 @@
 
 The model is beta-binomial: a sender's own payments are pooled with one imagined payment that
 follows the habit of the average sender. A long history thus speaks for itself, a short one gives a
-cautious probability, and a new sender gets the average.
+cautious probability, and a new sender gets the average. FOO is the default rails, so that average
+is capped at even odds: only a sender's own history can tip a proposal to BAR.
 """
 
 from datetime import date, timedelta
@@ -32,14 +33,14 @@ def train(events: DataFrame, model: Warehouse) -> None:
     )
     with model.commit() as commit:
         habits = commit.replace(HABITS, counts)
-        average = habits.agg(F.expr("coalesce(avg(on_bar / labelled), 0.5D)"))
-        commit.notes["average_bar_share"] = average.first()[0]
+        average = habits.agg(F.expr("least(avg(on_bar / labelled), 0.5D)"))
+        commit.notes["prior_bar_share"] = average.first()[0]
 
 
 def predict(events: DataFrame, model: Warehouse) -> DataFrame:
     """Add ``bar_probability`` and ``predicted_rails``. A payment's own rails play no part."""
     known = join_keyed(events, model.read(HABITS), ["from_account"], "left", row_id=["seq"])
-    on_bar = F.zeroifnull("on_bar") + model.notes()["average_bar_share"]
+    on_bar = F.zeroifnull("on_bar") + model.notes()["prior_bar_share"]
     probability = on_bar / (F.zeroifnull("labelled") + 1)
     return known.select(
         *events.columns,

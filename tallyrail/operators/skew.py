@@ -16,6 +16,8 @@ SALT = "_salt"
 
 # Hot keys are cut into this many pieces per shuffle task, so that the pieces spread evenly.
 PIECES_PER_TASK = 4
+
+# A probe is the hash of a row's key with its order value.
 PROBES_PER_PIECE = 64
 PROBE_BYTES = 16
 

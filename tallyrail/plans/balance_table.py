@@ -61,9 +61,9 @@ def load(messages: DataFrame, warehouse: Warehouse) -> None:
 
 
 @job
-def balance_restore(spark: SparkSession, tables: str) -> DataFrame:
-    """Rebuild the balance store from the change log of handed-over balances."""
-    warehouse = Warehouse(spark, new_folder(spark, "restored"))
+def balance_restore(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Rebuild the balance store from its change log, replacing any earlier one at ``output``."""
+    warehouse = Warehouse(spark, output or new_folder(spark, "restored"))
     return restore(read_table(spark, tables, "opening_balances"), warehouse)
 
 

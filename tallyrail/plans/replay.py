@@ -83,15 +83,21 @@ def reconcile(messages: DataFrame, outputs: FlowOutputs) -> DataFrame:
 
 
 @job
-def payments_batch_replay(spark: SparkSession, tables: str) -> DataFrame:
-    """Reprocess the whole payment log, and decode the rebuilt rails topics."""
-    return _replayed_events(spark, tables, PAYMENTS)
+def payments_batch_replay(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Reprocess the whole payment log, and decode the rebuilt rails topics.
+
+    A second run with the same ``output`` replaces what the first has written.
+    """
+    return _replayed_events(spark, tables, PAYMENTS, output)
 
 
 @job
-def sales_batch_replay(spark: SparkSession, tables: str) -> DataFrame:
-    """Reprocess the whole sales log, and decode the rebuilt store topics."""
-    return _replayed_events(spark, tables, SALES)
+def sales_batch_replay(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Reprocess the whole sales log, and decode the rebuilt store topics.
+
+    A second run with the same ``output`` replaces what the first has written.
+    """
+    return _replayed_events(spark, tables, SALES, output)
 
 
 @job
@@ -113,6 +119,7 @@ def outputs_reconcile(spark: SparkSession, tables: str) -> DataFrame:
     return for_both_topics(spark, tables, replay_and_reconcile)
 
 
-def _replayed_events(spark: SparkSession, tables: str, flow: Flow) -> DataFrame:
-    outputs = replay(read_messages(spark, tables, flow), FlowOutputs.fresh(spark, flow))
+def _replayed_events(spark: SparkSession, tables: str, flow: Flow, output: str | None) -> DataFrame:
+    outputs = FlowOutputs(spark, output or new_folder(spark, flow.name), flow)
+    replay(read_messages(spark, tables, flow), outputs)
     return decode(outputs.routed(), flow).select(*POSITION, "topic", "msg_key", *flow.fields)

@@ -44,8 +44,13 @@ def export_sales(messages: DataFrame, warehouse: Warehouse, only: date | None =
 
 
 @job
-def sales_search_export(spark: SparkSession, tables: str) -> DataFrame:
-    """Export the search store's sales by date, and read the documents back."""
-    warehouse = Warehouse(spark, new_folder(spark, "search-export"))
-    export_sales(read_messages(spark, tables, SALES), warehouse)
+def sales_search_export(
+    spark: SparkSession, tables: str, output: str | None = None, only: date | None = None
+) -> DataFrame:
+    """Export the search store's sales by date, and read the documents back.
+
+    Exporting ``only`` one date to the same ``output`` again replaces that date and no other.
+    """
+    warehouse = Warehouse(spark, output or new_folder(spark, "search-export"))
+    export_sales(read_messages(spark, tables, SALES), warehouse, only)
     return warehouse.read(DOCUMENTS)

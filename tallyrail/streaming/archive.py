@@ -17,12 +17,14 @@ from tallyrail.streaming.runner import Run, start
 def start_archive(payments: DataFrame, sales: DataFrame, run: Run) -> StreamingQuery:
     """Write every message once and unchanged, in folders by flow and by the date it was sent.
 
-    Nothing is shuffled. Spark's file sink lists the files of each finished batch, which hides
+    Rebalancing keeps late messages from leaving a tiny file per task in every old date, and splits
+    a busy date among tasks. Spark's file sink lists the files of each finished batch, which hides
     those of a failed one from ``read_archive``.
     """
     messages = with_flow(payments, PAYMENTS).unionByName(with_flow(sales, SALES))
-    writer = messages.withColumn("sent_date", date_of("sent_at")).writeStream.format("parquet")
-    writer = writer.partitionBy("flow", "sent_date").option("path", run.output)
+    folders = ["flow", "sent_date"]
+    dated = messages.withColumn("sent_date", date_of("sent_at")).hint("rebalance", *folders)
+    writer = dated.writeStream.format("parquet").partitionBy(*folders).option("path", run.output)
     return start(payments.sparkSession, writer, run, "archive")
 
 

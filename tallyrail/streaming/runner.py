@@ -3,6 +3,7 @@
 import zlib
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from threading import Event
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -95,11 +96,11 @@ def start_upserts(aggregates: DataFrame, run: Run, table: Table) -> StreamingQue
     )
 
 
-def wait_for(*queries: StreamingQuery) -> None:
-    """Wait until all the queries have ended. If one fails or the wait is interrupted, stop all."""
+def wait_for(*queries: StreamingQuery, stop: Event | None = None) -> None:
+    """Wait until all the queries have ended. If one fails or ``stop`` is set, stop them all."""
     running = list(queries)
     try:
-        while running:
+        while running and not (stop and stop.is_set()):
             running = [query for query in running if not query.awaitTermination(1)]
     finally:
         for query in running:

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from functools import partial
+from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,9 +48,9 @@ class Service:
         inputs = [self.topics.stream(self.spark, flow.inbound_topic) for flow in flows]
         return [start(messages, run.part(flow.name), flow) for messages, flow in zip(inputs, flows)]
 
-    def serve(self) -> None:
-        """Run the flows until they end. If one fails, or on an interrupt, all stop cleanly."""
-        wait_for(*self.start())
+    def serve(self, stop: Event | None = None) -> None:
+        """Run the flows until they end or ``stop`` is set. If one fails, the other stops too."""
+        wait_for(*self.start(), stop=stop)
 
     def outputs(self) -> list[FlowOutputs]:
         """What each enabled flow has written."""

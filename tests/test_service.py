@@ -7,6 +7,7 @@ import tomllib
 from collections import Counter
 from dataclasses import dataclass, field, replace
 from pathlib import Path
+from threading import Event, Timer
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -98,6 +99,19 @@ def test_the_command_line_refuses_incomplete_settings(command, tmp_path):
     assert not (tmp_path / "progress").exists()
 
 
+def test_the_command_line_refuses_a_missing_input_topic(spark, command):
+    assert command("serve --settings --input --output --progress")[0] == cli.BAD_SETTINGS
+    assert not spark.streams.active
+
+
+def test_a_stop_request_ends_a_live_service(spark, tmp_path, topics, run):
+    stop = Event()
+    Timer(1, stop.set).start()
+    live = replace(run, interval="1 second")
+    Service(spark, SETTINGS, FolderTopics(str(tmp_path / "in")), live).serve(stop)
+    assert not spark.streams.active
+
+
 def test_serving_resumes_and_a_flow_can_be_switched_off(command, topics):
     payments, sales = topics
     payments.add(log([payment(100), "{cut"]))
