@@ -9,6 +9,8 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+EPOCH = "timestamp_ntz '1970-01-01'"
+
 
 def micros(span: timedelta) -> int:
     """A time span in microseconds."""
@@ -47,11 +49,13 @@ def hour_start(time: str) -> Column:
 
 def epoch_micros(time: str) -> Column:
     """Microseconds since the start of 1970."""
-    date = date_of(time)
-    since_midnight = F.col(time) - date.cast("timestamp_ntz")
-    # Casting an interval gives whole seconds, so it is stretched until those are microseconds.
-    within_day = (since_midnight * 1_000_000).cast("long")
-    return F.unix_date(date).cast("long") * micros(timedelta(days=1)) + within_day
+    seconds = f"cast({time} - {EPOCH} as decimal(18, 6))"
+    return F.expr(f"bigint({seconds} * 1000000)")
+
+
+def utc_time(instant: str) -> Column:
+    """A zoned timestamp as the time that it is in UTC."""
+    return F.expr(f"{EPOCH} + make_dt_interval(0, 0, 0, unix_micros({instant}) * 0.000001)")
 
 
 def period_number(instant: Column, length: timedelta) -> Column:

@@ -18,6 +18,7 @@ from tallyrail.operators.frames import cached, union_all
 from tallyrail.operators.ordered import OrderedGroups, earlier_max
 from tallyrail.operators.skew import SALT, KeyedRows, Skew, join_keyed
 from tallyrail.sources.scratch import LoopState, materialize
+from tallyrail.sources.tables import no_rows
 
 # This many ranking iterations run as one plan before their result is written.
 RANK_STEPS_PER_SAVE = 4
@@ -92,26 +93,36 @@ def strong_components(graph: Graph) -> DataFrame:
 
     A vertex whose least ancestor is also its least descendant belongs to that one's component.
     The others can share a component only if they agree on both, so the edges between those that
-    do not are cut, and all the remaining pieces are searched again at once.
+    do not are cut, and all the remaining pieces are searched again at once. Each search leaves out
+    the vertices that only send or only receive, and numbers the busiest of the rest lowest, so that
+    a giant component is settled by the first.
     """
-    state = LoopState(graph.edges.sparkSession, "strong-components")
-    edges, found = graph.edges.select("src", "dst"), []
-    while not found or not edges.isEmpty():
-        labels = _least_relatives(edges)
+    spark = graph.edges.sparkSession
+    state = LoopState(spark, "strong-components")
+    edges, found = graph.edges, no_rows(spark, "vertex bigint, component bigint")
+    while True:
+        inner = state.save("inner", _through_traffic(edges).where("traffic > 0"))
+        hub = inner.agg(F.max_by("vertex", "traffic")).first()[0]
+        if hub is None:
+            return found
+        # This mask turns the hub into the least number, and turns it back when applied again.
+        mask = f"{hub ^ -(2**63)}L"
+        core = label_ends(edges, inner, "vertex", f"vertex ^ {mask}")
+        core = state.save("core", core.selectExpr("src_label as src", "dst_label as dst"))
+        labels = _least_relatives(core)
+
         settled = labels.where("ancestor = descendant")
-        found.append(settled.selectExpr("vertex", "ancestor as component"))
+        found = found.union(settled.selectExpr(f"vertex ^ {mask}", f"ancestor ^ {mask}"))
         unsettled = labels.where("ancestor != descendant")
-        labelled = label_ends(edges, unsettled, "vertex", "struct(ancestor, descendant)")
-        uncut = state.save("uncut", labelled.where("src_label = dst_label").select("src", "dst"))
-        edges = state.save("edges", _without_loose_ends(uncut))
-    return union_all(found)
+        labelled = label_ends(core, unsettled, "vertex", "struct(ancestor, descendant)")
+        uncut = labelled.where("src_label = dst_label")
+        edges = state.save("edges", uncut.selectExpr(f"src ^ {mask} src", f"dst ^ {mask} dst"))
 
 
-def _without_loose_ends(edges: DataFrame) -> DataFrame:
-    """The edges between vertices that both send and receive; no other can lie on a cycle."""
+def _through_traffic(edges: DataFrame) -> DataFrame:
+    """Per vertex, the lesser of its numbers of outgoing and of incoming edges."""
     ends = edges.selectExpr("stack(2, src, true, dst, false) as (vertex, sends)").groupBy("vertex")
-    inner = ends.agg(F.expr("min(sends) != max(sends) as is_inner")).where("is_inner")
-    return label_ends(edges, inner, "vertex", "is_inner").select("src", "dst")
+    return ends.agg(F.expr("least(count_if(sends), count_if(not sends)) as traffic"))
 
 
 def _least_relatives(edges: DataFrame) -> DataFrame:
@@ -149,9 +160,9 @@ def _least_relatives(edges: DataFrame) -> DataFrame:
 
 
 def _label_of_label(labels: DataFrame, label: str) -> DataFrame:
-    """Offer each vertex the label of the vertex that is its label."""
+    """Offer each vertex the label of the vertex that is its label, where that is any better."""
     followers = labels.selectExpr("vertex", f"{label} as leader")
-    leaders = labels.selectExpr("vertex as leader", label)
+    leaders = labels.where(f"{label} < vertex").selectExpr("vertex as leader", label)
     return join_keyed(followers, leaders, ["leader"], row_id=["vertex"]).drop("leader")
 
 

@@ -7,8 +7,10 @@ to, which a small pre-aggregated table tells. Other keys stay whole. The rows ar
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from math import inf
 from typing import Self
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from tallyrail.operators.skew import SALT, Skew, long_literals
 
 _SLICE = "_slice"
 _UNSLICED = -1
+_ON_CUT = 1
 _BEFORE = -1
 
 
@@ -81,20 +84,16 @@ class OrderedGroups:
         so they are scattered by ``row_id``.
         """
         skew = Skew.of(rows, keys, order)
-        cuts = f"array({long_literals(skew.cuts or [0])})"
-        steps = ", ".join(str(2**power) for power in range(len(skew.cuts).bit_length(), -1, -1))
-        binary_search = F.expr(
-            f"aggregate(array({steps}), 0, (passed, step) -> "
-            f"if(get({cuts}, passed + step - 1) <= {order}, passed + step, passed))"
-        )
-        passed = F.col("_passed")
-        on_cut = F.expr(f"get({cuts}, _passed - 1) <=> {order}")
-        placement = {
-            _SLICE: F.coalesce(2 * passed - on_cut.cast("int"), F.lit(_UNSLICED)),
-            SALT: F.when(on_cut, skew.piece_of(row_id or order)).otherwise(0),
-        }
-        searched = rows.withColumn("_passed", F.when(skew.is_hot(), binary_search))
-        return cls(searched.withColumns(placement).drop("_passed"), tuple(keys), order)
+        # The search runs on doubles, so cuts that are equal as doubles count once. Comparing with
+        # the cut itself afterwards keeps the slices exact beyond 53 bits.
+        cuts = {float(cut): cut for cut in skew.cuts or [0]}
+        search = Bucketizer(splits=[-inf, *cuts, inf], inputCol=order, outputCol="_passed")
+        cut = f"get(array({long_literals(list(cuts.values()))}), int(_passed) - 1)"
+        side = f"case when {order} < {cut} then 0 when {order} = {cut} then {_ON_CUT} else 2 end"
+        slices = F.when(skew.is_hot(), F.expr(f"3 * int(_passed) + {side}")).otherwise(_UNSLICED)
+        salts = F.when(F.expr(f"pmod({_SLICE}, 3) = {_ON_CUT}"), skew.piece_of(row_id or order))
+        sliced = search.transform(rows).withColumn(_SLICE, slices).drop("_passed")
+        return cls(sliced.withColumn(SALT, salts.otherwise(0)), tuple(keys), order)
 
     @property
     def rows(self) -> DataFrame:

@@ -40,8 +40,8 @@ class Skew:
     def of(cls, rows: DataFrame, keys: Sequence[str], order: str | None = None) -> Self:
         """Probe a frame. The number of probes follows the cluster's size, not the data's."""
         pieces = PIECES_PER_TASK * parallelism(rows.sparkSession)
-        columns = rows.select(F.xxhash64(*keys), F.col(order) if order else F.lit(0))
-        probes = _probe(columns, pieces * PROBES_PER_PIECE)
+        columns = [F.xxhash64(*keys), F.col(order) if order else F.lit(0)]
+        probes = _probe(rows, columns, pieces * PROBES_PER_PIECE)
         hashes, counts = np.unique(probes.column(0).to_numpy(), return_counts=True)
         hot = hashes[counts * pieces > probes.num_rows]
         step = max(1, probes.num_rows // pieces)
@@ -135,14 +135,15 @@ def _estimated_bytes(frame: DataFrame) -> int:
     return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
-def _probe(columns: DataFrame, wanted: int) -> pa.Table:
+def _probe(rows: DataFrame, columns: list[Column], wanted: int) -> pa.Table:
     """Up to ``wanted`` rows at random. They are only counted if the size estimate misleads."""
 
     def draw(share: float) -> pa.Table:
-        return columns.sample(min(share, 1.0), seed=0).orderBy(F.rand(1)).limit(wanted).toArrow()
+        drawn = rows.sample(min(share, 1.0), seed=0).select(*columns)
+        return drawn.orderBy(F.rand(1)).limit(wanted).toArrow()
 
-    share = wanted * PROBE_BYTES / max(_estimated_bytes(columns), 1)
+    share = wanted * PROBE_BYTES / max(_estimated_bytes(rows.select(*columns)), 1)
     probes = draw(share)
     if share < 1 and probes.num_rows < wanted / 4:
-        return draw(wanted / max(columns.count(), 1))
+        return draw(wanted / max(rows.count(), 1))
     return probes

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tallyrail.functions.text import utf8_text
+from tallyrail.functions.times import utc_time
 from tallyrail.sources.tables import HEADERS_TYPE
 
 
@@ -64,12 +65,11 @@ class BrokerTopics:
 
 def from_records(records: DataFrame) -> DataFrame:
     """Rows of Spark's Kafka source as messages."""
-    since_epoch = F.make_dt_interval(secs=F.unix_micros("timestamp") * F.expr("0.000001"))
     return records.select(
         F.col("partition").cast("long").alias("partition_id"),
         F.col("offset").alias("msg_offset"),
         "topic",
-        (F.expr("timestamp_ntz '1970-01-01'") + since_epoch).alias("sent_at"),
+        utc_time("timestamp").alias("sent_at"),
         utf8_text(F.col("key")).alias("msg_key"),
         F.col("value").alias("payload"),
         F.col("headers").cast(HEADERS_TYPE),

@@ -53,10 +53,12 @@ def test_running_figures_equal_brute_force(spark, crowded):
     assert as_dict(measured.rows, "id", "through", "peak", "earlier", "whole") == expected
 
 
-def test_previous_crosses_slices(spark, crowded):
-    groups = OrderedGroups.of(table(spark, crowded, "id", "k", "t"), ["k"], "id")
+@pytest.mark.parametrize("first_id", [-1000, 2**60, -LONG_MAX])
+def test_previous_crosses_slices_wherever_the_ids_lie(spark, crowded, first_id):
+    rows = [(first_id + row_id, key, time) for row_id, key, time, _ in crowded]
+    groups = OrderedGroups.of(table(spark, rows, "id", "k", "t"), ["k"], "id")
     expected, last = {}, {}
-    for row_id, key, time, _ in crowded:
+    for row_id, key, time in rows:
         expected[row_id], last[key] = last.get(key), time
     assert as_dict(groups.measure(before=ordered.previous("t")).rows, "id", "before") == expected
 
