@@ -3,7 +3,7 @@
 Four things are learned per sender: the size of its payments on a log scale, their time of day,
 their rails, and how often it pays somebody new. A payment's surprise on each count is the negative
 log of how likely the habits make it, and its score is the sum of the four. Habits are pooled with
-a few imagined payments of the whole population, so a sender with little history is judged by that.
+a few imagined payments of the whole population, so a sender with little history is held to that.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession

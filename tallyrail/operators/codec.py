@@ -53,37 +53,42 @@ def _decoder(flow: Flow) -> tuple[Column, Column]:
     text = F.col("payload").cast("string")
     values = {column: F.col(_VALUES)[name] for column, name in flow.fields.items()}
     is_object = F.col(_VALUES).isNotNull() & F.col(_VALUES)[_CORRUPT].isNull()
-
-    amount = values[flow.amount_column].try_cast("long")
-    is_plain = is_object
-    for column, value in values.items():
-        is_amount = column == flow.amount_column
-        is_plain &= amount.cast("string").eqNullSafe(value) if is_amount else _kept_as_spelt(value)
-    plain = F.array(_event(F.lit(OK), {**values, flow.amount_column: amount}))
-
-    def nothing(status: str) -> Column:
-        return _event(F.lit(status), dict.fromkeys(values, F.lit(None)))
-
-    def read_closely(tokens: Column) -> Column:
-        fields, usable = {}, F.lit(True)
-        for column, value in values.items():
-            token = tokens[json_text.TOKEN_PREFIX + flow.fields[column]]
-            read = _amount_field if column == flow.amount_column else _text_field
-            fields[column], field_usable = read(value, token)
-            usable &= field_usable
-        return F.when(usable, _event(F.lit(OK), fields)).otherwise(nothing(MALFORMED))
+    is_plain, plain_event = _read_plainly(values, flow)
+    failure = F.when(text.isNull() | json_text.starts_with_null(text), NO_EVENT)
 
     token_names = [json_text.TOKEN_PREFIX + name for name in flow.fields.values()]
-    tokens = _parse(json_text.expose_tokens(text), token_names)
+    # Passing the second parse through ``transform`` names its result, so that it runs only once.
+    second_parse = F.array(_parse(json_text.expose_tokens(text), token_names))
+    close_reading = F.transform(second_parse, lambda tokens: _read_closely(values, tokens, flow))
     event = (
-        F.when(is_plain, plain)
-        .when(is_object, F.transform(F.array(tokens), read_closely))
-        .when(text.isNull() | json_text.starts_with_null(text), F.array(nothing(NO_EVENT)))
-        .otherwise(F.array(nothing(MALFORMED)))
+        F.when(is_object & is_plain, F.array(plain_event))
+        .when(is_object, close_reading)
+        .otherwise(F.array(_no_event(failure.otherwise(MALFORMED), flow)))
     )
     return _parse(text, list(flow.fields.values())), event
 
 
+def _read_plainly(values: dict[str, Column], flow: Flow) -> tuple[Column, Column]:
+    """Whether the parsed values can be taken as they are, and the event that they then make."""
+    amount = values[flow.amount_column].try_cast("long")
+    is_plain = amount.cast("string").eqNullSafe(values[flow.amount_column])
+    for column, value in values.items():
+        if column != flow.amount_column:
+            is_plain &= _kept_as_spelt(value)
+    return is_plain, _event(F.lit(OK), {**values, flow.amount_column: amount})
+
+
+def _read_closely(values: dict[str, Column], tokens: Column, flow: Flow) -> Column:
+    """The event that the parsed values make, given how each was written."""
+    fields, usable = {}, F.lit(True)
+    for column, value in values.items():
+        read = _amount_field if column == flow.amount_column else _text_field
+        token = tokens[json_text.TOKEN_PREFIX + flow.fields[column]]
+        fields[column], field_usable = read(value, token)
+        usable &= field_usable
+    return F.when(usable, _event(F.lit(OK), fields)).otherwise(_no_event(F.lit(MALFORMED), flow))
+
+
 def _parse(text: Column, names: list[str]) -> Column:
     schema = ", ".join(f"`{name}` string" for name in [*names, _CORRUPT])
     return F.from_json(text, schema, _PARSER_OPTIONS)
@@ -93,6 +98,10 @@ def _event(status: Column, fields: dict[str, Column]) -> Column:
     return F.struct(status.alias("status"), *(value.alias(name) for name, value in fields.items()))
 
 
+def _no_event(status: Column, flow: Flow) -> Column:
+    return _event(status, dict.fromkeys(flow.fields, F.lit(None)))
+
+
 def _kept_as_spelt(value: Column) -> Column:
     """Whether a parsed value surely was text. Most start with a letter and need no pattern."""
     maybe_number = (value < "A") & value.rlike(_RESPELT_NUMBER)

@@ -31,15 +31,15 @@ def as_messages(events: DataFrame, flow: Flow, partitions: int = 8) -> DataFrame
     )
 
 
-def journal(judged: DataFrame, flow: Flow) -> DataFrame:
-    """One row for each judged message, under the ``topic`` to which its verdict sends it.
+def journal(triaged: DataFrame, flow: Flow) -> DataFrame:
+    """One row for each triaged message, under the ``topic`` to which its verdict sends it.
 
     A routed message carries the adjusted event. An invalid one goes to the quarantine and a
     dropped one to the drop log, both with their reason and their bytes unchanged. All keep their
     source position, time, key and headers. ``store_key`` and ``amount`` repeat what a routed
     message adds to the store, so that totals need no second parse.
     """
-    return judged.withColumns(flow.adjustments()).select(*_journal_columns(flow))
+    return triaged.withColumns(flow.adjustments()).select(*_journal_columns(flow))
 
 
 @cache

@@ -51,7 +51,7 @@ def route(events: DataFrame, flow: Flow) -> DataFrame:
     return merged.withColumn("topic", output_topic(flow))
 
 
-def judge(decoded: DataFrame, flow: Flow) -> DataFrame:
+def triage(decoded: DataFrame, flow: Flow) -> DataFrame:
     """Give each decoded message a ``verdict``, and a ``reason`` unless it is routed."""
     rules = flow.rules()
     status, reason = F.col("status"), F.col("reason")
@@ -61,13 +61,13 @@ def judge(decoded: DataFrame, flow: Flow) -> DataFrame:
     return decoded.withColumn("reason", first_match(reasons)).withColumn("verdict", verdict)
 
 
-def judge_messages(messages: DataFrame, flow: Flow) -> DataFrame:
+def triage_messages(messages: DataFrame, flow: Flow) -> DataFrame:
     """Raw messages with their event columns, verdict and reason."""
-    return judge(decode(messages, flow), flow)
+    return triage(decode(messages, flow), flow)
 
 
 def stage_counters(flow: Flow) -> list[Column]:
-    """Aggregates over judged messages that count those passing each stage, branch and route.
+    """Aggregates over triaged messages that count those passing each stage, branch and route.
 
     A route's count is named after the last word of its destination, such as ``foo_routed``.
     """

@@ -7,7 +7,7 @@ from tallyrail.catalog import job
 from tallyrail.flows import PAYMENTS, ROUTED, SALES, Flow
 from tallyrail.operators.codec import decode
 from tallyrail.operators.journal import as_messages
-from tallyrail.operators.routing import judge_messages
+from tallyrail.operators.routing import route, triage_messages
 from tallyrail.operators.totals import topic_totals
 from tallyrail.outputs import FlowOutputs
 from tallyrail.plans.inputs import read_events, read_messages
@@ -27,7 +27,7 @@ def validate(messages: DataFrame, flow: Flow, folder: str) -> DataFrame:
 
     The table has one partition per verdict; ``verdict=invalid`` is the quarantine.
     """
-    rejected = judge_messages(messages, flow).where(F.col("verdict") != ROUTED)
+    rejected = triage_messages(messages, flow).where(F.col("verdict") != ROUTED)
     with Warehouse(messages.sparkSession, folder).commit() as commit:
         return commit.replace(REJECTS, rejected)
 
@@ -56,6 +56,18 @@ def sales_rejects(spark: SparkSession, tables: str) -> DataFrame:
     return _rejects(spark, tables, SALES)
 
 
+@job
+def payments_topic_totals(spark: SparkSession, tables: str) -> DataFrame:
+    """What the payment topic will bring to each rails topic, worked out without writing any."""
+    return _expected_totals(spark, tables, PAYMENTS)
+
+
+@job
+def sales_topic_totals(spark: SparkSession, tables: str) -> DataFrame:
+    """What the sales topic will bring to each store topic, worked out without writing any."""
+    return _expected_totals(spark, tables, SALES)
+
+
 @job
 def payments_publish(spark: SparkSession, tables: str) -> DataFrame:
     """Publish the recorded payments as JSON keyed by payment id, and read the topic back."""
@@ -90,6 +102,11 @@ def _rejects(spark: SparkSession, tables: str, flow: Flow) -> DataFrame:
     return rejected.select(*POSITION, "msg_key", "verdict", "reason")
 
 
+def _expected_totals(spark: SparkSession, tables: str, flow: Flow) -> DataFrame:
+    routed = route(decode(read_messages(spark, tables, flow), flow), flow)
+    return topic_totals(routed.withColumnRenamed(flow.amount_column, "amount"), flow.output_topics)
+
+
 def _publish(spark: SparkSession, tables: str, flow: Flow) -> DataFrame:
     topics = FolderTopics(new_folder(spark, "topics"))
     topics.publish(as_messages(read_events(spark, tables, flow), flow), flow.inbound_topic)

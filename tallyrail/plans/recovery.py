@@ -8,7 +8,7 @@ from tallyrail.flows import PAYMENTS, ROUTED
 from tallyrail.functions.text import has_text
 from tallyrail.operators.codec import OK, decode
 from tallyrail.operators.journal import journal
-from tallyrail.operators.routing import judge
+from tallyrail.operators.routing import triage
 from tallyrail.operators.skew import join_keyed
 from tallyrail.operators.totals import keyed_amounts
 from tallyrail.outputs import FlowOutputs, deliver
@@ -148,6 +148,6 @@ def _replayed(spark: SparkSession, tables: str) -> FlowOutputs:
 def _second_chance(outputs: FlowOutputs, changes: dict[str, Column], reason: str) -> DataFrame:
     """The dropped messages that the flow now routes after some changes, marked with a reason."""
     flow = outputs.flow
-    judged = judge(decode(outputs.dropped(), flow).withColumns(changes), flow)
-    routed = judged.where(F.col("verdict") == ROUTED).withColumn("reason", F.lit(reason))
+    triaged = triage(decode(outputs.dropped(), flow).withColumns(changes), flow)
+    routed = triaged.where(F.col("verdict") == ROUTED).withColumn("reason", F.lit(reason))
     return materialize(routed, reason)

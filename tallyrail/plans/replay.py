@@ -13,7 +13,7 @@ from tallyrail.functions.times import moment
 from tallyrail.operators.codec import decode
 from tallyrail.operators.frames import union_all
 from tallyrail.operators.journal import journal
-from tallyrail.operators.routing import judge_messages
+from tallyrail.operators.routing import triage_messages
 from tallyrail.operators.skew import join_keyed
 from tallyrail.operators.totals import keyed_amounts
 from tallyrail.outputs import POSITIONS, TOPICS, FlowOutputs, consume, end_batch_run, store_table
@@ -31,7 +31,7 @@ def replay(messages: DataFrame, outputs: FlowOutputs) -> FlowOutputs:
     flow = outputs.flow
     with outputs.warehouse.commit() as commit:
         commit.clear(TOPICS, POSITIONS, store_table(flow))
-        consume(commit, journal(judge_messages(messages, flow), flow), flow)
+        consume(commit, journal(triage_messages(messages, flow), flow), flow)
         end_batch_run(commit, complete=True)
     return outputs
 

@@ -1,7 +1,7 @@
 WITH entries AS (
-    SELECT flow, verdict, from_account AS store_key, gbp_amount AS amount FROM judged_payments
+    SELECT flow, verdict, from_account AS store_key, gbp_amount AS amount FROM triaged_payments
     UNION ALL
-    SELECT flow, verdict, sales_type, net_amount FROM judged_sales
+    SELECT flow, verdict, sales_type, net_amount FROM triaged_sales
 )
 SELECT flow,
        count(verdict) AS received,

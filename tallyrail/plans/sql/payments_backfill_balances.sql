@@ -1,11 +1,11 @@
 WITH combined AS (
     SELECT from_account, gbp_amount, true AS from_topic
-    FROM judged_payments
+    FROM triaged_payments
     WHERE verdict = 'routed' AND amount IS NOT NULL
     UNION ALL
     SELECT from_account, gbp_amount, false
     FROM accepted_payments AS recorded
-    WHERE NOT EXISTS (SELECT 1 FROM judged_payments AS sent
+    WHERE NOT EXISTS (SELECT 1 FROM triaged_payments AS sent
                       WHERE sent.payment_id = recorded.payment_id AND sent.payment_id <> '')
 )
 SELECT from_account AS account_id,

@@ -1,3 +1,3 @@
 SELECT partition_id, msg_offset, msg_key, status,
        payment_id, amount, currency, to_account, from_account, rails
-FROM judged_payments
+FROM triaged_payments

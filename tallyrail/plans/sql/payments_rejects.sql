@@ -1,3 +1,3 @@
 SELECT partition_id, msg_offset, msg_key, verdict, reason
-FROM judged_payments
+FROM triaged_payments
 WHERE verdict <> 'routed'

@@ -1,6 +1,6 @@
 WITH mended AS (
     SELECT *, upper(trim(rails, ' ')) AS new_rails, upper(trim(currency, ' ')) AS new_currency
-    FROM judged_payments
+    FROM triaged_payments
     WHERE verdict <> 'routed'
 )
 SELECT partition_id, msg_offset, msg_key, rails AS old_rails, currency AS old_currency,

@@ -5,7 +5,7 @@ WITH restarts AS (
     GROUP BY ALL
 )
 SELECT from_account AS account_id, count(*) AS payments, sum(gbp_amount)::BIGINT AS balance
-FROM judged_payments
+FROM triaged_payments
 JOIN restarts USING (partition_id)
 WHERE msg_offset >= restart_offset
   AND verdict = 'routed' AND from_account IS NOT NULL AND amount IS NOT NULL

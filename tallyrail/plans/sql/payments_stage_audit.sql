@@ -7,5 +7,5 @@ SELECT sent_at::DATE AS sent_date,
        count(*) FILTER (verdict = 'routed') AS merged,
        count(*) FILTER (verdict = 'routed' AND rails = 'BANK_RAILS_FOO') AS foo_routed,
        count(*) FILTER (verdict = 'routed' AND rails = 'BANK_RAILS_BAR') AS bar_routed
-FROM judged_payments
+FROM triaged_payments
 GROUP BY ALL

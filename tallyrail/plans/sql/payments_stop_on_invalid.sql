@@ -1,13 +1,13 @@
 WITH stops AS (
     SELECT partition_id, min(msg_offset) AS stop_offset, arg_min(reason, msg_offset) AS reason
-    FROM judged_payments
+    FROM triaged_payments
     WHERE verdict = 'invalid'
     GROUP BY ALL
 ), placed AS (
     SELECT partition_id, stop_offset, stops.reason, gbp_amount,
            coalesce(msg_offset < stop_offset, true) AS is_consumed,
            is_consumed AND verdict = 'routed' AS is_routed
-    FROM judged_payments
+    FROM triaged_payments
     LEFT JOIN stops USING (partition_id)
 )
 SELECT partition_id, stop_offset, reason,

@@ -1,6 +1,6 @@
 WITH signed AS (
     SELECT *, [h FOR h IN headers IF h.header_key = 'producer'][-1].header_value AS signature
-    FROM judged_messages
+    FROM triaged_messages
 )
 SELECT flow,
        coalesce(replace(decode(signature, 'replace'), '?', chr(65533)), 'unknown') AS producer,

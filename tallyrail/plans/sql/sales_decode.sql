@@ -1,3 +1,3 @@
 SELECT partition_id, msg_offset, msg_key, status,
        event_id, sales_type, amount AS sales_amount, data_store
-FROM judged_sales
+FROM triaged_sales

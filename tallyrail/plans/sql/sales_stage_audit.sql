@@ -7,5 +7,5 @@ SELECT sent_at::DATE AS sent_date,
        count(*) FILTER (verdict = 'routed') AS merged,
        count(*) FILTER (verdict = 'routed' AND data_store = 'DB') AS db_routed,
        count(*) FILTER (verdict = 'routed' AND data_store = 'ES') AS es_routed
-FROM judged_sales
+FROM triaged_sales
 GROUP BY ALL

@@ -7,7 +7,7 @@ from tallyrail.catalog import job
 from tallyrail.flows import INVALID, PAYMENTS, SALES, Flow
 from tallyrail.operators.journal import journal
 from tallyrail.operators.offsets import beyond
-from tallyrail.operators.routing import judge_messages
+from tallyrail.operators.routing import triage_messages
 from tallyrail.operators.skew import join_keyed
 from tallyrail.outputs import COMPLETE, FlowOutputs, consume, end_batch_run
 from tallyrail.plans.inputs import read_messages
@@ -42,7 +42,7 @@ def run_strictly(messages: DataFrame, outputs: FlowOutputs) -> bool:
             found = commit.append(BLOCKERS, _first_invalid(pending, flow))
             placed = _per_partition(pending, found.select("partition_id", "stop_offset"), "left")
             clear = placed.where("stop_offset is null or msg_offset < stop_offset")
-            consume(commit, journal(judge_messages(clear, flow), flow), flow)
+            consume(commit, journal(triage_messages(clear, flow), flow), flow)
 
         complete = commit.read(BLOCKERS).isEmpty()
         end_batch_run(commit, complete)
@@ -87,7 +87,7 @@ def _per_partition(messages: DataFrame, table: DataFrame, how: str) -> DataFrame
 
 
 def _first_invalid(messages: DataFrame, flow: Flow) -> DataFrame:
-    invalid = judge_messages(messages, flow).where(F.col("verdict") == INVALID)
+    invalid = triage_messages(messages, flow).where(F.col("verdict") == INVALID)
     return invalid.groupBy("partition_id").agg(
         F.min("msg_offset").alias("stop_offset"),
         F.min_by("reason", "msg_offset").alias("reason"),

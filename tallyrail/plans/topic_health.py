@@ -11,7 +11,7 @@ from tallyrail.functions import json_text
 from tallyrail.functions.text import last_header
 from tallyrail.functions.times import date_of, epoch_micros, micros
 from tallyrail.operators.ordered import OrderedGroups, previous, running_max
-from tallyrail.operators.routing import judge_messages, stage_counters
+from tallyrail.operators.routing import stage_counters, triage_messages
 from tallyrail.plans.inputs import for_both_topics, read_messages
 
 _PARTITION = ["flow", "partition_id"]
@@ -19,7 +19,7 @@ _PARTITION = ["flow", "partition_id"]
 
 def stage_counts(messages: DataFrame, flow: Flow) -> DataFrame:
     """Per day, how many messages pass each stage, branch and route of a flow, from one pass."""
-    days = judge_messages(messages, flow).groupBy(date_of("sent_at").alias("sent_date"))
+    days = triage_messages(messages, flow).groupBy(date_of("sent_at").alias("sent_date"))
     return days.agg(*stage_counters(flow))
 
 
@@ -27,8 +27,8 @@ def producer_quality(messages: DataFrame, flow: Flow) -> DataFrame:
     """Per producer, its rejected messages and those whose key is not the event's id."""
     producer = F.coalesce(last_header(F.col("headers"), "producer"), F.lit("unknown"))
     verdict, key = F.col("verdict"), F.col("msg_key")
-    judged = judge_messages(messages.withColumn("producer", producer), flow)
-    return judged.groupBy("producer").agg(
+    triaged = triage_messages(messages.withColumn("producer", producer), flow)
+    return triaged.groupBy("producer").agg(
         F.count("*").alias("messages"),
         F.count_if(verdict == INVALID).alias("invalid"),
         F.count_if(verdict == DROPPED).alias("dropped"),

@@ -9,13 +9,16 @@ from tallyrail.sources.tables import MESSAGE_SCHEMA
 # A backlog is worked off in batches of about this size, so a failure repeats no more than that.
 BATCH_BYTES = 256 * 2**30
 
+# By default Spark silently passes over a file that is a week older than the newest it has seen.
+ANY_AGE = "36500d"
+
 
 def stream_folder(
     spark: SparkSession, folder: str, schema: str, batch_bytes: int | None = BATCH_BYTES
 ) -> DataFrame:
     """The Parquet files of a folder as a stream, from the oldest on."""
     limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
-    return spark.readStream.schema(schema).options(**limit).parquet(folder)
+    return spark.readStream.schema(schema).options(maxFileAge=ANY_AGE, **limit).parquet(folder)
 
 
 @dataclass(frozen=True)

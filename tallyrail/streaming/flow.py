@@ -10,7 +10,7 @@ from tallyrail.catalog import job
 from tallyrail.flows import PAYMENTS, SALES, Flow
 from tallyrail.operators.journal import journal
 from tallyrail.operators.offsets import beyond
-from tallyrail.operators.routing import judge_messages, stage_counters
+from tallyrail.operators.routing import stage_counters, triage_messages
 from tallyrail.outputs import FlowOutputs, consume
 from tallyrail.sources.tables import POSITION
 from tallyrail.sources.warehouse import Commit
@@ -53,10 +53,10 @@ def start_flow(
                 relay(written.where(F.col("topic") == topic), topic)
 
     handover = FlowOutputs(messages.sparkSession, run.output, flow).take_over()
-    judged = judge_messages(beyond(messages, handover), flow)
+    triaged = triage_messages(beyond(messages, handover), flow)
     if count_stages:
-        judged = judged.observe("stages", *stage_counters(flow))
-    return start_commits(journal(judged, flow), run, flow.name, write)
+        triaged = triaged.observe("stages", *stage_counters(flow))
+    return start_commits(journal(triaged, flow), run, flow.name, write)
 
 
 @job

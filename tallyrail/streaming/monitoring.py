@@ -11,7 +11,7 @@ from tallyrail.catalog import job
 from tallyrail.flows import DROPPED, INVALID, PAYMENTS, SALES, Flow
 from tallyrail.functions.times import epoch_micros, hour_start, moment, utc_now
 from tallyrail.operators.frames import union_all, with_flow
-from tallyrail.operators.routing import judge_messages
+from tallyrail.operators.routing import triage_messages
 from tallyrail.operators.skew import join_keyed
 from tallyrail.outputs import FlowOutputs
 from tallyrail.settings import ServiceSettings
@@ -105,11 +105,11 @@ def start_reject_rates(
 
     A late message revises its own hour. The state is a row per flow and hour, so none expires.
     """
-    judged = union_all(
-        with_flow(judge_messages(messages, flow).select("sent_at", "verdict"), flow)
+    triaged = union_all(
+        with_flow(triage_messages(messages, flow).select("sent_at", "verdict"), flow)
         for flow, messages in ((PAYMENTS, payments), (SALES, sales))
     )
-    hours = judged.groupBy("flow", hour_start("sent_at").alias("hour_start")).agg(
+    hours = triaged.groupBy("flow", hour_start("sent_at").alias("hour_start")).agg(
         F.count("*").alias("messages"),
         F.count_if(F.col("verdict") == INVALID).alias("invalid"),
         F.count_if(F.col("verdict") == DROPPED).alias("dropped"),

@@ -1,5 +1,5 @@
 SELECT date_trunc('hour', sent_at) AS hour_start, sales_type,
        count(*) AS sale_count, sum(net_amount)::BIGINT AS total
-FROM judged_sales
+FROM triaged_sales
 WHERE verdict = 'routed' AND amount IS NOT NULL
 GROUP BY ALL

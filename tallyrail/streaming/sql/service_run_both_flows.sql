@@ -3,7 +3,7 @@ WITH written AS (
     UNION ALL SELECT topic, sales_amount FROM sales_batch_replay
     UNION ALL SELECT 'balance', balance FROM payments_stream_balances
     UNION ALL SELECT 'totalAmount', total FROM sales_stream_totals
-    UNION ALL SELECT flow || '-quarantine', NULL FROM judged_messages WHERE verdict = 'invalid'
+    UNION ALL SELECT flow || '-quarantine', NULL FROM triaged_messages WHERE verdict = 'invalid'
 )
 SELECT output_name, count(written.output_name) AS entries,
        coalesce(sum(amount), empty_total)::BIGINT AS total

@@ -4,5 +4,5 @@ SELECT flow, date_trunc('hour', sent_at) AS hour_start,
        count(*) FILTER (verdict = 'dropped') AS dropped,
        invalid / messages AS invalid_share,
        invalid * 10 > messages AS alert
-FROM judged_messages
+FROM triaged_messages
 GROUP BY flow, hour_start

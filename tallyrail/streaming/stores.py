@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyrail.catalog import job
 from tallyrail.flows import DROPPED, INVALID, PAYMENTS, SALES, Flow
 from tallyrail.functions.times import moment, utc_now
-from tallyrail.operators.routing import judge_messages
+from tallyrail.operators.routing import triage_messages
 from tallyrail.operators.totals import message_totals, sum_by_key
 from tallyrail.outputs import store_table
 from tallyrail.sources.files import Folder
@@ -101,7 +101,7 @@ def balance_stream_change_feed(spark: SparkSession, tables: str) -> DataFrame:
 
 def _sorted_out(messages: DataFrame, flow: Flow) -> DataFrame:
     is_invalid = F.col("verdict") == INVALID
-    entries = judge_messages(messages, flow).where(F.col("verdict") != DROPPED)
+    entries = triage_messages(messages, flow).where(F.col("verdict") != DROPPED)
     sorted_out = entries.withColumns(flow.adjustments()).select(
         F.col(flow.group_column).alias("store_key"),
         F.col(flow.amount_column).alias("amount"),

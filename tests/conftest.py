@@ -12,9 +12,9 @@ pytest.register_assert_rewrite("tests.support")
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    """The time zone has daylight saving, so that any dependence on it shows."""
+    """Tasks get a second try, and the time zone has daylight saving, to show any reliance on it."""
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.driver.memory": "4g",
             "spark.sql.artifact.isolation.enabled": "false",

@@ -143,10 +143,10 @@ class Inbox:
         self.folder, self.table = folder, table
         self.stream = stream_folder(spark, str(folder), SCHEMAS[table])
 
-    def add(self, rows: Sequence[dict]) -> None:
+    def add(self, rows: Sequence[dict]) -> Path:
         hidden = self.folder / f".{uuid4().hex}"
         pq.write_table(arrow(self.table, rows), hidden)
-        hidden.rename(self.folder / f"{uuid4().hex}.parquet")
+        return hidden.rename(self.folder / f"{uuid4().hex}.parquet")
 
     def feed(self, start: Callable, *batches: Sequence[dict]) -> None:
         """Run the job to its end after each batch, so that every batch follows a restart."""

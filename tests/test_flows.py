@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyrail import PAYMENTS, SALES
 from tallyrail.functions.money import at_rate
-from tallyrail.operators.routing import judge_messages, route
+from tallyrail.operators.routing import route, triage_messages
 from tallyrail.operators.totals import look_up, message_totals, topic_totals
 from tests.support import (
     BAR,
@@ -116,8 +116,8 @@ def test_totals(spark, flow, contents, expected):
 @pytest.mark.parametrize(("flow", "cases"), [(PAYMENTS, ODD_PAYMENTS), (SALES, ODD_SALES)])
 def test_the_first_reason_that_applies_decides(spark, flow, cases):
     contents, verdicts = zip(*cases)
-    judged = judge_messages(messages_frame(spark, log(contents)), flow)
-    assert as_dict(judged, "msg_offset", "verdict", "reason") == dict(enumerate(verdicts))
+    triaged = triage_messages(messages_frame(spark, log(contents)), flow)
+    assert as_dict(triaged, "msg_offset", "verdict", "reason") == dict(enumerate(verdicts))
 
 
 def test_a_zero_balance_is_found_and_a_mere_receiver_is_not(spark):

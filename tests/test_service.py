@@ -16,10 +16,12 @@ from tallyrail import FLOWS, cli
 from tallyrail.settings import REQUIRED_SETTINGS, ServiceSettings, SettingsError
 from tallyrail.sources.broker import BrokerTopics
 from tallyrail.sources.topics import FolderTopics
+from tallyrail.sources.warehouse import FOLD_SIZE
 from tallyrail.streaming.monitoring import LagMonitor
 from tallyrail.streaming.service import Service, summarise
 from tests.support import (
     BAR,
+    XXX,
     Inbox,
     as_dict,
     at,
@@ -131,6 +133,16 @@ def test_serving_resumes_and_a_flow_can_be_switched_off(command, topics):
     assert "lag_messages" in command("lag --settings --input --output")[1]
 
 
+def test_rails_added_to_the_settings_can_be_backfilled(command, topics, tmp_path):
+    topics[0].add(log([payment(1), payment(10, rails=XXX)]))
+    assert command("replay payments --settings --input --output")[0] == 0
+    widened = tmp_path / "widened.toml"
+    widened.write_text(EXAMPLE.read_text().replace("[extra_rails]", f'extra_rails.{XXX} = "third"'))
+    assert command(f"backfill-rails --settings={widened} --output")[0] == 0
+    assert command("lookup payments A --settings --output") == (0, "11\n")
+    assert command(f"reconcile payments --settings={widened} --input --output")[0] == 0
+
+
 def test_batch_commands(command, tmp_path):
     events = numbered([sale(10), sale(kind=None), sale(5)])
     tables = write_tables(tmp_path / "tables", sale_events=events)
@@ -169,6 +181,18 @@ def test_a_live_service_can_be_read_while_it_runs(spark, tmp_path, topics, run):
             query.stop()
 
 
+def test_a_backlog_is_worked_off_in_many_batches(spark, tmp_path, topics, run):
+    for n in range(FOLD_SIZE + 1):
+        topics[0].add(log([payment(10**n), payment(1, f"only{n}")], first=2 * n))
+    file_by_file = FolderTopics(str(tmp_path / "in"), batch_bytes=1)
+    service = Service(spark, SETTINGS.without("sales"), file_by_file, run)
+    service.serve()
+    (outputs,) = service.outputs()
+    assert outputs.warehouse.notes()["batch"] == FOLD_SIZE
+    assert outputs.total_of("A") == int("1" * (FOLD_SIZE + 1))
+    assert outputs.totals().count() == FOLD_SIZE + 2
+
+
 def test_lag_and_catch_up_rate(spark, tmp_path, topics, run):
     settings, source = SETTINGS.without("sales"), FolderTopics(str(tmp_path / "in"))
     monitor = LagMonitor(spark, settings, source, run.output)

@@ -1,5 +1,6 @@
 """Streams across restarts, crashes, late rows and any cut into batches."""
 
+import os
 from collections import Counter
 from dataclasses import replace
 from datetime import timedelta
@@ -10,6 +11,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyrail import PAYMENTS
+from tallyrail.flows import SALES
 from tallyrail.outputs import FlowOutputs
 from tallyrail.plans.replay import replay
 from tallyrail.sources.warehouse import Warehouse
@@ -137,6 +139,14 @@ def test_a_flow_neither_loses_nor_repeats_across_a_crash(spark, inbox, run):
     assert as_dict(outputs.positions()) == {0: (4, 5)}
 
 
+def test_an_old_file_moved_into_a_topic_is_still_consumed(spark, inbox, run):
+    stream, start = inbox("payment_messages"), partial(start_flow, run=run, flow=PAYMENTS)
+    stream.feed(start, log([payment(1)]))
+    os.utime(stream.add(log([payment(10)], partition=1)), (1, 1))
+    wait_for(start(stream.stream))
+    assert FlowOutputs(spark, run.output, PAYMENTS).total_of("A") == 11
+
+
 def test_a_flow_that_lost_its_progress_refuses_to_count_again(inbox, run):
     stream = inbox("payment_messages")
     stream.feed(partial(start_flow, run=run, flow=PAYMENTS), log([payment()]))
@@ -189,6 +199,20 @@ def test_totals_in_state_survive_a_restart(spark, inbox, run):
     assert as_dict(quarantine, "payload", "reason") == {CUT_OFF: "malformed"}
 
 
+def test_totals_in_state_can_be_read_while_they_run(spark, inbox, run):
+    stream, live = inbox("sale_messages"), replace(run, interval="100 milliseconds")
+    queries = stores.start_totals(stream.stream, live, SALES)
+    try:
+        assert stores.read_totals(spark, live, SALES).isEmpty()
+        stream.add(log([sale(1000, "card"), sale(None, "CARD")]))
+        for query in queries:
+            query.processAllAvailable()
+        assert as_dict(stores.read_totals(spark, live, SALES)) == {"card": 997}
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def test_the_change_feed_has_one_row_per_changed_account_and_batch(inbox, run, read):
     messages = log([payment(1), payment(2), payment(5, "B"), payment(10), payment(20)])
     stream = inbox("payment_messages")

@@ -1,6 +1,7 @@
 """Commits are all or nothing, and upserts merge the same however they are folded."""
 
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
@@ -101,6 +102,14 @@ def test_intermediate_results_go_to_the_shared_folder(spark, rows):
     assert shared_folder(spark).removeprefix("file:") in file
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    session = Mock(conf={})
+    session.sparkContext.master = "yarn"
+    session.sparkContext.getCheckpointDir.return_value = None
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(session)
+
+
 def test_a_loop_keeps_only_its_newest_version(spark, rows):
     state = LoopState(spark, "probe")
     first = state.save("table", rows(a=1))
