@@ -94,20 +94,20 @@ def strong_components(graph: Graph) -> DataFrame:
     A vertex whose least ancestor is also its least descendant belongs to that one's component.
     The others can share a component only if they agree on both, so the edges between those that
     do not are cut, and all the remaining pieces are searched again at once. Each search leaves out
-    the vertices that only send or only receive, and numbers the busiest of the rest lowest, so that
+    the vertices that are plainly on no cycle, and numbers the busiest of the rest lowest, so that
     a giant component is settled by the first.
     """
     spark = graph.edges.sparkSession
     state = LoopState(spark, "strong-components")
     edges, found = graph.edges, no_rows(spark, "vertex bigint, component bigint")
     while True:
-        inner = state.save("inner", _through_traffic(edges).where("traffic > 0"))
-        hub = inner.agg(F.max_by("vertex", "traffic")).first()[0]
+        candidates = _cycle_candidates(edges)
+        hub = candidates.agg(F.max_by("vertex", "traffic")).first()[0]
         if hub is None:
             return found
         # This mask turns the hub into the least number, and turns it back when applied again.
         mask = f"{hub ^ -(2**63)}L"
-        core = label_ends(edges, inner, "vertex", f"vertex ^ {mask}")
+        core = label_ends(edges, candidates, "vertex", f"vertex ^ {mask}")
         core = state.save("core", core.selectExpr("src_label as src", "dst_label as dst"))
         labels = _least_relatives(core)
 
@@ -119,10 +119,25 @@ def strong_components(graph: Graph) -> DataFrame:
         edges = state.save("edges", uncut.selectExpr(f"src ^ {mask} src", f"dst ^ {mask} dst"))
 
 
-def _through_traffic(edges: DataFrame) -> DataFrame:
-    """Per vertex, the lesser of its numbers of outgoing and of incoming edges."""
-    ends = edges.selectExpr("stack(2, src, true, dst, false) as (vertex, sends)").groupBy("vertex")
-    return ends.agg(F.expr("least(count_if(sends), count_if(not sends)) as traffic"))
+def _cycle_candidates(edges: DataFrame) -> DataFrame:
+    """The vertices that may lie on a cycle, with the lesser of their two degrees as ``traffic``.
+
+    A vertex is out if it only sends or only receives, or if its sole ``source`` is out. Each step
+    puts the source's source in its place, so a one-way chain goes in a logarithmic number of them.
+    """
+    state = LoopState(edges.sparkSession, "cycle-candidates")
+    ends = edges.selectExpr("stack(2, dst, src, src, null) as (vertex, sender)")
+    degrees = ends.groupBy("vertex").agg(
+        F.expr("least(count(sender), count_if(sender is null)) as traffic"),
+        F.expr("if(count(sender) = 1, max(sender), vertex) as source"),
+    )
+    candidates, size_before = state.save("candidates", degrees.where("traffic > 0")), None
+    while (size := candidates.count()) not in (0, size_before):
+        sources = candidates.selectExpr("vertex as source", "source as further")
+        fed = join_keyed(candidates, sources, ["source"], row_id=["vertex"])
+        jumped = fed.selectExpr("vertex", "traffic", "further as source")
+        candidates, size_before = state.save("candidates", jumped), size
+    return candidates
 
 
 def _least_relatives(edges: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from tallyrail.operators.skew import join_keyed
 # One bit per offset, 64 offsets to a row. A highest offset would be smaller still, but would skip
 # the messages of a load that runs after a later one.
 APPLIED_SCHEMA = "partition_id bigint, block bigint, applied bigint"
+BLOCK_KEY = ["partition_id", "block"]
 
 _BLOCK = "shiftright(msg_offset, 6)"
 _BIT = "shiftleft(1L, int(msg_offset & 63))"
@@ -42,12 +43,10 @@ def applied_offsets(messages: DataFrame) -> DataFrame:
 
 def merge_applied(applied: DataFrame) -> DataFrame:
     """The union of several records of applied offsets."""
-    return applied.groupBy("partition_id", "block").agg(F.bit_or("applied").alias("applied"))
+    return applied.groupBy(*BLOCK_KEY).agg(F.bit_or("applied").alias("applied"))
 
 
 def not_yet_applied(messages: DataFrame, applied: DataFrame) -> DataFrame:
     """The messages that a record of applied offsets lacks. No join key has more than 64 rows."""
-    marked = messages.withColumn("block", F.expr(_BLOCK)).join(
-        applied, ["partition_id", "block"], "left"
-    )
+    marked = messages.withColumn("block", F.expr(_BLOCK)).join(applied, BLOCK_KEY, "left")
     return marked.where(f"coalesce(applied, 0L) & {_BIT} = 0").select(*messages.columns)

@@ -120,6 +120,17 @@ def join_crowded(left: KeyedRows, right: KeyedRows) -> DataFrame:
     return join_keyed(repeated, spread, [*left.keys, "_lane"], row_id=left.row_id).drop("_lane")
 
 
+def narrow_to(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """Cut a large table down to the keys of a few rows, ahead of a join that would do so anyway.
+
+    Spark moves this below the merge of a stored table, so that a small batch only scans the table
+    and does not shuffle it. If the rows are not few, the table comes back as it is.
+    """
+    if fits_broadcast(table) or not fits_broadcast(rows):
+        return table
+    return table.join(F.broadcast(rows.select(key)), key, "left_semi")
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark puts a frame's size within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -9,7 +9,7 @@ from tallyrail.functions.times import epoch_micros
 from tallyrail.operators.codec import decode
 from tallyrail.operators.ordered import OrderedGroups, running_sum
 from tallyrail.operators.routing import route
-from tallyrail.operators.skew import join_keyed
+from tallyrail.operators.skew import join_keyed, narrow_to
 from tallyrail.sources.scratch import materialize
 
 
@@ -58,7 +58,8 @@ def running_totals(events: DataFrame, flow: Flow) -> DataFrame:
 
 def look_up(requests: DataFrame, totals: DataFrame, flow: Flow) -> DataFrame:
     """Add ``found`` and the total to each request. A total of 0 is found; a missing key is not."""
-    answered = join_keyed(requests, totals, [flow.store_key], "left", row_id=["request_id"])
+    asked_for = narrow_to(totals, requests, flow.store_key)
+    answered = join_keyed(requests, asked_for, [flow.store_key], "left", row_id=["request_id"])
     return _answers(answered, requests.columns, flow)
 
 

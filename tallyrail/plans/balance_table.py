@@ -8,7 +8,7 @@ from tallyrail.flows import PAYMENTS
 from tallyrail.operators import offsets
 from tallyrail.operators.totals import message_totals
 from tallyrail.plans.inputs import read_messages
-from tallyrail.sources.scratch import new_folder
+from tallyrail.sources.scratch import materialize, new_folder
 from tallyrail.sources.tables import read_table
 from tallyrail.sources.warehouse import AddUp, Table, Warehouse
 
@@ -52,12 +52,15 @@ def load(messages: DataFrame, warehouse: Warehouse) -> None:
     """Merge in those of some payment messages that were not applied before.
 
     Balances and applied offsets are committed together. Loads may therefore overlap, repeat or run
-    out of order, and one that fails leaves the table as it was.
+    out of order, and one that fails leaves the table as it was. Only the part of the record that
+    the load touches is joined to it, which is normally so small that no message is shuffled.
     """
     with warehouse.commit() as commit:
-        fresh = offsets.not_yet_applied(messages, commit.read(APPLIED))
+        applied = commit.read(APPLIED)
+        offered = commit.upsert(APPLIED, offsets.applied_offsets(messages))
+        overlap = materialize(applied.join(offered, offsets.BLOCK_KEY, "left_semi"), "overlap")
+        fresh = offsets.not_yet_applied(messages, overlap)
         commit.upsert(BALANCES, _changes(message_totals(fresh, PAYMENTS)))
-        commit.upsert(APPLIED, offsets.applied_offsets(messages))
 
 
 @job

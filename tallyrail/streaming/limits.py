@@ -13,6 +13,7 @@ from tallyrail.flows import PAYMENTS
 from tallyrail.operators.frames import union_all
 from tallyrail.operators.ordered import OrderedGroups, running_sum
 from tallyrail.operators.routing import accepted_payments, by_sender
+from tallyrail.operators.skew import narrow_to
 from tallyrail.sources.scratch import LoopState
 from tallyrail.sources.warehouse import Commit, Table
 from tallyrail.streaming.playback import Playback
@@ -66,7 +67,8 @@ def balance_stream_limit_alerts(spark: SparkSession, tables: str) -> DataFrame:
 def _past_of_senders(payments: DataFrame, accounts: DataFrame) -> DataFrame:
     senders = payments.groupBy("account_id").agg(F.min("seq").alias("next_seq"))
     checked_seq = F.expr("if(seq < next_seq, seq, raise_error('payments came out of seq order'))")
-    return accounts.join(senders, "account_id").withColumn("seq", checked_seq).drop("next_seq")
+    past = narrow_to(accounts, payments, "account_id").join(senders, "account_id")
+    return past.withColumn("seq", checked_seq).drop("next_seq")
 
 
 def _first_crossings(payments: DataFrame, limit: int) -> DataFrame:

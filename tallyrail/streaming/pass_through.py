@@ -15,7 +15,7 @@ from tallyrail.catalog import job
 from tallyrail.flows import PAYMENTS
 from tallyrail.functions.times import epoch_micros, micros, period_number
 from tallyrail.operators.routing import accepted_payments
-from tallyrail.operators.skew import KeyedRows, fits_broadcast, join_crowded, join_keyed
+from tallyrail.operators.skew import KeyedRows, join_crowded, join_keyed, narrow_to
 from tallyrail.sources.scratch import LoopState
 from tallyrail.sources.warehouse import Commit, Table
 from tallyrail.streaming.playback import Playback
@@ -49,9 +49,7 @@ def start_pass_throughs(
             return
         near = seen.where(F.col("instant").between(earliest - reach, latest + reach))
         new_sides, old_sides = _sides(new, within, True), _sides(near, within, False)
-        if fits_broadcast(new):
-            old_sides = old_sides.join(F.broadcast(new_sides), "meeting", "left_semi")
-        sides = new_sides.unionByName(old_sides)
+        sides = new_sides.unionByName(narrow_to(old_sides, new_sides, "meeting"))
         meetings = scratch.save("meetings", _promising_meetings(sides))
         candidates = join_keyed(sides, meetings, ["meeting"], "left_semi", row_id=["seq"])
         commit.append(PASS_THROUGHS, _new_pairs(scratch.save("candidates", candidates), reach))

@@ -6,9 +6,6 @@ from collections import Counter
 from decimal import Decimal
 from random import Random
 
-from hypothesis import given, settings
-from hypothesis import strategies as st
-
 from tallyrail import PAYMENTS, SALES
 from tallyrail.operators.codec import decode
 from tallyrail.operators.journal import as_messages
@@ -187,13 +184,18 @@ def test_payloads_are_compact_and_keep_nulls(spark):
     }
 
 
-texts = st.none() | st.text() | st.sampled_from(["{}", "[1]", "1.50", "0", "null", '"Infinity"'])
-amounts = st.none() | st.integers(-LONG_MAX - 1, LONG_MAX)
+def test_decoding_undoes_encoding(spark):
+    random = Random(0)
+    letters = [*range(0x100), *range(0x100, 0xD800, 300), *range(0xE000, 0x110000, 8000), 0xFFFF]
+
+    def text():
+        drawn = "".join(map(chr, random.choices(letters, k=random.randrange(12))))
+        return random.choice([drawn] * 8 + [None, "{}", "[1]", "1.50", "0", "null", '"Infinity"'])
 
+    def amount():
+        return random.choice([None, LONG_MAX, -LONG_MAX - 1, random.randint(-LONG_MAX, LONG_MAX)])
 
-@settings(max_examples=5, deadline=None, derandomize=True, database=None)
-@given(st.lists(st.builds(payment, amounts, texts, texts, payment_id=texts), min_size=40))
-def test_decoding_undoes_encoding(spark, events):
+    events = [payment(amount(), text(), text(), text(), payment_id=text()) for _ in range(3000)]
     recorded = payments_frame(spark, events)
-    read_back = decode(as_messages(recorded, PAYMENTS), PAYMENTS)
+    read_back = decode(as_messages(recorded.repartition(2), PAYMENTS), PAYMENTS)
     assert bag(read_back, "msg_offset", *PAYMENTS.fields) == bag(recorded, "seq", *PAYMENTS.fields)

@@ -35,7 +35,7 @@ def transfers():
         *pairwise([*cycle, cycle[0]]),
         *pairwise(two_way),
         *pairwise(reversed(two_way)),
-        (cycle[0], two_way[0]),
+        *pairwise([cycle[0], *names("bridge", 20), two_way[0]]),
         *(("hub", other) for other in crowd[:40] * 3),
         *(random.sample(crowd, 2) for _ in range(170)),
         *pairwise(["", "🌿", "￮", ""]),

@@ -5,7 +5,11 @@ import re
 import pytest
 
 from tallyrail.catalog import all_jobs
+from tallyrail.flows import PAYMENTS
+from tallyrail.operators.totals import look_up
+from tallyrail.outputs import FlowOutputs, store_table
 from tallyrail.session import conf_defaults
+from tests.support import as_dict
 
 
 @pytest.fixture
@@ -65,3 +69,19 @@ def test_windows_over_events_are_sliced(plan, name):
     windows = [line for line in plan(name).splitlines() if "- Window " in line]
     assert windows
     assert all("_slice" in window for window in windows)
+
+
+def test_a_few_requests_do_not_shuffle_a_large_store(spark, folder, capsys):
+    outputs = FlowOutputs(spark, folder, PAYMENTS)
+    accounts = spark.range(20_000).selectExpr("string(id) as account_id", "id as balance")
+    for _ in range(2):
+        with outputs.warehouse.commit() as commit:
+            commit.upsert(store_table(PAYMENTS), accounts)
+    requests = spark.range(-1, 2).selectExpr("id as request_id", "string(id) as account_id")
+
+    with conf_defaults(spark, {"spark.sql.autoBroadcastJoinThreshold": "10000"}):
+        answers = look_up(requests, outputs.totals(), PAYMENTS)
+        answers.explain()
+        assert as_dict(answers, "request_id", "balance") == {-1: None, 0: 0, 1: 2}
+    text = capsys.readouterr().out
+    assert text.index("partial_sum") < text.index("LeftSemi") < text.index("FileScan")
