@@ -97,11 +97,27 @@ def start_upserts(aggregates: DataFrame, run: Run, table: Table) -> StreamingQue
 
 
 def wait_for(*queries: StreamingQuery, stop: Event | None = None) -> None:
-    """Wait until all the queries have ended. If one fails or ``stop`` is set, stop them all."""
+    """Wait until all the queries have ended. If one fails, the others are stopped at once.
+
+    Setting ``stop`` ends each query as soon as it has finished the batch that it is working on.
+    """
     running = list(queries)
     try:
         while running and not (stop and stop.is_set()):
             running = [query for query in running if not query.awaitTermination(1)]
+        for query in running:
+            _finish_batch(query)
+            query.stop()
     finally:
         for query in running:
             query.stop()
+
+
+def _finish_batch(query: StreamingQuery) -> None:
+    def last_report() -> str | None:
+        progress = query.lastProgress
+        return progress.timestamp if progress else None
+
+    before = last_report()
+    while query.status["isTriggerActive"] and last_report() == before:
+        query.awaitTermination(0.05)

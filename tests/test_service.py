@@ -7,7 +7,8 @@ import tomllib
 from collections import Counter
 from dataclasses import dataclass, field, replace
 from pathlib import Path
-from threading import Event, Timer
+from threading import Event
+from time import sleep
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -106,12 +107,18 @@ def test_the_command_line_refuses_a_missing_input_topic(spark, command):
     assert not spark.streams.active
 
 
-def test_a_stop_request_ends_a_live_service(spark, tmp_path, topics, run):
+def test_a_stop_request_lets_the_running_batch_finish(spark, tmp_path, topics, run):
     stop = Event()
-    Timer(1, stop.set).start()
-    live = replace(run, interval="1 second")
+
+    def ask_to_stop_and_linger(_batch):
+        stop.set()
+        sleep(3)
+
+    topics[0].add(log([payment()]))
+    live = replace(run, interval="1 second", on_commit=ask_to_stop_and_linger)
     Service(spark, SETTINGS, FolderTopics(str(tmp_path / "in")), live).serve(stop)
     assert not spark.streams.active
+    assert Path(run.progress, SETTINGS.service_id, "payments", "commits", "0").exists()
 
 
 def test_serving_resumes_and_a_flow_can_be_switched_off(command, topics):
