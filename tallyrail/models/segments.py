@@ -46,8 +46,14 @@ def train(features: DataFrame, segments: int = 5) -> PipelineModel:
         ]
     ).fit(features)
     scaled = scaling.transform(features)
+    # The block solver, which Spark may otherwise pick, fails on fewer points than segments.
     clustering = KMeans(
-        featuresCol="_scaled", predictionCol="segment", k=segments, maxIter=200, tol=0.001
+        featuresCol="_scaled",
+        predictionCol="segment",
+        k=segments,
+        maxIter=200,
+        tol=0.001,
+        solver="row",
     )
     for seed in SEEDS:
         centres = clustering.setSeed(seed).fit(scaled)

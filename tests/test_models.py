@@ -66,6 +66,18 @@ def test_few_kinds_of_sender_get_a_segment_each(spark, folder, kinds):
     assert len(assigned) == len({segment for _, segment in assigned}) == kinds
 
 
+@pytest.mark.parametrize("senders", [1, 2, 4, 6])
+def test_a_handful_of_senders_that_differ_in_every_feature(spark, senders):
+    events = [
+        payment(10**n, f"sender{n}", f"payee{k}", "USD" if k else "GBP")
+        for n in range(senders)
+        for k in range(n + 1)
+    ]
+    features = segments.sender_features(accepted(spark, events))
+    assigned = segments.assign(features, segments.train(features))
+    assert set(bag(assigned, "segment")) == {(n,) for n in range(min(senders, 5))}
+
+
 def test_rails_are_predicted_as_well_as_by_each_senders_majority(spark, recorded):
     events = pd.read_parquet(f"{recorded}/payment_events.parquet").set_index("seq")
     labelled = events[events.rails.isin([FOO, BAR])]
