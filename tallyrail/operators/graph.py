@@ -1,8 +1,8 @@
 """Graph algorithms as loops of joins and aggregations.
 
-Every iteration is written to the shared folder, so plans stay short and a lost executor costs one
-step. Aggregations combine before they shuffle and joins salt their hot keys, so a hub with a third
-of all edges is shared among tasks like the rest. No loop stops before it has converged.
+Iterations are written to the shared folder, so plans stay short and a lost executor costs only the
+latest steps. Aggregations combine before they shuffle and joins salt their hot keys, so a hub with
+a third of all edges is shared among tasks like the rest. No search stops before it has converged.
 """
 
 from collections.abc import Callable, Iterable
