@@ -6,8 +6,10 @@ table also tells the optimizer its true size and lets later steps read only some
 
 import tempfile
 from collections import Counter
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tallyrail.sources.files import FreshFolder, unique_path
 
@@ -50,6 +52,19 @@ class LoopState:
             self._folder.remove(f"{name}-{version - 1}")
         return saved
 
+    def save_counting(
+        self, name: str, frame: DataFrame, figure: str = "count(1)"
+    ) -> tuple[DataFrame, Any]:
+        """Like ``save``, with an aggregate of the rows taken on their way out, for no extra job."""
+        observation = Observation()
+        saved = self.save(name, frame.observe(observation, F.expr(figure).alias("figure")))
+        return saved, observation.get["figure"]
+
+    def discard(self, *names: str) -> None:
+        """Remove tables that no later step reads."""
+        for name in names:
+            self._folder.remove(f"{name}-{self._versions[name]}")
+
 
 def _write_and_read(frame: DataFrame, path: str) -> DataFrame:
     frame.write.parquet(path)
