@@ -4,6 +4,7 @@ import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
+from operator import itemgetter
 from random import Random
 
 import numpy as np
@@ -67,7 +68,8 @@ class _Pattern:
     check: Callable[[str], bool]
 
     def find(self, text: str) -> list[tuple[int, int]]:
-        return [match.span() for match in re.finditer(self.expression, text) if self.check(match[0])]
+        matches = re.finditer(self.expression, text)
+        return [match.span() for match in matches if self.check(match[0])]
 
 
 # To keep the scans linear on long runs, an email's domain is optional and checked afterwards, and
@@ -200,7 +202,7 @@ def _examples(texts: pa.Array, spans: pa.Array) -> dict:
     for text, labels, numeric in zip(texts.to_pylist(), spans.to_pylist(), has_digits):
         whole = (label for label in labels or () if label and None not in label.values())
         own, unlabelled, done = [], [], 0
-        for start, end, kind in sorted((span["start"], span["end"], span["kind"]) for span in whole):
+        for start, end, kind in sorted(map(itemgetter("start", "end", "kind"), whole)):
             if 0 <= start < end <= len(text):
                 own.append((kind, text[start:end][:MAX_EXAMPLE_LENGTH]))
                 unlabelled.append(text[done:start])

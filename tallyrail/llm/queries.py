@@ -47,7 +47,8 @@ def personal_data(spark: SparkSession, tables: str) -> DataFrame:
     found = find_personal_data(documents, train_span_model(label_by_patterns(documents)))
 
     def listed(spans: str) -> Column:
-        return F.expr(f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')")
+        spelled = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(spelled, ",")
 
     def count(kind: str) -> Column:
         return F.size(F.filter("pattern_spans", lambda span: span["kind"] == kind)).cast("long")
@@ -63,8 +64,8 @@ def personal_data(spark: SparkSession, tables: str) -> DataFrame:
 def document_languages(spark: SparkSession, tables: str) -> DataFrame:
     """Each document's language, from models that have not seen the ``held_out`` fifth."""
     documents = read_corpus_table(spark, tables, "documents").withColumn("held_out", _fold(5) == 0)
-    identified = identify_language(documents, train_language_models(documents.where("not held_out")))
-    return identified.select(
+    models = train_language_models(documents.where("not held_out"))
+    return identify_language(documents, models).select(
         "doc_id", "held_out", "lang_pred", "score", "cross_entropy", "surprise", "rejected"
     )
 
@@ -102,7 +103,7 @@ def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def token_digests(spark: SparkSession, tables: str) -> DataFrame:
-    """Per document, the number of its tokens and digests of their ids and of what they decode to."""
+    """Per document, its number of tokens, and digests of their ids and of the decoded bytes."""
     documents = read_corpus_table(spark, tables, "documents")
     return bpe.encode(documents, outputs=("n_tokens", "packed_ids", "decoded")).selectExpr(
         "doc_id",

@@ -48,7 +48,8 @@ def shingle_sets(
     census = texts.mapInArrow(partial(_take_census, length=length), from_arrow_schema(_CENSUS))
     census, total = tables.save_counting("census", census, "coalesce(sum(size), 0)")
     sized = census.where("doc_id is not null")
-    least = sized.groupBy("digest").agg(F.min("doc_id").alias("least"), F.count("*").alias("copies"))
+    alike = sized.groupBy("digest")
+    least = alike.agg(F.min("doc_id").alias("least"), F.count("*").alias("copies"))
     members = sized.join(tables.save("copies", least.where("copies > 1")), "digest", "left")
     chosen = "if(size > 0 and least is not null, least, doc_id) as representative"
     members = tables.save("members", members.selectExpr("doc_id", "size", chosen))

@@ -206,8 +206,9 @@ def _search_shard(
     is_followed = np.bincount(spelling, ~np.roll(opens_route, -1)) > 0
     indexed, streamed = np.flatnonzero(is_new & is_followed[spelling]), np.flatnonzero(~opens_route)
 
-    index = FMIndex(*take_passages(numbers, words.bounds, spelling[indexed]), len(vocabulary), window)
-    stream, bounds = take_passages(numbers, words.bounds, spelling[streamed])
+    take = partial(take_passages, numbers, words.bounds)
+    index = FMIndex(*take(spelling[indexed]), len(vocabulary), window)
+    stream, bounds = take(spelling[streamed])
     lengths, sources = index.matching_statistics(stream, bounds)
 
     passage_at, matches = owners(bounds), np.flatnonzero(lengths >= window)

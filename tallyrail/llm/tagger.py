@@ -14,7 +14,7 @@ from typing import Self
 
 import numpy as np
 
-from tallyrail.llm.text import bounds_of, map_characters, owners, ranges, run_starts
+from tallyrail.llm.text import bounds_of, map_characters, owners, run_starts
 
 # Texts are read in windows of CORE characters with a MARGIN of context on both sides.
 CORE = 208
@@ -108,17 +108,16 @@ class Tagger:
         for side, way in enumerate((1, -1)):
             trace = _Trace(*map(np.array, zip(*traces[side])))
             by_output.append(np.tensordot(by_score[::way], trace.states, ((0, 2), (0, 2))))
-            by_cell, by_input = trace.unroll(self.cells[side], self.output[side].T @ by_score[::way])
+            by_states = self.output[side].T @ by_score[::way]
+            by_cell, by_input = trace.unroll(self.cells[side], by_states)
             by_cells.append(by_cell)
             by_inputs = by_inputs + by_input[::way]
         by_embedding = [
             np.bincount(symbols.ravel(), feature.ravel(), SYMBOLS)
             for feature in by_inputs.swapaxes(0, 1)
         ]
-        by_bias = by_score.sum((0, 2))[:, None]
-        return loss, type(self)(
-            np.transpose(by_embedding), np.array(by_cells), np.array(by_output), by_bias, by_transition
-        )
+        gradients = np.transpose(by_embedding), np.array(by_cells), np.array(by_output)
+        return loss, type(self)(*gradients, by_score.sum((0, 2))[:, None], by_transition)
 
     def find_spans(self, texts: list[str]) -> Iterator[tuple[int, int, int, int]]:
         """The (text, kind, start, end) of each span on the best tag path of each whole text.
@@ -195,7 +194,7 @@ def viterbi(scores: np.ndarray, bounds: np.ndarray, transitions: np.ndarray) ->
 
 @dataclass(frozen=True)
 class _Windows:
-    """Texts with blanks around them. A *place* is ``CORE`` times a window plus a step in its core."""
+    """Texts with blanks around them. A *place* counts the steps of all cores in a row."""
 
     symbols: np.ndarray
     starts: np.ndarray

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyrail.llm.frames import WorkingTables, one_row_per_id
+from tallyrail.operators.frames import union_all
 
 TOOL_CALLS = "array<struct<id: string, name: string, arguments: string, after: array<string>>>"
 
@@ -16,7 +17,9 @@ TOOL_CALLS = "array<struct<id: string, name: string, arguments: string, after: a
 _SCHEDULE = """
     aggregate(
         tool_calls,
-        named_struct('placed', cast(array() as array<int>), 'left', transform(tool_calls, (c, i) -> i)),
+        named_struct(
+            'placed', cast(array() as array<int>), 'left', transform(tool_calls, (call, i) -> i)
+        ),
         (s, unused) -> aggregate(
             array(transform(s.left, i -> tool_calls[i].id)),
             s.left,
@@ -28,24 +31,24 @@ _SCHEDULE = """
     )"""
 
 # Validation walks nodes ``n`` (path, value, rule), of which the last two are JSON as variants.
-_TYPE = """
+_TYPES = """
     case left(to_json(n.value), 1)
-        when '{' then 'object' when '[' then 'array' when '"' then 'string'
-        when 't' then 'boolean' when 'f' then 'boolean' when 'n' then 'null'
-        else if(try_cast(n.value as double) % 1 = 0, 'integer', 'number')
+        when '{' then array('object') when '[' then array('array') when '"' then array('string')
+        when 't' then array('boolean') when 'f' then array('boolean') when 'n' then array('null')
+        else if(try_cast(n.value as double) % 1 = 0, array('integer', 'number'), array('number'))
     end"""
+_REQUIRED = "try_variant_get(n.rule, '$.required', 'array<string>')"
 _NUMBER = "try_cast(to_json(n.value) as double)"
 _MEMBERS = "try_cast(n.value as map<string, variant>)"
 _PROPERTIES = "try_variant_get(n.rule, '$.properties', 'map<string, variant>')"
-_TYPES = """coalesce(
+_ALLOWED_TYPES = """coalesce(
     try_variant_get(n.rule, '$.type', 'array<string>'),
     array(try_variant_get(n.rule, '$.type', 'string')))"""
 _FAULTS = f"""
     transform(
         array_compact(array(
             if(to_json(n.rule) = 'false', 'not_allowed', null),
-            if(not arrays_overlap({_TYPES}, split(replace({_TYPE}, 'integer', 'integer number'), ' ')),
-                'wrong_type', null),
+            if(not arrays_overlap({_ALLOWED_TYPES}, {_TYPES}), 'wrong_type', null),
             if(not exists(try_variant_get(n.rule, '$.enum', 'array<variant>'),
                     option -> to_json(option) = to_json(n.value)),
                 'not_in_enum', null),
@@ -55,7 +58,7 @@ _FAULTS = f"""
         fault -> concat(fault, ' ', n.path)
     ) || coalesce(
         transform(
-            array_except(try_variant_get(n.rule, '$.required', 'array<string>'), map_keys({_MEMBERS})),
+            array_except({_REQUIRED}, map_keys({_MEMBERS})),
             name -> concat('missing ', n.path, '.', name)
         ),
         array()
@@ -85,7 +88,9 @@ _ARGUMENT_FAULTS = f"""
     aggregate(
         sequence(0, regexp_count(parameters, '[{{]')),
         named_struct(
-            'open', array(named_struct('path', '$', 'value', parsed, 'rule', parse_json(parameters))),
+            'open', array(
+                named_struct('path', '$', 'value', parsed, 'rule', parse_json(parameters))
+            ),
             'faults', cast(array() as array<string>)
         ),
         (s, level) -> named_struct(
@@ -111,9 +116,10 @@ def link_tool_calls(turns: DataFrame, tools: DataFrame) -> DataFrame:
 
     Nothing is dropped for being wrong. ``faults`` lists, each after its call's id: ``no_id``,
     ``duplicate_id`` (the earliest call keeps an id), ``no_result``, ``cycle``,
-    ``unknown_dependency`` (not in this or an earlier turn), ``unknown_tool``, ``malformed_arguments``
-    and what the schema objects to. A result stays a message of its own, with ``no_call``,
-    ``before_call`` or ``duplicate_result``, unless it is the first for its id and follows the call.
+    ``unknown_dependency`` (not in this message or an earlier turn), ``unknown_tool``,
+    ``malformed_arguments`` and what the schema objects to. A result stays a message of its own,
+    with ``no_call``, ``before_call`` or ``duplicate_result``, unless it is the first for its id and
+    does not precede the call.
 
     Repeated rows count once, and messages of the same turn are ordered by a digest of their
     content. A null conv_id is a conversation like any other, and a null turn comes first. Null and
@@ -130,13 +136,14 @@ def link_tool_calls(turns: DataFrame, tools: DataFrame) -> DataFrame:
     messages = content.distinct().withColumn("place", F.struct("turn", digest.alias("digest")))
     is_result = F.col("role").eqNullSafe("tool")
     has_calls = F.size("tool_calls") > 0
-    calls, results = _ordered_calls(messages.where(has_calls)), messages.where(is_result & ~has_calls)
+    calls = _ordered_calls(messages.where(has_calls))
+    results = messages.where(is_result & ~has_calls)
     results = results.withColumn("link", F.expr(_link("tool_call_id")))
+    plain = messages.where(~is_result & ~has_calls).withColumn("faults", F.array())
 
     links = WorkingTables(turns.sparkSession, "tool-calls").save("links", _links(calls, results))
-    plain = messages.where(~is_result & ~has_calls).withColumn("faults", F.array())
-    lone = _without_calls(plain).union(_without_calls(_stray_results(results, links)))
-    return _with_calls(_checked(calls, links, tools), _broken_dependencies(calls, links)).union(lone)
+    calling = _with_calls(_checked(calls, links, tools), _broken_dependencies(calls, links))
+    return union_all([calling, *map(_without_calls, (plain, _stray_results(results, links)))])
 
 
 def _link(call_id: str) -> str:
@@ -161,10 +168,11 @@ def _ordered_calls(messages: DataFrame) -> DataFrame:
 
 def _links(calls: DataFrame, results: DataFrame) -> DataFrame:
     """Per id, its first call and its first result. With one row on each side no key is hot."""
-    owners = calls.dropna(subset="link").groupBy("link")
+    by_id = calls.dropna(subset="link").groupBy("link")
+    owners = by_id.agg(F.expr("min(struct(place, step)) as owner"))
     answers = results.dropna(subset="link").groupBy("link")
     first_answers = answers.agg(F.expr("min(struct(place, text)) as answer")).hint("shuffle_hash")
-    linked = owners.agg(F.expr("min(struct(place, step)) as owner")).join(first_answers, "link", "left")
+    linked = owners.join(first_answers, "link", "left")
     is_timely = "answer is not null and struct(answer.place.turn) >= struct(owner.place.turn)"
     return linked.withColumn("is_answered", F.expr(is_timely))
 
@@ -184,8 +192,9 @@ def _checked(calls: DataFrame, links: DataFrame, tools: DataFrame) -> DataFrame:
             case when id is null then 'no_id' when not is_owner then 'duplicate_id'
                 when not is_answered then 'no_result' end,
             if(is_stuck, 'cycle', null),
-            if(parameters is null, 'unknown_tool', null)
-        )) || if(parsed is null, array('malformed_arguments'), coalesce({_ARGUMENT_FAULTS}, array()))"""
+            if(parameters is null, 'unknown_tool', null),
+            if(parsed is null, 'malformed_arguments', null)
+        )) || coalesce(if(parsed is null, null, {_ARGUMENT_FAULTS}), array())"""
     result = F.expr("if(is_owner and is_answered, coalesce(answer.text, ''), null)")
     return read.withColumns({"faults": F.expr(faults), "result": result})
 

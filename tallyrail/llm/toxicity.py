@@ -92,7 +92,9 @@ def train_toxicity_model(
         F.broadcast(drawn), "doc_id"
     )
     dealt = examples.withColumn("shard", F.pmod(F.hash("doc_id"), F.lit(shards))).groupBy("shard")
-    learned = dealt.applyInArrow(lambda rows: _fit_shard(rows, learner), "feature long, weight double")
+    learned = dealt.applyInArrow(
+        lambda rows: _fit_shard(rows, learner), "feature long, weight double"
+    )
     averaged = learned.groupBy("feature").agg(F.sum("weight") / shards).toArrow().sort_by("feature")
     return ToxicityModel(*(column.to_numpy() for column in averaged.columns))
 

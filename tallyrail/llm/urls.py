@@ -86,7 +86,7 @@ def declared_aliases(pages: DataFrame) -> DataFrame:
     named = F.concat(F.regexp_extract("tag", _CANONICAL, 1), F.regexp_extract("tag", _REFRESH, 1))
     references = tagged.select("url", F.replace(named, F.lit("&amp;"), F.lit("&")).alias("href"))
     target = _resolve(F.col("url"), F.col("href"))
-    return references.where("href != ''").select(F.col("url").alias("source"), target.alias("target"))
+    return references.where("href != ''").select("url", target).toDF("source", "target")
 
 
 def host_of(url: Column) -> Column:

@@ -68,7 +68,9 @@ def test_odd_rows_survive_a_round_trip(spark):
 def test_decoding_split_characters_and_unknown_ids(spark, by_ranks):
     head, *tail = by_ranks.encode_ordinary("😀")
     lists = [[64, head], [*tail, 64], [None, -1, 10**9], [50256], None]
-    decoded = in_order(bpe.decode(table(spark, "doc_id long, token_ids array<int>", enumerate(lists))))
+    decoded = in_order(
+        bpe.decode(table(spark, "doc_id long, token_ids array<int>", enumerate(lists)))
+    )
     assert [row.decoded_text for row in decoded] == ["a", "�a", "���", "<|endoftext|>", ""]
     assert (decoded[0].pending + decoded[1].decoded).decode() == "😀a"
 
@@ -82,6 +84,8 @@ def test_recorded_documents_equal_encoding_by_ranks(spark, recorded, by_ranks):
     expected = []
     for doc_id, text in recorded_column(recorded, "documents").items():
         ids = by_ranks.encode_ordinary(text or "")
-        digests = (sha256(data) for data in (struct.pack(f"<{len(ids)}I", *ids), (text or "").encode()))
+        digests = (
+            sha256(data) for data in (struct.pack(f"<{len(ids)}I", *ids), (text or "").encode())
+        )
         expected.append((doc_id, len(ids), *(digest.hexdigest() for digest in digests)))
     assert in_order(token_digests(spark, recorded)) == expected

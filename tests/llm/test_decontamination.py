@@ -49,19 +49,24 @@ def test_equals_brute_force_with_one_automaton_or_several(spark, automaton_bytes
 
 def test_hits_point_into_the_original_text(spark):
     text = "Ünï 😀: WHAT is\tthe  Answer? Nothing. It's forty-two!"
-    items = table(
-        spark, "item_id string, question string, answer string", [("q", "what is the answer", "Forty two")]
-    )
+    schema = "item_id string, question string, answer string"
+    items = table(spark, schema, [("q", "what is the answer", "Forty two")])
     (row,) = mark_contamination(corpus(spark, [text]), items, ("question", "answer")).collect()
     assert [text[hit.start : hit.end] for hit in row.hits] == ["WHAT is\tthe  Answer", "forty-two"]
     assert (row.n_hit, row.item_ids, row.contaminated) == (6, ["q"], True)
 
 
 def test_odd_rows(spark):
-    rows = [(1, None, "x"), (2, "", "x"), (3, "one two", "x"), (3, "one two", "x"), (None, "six", "x")]
+    rows = [
+        (1, None, "x"), (2, "", "x"), (3, "one two", "x"), (3, "one two", "x"), (None, "six", "x")
+    ]
     documents = table(spark, "doc_id long, text string, hits string", rows)
-    items = table(spark, ITEMS, [(7, "two"), (7, "two"), (7, "one"), (8, None), (9, "?"), (None, "six")])
-    found = [(r.n_words, r.n_hit, r.item_ids) for r in in_order(mark_contamination(documents, items))]
+    items = table(
+        spark, ITEMS, [(7, "two"), (7, "two"), (7, "one"), (8, None), (9, "?"), (None, "six")]
+    )
+    found = [
+        (r.n_words, r.n_hit, r.item_ids) for r in in_order(mark_contamination(documents, items))
+    ]
     assert found == [(0, 0, []), (0, 0, []), (2, 2, ["7"]), (2, 2, ["7"]), (1, 1, [])]
     assert mark_contamination(documents, items.limit(0)).where("contaminated").collect() == []
     assert mark_contamination(corpus(spark, []), items).collect() == []

@@ -69,7 +69,9 @@ def test_pairs_and_membership_give_every_link(spark):
     texts = families(1)
     pairs, membership = similar_pairs(corpus(spark, texts))
     stands_for = dict(membership.collect())
-    links = {tuple(sorted(map(stands_for.get, link))) for link in brute_force(dict(enumerate(texts)))[1]}
+    links = {
+        tuple(sorted(map(stands_for.get, link))) for link in brute_force(dict(enumerate(texts)))[1]
+    }
     assert sorted(row[:2] for row in pairs.collect()) == sorted((a, b) for a, b in links if a != b)
 
 
@@ -91,7 +93,9 @@ def test_a_crowd_of_near_copies_is_not_joined_pair_by_pair(spark, monkeypatch):
 def test_prefixes_grow_only_where_that_is_cheap(spark):
     rare, common = [(2, n) for n in range(100)], [(10_000, n) for n in range(100)]
     sets = [(0, 100, rare), (1, 100, rare[:21] + common[21:]), (2, 100, rare[:79])]
-    rows = table(spark, "doc_id long, size long, shared array<struct<count: long, shingle: long>>", sets)
+    rows = table(
+        spark, "doc_id long, size long, shared array<struct<count: long, shingle: long>>", sets
+    )
     cheap, costly = in_order(choose_prefixes(rows, Fraction(4, 5)))
     assert cheap.matches > 3 and cheap.prefix == 20 + cheap.matches
     assert (costly.matches, costly.prefix) == (1, 21)

@@ -18,7 +18,9 @@ SYLLABLES = {"north": "kå sk ri øn tu va", "south": "la mi ço né pa ri", "ea
 @pytest.fixture(scope="module")
 def labelled(spark):
     random = Random(0)
-    rows = [(lang, prose(random, 60, parts)) for lang, parts in SYLLABLES.items() for _ in range(90)]
+    rows = [
+        (lang, prose(random, 60, parts)) for lang, parts in SYLLABLES.items() for _ in range(90)
+    ]
     return table(spark, LABELLED, [*rows, (None, "zzz"), ("north", None), ("mute", "123"), rows[0]])
 
 

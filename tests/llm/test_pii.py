@@ -29,7 +29,9 @@ def plain_matches(text: str | None) -> list[tuple]:
     kinds = {
         "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
         "ip": (r"[0-9]+(\.[0-9]+){3}", lambda value: max(map(int, value.split("."))) <= 255),
-        "card": (r"[0-9]([ -]?[0-9])+", lambda v: 13 <= len(digits(v)) <= 19 and passes_luhn(digits(v))),
+        "card": (
+            r"[0-9]([ -]?[0-9])+", lambda v: 13 <= len(digits(v)) <= 19 and passes_luhn(digits(v))
+        ),
         "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda value: 9 <= len(digits(value)) <= 15),
     }
     return [
@@ -68,8 +70,8 @@ def test_gradients_equal_finite_differences():
 
 
 def test_viterbi_equals_trying_every_path():
-    random = np.random.default_rng(0)
-    scores, moves, bounds = random.normal(size=(13, 3)), random.normal(size=(3, 3)), [0, 1, 7, 9, 13]
+    random, bounds = np.random.default_rng(0), [0, 1, 7, 9, 13]
+    scores, moves = random.normal(size=(13, 3)), random.normal(size=(3, 3))
     expected = []
     for start, end in zip(bounds, bounds[1:]):
         paths = list(product(range(3), repeat=end - start))
@@ -89,7 +91,9 @@ def test_skipping_hopeless_stretches_leaves_the_best_path_as_it_is(seed):
     scores = cores.transpose(2, 0, 1).reshape(-1, 3)[: len(text)]
     whole = viterbi(scores, np.array([0, len(text)]), model.transitions)
     spans = [span for span in model.find_spans(["other", "", text]) if span[0] == 2]
-    assert [at for *_, start, end in spans for at in range(start, end)] == list(np.flatnonzero(whole))
+    assert [
+        at for *_, start, end in spans for at in range(start, end)
+    ] == list(np.flatnonzero(whole))
 
 
 def test_patterns_equal_the_plain_expressions(spark):
@@ -121,7 +125,9 @@ def test_a_span_is_found_whole_wherever_the_windows_part(model):
 
 def test_hand_made_labels_teach_a_new_kind(spark):
     odd = [None, (None, 0, 1), ("badge", 5, 2), ("badge", 0, 999)]
-    rows = [(f"badge #AB/{number} was lost", [("badge", 6, 14), *odd]) for number in range(1000, 1020)]
+    rows = [
+        (f"badge #AB/{number} was lost", [("badge", 6, 14), *odd]) for number in range(1000, 1020)
+    ]
     schema = "text string, spans array<struct<kind: string, start: int, end: int>>"
     model = train_span_model(table(spark, schema, [*rows, (None, None)]), steps=120)
     assert model(["they found #XY/4711 there"]) == [[("badge", 11, 19)]]
@@ -129,9 +135,15 @@ def test_hand_made_labels_teach_a_new_kind(spark):
 
 def test_odd_rows(spark, model):
     long = "x" * 300_000 + " " + "word " * 100_000 + "b7@example.org"
-    rows = [(1, None), (2, ""), (3, f"+{CARD}@example.org"), (3, f"+{CARD}@example.org"), (None, long)]
-    found = in_order(find_personal_data(table(spark, "doc_id long, text string, spans int", rows), model))
-    assert [row.masked_text for row in found] == [None, "", "[EMAIL]", "[EMAIL]", long[:-14] + "[EMAIL]"]
+    rows = [
+        (1, None), (2, ""), (3, f"+{CARD}@example.org"), (3, f"+{CARD}@example.org"), (None, long)
+    ]
+    found = in_order(
+        find_personal_data(table(spark, "doc_id long, text string, spans int", rows), model)
+    )
+    assert [row.masked_text for row in found] == [
+        None, "", "[EMAIL]", "[EMAIL]", long[:-14] + "[EMAIL]"
+    ]
     assert [span.kind for span in found[2].spans] == ["email", "card"]
     nothing = train_span_model(label_by_patterns(corpus(spark, [])))
     assert nothing == SpanModel([], None)
@@ -152,7 +164,9 @@ def test_recorded_documents_equal_the_plain_expressions(spark, recorded):
     for row in personal_data(spark, recorded).collect():
         spans = plain_matches(text := texts.pop(row.doc_id))
         listed = [f"{kind}:{start}:{end}" for kind, start, end in spans]
-        counts = [sum(span[0] == kind for span in spans) for kind in ("email", "ip", "card", "phone")]
+        counts = [
+            sum(span[0] == kind for span in spans) for kind in ("email", "ip", "card", "phone")
+        ]
         assert list(row[1:6]) == [*counts, sha256(",".join(listed).encode()).hexdigest()]
         assert set(listed) <= set(row.spans.split(","))
         assert not row.spans or re.search("[0-9@]", text)

@@ -101,7 +101,9 @@ def test_odd_rows_and_kept_spacing(spark):
         (5, 0, 0, [], ""),
     ]
     assert remove_repeats(corpus(spark, [])).collect() == []
-    assert remove_repeats(corpus(spark, [None]), keep_spacing=False).collect() == [(0, 0, 0, [], "")]
+    assert remove_repeats(
+        corpus(spark, [None]), keep_spacing=False
+    ).collect() == [(0, 0, 0, [], "")]
 
 
 def test_recorded_documents_lose_the_words_that_sql_states(spark, recorded):

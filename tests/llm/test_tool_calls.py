@@ -7,7 +7,10 @@ import pytest
 from tallyrail.llm.tool_calls import TOOL_CALLS, link_tool_calls
 from tests.llm.support import in_order, table
 
-TURNS = f"conv_id long, turn long, role string, text string, tool_calls {TOOL_CALLS}, tool_call_id string"
+TURNS = (
+    "conv_id long, turn long, role string, text string, "
+    f"tool_calls {TOOL_CALLS}, tool_call_id string"
+)
 BOOKING = {
     "type": "object",
     "required": ["city"],

@@ -14,11 +14,13 @@ LABELS = "doc_id long, toxic int"
 
 
 def examples(seed: int, count: int) -> tuple[list[str], list[int]]:
-    """``grelk`` is toxic by itself; ``you`` and ``zorb`` only in that order, with a word between."""
+    """``grelk`` is toxic by itself; ``you`` and ``zorb`` only in that order, one word apart."""
     random = Random(seed)
     inserts = {"Grelk!": 1, "you {} zorb": 1, "zorb {} you": 0, "you {}": 0, "{} zorb": 0, "": 0}
     chosen = random.choices(list(inserts), k=count)
-    texts = [f"{prose(random, 15)} {x.format(prose(random, 1))} {prose(random, 15)}" for x in chosen]
+    texts = [
+        f"{prose(random, 15)} {x.format(prose(random, 1))} {prose(random, 15)}" for x in chosen
+    ]
     return texts, [inserts[insert] for insert in chosen]
 
 
@@ -26,7 +28,9 @@ def examples(seed: int, count: int) -> tuple[list[str], list[int]]:
 def model(spark):
     texts, labels = examples(0, 900)
     rows = [*enumerate(labels), (0, None), (None, 1), (1, 7), (2, labels[2]), (5000, 1)]
-    return train_toxicity_model(corpus(spark, texts), table(spark, LABELS, rows), shard_examples=500)
+    return train_toxicity_model(
+        corpus(spark, texts), table(spark, LABELS, rows), shard_examples=500
+    )
 
 
 def test_two_steps_worked_by_hand():
