@@ -101,8 +101,7 @@ def strong_components(graph: Graph) -> DataFrame:
     state = LoopState(spark, "strong-components")
     edges, found = graph.edges, no_rows(spark, "vertex bigint, component bigint")
     while True:
-        candidates = _cycle_candidates(edges)
-        hub = candidates.agg(F.max_by("vertex", "traffic")).first()[0]
+        candidates, hub = _cycle_candidates(edges)
         if hub is None:
             return found
         # This mask turns the hub into the least number, and turns it back when applied again.
@@ -116,11 +115,14 @@ def strong_components(graph: Graph) -> DataFrame:
         unsettled = labels.where("ancestor != descendant")
         labelled = label_ends(core, unsettled, "vertex", "struct(ancestor, descendant)")
         uncut = labelled.where("src_label = dst_label")
-        edges = state.save("edges", uncut.selectExpr(f"src ^ {mask} src", f"dst ^ {mask} dst"))
+        uncut = uncut.selectExpr(f"src ^ {mask} as src", f"dst ^ {mask} as dst")
+        edges, remaining = state.save_counting("edges", uncut)
+        if not remaining:
+            return found
 
 
-def _cycle_candidates(edges: DataFrame) -> DataFrame:
-    """The vertices that may lie on a cycle, with the lesser of their two degrees as ``traffic``.
+def _cycle_candidates(edges: DataFrame) -> tuple[DataFrame, int | None]:
+    """The vertices that may lie on a cycle, and the one whose lesser degree is the greatest.
 
     A vertex is out if it only sends or only receives, or if its sole ``source`` is out. Each step
     puts the source's source in its place, so a one-way chain goes in a logarithmic number of them.
@@ -131,13 +133,15 @@ def _cycle_candidates(edges: DataFrame) -> DataFrame:
         F.expr("least(count(sender), count_if(sender is null)) as traffic"),
         F.expr("if(count(sender) = 1, max(sender), vertex) as source"),
     )
-    candidates, size_before = state.save("candidates", degrees.where("traffic > 0")), None
-    while (size := candidates.count()) not in (0, size_before):
+    jumped, size_before = degrees.where("traffic > 0"), None
+    while True:
+        figures = "array(count(1), max_by(vertex, traffic))"
+        candidates, (size, hub) = state.save_counting("candidates", jumped, figures)
+        if size in (0, size_before):
+            return candidates, hub
         sources = candidates.selectExpr("vertex as source", "source as further")
         fed = join_keyed(candidates, sources, ["source"], row_id=["vertex"])
-        jumped = fed.selectExpr("vertex", "traffic", "further as source")
-        candidates, size_before = state.save("candidates", jumped), size
-    return candidates
+        jumped, size_before = fed.selectExpr("vertex", "traffic", "further as source"), size
 
 
 def _least_relatives(edges: DataFrame) -> DataFrame:
@@ -198,10 +202,12 @@ def _lower_until_stable(
         columns = (name for name in rows.columns if name != "vertex")
         return rows.groupBy("vertex").agg(*(F.min(name).alias(name) for name in columns))
 
-    labels = state.save("labels", least(first).selectExpr(*remembered, "true as changed"))
-    while not labels.where("changed").isEmpty():
+    start = least(first).selectExpr(*remembered, "true as changed")
+    labels, changes = state.save_counting("labels", start)
+    while changes:
         lowered = least(union_all([labels.selectExpr(*remembered), *offers(labels)]))
-        labels = state.save("labels", lowered.withColumn("changed", changed))
+        lowered = lowered.withColumn("changed", changed)
+        labels, changes = state.save_counting("labels", lowered, "count_if(changed)")
     return labels
 
 
@@ -247,29 +253,45 @@ def earliest_arrivals(trips: DataFrame, origin: str) -> DataFrame:
 
     ``trips`` are rows (src, dst, time), and a route takes them at strictly rising times. The origin
     itself is left out. Each iteration follows one more trip from the vertices whose arrival has
-    just improved. A long chain would take as many iterations as it has links, so after a while
-    ready-made routes are offered too, which double in length every time.
+    just improved, and reads no trip that leaves before the earliest of those arrivals. A long chain
+    would take as many iterations as it has links, so after a while ready-made routes are offered
+    too, which double in length every time.
     """
     state = LoopState(trips.sparkSession, "arrivals")
     hops = trips.where(F.col("dst") != origin).selectExpr("src", "dst", "time as leaves", "time")
-    by_sender, strides = KeyedRows(hops, ["src"], ["dst", "time"]), hops
     direct = hops.where(F.col("src") == origin).groupBy(F.col("dst").alias("vertex"))
-    first = direct.agg(F.min("time").alias("reached_at"), F.lit(True).alias("changed"))
-    arrivals = state.save("arrivals", first)
+    best = direct.agg(F.min("time").alias("reached_at"), F.lit(True).alias("changed"))
+    strides, routes = None, 0
 
     for hop in count(1):
-        reached = arrivals.withColumnRenamed("vertex", "src")
-        if reached.where("changed").isEmpty():
+        earliest = "string(min(if(changed, reached_at, null)))"
+        arrivals, frontier_time = state.save_counting("arrivals", best, earliest)
+        if frontier_time is None:
             return arrivals.drop("changed")
-        onward = by_sender.join(reached.where("changed"))
-        if hop >= HOPS_BEFORE_STRIDES and not strides.isEmpty():
-            strides = state.save("strides", _doubled(strides))
+        reached = arrivals.withColumnRenamed("vertex", "src")
+        later = hops.where(F.col("leaves") > F.lit(frontier_time).cast("timestamp_ntz"))
+        onward = join_keyed(later, reached.where("changed"), ["src"], row_id=["dst", "time"])
+        if hop == HOPS_BEFORE_STRIDES:
+            strides, routes = state.save_counting("strides", _without_dead_ends(later, arrivals))
+        if routes:
+            strides, routes = state.save_counting("strides", _doubled(strides))
             onward = onward.unionByName(join_keyed(strides, reached, ["src"], row_id=["leaves"]))
         offers = onward.where("leaves > reached_at").selectExpr("dst as vertex", "time")
         held = arrivals.selectExpr("vertex", "reached_at as time", "reached_at as held")
         improved = F.expr("min(time) is distinct from min(held) as changed")
-        best = union_all([held, offers]).groupBy("vertex")
-        arrivals = state.save("arrivals", best.agg(F.min("time").alias("reached_at"), improved))
+        by_vertex = union_all([held, offers]).groupBy("vertex")
+        best = by_vertex.agg(F.min("time").alias("reached_at"), improved)
+
+
+def _without_dead_ends(hops: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The hops that arrive before their end's last departure, and before it was reached so far."""
+    reached = arrivals.selectExpr("vertex as dst", "reached_at")
+    ends = union_all([hops.selectExpr("src as dst", "leaves"), reached])
+    open_until = ends.groupBy("dst").agg(
+        F.expr("if(count(leaves) > 0, least(max(leaves), min(reached_at)), null) as until")
+    )
+    timed = join_keyed(hops, materialize(open_until, "open"), ["dst"], row_id=["src", "time"])
+    return timed.where("time < until").select(*hops.columns)
 
 
 def _doubled(routes: DataFrame) -> DataFrame:

@@ -58,7 +58,9 @@ def trace(payments: DataFrame, origin: str | None = None) -> DataFrame:
 
     Without an origin, the trace starts at the account that sends the most transfers.
     """
-    trips = materialize(transfers(payments).drop("gbp_amount"), "trips")
+    trips = materialize(
+        transfers(payments).drop("gbp_amount").sortWithinPartitions("time"), "trips"
+    )
     if origin is None:
         busiest = trips.groupBy("src").count().orderBy(F.desc("count"), "src").first()
         origin = busiest["src"] if busiest else ""

@@ -113,18 +113,27 @@ def test_trace(payments, transfers, origin):
     assert as_dict(networks.trace(payments, origin)) == expected
 
 
-def test_a_long_trail_is_followed_to_its_end_in_few_iterations(spark, monkeypatch):
+@pytest.mark.parametrize("shop", [None, "shop-{}", "one-shop"])
+def test_a_long_trail_is_followed_to_its_end_in_few_iterations(spark, monkeypatch, shop):
+    """With a ``shop``, every account on the trail pays that before it passes the money on."""
     stops = [f"stop{n}" for n in range(400)]
     links = list(enumerate(pairwise(stops)))
     onward = [payment(1, src, dst, event_time=at(minutes=n)) for n, (src, dst) in links]
     too_soon = [payment(1, dst, "never", event_time=at(minutes=n)) for n, (_, dst) in links]
     slow_shortcut = payment(1, stops[0], stops[300], event_time=at(days=1))
-    payments = accepted_payments(payments_frame(spark, [*onward, *too_soon, slow_shortcut]))
+    errands = [
+        payment(1, src, shop.format(n), event_time=at(minutes=n, seconds=-30))
+        for n, (src, _) in (links if shop else [])
+    ]
+    restocking = payment(1, "one-shop", stops[0], event_time=at(days=2))
+    events = [*onward, *too_soon, slow_shortcut, *errands, restocking]
+    payments = accepted_payments(payments_frame(spark, events))
 
     save = create_autospec(LoopState.save, side_effect=LoopState.save)
     monkeypatch.setattr(LoopState, "save", save)
     reached = as_dict(networks.trace(payments, stops[0]), "account_id", "reached_at")
-    assert reached == {dst: at(minutes=n) for n, (_, dst) in links}
+    shops = {errand["to_account"]: errand["event_time"] for errand in reversed(errands)}
+    assert reached == {dst: at(minutes=n) for n, (_, dst) in links} | shops
     assert save.call_count < 40
 
 
