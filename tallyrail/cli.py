@@ -1,10 +1,12 @@
 """Run the payment and sales service, ask it questions, or run a job on recorded tables."""
 
 import argparse
+import inspect
 import signal
 import sys
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from datetime import date
 from threading import Event
 
 from pyspark.errors import AnalysisException
@@ -13,21 +15,26 @@ from pyspark.sql import functions as F
 
 from tallyrail.catalog import all_jobs
 from tallyrail.flows import FLOWS, Flow
-from tallyrail.operators.frames import union_all
+from tallyrail.functions.times import moment, utc_now
+from tallyrail.operators.frames import cached, union_all
 from tallyrail.operators.journal import as_messages
 from tallyrail.outputs import FlowOutputs
 from tallyrail.plans import recovery, replay, strict
 from tallyrail.session import build_session
 from tallyrail.settings import ServiceSettings, SettingsError
 from tallyrail.sources.broker import BrokerTopics
+from tallyrail.sources.files import Folder
 from tallyrail.sources.tables import SCHEMAS
 from tallyrail.sources.topics import FolderTopics
-from tallyrail.streaming import monitoring, service
-from tallyrail.streaming.runner import Run
+from tallyrail.streaming import archive, monitoring, service, subscriber
+from tallyrail.streaming.runner import Run, wait_for
 
 NEEDS_ATTENTION = 1
 BAD_SETTINGS = 2
 
+# How much of a job's result is shown when it is not saved.
+PREVIEW_ROWS = 100
+
 
 def serve(args: argparse.Namespace) -> None:
     """Run the flows as streams, resuming under the service id."""
@@ -49,11 +56,12 @@ def summary(args: argparse.Namespace) -> None:
 
 
 def lag(args: argparse.Namespace) -> None:
-    """Take a reading of how far each partition is behind, and show the latest ones."""
+    """Take a reading of how far each partition is behind, and show it."""
     settings = _settings(args)
     monitor = monitoring.LagMonitor(build_session(), settings, _topics(args), args.output)
-    monitor.record()
-    _show(monitor.report().orderBy(F.desc("observed_at"), "flow", "partition_id"))
+    monitor.record(now := utc_now())
+    reading = monitor.report().where(F.col("observed_at") == moment(now))
+    _show(reading.orderBy("flow", "partition_id"))
 
 
 def lookup(args: argparse.Namespace) -> int | None:
@@ -64,7 +72,7 @@ def lookup(args: argparse.Namespace) -> int | None:
 
 
 def publish(args: argparse.Namespace) -> None:
-    """Publish recorded events to a flow's input topic."""
+    """Append recorded events to the end of a flow's input topic."""
     flow = _flow(args)
     events = build_session().read.schema(SCHEMAS[flow.events_table]).parquet(args.events)
     _topics(args).publish(as_messages(events, flow), flow.inbound_topic)
@@ -101,6 +109,29 @@ def backfill_rails(args: argparse.Namespace) -> None:
     recovery.backfill_new_rails(_outputs(args))
 
 
+def correct(args: argparse.Namespace) -> None:
+    """Deliver quarantined payments from corrected payloads."""
+    offers = build_session().read.schema(SCHEMAS["payment_corrections"]).parquet(args.corrections)
+    recovery.redrive_corrected(offers, _outputs(args))
+
+
+def subscribe(args: argparse.Namespace) -> None:
+    """Take in what is new on the output topics, and show their counts and totals so far."""
+    run = Run(f"{args.state}/figures", f"{args.state}/progress")
+    streams = {outputs.flow: subscriber.subscribe(outputs) for outputs in _all_outputs(args)}
+    wait_for(subscriber.start_subscriber(streams, run))
+    topics = [topic for flow in streams for topic in flow.output_topics]
+    _show(subscriber.read_figures(build_session(), run, topics))
+
+
+def carry_forward(args: argparse.Namespace) -> None:
+    """Carry an archive's days before a date into its totals, and list the folders that may go."""
+    spark = build_session()
+    folder = Folder(spark, args.archive)
+    for day in archive.carry_forward(spark, folder, args.before):
+        print(folder.resolve(day))
+
+
 def jobs(_: argparse.Namespace) -> None:
     """List the jobs that run on recorded tables."""
     for name, function in all_jobs().items():
@@ -109,11 +140,14 @@ def jobs(_: argparse.Namespace) -> None:
 
 def run_job(args: argparse.Namespace) -> None:
     """Run a job on a folder of recorded tables."""
-    result = all_jobs()[args.job](build_session(), args.tables)
+    function, options = all_jobs()[args.job], {"output": args.output} if args.output else {}
+    if options and "output" not in inspect.signature(function).parameters:
+        raise SettingsError(f"{args.job} writes nothing but its result, so it takes no --output")
+    result = function(build_session(), args.tables, **options)
     if args.save:
         result.write.parquet(args.save)
     else:
-        _show(result)
+        result.show(PREVIEW_ROWS, truncate=60)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -125,7 +159,14 @@ def build_parser() -> argparse.ArgumentParser:
     output.add_argument("--output", required=True, help="folder for topics, stores and quarantines")
     flow.add_argument("flow", choices=[each.name for each in FLOWS])
 
+    recovering = argparse.ArgumentParser(add_help=False)
+    recovering.add_argument(
+        "--broker", help="send to Kafka now, rather than when serve next starts"
+    )
+    recovering.set_defaults(flow="payments")
+
     parser = argparse.ArgumentParser(prog="tallyrail", description=__doc__)
+    parser.set_defaults(broker=None)
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(name: str, action: Callable, *parents) -> argparse.ArgumentParser:
@@ -149,12 +190,20 @@ def build_parser() -> argparse.ArgumentParser:
     command("replay", rebuild, flow, settings, source, output)
     command("strict", run_strictly, flow, settings, source, output)
     command("reconcile", reconcile, flow, settings, source, output)
-    command("redrive", redrive, settings, output).set_defaults(flow="payments")
-    command("backfill-rails", backfill_rails, settings, output).set_defaults(flow="payments")
+    command("redrive", redrive, settings, output, recovering)
+    command("backfill-rails", backfill_rails, settings, output, recovering)
+    correcting = command("correct", correct, settings, output, recovering)
+    correcting.add_argument("corrections", help="Parquet path")
+    subscribing = command("subscribe", subscribe, settings, output)
+    subscribing.add_argument("--state", required=True, help="folder for figures and progress")
+    carrying = command("carry-forward", carry_forward)
+    carrying.add_argument("archive", help="folder of archived messages")
+    carrying.add_argument("--before", required=True, type=date.fromisoformat, help="cut-off date")
     command("jobs", jobs)
     running = command("run", run_job)
     running.add_argument("job", choices=all_jobs(), metavar="job")
     running.add_argument("--tables", required=True, help="folder of <table>.parquet inputs")
+    running.add_argument("--output", help="folder for the topics, tables or model that it writes")
     running.add_argument("--save", help="new folder for the result; otherwise its start is shown")
     return parser
 
@@ -207,7 +256,8 @@ def _messages(args: argparse.Namespace) -> DataFrame:
 
 def _outputs(args: argparse.Namespace) -> FlowOutputs:
     settings, flow = _settings(args), _flow(args)
-    return service.flow_outputs(build_session(), settings, args.output, flow)
+    relay = _topics(args).publish if args.broker else None
+    return service.flow_outputs(build_session(), settings, args.output, flow, relay)
 
 
 def _all_outputs(args: argparse.Namespace) -> list[FlowOutputs]:
@@ -216,5 +266,7 @@ def _all_outputs(args: argparse.Namespace) -> list[FlowOutputs]:
     return [service.flow_outputs(spark, settings, args.output, flow) for flow in settings.flows()]
 
 
-def _show(result: DataFrame) -> None:
-    result.show(100, truncate=60)
+def _show(report: DataFrame) -> None:
+    """Print all of a report that has a row per topic or partition."""
+    with cached(report):
+        report.show(report.count(), truncate=False)

@@ -61,6 +61,7 @@ class Flow(ABC):
     store: ClassVar[str]
     store_key: ClassVar[str]
     store_value: ClassVar[str]
+    has_many_keys: ClassVar[bool]
 
     @abstractmethod
     def branch_code(self) -> Column:
@@ -131,6 +132,7 @@ class PaymentFlow(Flow):
     store = "balance"
     store_key = "account_id"
     store_value = "balance"
+    has_many_keys = True
 
     def branch_code(self) -> Column:
         return F.col("currency")
@@ -180,6 +182,7 @@ class SalesFlow(Flow):
     store = "totalAmount"
     store_key = "sales_type"
     store_value = "total"
+    has_many_keys = False
 
     def branch_code(self) -> Column:
         return F.upper("sales_type")

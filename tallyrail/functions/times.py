@@ -62,3 +62,14 @@ def period_number(instant: Column, length: timedelta) -> Column:
     """Which back-to-back period of a fixed length holds an instant given in microseconds."""
     size = F.lit(micros(length))
     return F.call_function("div", instant - F.pmod(instant, size), size)
+
+
+def hour_number(instant: Column) -> Column:
+    """The ``hour``, counted from 1970, that holds an instant given in microseconds."""
+    return period_number(instant, timedelta(hours=1)).alias("hour")
+
+
+def hours_around(instant: Column, reach: timedelta) -> Column:
+    """A row for each ``hour`` that has a moment within ``reach`` of an instant."""
+    first, last = (hour_number(instant + side * micros(reach)) for side in (-1, 1))
+    return F.explode(F.sequence(first, last)).alias("hour")

@@ -14,8 +14,9 @@ from tallyrail.flows import PAYMENTS
 from tallyrail.operators.routing import by_sender
 from tallyrail.operators.skew import join_keyed
 from tallyrail.plans.inputs import read_payments
+from tallyrail.sources.layout import Table
 from tallyrail.sources.scratch import new_folder
-from tallyrail.sources.warehouse import Table, Warehouse
+from tallyrail.sources.warehouse import Warehouse
 
 PRIOR_PAYMENTS = 3
 # Sizes follow a Student distribution with these degrees of freedom, and at least this variance.
@@ -115,10 +116,12 @@ def score(payments: DataFrame, model: Warehouse, *, seen_in_training: bool) -> D
 
 
 @job
-def payments_anomaly_scores(spark: SparkSession, tables: str) -> DataFrame:
+def payments_anomaly_scores(
+    spark: SparkSession, tables: str, output: str | None = None
+) -> DataFrame:
     """Learn each sender's habits, and score all its accepted payments by how unusual they are."""
     payments = read_payments(spark, tables)
-    model = Warehouse(spark, new_folder(spark, "anomaly-model"))
+    model = Warehouse(spark, output or new_folder(spark, "anomaly-model"))
     train(payments, model)
     return score(payments, model, seen_in_training=True)
 

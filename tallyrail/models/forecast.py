@@ -14,8 +14,9 @@ from tallyrail.catalog import job
 from tallyrail.flows import SALES
 from tallyrail.functions.times import at_hour, date_of
 from tallyrail.plans.inputs import read_sales
+from tallyrail.sources.layout import Table
 from tallyrail.sources.scratch import materialize, new_folder
-from tallyrail.sources.warehouse import Table, Warehouse
+from tallyrail.sources.warehouse import Warehouse
 
 WEEK_PROFILE = Table("week_profile", "sales_class string, weekday int, hour int, predicted double")
 
@@ -70,10 +71,10 @@ def predict(hours: DataFrame, model: Warehouse) -> DataFrame:
 
 
 @job
-def sales_hourly_forecast(spark: SparkSession, tables: str) -> DataFrame:
+def sales_hourly_forecast(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Forecast the last week's hourly sale counts from the weeks before, beside what happened."""
     counts = materialize(hourly_counts(read_sales(spark, tables)), "hourly-sales")
-    model = Warehouse(spark, new_folder(spark, "forecast-model"))
+    model = Warehouse(spark, output or new_folder(spark, "forecast-model"))
     first, last = counts.agg(F.min("date"), F.max("date")).first()
     if first is None:
         return predict(every_hour(counts, date.today(), 0), model)

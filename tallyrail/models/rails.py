@@ -17,8 +17,9 @@ from tallyrail.functions.times import date_of
 from tallyrail.operators.routing import keep_supported
 from tallyrail.operators.skew import join_keyed
 from tallyrail.plans.inputs import read_events
+from tallyrail.sources.layout import Table
 from tallyrail.sources.scratch import new_folder
-from tallyrail.sources.warehouse import Table, Warehouse
+from tallyrail.sources.warehouse import Warehouse
 
 FOO, BAR = PAYMENTS.routes
 
@@ -50,14 +51,16 @@ def predict(events: DataFrame, model: Warehouse) -> DataFrame:
 
 
 @job
-def payments_rails_prediction(spark: SparkSession, tables: str) -> DataFrame:
+def payments_rails_prediction(
+    spark: SparkSession, tables: str, output: str | None = None
+) -> DataFrame:
     """Propose rails where they are missing, and predict the held-out last week as a test."""
     events = read_events(spark, tables, PAYMENTS)
     day = date_of("event_time")
     last_day = events.agg(F.max(day)).first()[0] or date.max
     is_held_out = day > last_day - timedelta(days=7)
 
-    model = Warehouse(spark, new_folder(spark, "rails-model"))
+    model = Warehouse(spark, output or new_folder(spark, "rails-model"))
     train(events.where(~is_held_out), model)
     kind = F.when(F.isnull("rails"), "missing").when(is_held_out & PAYMENTS.is_supported(), "test")
     wanted = events.withColumn("row_kind", kind).where("row_kind is not null")

@@ -14,6 +14,9 @@ from tallyrail.sources.scratch import materialize, new_folder
 FEATURES = ["log_payments", "log_size", "log_payees", "usd_share"]
 SEEDS = range(10)
 
+# A start that has not settled after this many iterations is run again with twice as many.
+FIRST_ITERATIONS = 200
+
 
 def sender_features(payments: DataFrame) -> DataFrame:
     """Per sender, how often, how much, to how many and in which currency it pays."""
@@ -51,12 +54,14 @@ def train(features: DataFrame, segments: int = 5) -> PipelineModel:
         featuresCol="_scaled",
         predictionCol="segment",
         k=segments,
-        maxIter=200,
+        maxIter=FIRST_ITERATIONS,
         tol=0.001,
         solver="row",
     )
     for seed in SEEDS:
         centres = clustering.setSeed(seed).fit(scaled)
+        while centres.summary.numIter >= clustering.getMaxIter():
+            centres = clustering.setMaxIter(2 * clustering.getMaxIter()).fit(scaled)
         used = sum(size > 0 for size in centres.summary.clusterSizes)
         if used == segments or used == features.select(*FEATURES).distinct().count():
             return PipelineModel([*scaling.stages, centres])
@@ -70,11 +75,11 @@ def assign(features: DataFrame, model: PipelineModel) -> DataFrame:
 
 
 @job
-def account_segments(spark: SparkSession, tables: str) -> DataFrame:
+def account_segments(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Learn five segments of senders, save the model, and give each sender its segment."""
     features = materialize(sender_features(read_payments(spark, tables)), "sender-features")
     if features.isEmpty():
         return features.withColumn("segment", F.lit(None).cast("int"))
     model = train(features)
-    model.save(new_folder(spark, "segment-model"))
+    model.save(output or new_folder(spark, "segment-model"))
     return assign(features, model)

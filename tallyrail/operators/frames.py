@@ -4,7 +4,7 @@ from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyrail.flows import Flow
@@ -15,6 +15,12 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)
 
 
+def few_rows(rows: DataFrame, at_most: int = 1_000) -> list[Row] | None:
+    """The distinct rows, for use as literals in a filter; None if they are too many for that."""
+    listed = rows.distinct().take(at_most + 1)
+    return listed if len(listed) <= at_most else None
+
+
 def with_flow(rows: DataFrame, flow: Flow) -> DataFrame:
     """Put the flow's name before the other columns."""
     return rows.select(F.lit(flow.name).alias("flow"), "*")

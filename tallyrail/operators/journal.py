@@ -18,6 +18,7 @@ def as_messages(events: DataFrame, flow: Flow, partitions: int = 8) -> DataFrame
 
     A key always goes to the same partition, and events without one are scattered. ``seq`` serves
     as the offset: it keeps the arrival order, and offsets may have gaps, so nothing is sorted.
+    These positions hold in a new topic. One that is appended to gives the messages its own.
     """
     placed_by = F.coalesce(F.col(flow.id_column), F.col("seq").cast("string"))
     return events.select(

@@ -1,52 +1,99 @@
-"""Positions in a log: cutting it into instalments, and remembering which offsets were applied."""
+"""Positions in a log: cutting it, reading on from them, and remembering which were applied."""
 
-from itertools import pairwise
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyrail.operators.frames import few_rows
+from tallyrail.operators.ordered import OrderedGroups, running_sum
 from tallyrail.operators.skew import join_keyed
+from tallyrail.sources.scratch import LoopState
 
 # One bit per offset, 64 offsets to a row. A highest offset would be smaller still, but would skip
-# the messages of a load that runs after a later one.
+# a message that turns up after a later one.
 APPLIED_SCHEMA = "partition_id bigint, block bigint, applied bigint"
 BLOCK_KEY = ["partition_id", "block"]
 
+# Up to this many partitions, each one's own range of offsets is pushed into a scan.
+PUSHED_RANGES = 64
+
 _BLOCK = "shiftright(msg_offset, 6)"
 _BIT = "shiftleft(1L, int(msg_offset & 63))"
 
 
+def instalment_number(rows: DataFrame, order: str, count: int) -> Column:
+    """Into which of ``count`` consecutive ranges, about equal in size, a non-null column falls."""
+    quantiles = rows.approxQuantile(order, [n / count for n in range(1, count)], 0.01)
+    passed = ((F.col(order) > min(int(cut), 2**63 - 1)).cast("int") for cut in quantiles)
+    return sum(passed, F.lit(0))
+
+
 def instalments(rows: DataFrame, order: str, count: int) -> list[DataFrame]:
-    """Cut rows into ``count`` consecutive ranges of a non-null order column, about equal in size.
+    """The rows of each ``instalment_number``. Together they hold every row exactly once."""
+    number = instalment_number(rows, order, count)
+    return [rows.where(number == n) for n in range(count)]
+
+
+def from_offsets(messages: DataFrame, starts: DataFrame) -> DataFrame:
+    """The messages from each partition's start on, given rows (partition, start offset).
 
-    Together the ranges hold every row exactly once.
+    A partition without a start gives none. The bounds reach the scan, which skips earlier files.
     """
-    quantiles = rows.approxQuantile(order, [n / count for n in range(1, count)], 0.01)
-    cuts = [min(int(cut), 2**63 - 1) for cut in quantiles] or [0] * (count - 1)
-    passed = [F.lit(True), *(F.col(order) > cut for cut in cuts), F.lit(False)]
-    return [rows.where(start & ~end) for start, end in pairwise(passed)]
+    starts = starts.toDF("partition_id", "start")
+    if (listed := few_rows(starts, PUSHED_RANGES)) is not None:
+        ranges = (f"partition_id = {p}L and msg_offset >= {start}L" for p, start in listed)
+        return messages.where(reduce(or_, map(F.expr, ranges), F.lit(False)))
+    recent = messages.where(F.col("msg_offset") >= starts.agg(F.min("start")).first()[0])
+    placed = join_keyed(recent, starts, ["partition_id"], row_id=["msg_offset"])
+    return placed.where("msg_offset >= start").select(*messages.columns)
+
 
+def at_end_of(ends: DataFrame, messages: DataFrame) -> DataFrame:
+    """Give messages the next positions in a log, given rows (partition, highest offset).
 
-def beyond(messages: DataFrame, positions: DataFrame) -> DataFrame:
-    """The messages after each partition's ``last_offset``, and all of a partition that has none."""
-    last = positions.select("partition_id", "last_offset")
-    # A stream cannot be probed, so its partitions stand in: if they are few, each is hot.
-    placed = join_keyed(messages, last, ["partition_id"], "left", row_id=["msg_offset"], probe=last)
-    return placed.where("last_offset is null or msg_offset > last_offset").drop("last_offset")
+    Equal keys go to one partition, and messages without a key are scattered. The old
+    ``msg_offset``, which must be unique, gives the order and is kept as ``seq``.
+    """
+    slot = F.row_number().over(Window.orderBy("partition_id")) - 1
+    slots = ends.toDF("partition_id", "end").withColumn("slot", slot.cast("long"))
+    placed = messages.drop("partition_id").selectExpr(
+        "*",
+        "msg_offset as seq",
+        "1L as one",
+        f"pmod(xxhash64(coalesce(msg_key, string(msg_offset))), {ends.count()}) as slot",
+    )
+    counted = OrderedGroups.of(placed, ["slot"], "seq").measure(turn=running_sum("one")).rows
+    known = join_keyed(counted, slots, ["slot"], row_id=["seq"], probe=placed)
+    return known.withColumn("msg_offset", F.expr("end + turn")).select(*messages.columns, "seq")
 
 
-def applied_offsets(messages: DataFrame) -> DataFrame:
-    """The positions of some messages, in ``APPLIED_SCHEMA``."""
-    bits = messages.selectExpr("partition_id", f"{_BLOCK} as block", f"{_BIT} as applied")
-    return merge_applied(bits)
+def offset_bits(messages: DataFrame, *kept: str) -> DataFrame:
+    """Each message's position as one bit in ``APPLIED_SCHEMA``, beside some of its columns."""
+    return messages.selectExpr(*kept, "partition_id", f"{_BLOCK} as block", f"{_BIT} as applied")
 
 
-def merge_applied(applied: DataFrame) -> DataFrame:
-    """The union of several records of applied offsets."""
-    return applied.groupBy(*BLOCK_KEY).agg(F.bit_or("applied").alias("applied"))
+def merge_applied(applied: DataFrame, *scope: str) -> DataFrame:
+    """The union of several records of applied offsets, kept apart by the ``scope`` columns."""
+    return applied.groupBy(*scope, *BLOCK_KEY).agg(F.bit_or("applied").alias("applied"))
 
 
-def not_yet_applied(messages: DataFrame, applied: DataFrame) -> DataFrame:
-    """The messages that a record of applied offsets lacks. No join key has more than 64 rows."""
-    marked = messages.withColumn("block", F.expr(_BLOCK)).join(applied, BLOCK_KEY, "left")
+def not_yet_applied(
+    messages: DataFrame, applied: DataFrame, scratch: LoopState, *scope: str
+) -> DataFrame:
+    """The messages that a record of applied offsets lacks. No join key has more than 64 rows.
+
+    Only the range of the record that the messages span is read. It is first joined to their
+    positions alone, so that no message is shuffled if none of them was applied.
+    """
+    keys = [*scope, *BLOCK_KEY]
+    offered = merge_applied(offset_bits(messages, *scope), *scope).toDF(*keys, "offered")
+    offered, span = scratch.save_counting("offered", offered, "array(min(block), max(block))")
+    near = applied.where(F.col("block").between(*span)).join(offered, keys)
+    overlap = near.where("applied & offered != 0").select(*keys, "applied")
+    overlap, blocks = scratch.save_counting("overlap", overlap)
+    if not blocks:
+        return messages
+    marked = messages.withColumn("block", F.expr(_BLOCK)).join(overlap, keys, "left")
     return marked.where(f"coalesce(applied, 0L) & {_BIT} = 0").select(*messages.columns)

@@ -69,15 +69,17 @@ def triage_messages(messages: DataFrame, flow: Flow) -> DataFrame:
 def stage_counters(flow: Flow) -> list[Column]:
     """Aggregates over triaged messages that count those passing each stage, branch and route.
 
-    A route's count is named after the last word of its destination, such as ``foo_routed``.
+    A route's count is named after the last word of its destination, such as ``foo_routed``. If
+    that name is taken, the route's position is added, as in ``foo_3_routed``.
     """
     merged = F.col("verdict") == ROUTED
     taps = {"inbound": F.col("status") == OK, "filtered": flow.is_supported()}
     for branch in (flow.plain_branch, flow.adjusted_branch):
         taps[f"{branch.lower()}_branch"] = merged & (flow.branch_code() == branch)
     taps["merged"] = merged
-    for destination in flow.routes:
+    for position, destination in enumerate(flow.routes, 1):
         name = destination.rpartition("_")[2].lower()
+        name += f"_{position}" * (f"{name}_routed" in taps)
         taps[f"{name}_routed"] = merged & (F.col(flow.route_column) == destination)
     counts = (F.count_if(passes).alias(name) for name, passes in taps.items())
     return [F.count("*").alias("received"), *counts]

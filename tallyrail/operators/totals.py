@@ -1,10 +1,12 @@
 """Totals per key and per topic, and lookups against them."""
 
-from pyspark.sql import DataFrame
+from http import HTTPStatus
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyrail.flows import Flow
-from tallyrail.functions.money import sum_or_zero
+from tallyrail.functions.money import exact_sum, sum_or_zero
 from tallyrail.functions.times import epoch_micros
 from tallyrail.operators.codec import decode
 from tallyrail.operators.ordered import OrderedGroups, running_sum
@@ -28,7 +30,7 @@ def keyed_amounts(events: DataFrame, flow: Flow, *extra: str) -> DataFrame:
 
 def sum_by_key(amounts: DataFrame, flow: Flow) -> DataFrame:
     """The store's rows. Each task sums its share before the shuffle, which defuses hot keys."""
-    return amounts.groupBy(flow.store_key).agg(F.sum("amount").alias(flow.store_value))
+    return amounts.groupBy(flow.store_key).agg(exact_sum("amount").alias(flow.store_value))
 
 
 def message_totals(messages: DataFrame, flow: Flow) -> DataFrame:
@@ -81,6 +83,12 @@ def look_up_as_of(requests: DataFrame, events: DataFrame, flow: Flow) -> DataFra
     return _answers(totals.where("request_id is not null"), requests.columns, flow)
 
 
+def answer_status(total: str) -> Column:
+    """The ``status`` of an answer: 200 if it has a total, else 404."""
+    found = F.when(F.isnotnull(total), HTTPStatus.OK.value)
+    return found.otherwise(HTTPStatus.NOT_FOUND.value).alias("status")
+
+
 def _answers(answered: DataFrame, columns: list[str], flow: Flow) -> DataFrame:
     found = F.col(flow.store_value).isNotNull().alias("found")
     return answered.select(*columns, found, flow.store_value)

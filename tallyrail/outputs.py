@@ -2,12 +2,13 @@
 
     topics/topic=<name>/   a folder per output topic, one for the quarantine, one for the drop log
     <store>/               the totals: ``balance`` or ``totalAmount``
-    positions/             how far each input partition has been consumed
-    handover/              the positions at which a stream took over from a batch run
+    consumed/              exactly which offsets of each input partition have been consumed
+    releases/              the quarantined messages that were delivered from a correction
 
-The first three change in one commit, so the store always agrees with the topics.
+They change in one commit, so the store always agrees with the topics.
 """
 
+from collections.abc import Callable
 from copy import copy
 from typing import Self
 
@@ -16,68 +17,74 @@ from pyspark.sql import functions as F
 
 from tallyrail.flows import Flow
 from tallyrail.operators.journal import JOURNAL_SCHEMA
+from tallyrail.operators.offsets import APPLIED_SCHEMA, BLOCK_KEY, offset_bits
 from tallyrail.operators.totals import sum_by_key
+from tallyrail.sources.layout import AddUp, Clustering, Table
 from tallyrail.sources.scratch import new_folder
 from tallyrail.sources.tables import POSITION
-from tallyrail.sources.warehouse import AddUp, Commit, Table, Warehouse
+from tallyrail.sources.warehouse import Commit, Warehouse
 
+Relay = Callable[[DataFrame, str], object]
 
-def _merge_positions(positions: DataFrame) -> DataFrame:
-    return positions.groupBy("partition_id").agg(
-        F.max("last_offset").alias("last_offset"), F.sum("consumed").alias("consumed")
-    )
+_CONSUMED_FIGURES = [
+    "bit_or(applied) as applied",
+    "max(last_offset) as last_offset",
+    "sum(consumed) as consumed",
+]
+
+
+def _merge_consumed(consumed: DataFrame) -> DataFrame:
+    return consumed.groupBy(*BLOCK_KEY).agg(*map(F.expr, _CONSUMED_FIGURES))
 
 
 TOPICS = Table("topics", JOURNAL_SCHEMA, partition_by="topic")
-POSITIONS = Table(
-    "positions", "partition_id bigint, last_offset bigint, consumed bigint", _merge_positions
+RELEASES = Table("releases", "partition_id bigint, msg_offset bigint, correction_id bigint")
+
+# Besides its blocks of offsets, a partition has a row without a block that sums them up.
+CONSUMED = Table(
+    "consumed", f"{APPLIED_SCHEMA}, last_offset bigint, consumed bigint", _merge_consumed
 )
-HANDOVER = Table("handover", "partition_id bigint, last_offset bigint")
 
-# The note that says whether the last batch run got through all its input.
+# Notes: whether the last batch run got through all its input; whether a stream may be offered
+# messages that were consumed already; and the first write whose messages no relay has sent on.
 COMPLETE = "complete"
+MAY_REPEAT = "may_repeat"
+UNSENT_SINCE = "unsent_since"
 
 
 def store_table(flow: Flow) -> Table:
     """The flow's store, to which an upsert adds amounts."""
     schema = f"{flow.store_key} string, {flow.store_value} bigint"
-    return Table(flow.store, schema, AddUp([flow.store_key]))
+    clustering = Clustering.by_hash(flow.store_key) if flow.has_many_keys else None
+    return Table(flow.store, schema, AddUp([flow.store_key]), clustering=clustering)
 
 
-def deliver(commit: Commit, entries: DataFrame, flow: Flow) -> DataFrame:
-    """Append journal entries to their topics and add their amounts to the store."""
-    written = commit.append(TOPICS, entries)
-    amounts = written.where("store_key is not null and amount is not null")
-    changes = sum_by_key(amounts.withColumnRenamed("store_key", flow.store_key), flow)
-    commit.upsert(store_table(flow), changes)
-    return written
-
-
-def consume(commit: Commit, entries: DataFrame, flow: Flow) -> DataFrame:
-    """Deliver the journal entries of newly read messages and move the positions past them."""
-    written = deliver(commit, entries, flow)
-    positions = written.selectExpr("partition_id", "msg_offset as last_offset", "1L as consumed")
-    commit.upsert(POSITIONS, _merge_positions(positions))
-    return written
+def positions_in(consumed: DataFrame) -> DataFrame:
+    """Per input partition, the highest offset consumed and the number of messages."""
+    return consumed.where("block is null").select("partition_id", "last_offset", "consumed")
 
 
 def end_batch_run(commit: Commit, complete: bool) -> None:
     """Record how a batch run ended. The progress of any earlier stream no longer applies."""
-    commit.notes.clear()
-    commit.notes[COMPLETE] = complete
+    for note in ("query", "batch"):
+        commit.notes.pop(note, None)
+    commit.notes.update({COMPLETE: complete, MAY_REPEAT: True})
 
 
 class FlowOutputs:
-    """The outputs of a flow. They can be read while it is running."""
+    """The outputs of a flow, by default in a new shared folder. They can be read while it runs.
 
-    def __init__(self, spark: SparkSession, folder: str, flow: Flow):
-        self.flow = flow
-        self.warehouse = Warehouse(spark, folder)
+    A ``relay`` also sends the output topics elsewhere, such as to a broker. It does so before each
+    commit: after a crash it may repeat messages, but it never loses any. What was delivered without
+    a relay is sent the next time that there is one.
+    """
 
-    @classmethod
-    def fresh(cls, spark: SparkSession, flow: Flow) -> Self:
-        """Empty outputs in a new folder within the shared one."""
-        return cls(spark, new_folder(spark, flow.name), flow)
+    def __init__(
+        self, spark: SparkSession, folder: str | None, flow: Flow, relay: Relay | None = None
+    ):
+        self.flow = flow
+        self.relay = relay
+        self.warehouse = Warehouse(spark, folder or new_folder(spark, flow.name))
 
     def under(self, flow: Flow) -> Self:
         """The same outputs, to be read and written under changed rules."""
@@ -85,6 +92,36 @@ class FlowOutputs:
         changed.flow = flow
         return changed
 
+    def deliver(self, commit: Commit, entries: DataFrame) -> DataFrame:
+        """Append journal entries to their topics, add their amounts to the store and relay them."""
+        written = commit.append(TOPICS, entries)
+        first_unsent = commit.notes.setdefault(UNSENT_SINCE, commit.last_write)
+        unsent = written if first_unsent == commit.last_write else None
+        amounts = written.where("store_key is not null and amount is not null")
+        changes = sum_by_key(amounts.withColumnRenamed("store_key", self.flow.store_key), self.flow)
+        commit.upsert(store_table(self.flow), changes)
+        if self.relay:
+            self._send(commit, unsent)
+        return written
+
+    def consume(self, commit: Commit, entries: DataFrame) -> None:
+        """Deliver the journal entries of newly read messages and record them as consumed."""
+        bits = offset_bits(self.deliver(commit, entries), "msg_offset")
+        counted = bits.selectExpr("*", "msg_offset as last_offset", "1L as consumed")
+        levels = counted.groupingSets([BLOCK_KEY, ["partition_id"]], *BLOCK_KEY)
+        consumed = levels.agg(*map(F.expr, _CONSUMED_FIGURES))
+        commit.upsert(CONSUMED, consumed.sortWithinPartitions("block"))
+
+    def send_unsent(self) -> None:
+        """Relay what runs without a relay have delivered."""
+        if self.relay and UNSENT_SINCE in self.warehouse.notes():
+            with self.warehouse.commit() as commit:
+                self._send(commit)
+
+    def topic_folder(self, topic: str) -> str:
+        """The folder that holds a topic's current messages and no others, as plain Parquet."""
+        return self.warehouse.folder.resolve(f"{TOPICS.name}/topic={topic}")
+
     def entries(self, *topics: str) -> DataFrame:
         """The journal entries of some topics. Only their folders are read."""
         return self.warehouse.read(TOPICS).where(F.col("topic").isin(*topics))
@@ -94,8 +131,9 @@ class FlowOutputs:
         return self.entries(*self.flow.output_topics).drop("reason", "store_key", "amount")
 
     def quarantine(self) -> DataFrame:
-        """The invalid messages, each with its reason."""
-        return self.entries(self.flow.quarantine_topic).drop("store_key", "amount")
+        """The invalid messages, each with its reason, unless a correction has released them."""
+        invalid = self.entries(self.flow.quarantine_topic).drop("store_key", "amount")
+        return invalid.join(self.warehouse.read(RELEASES), list(POSITION), "left_anti")
 
     def dropped(self) -> DataFrame:
         """The dropped messages, each with its reason, unless they were recovered since.
@@ -109,23 +147,26 @@ class FlowOutputs:
         dropped = entries.where(topic == self.flow.dropped_topic)
         return dropped.join(recovered, list(POSITION), "left_anti")
 
-    def totals(self) -> DataFrame:
-        """The store."""
-        return self.warehouse.read(store_table(self.flow))
+    def totals(self, keys: DataFrame | None = None) -> DataFrame:
+        """The store, or the part of it that can hold the ``keys`` in a frame."""
+        return self.warehouse.read(store_table(self.flow), keys)
+
+    def entry_of(self, key: str) -> DataFrame:
+        """One key's row of the store, if it has one. Only the files of its bucket are opened."""
+        asked = self.warehouse.spark.sql(f"values (?) as asked ({self.flow.store_key})", [key])
+        return self.totals(asked).where(F.col(self.flow.store_key) == key)
 
     def total_of(self, key: str) -> int | None:
         """One key's total, or None if it has none. For many keys, use ``look_up``."""
-        entry = self.totals().where(F.col(self.flow.store_key) == key).first()
-        return entry[self.flow.store_value] if entry else None
+        entries = self.entry_of(key).collect()
+        return entries[0][self.flow.store_value] if entries else None
 
     def positions(self) -> DataFrame:
         """Per input partition, the highest offset consumed and the number of messages."""
-        return self.warehouse.read(POSITIONS)
+        return positions_in(self.warehouse.read(CONSUMED))
 
-    def take_over(self) -> DataFrame:
-        """The positions that batch runs have reached, which a stream must not go over again."""
-        if COMPLETE in self.warehouse.notes():
-            with self.warehouse.commit() as commit:
-                commit.replace(HANDOVER, self.positions())
-                del commit.notes[COMPLETE]
-        return self.warehouse.read(HANDOVER)
+    def _send(self, commit: Commit, unsent: DataFrame | None = None) -> None:
+        since = commit.notes.pop(UNSENT_SINCE)
+        unsent = commit.read(TOPICS, since=since) if unsent is None else unsent
+        for topic in self.flow.output_topics:
+            self.relay(unsent.where(F.col("topic") == topic), topic)

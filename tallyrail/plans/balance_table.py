@@ -8,9 +8,10 @@ from tallyrail.flows import PAYMENTS
 from tallyrail.operators import offsets
 from tallyrail.operators.totals import message_totals
 from tallyrail.plans.inputs import read_messages
-from tallyrail.sources.scratch import materialize, new_folder
+from tallyrail.sources.layout import AddUp, Table
+from tallyrail.sources.scratch import LoopState, new_folder
 from tallyrail.sources.tables import read_table
-from tallyrail.sources.warehouse import AddUp, Table, Warehouse
+from tallyrail.sources.warehouse import Warehouse
 
 RESTORED = Table(
     "balance", "account_id string, balance bigint, change_id bigint, saved_at timestamp_ntz"
@@ -52,14 +53,12 @@ def load(messages: DataFrame, warehouse: Warehouse) -> None:
     """Merge in those of some payment messages that were not applied before.
 
     Balances and applied offsets are committed together. Loads may therefore overlap, repeat or run
-    out of order, and one that fails leaves the table as it was. Only the part of the record that
-    the load touches is joined to it, which is normally so small that no message is shuffled.
+    out of order, and one that fails leaves the table as it was.
     """
+    scratch = LoopState(messages.sparkSession, "load")
     with warehouse.commit() as commit:
-        applied = commit.read(APPLIED)
-        offered = commit.upsert(APPLIED, offsets.applied_offsets(messages))
-        overlap = materialize(applied.join(offered, offsets.BLOCK_KEY, "left_semi"), "overlap")
-        fresh = offsets.not_yet_applied(messages, overlap)
+        fresh = offsets.not_yet_applied(messages, commit.read(APPLIED), scratch)
+        commit.upsert(APPLIED, offsets.merge_applied(offsets.offset_bits(messages)))
         commit.upsert(BALANCES, _changes(message_totals(fresh, PAYMENTS)))
 
 
@@ -71,9 +70,11 @@ def balance_restore(spark: SparkSession, tables: str, output: str | None = None)
 
 
 @job
-def balance_incremental_upsert(spark: SparkSession, tables: str, loads: int = 3) -> DataFrame:
+def balance_incremental_upsert(
+    spark: SparkSession, tables: str, loads: int = 3, output: str | None = None
+) -> DataFrame:
     """Merge the payment topic into the handed-over balances, in loads of which one runs twice."""
-    warehouse = Warehouse(spark, new_folder(spark, "balances"))
+    warehouse = Warehouse(spark, output or new_folder(spark, "balances"))
     open_table(read_table(spark, tables, "opening_balances"), warehouse)
     schedule = offsets.instalments(read_messages(spark, tables, PAYMENTS), "msg_offset", loads)
     for messages in [*schedule, schedule[-1]]:

@@ -6,16 +6,18 @@ from pyspark.sql import functions as F
 from tallyrail.catalog import job
 from tallyrail.flows import PAYMENTS, ROUTED, SALES, Flow
 from tallyrail.operators.codec import decode
+from tallyrail.operators.frames import union_all
 from tallyrail.operators.journal import as_messages
 from tallyrail.operators.routing import route, triage_messages
 from tallyrail.operators.totals import topic_totals
 from tallyrail.outputs import FlowOutputs
 from tallyrail.plans.inputs import read_events, read_messages
 from tallyrail.plans.replay import replay
+from tallyrail.sources.layout import Table
 from tallyrail.sources.scratch import new_folder
 from tallyrail.sources.tables import MESSAGE_SCHEMA, POSITION
 from tallyrail.sources.topics import FolderTopics
-from tallyrail.sources.warehouse import Table, Warehouse
+from tallyrail.sources.warehouse import Warehouse
 
 REJECTS = Table(
     "rejects", f"{MESSAGE_SCHEMA}, verdict string, reason string", partition_by="verdict"
@@ -28,8 +30,10 @@ def validate(messages: DataFrame, flow: Flow, folder: str) -> DataFrame:
     The table has one partition per verdict; ``verdict=invalid`` is the quarantine.
     """
     rejected = triage_messages(messages, flow).where(F.col("verdict") != ROUTED)
-    with Warehouse(messages.sparkSession, folder).commit() as commit:
-        return commit.replace(REJECTS, rejected)
+    warehouse = Warehouse(messages.sparkSession, folder)
+    with warehouse.commit() as commit:
+        commit.replace(REJECTS, rejected)
+    return warehouse.read(REJECTS)
 
 
 @job
@@ -45,15 +49,15 @@ def sales_decode(spark: SparkSession, tables: str) -> DataFrame:
 
 
 @job
-def payments_rejects(spark: SparkSession, tables: str) -> DataFrame:
+def payments_rejects(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Every payment message that is not routed and why. The invalid ones are quarantined."""
-    return _rejects(spark, tables, PAYMENTS)
+    return _rejects(spark, tables, PAYMENTS, output)
 
 
 @job
-def sales_rejects(spark: SparkSession, tables: str) -> DataFrame:
+def sales_rejects(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Every sale message that is not routed and why. The invalid ones are quarantined."""
-    return _rejects(spark, tables, SALES)
+    return _rejects(spark, tables, SALES, output)
 
 
 @job
@@ -69,27 +73,49 @@ def sales_topic_totals(spark: SparkSession, tables: str) -> DataFrame:
 
 
 @job
-def payments_publish(spark: SparkSession, tables: str) -> DataFrame:
+def payments_publish(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Publish the recorded payments as JSON keyed by payment id, and read the topic back."""
-    return _as_text(_publish(spark, tables, PAYMENTS))
+    return _as_text(_publish(spark, tables, PAYMENTS, output))
 
 
 @job
-def sales_publish(spark: SparkSession, tables: str) -> DataFrame:
+def sales_publish(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Publish the recorded sales as JSON keyed by event id, and read the topic back."""
-    return _as_text(_publish(spark, tables, SALES))
+    return _as_text(_publish(spark, tables, SALES, output))
 
 
 @job
-def payments_round_trip_totals(spark: SparkSession, tables: str) -> DataFrame:
+def payments_topic_append(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Append the recorded payments to a copy of the payment topic, and give each one's position.
+
+    The payments on the first rails are published first, and all the others in a second run.
+    """
+    topics, topic = FolderTopics(output or new_folder(spark, "topics")), PAYMENTS.inbound_topic
+    topics.create(read_messages(spark, tables, PAYMENTS), topic)
+    events = read_events(spark, tables, PAYMENTS)
+    goes_first = F.col("rails").eqNullSafe(next(iter(PAYMENTS.routes)))
+    receipts = union_all(
+        topics.publish(as_messages(events.where(is_due), PAYMENTS), topic, partitions=1)
+        for is_due in (goes_first, ~goes_first)
+    )
+    appended = receipts.join(topics.read(spark, topic), list(POSITION))
+    return appended.selectExpr("seq", *POSITION, "sent_at", "msg_key", "string(payload) as payload")
+
+
+@job
+def payments_round_trip_totals(
+    spark: SparkSession, tables: str, output: str | None = None
+) -> DataFrame:
     """Publish the payments, run the flow, then count and sum what reaches each rails topic."""
-    return _producer_to_consumer(spark, tables, PAYMENTS)
+    return _producer_to_consumer(spark, tables, PAYMENTS, output)
 
 
 @job
-def sales_round_trip_totals(spark: SparkSession, tables: str) -> DataFrame:
+def sales_round_trip_totals(
+    spark: SparkSession, tables: str, output: str | None = None
+) -> DataFrame:
     """Publish the sales, run the flow, then count and sum what reaches each store topic."""
-    return _producer_to_consumer(spark, tables, SALES)
+    return _producer_to_consumer(spark, tables, SALES, output)
 
 
 def _decoded(spark: SparkSession, tables: str, flow: Flow) -> DataFrame:
@@ -97,8 +123,9 @@ def _decoded(spark: SparkSession, tables: str, flow: Flow) -> DataFrame:
     return decoded.select(*POSITION, "msg_key", "status", *flow.fields)
 
 
-def _rejects(spark: SparkSession, tables: str, flow: Flow) -> DataFrame:
-    rejected = validate(read_messages(spark, tables, flow), flow, new_folder(spark, flow.name))
+def _rejects(spark: SparkSession, tables: str, flow: Flow, output: str | None) -> DataFrame:
+    folder = output or new_folder(spark, flow.name)
+    rejected = validate(read_messages(spark, tables, flow), flow, folder)
     return rejected.select(*POSITION, "msg_key", "verdict", "reason")
 
 
@@ -107,9 +134,9 @@ def _expected_totals(spark: SparkSession, tables: str, flow: Flow) -> DataFrame:
     return topic_totals(routed.withColumnRenamed(flow.amount_column, "amount"), flow.output_topics)
 
 
-def _publish(spark: SparkSession, tables: str, flow: Flow) -> DataFrame:
-    topics = FolderTopics(new_folder(spark, "topics"))
-    topics.publish(as_messages(read_events(spark, tables, flow), flow), flow.inbound_topic)
+def _publish(spark: SparkSession, tables: str, flow: Flow, output: str | None) -> DataFrame:
+    topics = FolderTopics(output or new_folder(spark, "topics"))
+    topics.create(as_messages(read_events(spark, tables, flow), flow), flow.inbound_topic)
     return topics.read(spark, flow.inbound_topic)
 
 
@@ -119,7 +146,10 @@ def _as_text(messages: DataFrame) -> DataFrame:
     )
 
 
-def _producer_to_consumer(spark: SparkSession, tables: str, flow: Flow) -> DataFrame:
-    outputs = replay(_publish(spark, tables, flow), FlowOutputs.fresh(spark, flow))
+def _producer_to_consumer(
+    spark: SparkSession, tables: str, flow: Flow, output: str | None
+) -> DataFrame:
+    published = _publish(spark, tables, flow, output and f"{output}/input")
+    outputs = replay(published, FlowOutputs(spark, output, flow))
     arrived = decode(outputs.routed(), flow).withColumnRenamed(flow.amount_column, "amount")
     return topic_totals(arrived, flow.output_topics)

@@ -1,4 +1,4 @@
-"""Recovering payments that the flow dropped or never saw."""
+"""Recovering payments that the flow dropped, quarantined or never saw."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,15 +8,16 @@ from tallyrail.flows import PAYMENTS, ROUTED
 from tallyrail.functions.text import has_text
 from tallyrail.operators.codec import OK, decode
 from tallyrail.operators.journal import journal
-from tallyrail.operators.routing import triage
+from tallyrail.operators.routing import triage, triage_messages
 from tallyrail.operators.skew import join_keyed
 from tallyrail.operators.totals import keyed_amounts
-from tallyrail.outputs import FlowOutputs, deliver
+from tallyrail.outputs import RELEASES, FlowOutputs
 from tallyrail.plans.inputs import read_events, read_messages
 from tallyrail.plans.replay import replay
+from tallyrail.sources.layout import Table
 from tallyrail.sources.scratch import materialize, new_folder
-from tallyrail.sources.tables import POSITION
-from tallyrail.sources.warehouse import Table, Warehouse
+from tallyrail.sources.tables import POSITION, read_table
+from tallyrail.sources.warehouse import Warehouse
 
 REPAIRS = Table(
     "repairs",
@@ -25,6 +26,7 @@ REPAIRS = Table(
 CORRECTIONS = Table(
     "corrections", "account_id string, recovered bigint, added bigint, old_balance bigint"
 )
+REFUSALS = Table("refusals", "partition_id bigint, msg_offset bigint")
 COMBINED_BALANCES = Table(
     "balance",
     "account_id string, topic_payments bigint, backfilled_payments bigint, balance bigint",
@@ -33,6 +35,7 @@ COMBINED_BALANCES = Table(
 # The reasons with which recovered messages are marked on the output topics.
 REPAIRED = "repaired"
 RAILS_ENABLED = "rails_enabled"
+CORRECTED = "corrected"
 
 
 def redrive_repairable(outputs: FlowOutputs) -> None:
@@ -47,7 +50,7 @@ def redrive_repairable(outputs: FlowOutputs) -> None:
     with outputs.warehouse.commit() as commit:
         repaired = _second_chance(outputs, mended, REPAIRED)
         if not repaired.isEmpty():
-            deliver(commit, journal(repaired, flow), flow)
+            outputs.deliver(commit, journal(repaired, flow))
             commit.append(REPAIRS, repaired)
 
 
@@ -71,7 +74,7 @@ def backfill_new_rails(outputs: FlowOutputs) -> None:
         if recovered.isEmpty():
             return
         old_balances = outputs.totals().withColumnRenamed("balance", "old_balance")
-        deliver(commit, journal(recovered, flow), flow)
+        outputs.deliver(commit, journal(recovered, flow))
         senders = keyed_amounts(recovered, flow).groupBy("account_id")
         added = senders.agg(F.count("*").alias("recovered"), F.sum("amount").alias("added"))
         commit.append(CORRECTIONS, added.join(old_balances, "account_id", "left"))
@@ -83,6 +86,49 @@ def corrections(outputs: FlowOutputs) -> DataFrame:
     return outputs.warehouse.read(CORRECTIONS).join(balances, "account_id")
 
 
+def redrive_corrected(offers: DataFrame, outputs: FlowOutputs) -> None:
+    """Deliver quarantined messages from corrected payloads, given as ``payment_corrections``.
+
+    Of a message's corrections, the first that the flow would route releases it. It goes to its
+    topic with its own key, time and headers, and leaves the quarantine in the same commit, so no
+    later run delivers it again. Corrections of other messages are ignored, and not even parsed.
+    """
+    flow, position = outputs.flow, list(POSITION)
+    waiting = outputs.quarantine().drop("payload", "reason")
+    aimed = join_keyed(offers, waiting.select(*position), position, row_id=["correction_id"])
+    is_usable = F.col("verdict") == ROUTED
+    first = F.min(F.when(is_usable, F.struct("correction_id", "payload"))).alias("first")
+    judged = triage_messages(aimed, flow).groupBy(*position).agg(first)
+    judged = materialize(judged.select(*position, "first.*"), "corrections")
+    chosen = judged.where("correction_id is not null")
+    with outputs.warehouse.commit() as commit:
+        refused = judged.where("correction_id is null")
+        commit.append(REFUSALS, refused.join(commit.read(REFUSALS), position, "left_anti"))
+        if not chosen.isEmpty():
+            mended = triage_messages(waiting.join(chosen, position), flow)
+            outputs.deliver(commit, journal(mended.withColumn("reason", F.lit(CORRECTED)), flow))
+            commit.append(RELEASES, chosen)
+
+
+def quarantine_outcomes(outputs: FlowOutputs) -> DataFrame:
+    """Each payment that was ever quarantined: ``delivered``, ``refused`` or still ``waiting``."""
+    flow, position, read = outputs.flow, list(POSITION), outputs.warehouse.read
+    corrected = outputs.entries(*flow.output_topics).where(F.col("reason") == CORRECTED)
+    delivered = corrected.selectExpr(*position, "topic", "payload", "store_key as account_id")
+    delivered = join_keyed(delivered, outputs.totals(), ["account_id"], "left", row_id=position)
+    return (
+        outputs.entries(flow.quarantine_topic)
+        .select(*position, "msg_key", "reason")
+        .join(read(REFUSALS).withColumn("refused", F.lit(True)), position, "left")
+        .join(read(RELEASES).join(delivered, position), position, "left")
+        .selectExpr(
+            *(*position, "msg_key", "reason"),
+            "if(topic is not null, 'delivered', if(refused, 'refused', 'waiting')) as outcome",
+            *("correction_id", "topic", "string(payload) as payload", "balance"),
+        )
+    )
+
+
 def backfill_balances(messages: DataFrame, events: DataFrame, folder: str) -> DataFrame:
     """Write balances from the topic plus the recorded payments whose ids never showed up on it.
 
@@ -101,17 +147,35 @@ def backfill_balances(messages: DataFrame, events: DataFrame, folder: str) -> Da
         F.count_if(~F.col("from_topic")).alias("backfilled_payments"),
         F.sum("amount").alias("balance"),
     )
-    with Warehouse(messages.sparkSession, folder).commit() as commit:
-        return commit.replace(COMBINED_BALANCES, combined)
+    warehouse = Warehouse(messages.sparkSession, folder)
+    with warehouse.commit() as commit:
+        commit.replace(COMBINED_BALANCES, combined)
+    return warehouse.read(COMBINED_BALANCES)
 
 
 @job
-def payments_repair_redrive(spark: SparkSession, tables: str) -> DataFrame:
+def payments_quarantine_redrive(
+    spark: SparkSession, tables: str, output: str | None = None
+) -> DataFrame:
+    """Deliver quarantined payments from corrected payloads, and show what stays in quarantine.
+
+    The redrive runs twice on freshly replayed outputs; the second run delivers nothing.
+    """
+    outputs = _replayed(spark, tables, output)
+    for _ in range(2):
+        redrive_corrected(read_table(spark, tables, "payment_corrections"), outputs)
+    return quarantine_outcomes(outputs)
+
+
+@job
+def payments_repair_redrive(
+    spark: SparkSession, tables: str, output: str | None = None
+) -> DataFrame:
     """Send payments dropped only for wrong case or padding to their rails topics.
 
     The redrive runs twice on freshly replayed outputs; the second run appends nothing.
     """
-    outputs = _replayed(spark, tables)
+    outputs = _replayed(spark, tables, output)
     for _ in range(2):
         redrive_repairable(outputs)
     return repairs(outputs)
@@ -119,30 +183,36 @@ def payments_repair_redrive(spark: SparkSession, tables: str) -> DataFrame:
 
 @job
 def payments_enable_rail_backfill(
-    spark: SparkSession, tables: str, rails: str = "BANK_RAILS_XXX", topic: str = "rails-xxx-topic"
+    spark: SparkSession,
+    tables: str,
+    rails: str = "BANK_RAILS_XXX",
+    topic: str = "rails-xxx-topic",
+    output: str | None = None,
 ) -> DataFrame:
     """Start supporting further rails: deliver its dropped payments and correct the balances.
 
     The backfill runs twice on freshly replayed outputs; the second run changes nothing.
     """
-    outputs = _replayed(spark, tables).under(PAYMENTS.with_route(rails, topic))
+    outputs = _replayed(spark, tables, output).under(PAYMENTS.with_route(rails, topic))
     for _ in range(2):
         backfill_new_rails(outputs)
     return corrections(outputs)
 
 
 @job
-def payments_backfill_balances(spark: SparkSession, tables: str) -> DataFrame:
+def payments_backfill_balances(
+    spark: SparkSession, tables: str, output: str | None = None
+) -> DataFrame:
     """Balances from the topic and the recorded payments together, the overlap counted once."""
     return backfill_balances(
         read_messages(spark, tables, PAYMENTS),
         read_events(spark, tables, PAYMENTS),
-        new_folder(spark, "backfill"),
+        output or new_folder(spark, "backfill"),
     )
 
 
-def _replayed(spark: SparkSession, tables: str) -> FlowOutputs:
-    return replay(read_messages(spark, tables, PAYMENTS), FlowOutputs.fresh(spark, PAYMENTS))
+def _replayed(spark: SparkSession, tables: str, output: str | None) -> FlowOutputs:
+    return replay(read_messages(spark, tables, PAYMENTS), FlowOutputs(spark, output, PAYMENTS))
 
 
 def _second_chance(outputs: FlowOutputs, changes: dict[str, Column], reason: str) -> DataFrame:

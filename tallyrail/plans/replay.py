@@ -8,19 +8,20 @@ from pyspark.sql import functions as F
 
 from tallyrail.catalog import job
 from tallyrail.flows import PAYMENTS, SALES, Flow
-from tallyrail.functions.money import sum_or_zero
+from tallyrail.functions.money import exact_sum, sum_or_zero
 from tallyrail.functions.times import moment
 from tallyrail.operators.codec import decode
 from tallyrail.operators.frames import union_all
 from tallyrail.operators.journal import journal
+from tallyrail.operators.offsets import from_offsets
 from tallyrail.operators.routing import triage_messages
-from tallyrail.operators.skew import join_keyed
 from tallyrail.operators.totals import keyed_amounts
-from tallyrail.outputs import POSITIONS, TOPICS, FlowOutputs, consume, end_batch_run, store_table
+from tallyrail.outputs import CONSUMED, TOPICS, FlowOutputs, end_batch_run, store_table
 from tallyrail.plans.inputs import for_both_topics, read_messages
+from tallyrail.sources.layout import Table
 from tallyrail.sources.scratch import new_folder
 from tallyrail.sources.tables import POSITION
-from tallyrail.sources.warehouse import Table, Warehouse
+from tallyrail.sources.warehouse import Warehouse
 
 RESTART_OFFSETS = Table("restart_offsets", "partition_id bigint, restart_offset bigint")
 REBUILT_BALANCES = Table("balance", "account_id string, payments bigint, balance bigint")
@@ -30,8 +31,8 @@ def replay(messages: DataFrame, outputs: FlowOutputs) -> FlowOutputs:
     """Rebuild a flow's topics, quarantine and store from a log, replacing any earlier ones."""
     flow = outputs.flow
     with outputs.warehouse.commit() as commit:
-        commit.clear(TOPICS, POSITIONS, store_table(flow))
-        consume(commit, journal(triage_messages(messages, flow), flow), flow)
+        commit.clear(TOPICS, CONSUMED, store_table(flow))
+        outputs.consume(commit, journal(triage_messages(messages, flow), flow))
         end_batch_run(commit, complete=True)
     return outputs
 
@@ -44,13 +45,13 @@ def replay_balances_from(messages: DataFrame, reset_to: datetime, folder: str) -
     """
     recent = messages.where(F.col("sent_at") >= moment(reset_to))
     firsts = recent.groupBy("partition_id").agg(F.min("msg_offset").alias("restart_offset"))
-    with Warehouse(messages.sparkSession, folder).commit() as commit:
-        restarts = commit.replace(RESTART_OFFSETS, firsts)
-        placed = join_keyed(messages, restarts, ["partition_id"], row_id=["msg_offset"])
-        replayed = decode(placed.where("msg_offset >= restart_offset"), PAYMENTS)
-        senders = keyed_amounts(replayed, PAYMENTS).groupBy("account_id")
-        rebuilt = senders.agg(F.count("*").alias("payments"), F.sum("amount").alias("balance"))
-        return commit.replace(REBUILT_BALANCES, rebuilt)
+    warehouse = Warehouse(messages.sparkSession, folder)
+    with warehouse.commit() as commit:
+        replayed = from_offsets(messages, commit.replace(RESTART_OFFSETS, firsts))
+        senders = keyed_amounts(decode(replayed, PAYMENTS), PAYMENTS).groupBy("account_id")
+        rebuilt = senders.agg(F.count("*").alias("payments"), exact_sum("amount").alias("balance"))
+        commit.replace(REBUILT_BALANCES, rebuilt)
+    return warehouse.read(REBUILT_BALANCES)
 
 
 def reconcile(messages: DataFrame, outputs: FlowOutputs) -> DataFrame:
@@ -102,24 +103,28 @@ def sales_batch_replay(spark: SparkSession, tables: str, output: str | None = No
 
 @job
 def payments_replay_from_time(
-    spark: SparkSession, tables: str, reset_to: datetime = datetime(2024, 3, 12, 10, 30)
+    spark: SparkSession,
+    tables: str,
+    reset_to: datetime = datetime(2024, 3, 12, 10, 30),
+    output: str | None = None,
 ) -> DataFrame:
     """Reset the payment flow to a point in time and rebuild the balances from there."""
     messages = read_messages(spark, tables, PAYMENTS)
-    return replay_balances_from(messages, reset_to, new_folder(spark, "reset"))
+    return replay_balances_from(messages, reset_to, output or new_folder(spark, "reset"))
 
 
 @job
-def outputs_reconcile(spark: SparkSession, tables: str) -> DataFrame:
+def outputs_reconcile(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Replay both topics and prove from the written outputs that no message or money was lost."""
 
     def replay_and_reconcile(messages: DataFrame, flow: Flow) -> DataFrame:
-        return reconcile(messages, replay(messages, FlowOutputs.fresh(spark, flow)))
+        outputs = FlowOutputs(spark, output and f"{output}/{flow.name}", flow)
+        return reconcile(messages, replay(messages, outputs))
 
     return for_both_topics(spark, tables, replay_and_reconcile)
 
 
 def _replayed_events(spark: SparkSession, tables: str, flow: Flow, output: str | None) -> DataFrame:
-    outputs = FlowOutputs(spark, output or new_folder(spark, flow.name), flow)
+    outputs = FlowOutputs(spark, output, flow)
     replay(read_messages(spark, tables, flow), outputs)
     return decode(outputs.routed(), flow).select(*POSITION, "topic", "msg_key", *flow.fields)

@@ -11,8 +11,9 @@ from tallyrail.functions.times import date_of, moment
 from tallyrail.operators.codec import decode
 from tallyrail.operators.routing import route
 from tallyrail.plans.inputs import read_messages
+from tallyrail.sources.layout import Table
 from tallyrail.sources.scratch import new_folder
-from tallyrail.sources.warehouse import Table, Warehouse
+from tallyrail.sources.warehouse import Warehouse
 
 DOCUMENTS = Table(
     "documents",
@@ -28,7 +29,8 @@ DOCUMENTS = Table(
 def export_sales(messages: DataFrame, warehouse: Warehouse, only: date | None = None) -> None:
     """Export every date in a log, or ``only`` one. Other dates stay as they were exported before.
 
-    ``warehouse.folders(DOCUMENTS)`` then gives the loader the current folder of each date.
+    A loader finds each date's current documents, and no others, below
+    ``documents/export_date=<date>``.
     """
     if only is not None:
         start, sent_at = datetime.combine(only, time()), F.col("sent_at")
@@ -39,8 +41,9 @@ def export_sales(messages: DataFrame, warehouse: Warehouse, only: date | None =
         {"export_date": date_of("sent_at"), "net_amount": F.col("sales_amount")}
     )
     # Rebalancing gathers a date's late stragglers into few files and splits a busy date.
+    balanced, emptied = documents.hint("rebalance", "export_date"), [only] if only else []
     with warehouse.commit() as commit:
-        commit.replace_partitions(DOCUMENTS, documents.hint("rebalance", "export_date"))
+        commit.replace_partitions(DOCUMENTS, balanced, *emptied)
 
 
 @job

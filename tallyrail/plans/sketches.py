@@ -13,9 +13,10 @@ from tallyrail.operators import bloom
 from tallyrail.operators.routing import by_sender
 from tallyrail.plans.inputs import read_payments
 from tallyrail.session import parallelism
+from tallyrail.sources.layout import Table
 from tallyrail.sources.scratch import new_folder
 from tallyrail.sources.tables import read_table
-from tallyrail.sources.warehouse import Table, Warehouse
+from tallyrail.sources.warehouse import Warehouse
 
 SENDER_SKETCHES = Table(
     "sender_sketches", "event_date date, rails string, payments bigint, senders binary"
@@ -109,9 +110,9 @@ def screen_requests(requests: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 
 @job
-def active_senders_approx(spark: SparkSession, tables: str) -> DataFrame:
+def active_senders_approx(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Estimated daily and weekly active senders per rails, from daily summaries that combine."""
-    warehouse = Warehouse(spark, new_folder(spark, "sender-sketches"))
+    warehouse = Warehouse(spark, output or new_folder(spark, "sender-sketches"))
     save_sender_sketches(read_payments(spark, tables), warehouse)
     return active_senders(warehouse)
 
@@ -129,9 +130,11 @@ def heavy_senders_approx(spark: SparkSession, tables: str) -> DataFrame:
 
 
 @job
-def balance_request_screen_approx(spark: SparkSession, tables: str) -> DataFrame:
+def balance_request_screen_approx(
+    spark: SparkSession, tables: str, output: str | None = None
+) -> DataFrame:
     """Screen balance requests with a Bloom filter, so that sure misses never reach the store."""
-    warehouse = Warehouse(spark, new_folder(spark, "known-accounts"))
+    warehouse = Warehouse(spark, output or new_folder(spark, "known-accounts"))
     save_known_accounts(read_payments(spark, tables), warehouse)
     return screen_requests(read_table(spark, tables, "balance_requests"), warehouse)
 

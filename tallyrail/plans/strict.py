@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from tallyrail.catalog import job
 from tallyrail.flows import INVALID, PAYMENTS, SALES, Flow
 from tallyrail.operators.journal import journal
-from tallyrail.operators.offsets import beyond
+from tallyrail.operators.offsets import not_yet_applied
 from tallyrail.operators.routing import triage_messages
 from tallyrail.operators.skew import join_keyed
-from tallyrail.outputs import COMPLETE, FlowOutputs, consume, end_batch_run
+from tallyrail.outputs import COMPLETE, CONSUMED, FlowOutputs, end_batch_run
 from tallyrail.plans.inputs import read_messages
+from tallyrail.sources.layout import Table
+from tallyrail.sources.scratch import LoopState
 from tallyrail.sources.tables import POSITION
-from tallyrail.sources.warehouse import Table
 
 BLOCKERS = Table(
     "blockers", "partition_id bigint, stop_offset bigint, reason string, blocking_key string"
@@ -20,35 +21,50 @@ BLOCKERS = Table(
 
 
 def run_strictly(messages: DataFrame, outputs: FlowOutputs) -> bool:
-    """Consume each partition from where it was left up to its first invalid message.
+    """Consume what each partition has left, up to its first invalid message.
 
     Returns whether the run is complete. If it is not, the commit's ``complete`` note says so and
     the ``blockers`` table names the messages in the way. A later run checks those first and reads
     no further in a partition while its blocker stands; once that has been mended or taken out of
     the log, the partition goes on.
     """
-    flow = outputs.flow
+    flow, scratch = outputs.flow, LoopState(messages.sparkSession, "strict")
     with outputs.warehouse.commit() as commit:
-        pending = beyond(messages, outputs.positions())
+        pending = not_yet_applied(messages, commit.read(CONSUMED), scratch)
         if commit.notes.get(COMPLETE, True):
             commit.clear(BLOCKERS)
         else:
             known = commit.read(BLOCKERS).selectExpr("partition_id", "stop_offset as msg_offset")
             suspects = pending.join(known, list(POSITION), "left_semi")
-            standing = commit.replace(BLOCKERS, _first_invalid(suspects, flow))
+            standing = commit.replace(BLOCKERS, first_invalid(triage_messages(suspects, flow)))
             pending = _per_partition(pending, standing, "left_anti")
 
         if not pending.isEmpty():
-            found = commit.append(BLOCKERS, _first_invalid(pending, flow))
-            placed = _per_partition(pending, found.select("partition_id", "stop_offset"), "left")
-            clear = placed.where("stop_offset is null or msg_offset < stop_offset")
-            consume(commit, journal(triage_messages(clear, flow), flow), flow)
+            found = commit.append(BLOCKERS, first_invalid(triage_messages(pending, flow)))
+            clear = before_blockers(pending, found)
+            outputs.consume(commit, journal(triage_messages(clear, flow), flow))
 
         complete = commit.read(BLOCKERS).isEmpty()
         end_batch_run(commit, complete)
     return complete
 
 
+def first_invalid(triaged: DataFrame) -> DataFrame:
+    """Each partition's first invalid message, as a row of ``blockers``."""
+    partitions = triaged.where(F.col("verdict") == INVALID).groupBy("partition_id")
+    return partitions.agg(
+        F.min("msg_offset").alias("stop_offset"),
+        F.min_by("reason", "msg_offset").alias("reason"),
+        F.min_by("msg_key", "msg_offset").alias("blocking_key"),
+    )
+
+
+def before_blockers(messages: DataFrame, blockers: DataFrame) -> DataFrame:
+    """The messages that lie before their partition's blocker, if it has one."""
+    placed = _per_partition(messages, blockers.select("partition_id", "stop_offset"), "left")
+    return placed.where("stop_offset is null or msg_offset < stop_offset").drop("stop_offset")
+
+
 def strict_report(outputs: FlowOutputs) -> DataFrame:
     """Per partition, where and why it stopped, and what was consumed and routed before that."""
     delivered = outputs.entries(*outputs.flow.output_topics).groupBy("partition_id")
@@ -63,20 +79,22 @@ def strict_report(outputs: FlowOutputs) -> DataFrame:
 
 
 @job
-def payments_stop_on_invalid(spark: SparkSession, tables: str) -> DataFrame:
+def payments_stop_on_invalid(
+    spark: SparkSession, tables: str, output: str | None = None
+) -> DataFrame:
     """Run the payment flow strictly, restart it, and report where each partition stopped."""
-    return _run_and_restart(spark, tables, PAYMENTS)
+    return _run_and_restart(spark, tables, PAYMENTS, output)
 
 
 @job
-def sales_stop_on_invalid(spark: SparkSession, tables: str) -> DataFrame:
+def sales_stop_on_invalid(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Run the sales flow strictly, restart it, and report where each partition stopped."""
-    return _run_and_restart(spark, tables, SALES)
+    return _run_and_restart(spark, tables, SALES, output)
 
 
-def _run_and_restart(spark: SparkSession, tables: str, flow: Flow) -> DataFrame:
+def _run_and_restart(spark: SparkSession, tables: str, flow: Flow, output: str | None) -> DataFrame:
     messages = read_messages(spark, tables, flow)
-    outputs = FlowOutputs.fresh(spark, flow)
+    outputs = FlowOutputs(spark, output, flow)
     if not run_strictly(messages, outputs):
         run_strictly(messages, outputs)
     return strict_report(outputs)
@@ -84,12 +102,3 @@ def _run_and_restart(spark: SparkSession, tables: str, flow: Flow) -> DataFrame:
 
 def _per_partition(messages: DataFrame, table: DataFrame, how: str) -> DataFrame:
     return join_keyed(messages, table, ["partition_id"], how, row_id=["msg_offset"])
-
-
-def _first_invalid(messages: DataFrame, flow: Flow) -> DataFrame:
-    invalid = triage_messages(messages, flow).where(F.col("verdict") == INVALID)
-    return invalid.groupBy("partition_id").agg(
-        F.min("msg_offset").alias("stop_offset"),
-        F.min_by("reason", "msg_offset").alias("reason"),
-        F.min_by("msg_key", "msg_offset").alias("blocking_key"),
-    )

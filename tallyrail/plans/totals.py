@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyrail.catalog import job
 from tallyrail.flows import PAYMENTS, SALES, Flow
+from tallyrail.functions.money import exact_sum
 from tallyrail.operators.routing import by_sender
 from tallyrail.operators.totals import look_up, look_up_as_of, message_totals, running_totals
 from tallyrail.outputs import FlowOutputs, store_table
@@ -15,7 +16,7 @@ from tallyrail.sources.tables import read_table
 def balances(payments: DataFrame) -> DataFrame:
     """Per sender, the number of accepted payments and their sum. Receivers are not credited."""
     senders = by_sender(payments).groupBy("account_id")
-    return senders.agg(F.count("*").alias("payments"), F.sum("gbp_amount").alias("balance"))
+    return senders.agg(F.count("*").alias("payments"), exact_sum("gbp_amount").alias("balance"))
 
 
 def totals_by_spelling(sales: DataFrame) -> DataFrame:
@@ -24,9 +25,10 @@ def totals_by_spelling(sales: DataFrame) -> DataFrame:
     The window sees one row per spelling, and a four-letter word has only a few dozen.
     """
     totals = sales.groupBy("sales_type", "sales_class").agg(
-        F.count("*").alias("sale_count"), F.sum("net_amount").alias("total")
+        F.count("*").alias("sale_count"), exact_sum("net_amount").alias("total")
     )
-    return totals.withColumn("class_total", F.sum("total").over(Window.partitionBy("sales_class")))
+    of_class = F.sum(F.col("total").cast("decimal(20)")).over(Window.partitionBy("sales_class"))
+    return totals.withColumn("class_total", of_class.cast("long"))
 
 
 def save_store(totals: DataFrame, outputs: FlowOutputs) -> FlowOutputs:
@@ -63,15 +65,15 @@ def sales_running_total(spark: SparkSession, tables: str) -> DataFrame:
 
 
 @job
-def balance_lookup(spark: SparkSession, tables: str) -> DataFrame:
+def balance_lookup(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Fill the balance store from the payment topic and answer the logged requests from it."""
-    return _answer_from_store(spark, tables, PAYMENTS)
+    return _answer_from_store(spark, tables, PAYMENTS, output)
 
 
 @job
-def sales_total_lookup(spark: SparkSession, tables: str) -> DataFrame:
+def sales_total_lookup(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Fill the sales store from the sales topic and answer the logged requests from it."""
-    return _answer_from_store(spark, tables, SALES)
+    return _answer_from_store(spark, tables, SALES, output)
 
 
 @job
@@ -86,9 +88,11 @@ def sales_total_lookup_as_of(spark: SparkSession, tables: str) -> DataFrame:
     return _answer_as_of(spark, tables, SALES)
 
 
-def _answer_from_store(spark: SparkSession, tables: str, flow: Flow) -> DataFrame:
+def _answer_from_store(
+    spark: SparkSession, tables: str, flow: Flow, output: str | None
+) -> DataFrame:
     totals = message_totals(read_messages(spark, tables, flow), flow)
-    store = save_store(totals, FlowOutputs.fresh(spark, flow)).totals()
+    store = save_store(totals, FlowOutputs(spark, output, flow)).totals()
     requests = read_table(spark, tables, flow.requests_table)
     return look_up(requests.select("request_id", flow.store_key).distinct(), store, flow)
 

@@ -3,9 +3,12 @@
 This needs Spark's Kafka connector, ``org.apache.spark:spark-sql-kafka-0-10_2.13``.
 """
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -46,6 +49,19 @@ class BrokerTopics:
         """All the messages that a topic now holds."""
         return from_records(self._load(spark.read, self.source_options(topic)))
 
+    def read_from(self, spark: SparkSession, topic: str, starts: Mapping[int, int]) -> DataFrame:
+        """A topic from an offset in each partition on, or whole if it has further partitions."""
+        if starts:
+            options = {**self.source_options(topic), "startingOffsets": json.dumps({topic: starts})}
+            messages = from_records(self._load(spark.read, options))
+            try:
+                messages.isEmpty()
+                return messages
+            except (Py4JJavaError, PySparkException) as error:
+                if "TopicPartitions" not in str(error):
+                    raise
+        return self.read(spark, topic)
+
     def stream(self, spark: SparkSession, topic: str) -> DataFrame:
         """A topic's messages as a stream, from the earliest on."""
         options = {**self.source_options(topic), "maxOffsetsPerTrigger": str(self.batch_messages)}

@@ -1,7 +1,9 @@
 """The few file operations that the DataFrame API lacks, on any file system Spark can reach."""
 
+from contextlib import suppress
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -27,6 +29,20 @@ class Folder:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def make(self, path: str = "") -> None:
+        """Make a folder, unless it is there."""
+        self._fs.mkdirs(self._path(path))
+
+    def move(self, source: str, target: str) -> None:
+        """Rename a folder. It is no fault if there is none, or if another job has just moved it."""
+        old, new = self._path(source), self._path(target)
+        self._fs.mkdirs(new.getParent())
+        with suppress(Py4JJavaError):
+            if self._fs.rename(old, new):
+                return
+        if self._fs.exists(old):
+            raise OSError(f"cannot move {self.resolve(source)} to {self.resolve(target)}")
+
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:

@@ -29,6 +29,10 @@ SCHEMAS = {
         "change_id bigint, saved_at timestamp_ntz, account_id string, carried_amount bigint"
     ),
     "opening_totals": "sales_type string, carried_amount bigint",
+    "payment_corrections": (
+        "correction_id bigint, corrected_at timestamp_ntz, partition_id bigint, msg_offset bigint, "
+        "payload binary"
+    ),
 }
 
 # For the tables that record a stream, the column that gives the order of arrival.

@@ -1,10 +1,15 @@
 """Topics kept as folders of Parquet messages, for running the service without a broker."""
 
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyrail.sources.tables import MESSAGE_SCHEMA
+from tallyrail.operators.offsets import at_end_of
+from tallyrail.sources.files import Folder
+from tallyrail.sources.scratch import materialize
+from tallyrail.sources.tables import MESSAGE_SCHEMA, POSITION
 
 # A backlog is worked off in batches of about this size, so a failure repeats no more than that.
 BATCH_BYTES = 256 * 2**30
@@ -12,18 +17,22 @@ BATCH_BYTES = 256 * 2**30
 # By default Spark silently passes over a file that is a week older than the newest it has seen.
 ANY_AGE = "36500d"
 
+# This file keeps the number of partitions of a topic that began empty, as some may still be.
+_PARTITIONS = "_partitions"
+
 
 def stream_folder(
-    spark: SparkSession, folder: str, schema: str, batch_bytes: int | None = BATCH_BYTES
+    spark: SparkSession, folder: str, schema: str, batch_bytes: int | None = BATCH_BYTES, **options
 ) -> DataFrame:
     """The Parquet files of a folder as a stream, from the oldest on."""
     limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
-    return spark.readStream.schema(schema).options(maxFileAge=ANY_AGE, **limit).parquet(folder)
+    reader = spark.readStream.schema(schema).options(maxFileAge=ANY_AGE, **limit, **options)
+    return reader.parquet(folder)
 
 
 @dataclass(frozen=True)
 class FolderTopics:
-    """Each topic is the folder of its name under ``root``."""
+    """Each topic is the folder of its name under ``root``. It takes one producer at a time."""
 
     root: str
     batch_bytes: int = BATCH_BYTES
@@ -39,6 +48,32 @@ class FolderTopics:
         """A topic's messages as a stream, from the earliest on."""
         return stream_folder(spark, self.folder(topic), MESSAGE_SCHEMA, self.batch_bytes)
 
-    def publish(self, messages: DataFrame, topic: str) -> None:
-        """Add messages to a topic."""
-        messages.write.mode("append").parquet(self.folder(topic))
+    def create(self, messages: DataFrame, topic: str) -> None:
+        """Start a topic with messages that keep their positions. It must not exist yet."""
+        messages.write.parquet(self.folder(topic))
+
+    def publish(self, messages: DataFrame, topic: str, partitions: int = 8) -> DataFrame:
+        """Append messages at the end of a topic, and tell each one's ``seq`` and position.
+
+        The messages' own offsets must be unique; they give the order and become that ``seq``. The
+        topic keeps the partitions that it has, and gets ``partitions`` if it has none.
+        """
+        spark, mark = messages.sparkSession, uuid4().hex
+        placed = at_end_of(self._ends(spark, topic, partitions), messages)
+        placed.withColumn("publish", F.lit(mark)).write.parquet(self.folder(topic), "append")
+        marked = spark.read.schema(f"{MESSAGE_SCHEMA}, seq bigint, publish string")
+        own = marked.parquet(self.folder(topic)).where(F.col("publish") == mark)
+        return own.select("seq", *POSITION)
+
+    def _ends(self, spark: SparkSession, topic: str, partitions: int) -> DataFrame:
+        folder = Folder(spark, self.folder(topic))
+        folder.make()
+        held = self.read(spark, topic).select(*POSITION)
+        if not folder.exists(_PARTITIONS) and held.isEmpty():
+            folder.create_text(_PARTITIONS, str(partitions))
+        if folder.exists(_PARTITIONS):
+            held = held.union(
+                spark.range(int(folder.read_text(_PARTITIONS))).selectExpr("id", "-1")
+            )
+        ends = held.groupBy("partition_id").agg(F.max("msg_offset").alias("end"))
+        return materialize(ends, "topic-ends")

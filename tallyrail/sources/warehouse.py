@@ -1,36 +1,32 @@
 """Durable output tables: ordinary Spark writes, made visible together by one small commit file.
 
-Plain Parquet has no upsert and no transaction, and the jobs need both. So each write goes to a
-folder of its own, and ``_commits/<n>.json`` lists the folders that make up every table. A job that
-fails has listed nothing, and readers keep seeing the commit before.
+A commit writes under ``_staging``, records ``_commits/<n>.json``, and only then moves its folders
+into their tables. What it replaces is kept under ``_retired``. If the job dies among the moves,
+whoever comes next finishes them. So a table's own folder never shows a failed or a replaced write,
+and any tool may read it or follow it as a stream.
 
-An upsert writes only the rows that it changes, and the table's ``merge`` combines them with older
-rows on reading. Its cost therefore follows the size of the batch, not of the table.
-
-Nothing is ever deleted here. ``unused_folders`` names what a retention job may clear.
+An upsert writes only the rows that it changes, and the table's ``merge`` combines them on reading.
+Such a table's folder is its change log. Merged stretches of the log are kept under ``_folded``.
 """
 
 import json
 from bisect import bisect_left
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from itertools import count
 from posixpath import dirname
 from typing import Any
-from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tallyrail.sources.files import Folder
+from tallyrail.operators.frames import few_rows, union_all
+from tallyrail.sources.files import Folder, FreshFolder
+from tallyrail.sources.layout import WRITE, AddUp, Table
 from tallyrail.sources.tables import no_rows
 
-# The column that tells a merge which commit wrote a row. Later commits have higher numbers.
-COMMIT = "commit"
-
-# This many folders of like age are merged into one, so that n upserts leave O(log n) to read.
+# This many writes of like age are merged into one, so that n upserts leave O(log n) to read.
 FOLD_SIZE = 8
 
 # Sums that cannot reach this are safely within 64 bits.
@@ -41,51 +37,17 @@ class ConcurrentWriteError(RuntimeError):
     """Another job committed to the warehouse first. Nothing of this commit became visible."""
 
 
-@dataclass(frozen=True)
-class KeepLatest:
-    """A merge in which a key's newest row replaces the older ones."""
-
-    keys: Sequence[str]
-
-    def __call__(self, rows: DataFrame) -> DataFrame:
-        latest = (F.max_by(name, COMMIT).alias(name) for name in _values(rows, self.keys))
-        return rows.groupBy(*self.keys).agg(*latest)
-
-
-@dataclass(frozen=True)
-class AddUp:
-    """A merge in which a key's new row is added to what the key already has."""
-
-    keys: Sequence[str]
-
-    def __call__(self, rows: DataFrame) -> DataFrame:
-        sums = (F.sum(name).alias(name) for name in _values(rows, self.keys))
-        return rows.groupBy(*self.keys).agg(*sums)
-
-    def peak(self, rows: DataFrame) -> float:
-        """The most by which some rows can move any one sum."""
-        sizes = (f"max(abs(double({name})))" for name in _values(rows, self.keys))
-        return rows.selectExpr(f"greatest(0D, {', '.join(sizes)})").first()[0]
-
-
-@dataclass(frozen=True)
-class Table:
-    """A table's layout. ``merge`` reduces the rows of several upserts to the current ones."""
-
-    name: str
-    schema: str
-    merge: Callable[[DataFrame], DataFrame] | None = None
-    partition_by: str | None = None
-    format: str = "parquet"
-    options: Mapping[str, str] = field(default_factory=dict)
-
-
 @dataclass
-class _Listing:
-    """A commit file: per table, its folders from old to new, each with its ``age`` in folds."""
+class _Record:
+    """A commit file. Only tables with a merge list their ``parts``, and those are few."""
 
     number: int = 0
-    tables: dict[str, dict[str, dict[str, float]]] = field(default_factory=dict)
+    staging: str = ""
+    first_write: int = 1
+    last_write: int = 0
+    replaced: list[str] = field(default_factory=list)
+    added: list[str] = field(default_factory=list)
+    parts: dict[str, list[dict[str, float]]] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
 
 
@@ -93,179 +55,212 @@ class Warehouse:
     """The tables under one folder. They take one writer at a time and any number of readers."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._folder = Folder(spark, folder)
-        self._files = _TableFiles(spark, self._folder)
+        self.spark = spark
+        self.folder = Folder(spark, folder)
         self._known_commits = 0
 
-    def read(self, table: Table) -> DataFrame:
-        """A table as of the latest commit; empty if it was never written."""
-        return self._files.scan(table, list(self._latest().tables.get(table.name, {})))
-
-    def folders(self, table: Table) -> list[str]:
-        """The folders that now make up a table, for tools that read files."""
-        return [self._folder.resolve(path) for path in self._latest().tables.get(table.name, {})]
+    def read(self, table: Table, keys: DataFrame | None = None) -> DataFrame:
+        """A table as of the latest commit; see ``Snapshot.read``."""
+        return Snapshot(self, self._latest()).read(table, keys)
 
     def notes(self) -> dict[str, Any]:
         """The small facts that jobs have recorded along with their tables."""
         return self._latest().notes
 
-    def unused_folders(self) -> list[str]:
-        """The folders that were replaced, folded or left by a failure before the latest commit."""
-        latest = self._latest()
-        used = {path for paths in latest.tables.values() for path in paths}
-        written = self._folder.glob(f"*/{COMMIT}=*") + self._folder.glob(f"*/*=*/{COMMIT}=*")
-        unfinished = f"/{COMMIT}={latest.number + 1}-"
-        unused = (path for path in written if path not in used and unfinished not in path)
-        return [self._folder.resolve(path) for path in unused]
-
     @contextmanager
     def commit(self) -> Iterator["Commit"]:
         """Make all the writes of a block visible at once, or none of them if it raises."""
-        listing = self._latest()
-        listing.number += 1
-        yield Commit(self._files, listing)
+        before = self._latest()
+        staging = FreshFolder(self.spark, self.folder.resolve("_staging"), "commit")
+        record = _Record(
+            number=before.number + 1,
+            staging=staging.root.removeprefix(f"{self.folder.root}/"),
+            first_write=before.last_write + 1,
+            last_write=before.last_write,
+            parts=before.parts,
+            notes=before.notes,
+        )
+        staging.make()
+        yield Commit(self, record)
         try:
-            self._folder.create_text(_commit_file(listing.number), json.dumps(asdict(listing)))
+            self.folder.create_text(_commit_file(record.number), json.dumps(asdict(record)))
         except FileExistsError as error:
             raise ConcurrentWriteError(str(error)) from error
-
-    def _latest(self) -> _Listing:
+        self._move_into_place(record)
+        staging.remove("")
+
+    def _move_into_place(self, record: _Record) -> None:
+        """No two writes share a name, so this may be repeated, also by several at once."""
+        for pattern in record.replaced:
+            for path in self.folder.glob(pattern):
+                if int(path.rpartition("=")[2]) < record.first_write:
+                    self.folder.move(path, f"_retired/{path}")
+        for path in record.added:
+            self.folder.move(f"{record.staging}/{path}", path)
+
+    def _latest(self) -> _Record:
         """Commits are numbered without gaps, so the last is found without listing them all."""
 
         def is_missing(number: int) -> bool:
-            return not self._folder.exists(_commit_file(number))
+            return not self.folder.exists(_commit_file(number))
 
         known, reach = self._known_commits, 1
         while not is_missing(known + reach):
             reach *= 2
         known += bisect_left(range(known + 1, known + reach), True, key=is_missing)
-        self._known_commits = known
         if known == 0:
-            return _Listing()
-        return _Listing(**json.loads(self._folder.read_text(_commit_file(known))))
+            return _Record()
+        record = _Record(**json.loads(self.folder.read_text(_commit_file(known))))
+        if known > self._known_commits and self.folder.exists(record.staging):
+            self._move_into_place(record)
+        self._known_commits = known
+        return record
 
 
-class Commit:
-    """The writes of one commit. Each returns the rows as written, to be used without recomputing.
+class Snapshot:
+    """The tables as one commit leaves them."""
+
+    def __init__(self, warehouse: Warehouse, record: _Record):
+        self._spark, self._folder, self._record = warehouse.spark, warehouse.folder, record
+
+    def read(self, table: Table, keys: DataFrame | None = None, since: int = 0) -> DataFrame:
+        """A table, or what was written to it from write number ``since`` on. It may be empty.
+
+        With ``keys``, a frame that has the table's clustering key, the rows of other keys may be
+        missing: only those keys' buckets are opened, and a few keys are pushed into the scan.
+        """
+        wanted, buckets = F.col(WRITE).between(since, self._record.last_write), ["*"]
+        if keys is not None and table.clustering:
+            key, bucket = table.clustering.key, table.clustering.bucket
+            if (listed := few_rows(keys.selectExpr(bucket, key))) is not None:
+                wanted &= F.col(key).isin([row[key] for row in listed])
+            else:
+                listed = few_rows(keys.selectExpr(bucket))
+            buckets = buckets if listed is None else sorted({row[0] for row in listed} - {None})
+        writes = [part["write"] for part in self._parts(table)] if table.merge else ["*"]
+        return self._scan(table, self._homes(table), writes, buckets, wanted)
+
+    def _parts(self, table: Table) -> list[dict[str, float]]:
+        return self._record.parts.setdefault(table.name, [])
+
+    def _homes(self, table: Table) -> list[str]:
+        return [table.name, f"_folded/{table.name}"] if table.merge else [table.name]
+
+    def _scan(
+        self, table: Table, homes: list[str], writes: list, buckets: Sequence = "*", wanted="true"
+    ) -> DataFrame:
+        pattern = table.pattern(_any_of(writes), _any_of(buckets))
+        is_whole = [*writes, *buckets] == ["*", "*"]
+        schema = f"{table.schema}, {WRITE} bigint" + ", bucket bigint" * bool(table.clustering)
+        scans = []
+        for home in filter(self._folder.exists, homes if writes and buckets else []):
+            if paths := [home] if is_whole else self._folder.glob(f"{home}/{pattern}"):
+                base, *full = map(self._folder.resolve, [home, *paths])
+                reader = self._spark.read.options(basePath=base, **table.options)
+                scans.append(reader.load(full, table.format, schema))
+        if not scans:
+            return no_rows(self._spark, table.schema)
+        rows = union_all(scans).where(wanted).drop("bucket")
+        rows = table.merge(rows) if table.merge and len(writes) > 1 else rows
+        return table.conform(rows)
+
+
+class Commit(Snapshot):
+    """The writes of one commit. Each returns the rows as written, for use until the commit ends.
 
     For a table with a ``merge``, the rows of one write must already be merged among themselves.
     """
 
-    def __init__(self, files: "_TableFiles", listing: _Listing):
-        self._files = files
-        self._listing = listing
-
     @property
     def number(self) -> int:
-        return self._listing.number
+        return self._record.number
+
+    @property
+    def last_write(self) -> int:
+        return self._record.last_write
 
     @property
     def notes(self) -> dict[str, Any]:
         """Small JSON values that are committed along with the tables."""
-        return self._listing.notes
-
-    def read(self, table: Table) -> DataFrame:
-        """A table with what this commit has written to it so far."""
-        return self._files.scan(table, list(self._folders(table)))
+        return self._record.notes
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows to a table."""
-        return self._add(table, self._files.write(table, rows, self.number))
+        self._write(table, rows, table.name)
+        return self._scan(table, [f"{self._record.staging}/{table.name}"], [self.last_write])
 
     def clear(self, *tables: Table) -> None:
-        """Empty some tables."""
+        """Drop what earlier commits have written to some tables."""
         for table in tables:
-            self._folders(table).clear()
+            self._record.parts.pop(table.name, None)
+            self._record.replaced += [f"{home}/{table.pattern()}" for home in super()._homes(table)]
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make these rows the whole table."""
         self.clear(table)
         return self.append(table, rows)
 
-    def replace_partitions(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Replace the partitions in which these rows fall, and keep the others."""
-        written = self._files.write(table, rows, self.number)
-        partitions, folders = set(map(dirname, written)), self._folders(table)
-        for path in [path for path in folders if dirname(path) in partitions]:
-            del folders[path]
-        return self._add(table, written)
+    def replace_partitions(self, table: Table, rows: DataFrame, *emptied: object) -> None:
+        """Replace the partitions of these rows and the ``emptied`` ones, and keep the rest."""
+        folders = [dirname(path) for path in self._write(table, rows, table.name)]
+        folders += [f"{table.name}/{table.partition_by}={value}" for value in emptied]
+        self._record.replaced += [f"{folder}/{WRITE}=*" for folder in folders]
 
-    def upsert(self, table: Table, changes: DataFrame) -> DataFrame:
+    def upsert(self, table: Table, changes: DataFrame) -> None:
         """Update the known keys by the table's ``merge``, insert the new ones and keep the rest.
 
         If a sum might pass 64 bits, the whole table is merged at once. An overflow thus fails the
         job that causes it, not the readers after it.
         """
-        written = self.append(table, changes)
-        folders = self._folders(table)
-        if self._may_overflow(table):
-            self._fold(table, list(folders))
+        self._write(table, changes, table.name)
+        parts = self._parts(table)
+        if len(parts) > 1 and sum(part["peak"] for part in parts) >= SAFE_SUM:
+            self._fold(table, parts[:])
         for age in count():
-            alike = [path for path in folders if folders[path]["age"] == age]
+            alike = [part for part in parts if part["age"] == age]
             if len(alike) < FOLD_SIZE:
-                return written
+                return
             self._fold(table, alike)
 
-    def _may_overflow(self, table: Table) -> bool:
-        folders = self._folders(table)
-        if not isinstance(table.merge, AddUp) or len(folders) < 2:
-            return False
-        for path, facts in folders.items():
-            if "peak" not in facts:
-                facts["peak"] = table.merge.peak(self._files.scan(table, [path]))
-        return sum(facts["peak"] for facts in folders.values()) >= SAFE_SUM
-
-    def _fold(self, table: Table, paths: list[str]) -> None:
-        folders = self._folders(table)
-        (folded,) = self._files.write(table, self._files.scan(table, paths), self.number)
-        folders[folded] = {"age": 1 + max(folders.pop(path)["age"] for path in paths)}
-
-    def _folders(self, table: Table) -> dict[str, dict[str, float]]:
-        return self._listing.tables.setdefault(table.name, {})
-
-    def _add(self, table: Table, paths: list[str]) -> DataFrame:
-        self._folders(table).update({path: {"age": 0} for path in paths})
-        return self._files.scan(table, paths)
-
-
-@dataclass(frozen=True)
-class _TableFiles:
-    """Reads and writes the folders of tables, knowing nothing of which of them are current."""
-
-    spark: SparkSession
-    folder: Folder
-
-    def scan(self, table: Table, paths: list[str]) -> DataFrame:
-        if not paths:
-            return no_rows(self.spark, table.schema)
-        rows = self.spark.read.load(
-            [self.folder.resolve(path) for path in paths],
-            format=table.format,
-            schema=f"{table.schema}, {COMMIT} string",
-            basePath=self.folder.resolve(table.name),
-            **table.options,
-        )
-        if table.merge and len(paths) > 1:
-            number = F.substring_index(COMMIT, "-", 1).cast("long")
-            rows = table.merge(rows.withColumn(COMMIT, number))
-        return rows.to(StructType.fromDDL(table.schema))
-
-    def write(self, table: Table, rows: DataFrame, number: int) -> list[str]:
-        attempt = f"{number}-{uuid4().hex[:12]}"
-        rows = rows.to(StructType.fromDDL(table.schema))
-        if table.partition_by is None:
-            path = f"{table.name}/{COMMIT}={attempt}"
-            rows.write.save(self.folder.resolve(path), table.format, **table.options)
-            return [path]
-        writer = rows.withColumn(COMMIT, F.lit(attempt)).write.mode("append")
-        writer.partitionBy(table.partition_by, COMMIT).save(
-            self.folder.resolve(table.name), table.format, **table.options
-        )
-        return self.folder.glob(f"{table.name}/{table.partition_by}=*/{COMMIT}={attempt}")
-
-
-def _values(rows: DataFrame, keys: Sequence[str]) -> list[str]:
-    return [name for name in rows.columns if name not in (*keys, COMMIT)]
+    def _homes(self, table: Table) -> list[str]:
+        homes = super()._homes(table)
+        kept = [home for home in homes if f"{home}/{table.pattern()}" not in self._record.replaced]
+        return kept + [f"{self._record.staging}/{home}" for home in homes]
+
+    def _fold(self, table: Table, folded: list[dict[str, float]]) -> None:
+        rows = self._scan(table, self._homes(table), [part["write"] for part in folded])
+        self._parts(table)[:] = [part for part in self._parts(table) if part not in folded]
+        self._write(table, rows, f"_folded/{table.name}", 1 + max(part["age"] for part in folded))
+
+    def _write(self, table: Table, rows: DataFrame, home: str, age: int = 0) -> list[str]:
+        self._record.last_write += 1
+        staging, observation = self._record.staging, Observation()
+        rows = table.conform(rows)
+        peak = table.merge.peak(rows) if isinstance(table.merge, AddUp) else None
+        if table.clustering:
+            rows = rows.withColumn("bucket", F.expr(table.clustering.bucket))
+            rows = rows.hint("rebalance", "bucket")
+            rows = rows.sortWithinPartitions("bucket", table.clustering.key)
+        if peak:
+            rows = rows.observe(observation, F.expr(peak).alias("peak"))
+
+        # Spark writes the table's folders, and each then takes this write's name beneath its own.
+        draft = f"{staging}/{WRITE}-{self.last_write}"
+        writer = rows.write.format(table.format).options(**table.options)
+        writer.save(self._folder.resolve(draft), partitionBy=table.folder_column)
+        written = []
+        for path in self._folder.glob(f"{draft}/*=*") if table.folder_column else [draft]:
+            written.append(f"{home}{path.removeprefix(draft)}/{WRITE}={self.last_write}")
+            self._folder.move(path, f"{staging}/{written[-1]}")
+        self._record.added += written
+        if table.merge and written:
+            size = observation.get["peak"] if peak else 0
+            self._parts(table).append({"write": self.last_write, "age": age, "peak": size})
+        return written
+
+
+def _any_of(names: Sequence) -> str:
+    return "{" + ",".join(map(str, names)) + "}"
 
 
 def _commit_file(number: int) -> str:

@@ -5,22 +5,32 @@ No payment is too late for either, and how the stream is cut into batches change
 
 from datetime import timedelta
 from functools import partial
+from math import gcd
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyrail.catalog import job
 from tallyrail.flows import PAYMENTS
-from tallyrail.functions.times import micros
+from tallyrail.functions.times import epoch_micros, hour_number, hours_around, micros
 from tallyrail.operators.routing import accepted_payments, by_sender
 from tallyrail.operators.sessions import merge_sessions
-from tallyrail.sources.warehouse import KeepLatest, Table
+from tallyrail.operators.skew import narrow_to
+from tallyrail.sources.layout import BY_DAY, AddUp, KeepLatest, Table
+from tallyrail.sources.scratch import LoopState
+from tallyrail.sources.warehouse import Commit
 from tallyrail.streaming.playback import Playback
-from tallyrail.streaming.runner import Run, start_commits, start_upserts
+from tallyrail.streaming.runner import Run, start_commits
 
 SESSION_GAP = timedelta(minutes=30)
 
+STEPS = Table(
+    "steps",
+    "account_id string, step_start timestamp_ntz, hour bigint, payments bigint, gbp_amount bigint",
+    AddUp(["account_id", "step_start", "hour"]),
+    clustering=BY_DAY,
+)
 BURSTS = Table(
     "bursts",
     "account_id string, window_start timestamp_ntz, payments bigint, gbp_amount bigint",
@@ -37,14 +47,38 @@ def start_burst_alerts(
 ) -> StreamingQuery:
     """Keep the sliding windows in which a sender made ``threshold`` payments or more.
 
-    A window's count only grows, so an alert may be revised but is never withdrawn.
+    A window's count only grows, so an alert may be revised but is never withdrawn. The past is one
+    row per sender and step in a dated table. A batch reads back only the hours that it touches, and
+    rebuilds only the windows that it adds to.
     """
-    window = F.window("event_time", *(f"{micros(span)} microseconds" for span in (length, step)))
-    windows = by_sender(accepted_payments(events)).withColumn("window", window)
-    counts = windows.groupBy("account_id", F.col("window.start").alias("window_start")).agg(
-        F.count("*").alias("payments"), F.sum("gbp_amount").alias("gbp_amount")
+    scratch = LoopState(events.sparkSession, "bursts")
+    grain = gcd(micros(length), micros(step))
+    sums = [F.sum(name).alias(name) for name in ("payments", "gbp_amount")]
+
+    def start_of_windows(time: str, *spans: int) -> Column:
+        return F.window(time, *(f"{span} microseconds" for span in spans))["start"]
+
+    def alert(commit: Commit, batch: DataFrame) -> None:
+        new = scratch.save("steps", STEPS.merge(batch))
+        near = commit.read(STEPS, new.select(hours_around(epoch_micros("step_start"), length)))
+        past = narrow_to(near, new, "account_id").withColumn("is_new", F.lit(False))
+        steps = new.withColumn("is_new", F.lit(True)).unionByName(past)
+        windows = steps.withColumn(
+            "window_start", start_of_windows("step_start", micros(length), micros(step))
+        ).groupBy("account_id", "window_start")
+        rebuilt = windows.agg(*sums, F.max("is_new").alias("is_new")).where("is_new")
+        commit.upsert(BURSTS, rebuilt.where(F.col("payments") >= threshold))
+        commit.upsert(STEPS, new)
+
+    sent = by_sender(accepted_payments(events))
+    stepped = sent.withColumn("step_start", start_of_windows("event_time", grain)).select(
+        "account_id",
+        "step_start",
+        hour_number(epoch_micros("step_start")),
+        F.lit(1).alias("payments"),
+        "gbp_amount",
     )
-    return start_upserts(counts.where(F.col("payments") >= threshold), run, BURSTS)
+    return start_commits(stepped, run, BURSTS.name, alert)
 
 
 def sessions_table(gap: timedelta = SESSION_GAP) -> Table:
@@ -77,16 +111,20 @@ def start_sessions(events: DataFrame, run: Run, gap: timedelta = SESSION_GAP) ->
 
 
 @job
-def payments_stream_burst_alerts(spark: SparkSession, tables: str) -> DataFrame:
+def payments_stream_burst_alerts(
+    spark: SparkSession, tables: str, output: str | None = None
+) -> DataFrame:
     """The senders that made five or more payments within a sliding hour."""
-    return _payments(spark, tables).play(start_burst_alerts).read(BURSTS)
+    return _payments(spark, tables, output).play(start_burst_alerts).result(BURSTS)
 
 
 @job
-def payments_stream_sessions(spark: SparkSession, tables: str) -> DataFrame:
+def payments_stream_sessions(
+    spark: SparkSession, tables: str, output: str | None = None
+) -> DataFrame:
     """Each sender's streamed payments, grouped into runs without a pause of over 30 minutes."""
-    return _payments(spark, tables).play(start_sessions).read(sessions_table())
+    return _payments(spark, tables, output).play(start_sessions).result(sessions_table())
 
 
-def _payments(spark: SparkSession, tables: str) -> Playback:
-    return Playback(spark, tables, PAYMENTS.events_table)
+def _payments(spark: SparkSession, tables: str, output: str | None) -> Playback:
+    return Playback(spark, tables, PAYMENTS.events_table, output=output)

@@ -1,36 +1,56 @@
-"""A dated archive of the raw input topics, from which any day can be replayed."""
+"""A dated archive of the raw input topics, from which any day can be replayed, and its expiry."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyrail.catalog import job
-from tallyrail.flows import PAYMENTS, SALES
-from tallyrail.functions.money import sum_or_zero
+from tallyrail.flows import FLOWS, PAYMENTS, SALES, Flow
+from tallyrail.functions.money import exact_sum, sum_or_zero
 from tallyrail.functions.times import date_of
-from tallyrail.operators.frames import with_flow
+from tallyrail.operators import offsets
+from tallyrail.operators.frames import union_all, with_flow
+from tallyrail.operators.totals import message_totals
+from tallyrail.plans.inputs import read_messages
+from tallyrail.sources.files import Folder, FreshFolder
+from tallyrail.sources.layout import AddUp, Table
+from tallyrail.sources.scratch import LoopState, shared_folder
 from tallyrail.sources.tables import MESSAGE_SCHEMA
+from tallyrail.sources.warehouse import Warehouse
 from tallyrail.streaming.playback import Playback
 from tallyrail.streaming.runner import Run, start
 
+_FOLDERS = ["flow", "sent_date"]
+_SCHEMA = f"{MESSAGE_SCHEMA}, flow string, sent_date date"
+_ENTRY = ["store_name", "store_key"]
+
+CARRIED = Table("totals", "store_name string, store_key string, amount bigint", AddUp(_ENTRY))
+CARRIED_OFFSETS = Table(
+    "offsets",
+    f"flow string, {offsets.APPLIED_SCHEMA}",
+    lambda carried: offsets.merge_applied(carried, "flow"),
+)
+
 
 def start_archive(payments: DataFrame, sales: DataFrame, run: Run) -> StreamingQuery:
     """Write every message once and unchanged, in folders by flow and by the date it was sent.
 
-    Rebalancing keeps late messages from leaving a tiny file per task in every old date, and splits
-    a busy date among tasks. Spark's file sink lists the files of each finished batch, which hides
-    those of a failed one from ``read_archive``.
+    Spark's file sink lists the files of each finished batch, which hides those of a failed one
+    from ``read_archive``.
     """
-    messages = with_flow(payments, PAYMENTS).unionByName(with_flow(sales, SALES))
-    folders = ["flow", "sent_date"]
-    dated = messages.withColumn("sent_date", date_of("sent_at")).hint("rebalance", *folders)
-    writer = dated.writeStream.format("parquet").partitionBy(*folders).option("path", run.output)
-    return start(payments.sparkSession, writer, run, "archive")
+    writer = _dated(payments, sales).writeStream.format("parquet").partitionBy(*_FOLDERS)
+    return start(payments.sparkSession, writer.option("path", run.output), run, "archive")
 
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
-    """The archived messages. A filter on ``flow`` or ``sent_date`` skips the other folders."""
-    return spark.read.schema(f"{MESSAGE_SCHEMA}, flow string, sent_date date").parquet(folder)
+    """The archived messages. A filter on ``flow`` or ``sent_date`` skips the other folders.
+
+    The file sink goes on listing the files of days that have expired, so those are passed over.
+    """
+    has_expired = Folder(spark, folder).exists("_carried")
+    return spark.read.schema(_SCHEMA).option("ignoreMissingFiles", has_expired).parquet(folder)
 
 
 def manifest(archive: DataFrame) -> DataFrame:
@@ -44,8 +64,87 @@ def manifest(archive: DataFrame) -> DataFrame:
     )
 
 
+def carry_forward(spark: SparkSession, archive: Folder, cut_off: date) -> list[str]:
+    """Add the days before a date to the carried totals, and name their folders, which may now go.
+
+    The sums are committed with the cut-off and with the positions that they cover. So a run may be
+    repeated whether or not the folders are gone, and a message that reaches an expired day late is
+    carried by the next run. Stop the archive's stream from the carrying until the folders are gone.
+    """
+    carried = Warehouse(spark, archive.resolve("_carried"))
+    with carried.commit() as commit:
+        covered = commit.notes["cut_off"] = max(str(cut_off), commit.notes.get("cut_off", ""))
+        expiring = _not_carried(spark, archive, covered, commit.read(CARRIED_OFFSETS))
+        commit.upsert(CARRIED, _store_entries(expiring))
+        commit.upsert(CARRIED_OFFSETS, CARRIED_OFFSETS.merge(offsets.offset_bits(expiring, "flow")))
+    return [day for day in archive.glob("flow=*/sent_date=*") if day.rpartition("=")[2] < covered]
+
+
+def expire(spark: SparkSession, archive: FreshFolder, cut_off: date) -> None:
+    """Carry the days before a date forward and delete them, in an archive that this run has made.
+
+    The library deletes nothing else. For a standing archive, call ``carry_forward`` and give the
+    folders that it names to your storage's own tools.
+    """
+    for day in carry_forward(spark, archive, cut_off):
+        archive.remove(day)
+
+
+def rebuild_stores(spark: SparkSession, archive: Folder) -> DataFrame:
+    """Both all-time stores, from the carried totals and the messages that are still archived."""
+    carried = Warehouse(spark, archive.resolve("_carried"))
+    cut_off = carried.notes().get("cut_off", str(date.min))
+    recent = read_archive(spark, archive.root).where(F.col("sent_date") >= cut_off)
+    late = _not_carried(spark, archive, cut_off, carried.read(CARRIED_OFFSETS))
+    kept = _store_entries(recent.union(late))
+    sides = {"carried_amount": carried.read(CARRIED), "kept_amount": kept}
+    entries = union_all(rows.withColumn(name, F.col("amount")) for name, rows in sides.items())
+    amounts = (F.max(name).alias(name) for name in sides)
+    return entries.groupBy(*_ENTRY).agg(*amounts, exact_sum("amount").alias("total"))
+
+
 @job
-def topics_archive_by_day(spark: SparkSession, tables: str) -> DataFrame:
+def topics_archive_by_day(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Archive both input topics by day, and give the archive's manifest."""
-    playback = Playback(spark, tables, PAYMENTS.messages_table, SALES.messages_table)
+    playback = Playback(spark, tables, PAYMENTS.messages_table, SALES.messages_table, output=output)
     return manifest(read_archive(spark, playback.play(start_archive).run.output))
+
+
+@job
+def topics_archive_expire(
+    spark: SparkSession,
+    tables: str,
+    output: str | None = None,
+    cut_offs: tuple[date, ...] = (date(2024, 3, 4), date(2024, 3, 18)),
+) -> DataFrame:
+    """Archive both input topics, expire the old days in turn, and still rebuild both stores.
+
+    The archive is a new folder within ``output``.
+    """
+    archive = FreshFolder(spark, output or shared_folder(spark), "archive")
+    messages = _dated(*(read_messages(spark, tables, flow) for flow in FLOWS))
+    messages.write.partitionBy(*_FOLDERS).parquet(archive.root)
+    for cut_off in cut_offs:
+        expire(spark, archive, cut_off)
+    return rebuild_stores(spark, archive)
+
+
+def _dated(payments: DataFrame, sales: DataFrame) -> DataFrame:
+    """Rebalancing gathers a date's late messages into few files, and splits a busy date."""
+    messages = with_flow(payments, PAYMENTS).unionByName(with_flow(sales, SALES))
+    return messages.withColumn("sent_date", date_of("sent_at")).hint("rebalance", *_FOLDERS)
+
+
+def _not_carried(
+    spark: SparkSession, archive: Folder, cut_off: str, carried: DataFrame
+) -> DataFrame:
+    old = read_archive(spark, archive.root).where(F.col("sent_date") < cut_off)
+    return offsets.not_yet_applied(old, carried, LoopState(spark, "expiry"), "flow")
+
+
+def _store_entries(archived: DataFrame) -> DataFrame:
+    def of(flow: Flow) -> DataFrame:
+        totals = message_totals(archived.where(F.col("flow") == flow.name), flow)
+        return totals.select(F.lit(flow.store), "*").toDF(*_ENTRY, "amount")
+
+    return union_all(map(of, FLOWS))

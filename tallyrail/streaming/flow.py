@@ -1,6 +1,7 @@
 """A whole flow as one stream: consume, validate, adjust, route and keep the totals."""
 
-from collections.abc import Callable
+from contextlib import nullcontext
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,19 +9,23 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyrail.catalog import job
 from tallyrail.flows import PAYMENTS, SALES, Flow
+from tallyrail.functions.times import moment
+from tallyrail.operators.frames import cached
 from tallyrail.operators.journal import journal
-from tallyrail.operators.offsets import beyond
+from tallyrail.operators.offsets import not_yet_applied
 from tallyrail.operators.routing import stage_counters, triage_messages
-from tallyrail.outputs import FlowOutputs, consume
+from tallyrail.outputs import CONSUMED, MAY_REPEAT, FlowOutputs, Relay
+from tallyrail.plans.inputs import read_messages
+from tallyrail.plans.replay import replay
+from tallyrail.plans.strict import before_blockers, first_invalid
+from tallyrail.sources.scratch import LoopState
 from tallyrail.sources.tables import POSITION
 from tallyrail.sources.warehouse import Commit
 from tallyrail.streaming.playback import Playback
-from tallyrail.streaming.runner import Run, start_commits
+from tallyrail.streaming.runner import Run, UnfinishedBatch, start_commits
 
-Publish = Callable[[DataFrame, str], None]
 
-
-class InvalidMessageError(RuntimeError):
+class InvalidMessageError(UnfinishedBatch):
     """A flow that may not skip invalid messages has met one."""
 
 
@@ -29,56 +34,90 @@ def start_flow(
     run: Run,
     flow: Flow,
     *,
-    relay: Publish | None = None,
+    relay: Relay | None = None,
     stop_on_invalid: bool = False,
     count_stages: bool = False,
 ) -> StreamingQuery:
     """Run a flow on a stream of messages. ``FlowOutputs`` reads what it writes.
 
-    One query feeds every output, so a message is read and parsed once, and only partial sums are
-    shuffled. Messages that a batch run has already put into the same outputs are passed over.
+    One query feeds every output, so a message is parsed once, and only partial sums are shuffled.
+    Exactly those messages that a batch run has already put into the same outputs are passed over.
 
-    ``relay`` also sends the output topics elsewhere, such as to a broker. It does so before the
-    commit: after a crash it may repeat messages, but it never loses any. ``stop_on_invalid`` fails
-    the query, with nothing of the batch delivered, where it would otherwise quarantine a message.
-    ``count_stages`` adds each batch's stage counts to the query's progress, as ``stages``.
+    With ``stop_on_invalid`` nothing is quarantined: each partition is delivered up to its first
+    invalid message, and then the query fails. It fails there again on every restart, until it is
+    started without the option. ``count_stages`` adds each batch's stage counts to the query's
+    progress, as ``stages``. For ``relay``, see ``FlowOutputs``.
     """
-
-    def write(commit: Commit, entries: DataFrame) -> None:
-        written = consume(commit, entries, flow)
-        if stop_on_invalid:
-            _refuse(written.where(F.col("topic") == flow.quarantine_topic))
-        if relay:
-            for topic in flow.output_topics:
-                relay(written.where(F.col("topic") == topic), topic)
-
-    handover = FlowOutputs(messages.sparkSession, run.output, flow).take_over()
-    triaged = triage_messages(beyond(messages, handover), flow)
+    outputs = FlowOutputs(messages.sparkSession, run.output, flow, relay)
+    scratch = LoopState(messages.sparkSession, flow.name)
+
+    def write(commit: Commit, batch: DataFrame) -> None:
+        # Counted batches come parsed, and would be counted anew each time that they are read.
+        is_reread = count_stages and (stop_on_invalid or commit.notes.get(MAY_REPEAT))
+        with cached(batch) if is_reread else nullcontext():
+            if commit.notes.get(MAY_REPEAT):
+                batch = not_yet_applied(batch, commit.read(CONSUMED), scratch)
+            triaged = batch if count_stages else triage_messages(batch, flow)
+            if stop_on_invalid:
+                write_strictly(commit, triaged)
+            else:
+                outputs.consume(commit, journal(triaged, flow))
+
+    def write_strictly(commit: Commit, triaged: DataFrame) -> None:
+        with cached(triaged):
+            blockers = scratch.save("blockers", first_invalid(triaged))
+            outputs.consume(commit, journal(before_blockers(triaged, blockers), flow))
+        if first := blockers.orderBy("partition_id").first():
+            commit.notes[MAY_REPEAT] = True
+            place = f"offset {first.stop_offset} of partition {first.partition_id}"
+            raise InvalidMessageError(f"{first.reason} at {place}")
+
+    outputs.send_unsent()
     if count_stages:
-        triaged = triaged.observe("stages", *stage_counters(flow))
-    return start_commits(journal(triaged, flow), run, flow.name, write)
+        messages = triage_messages(messages, flow).observe("stages", *stage_counters(flow))
+    return start_commits(messages, run, flow.name, write)
 
 
 @job
-def payments_stream_job(spark: SparkSession, tables: str) -> DataFrame:
+def payments_stream_job(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Stream the payment topic through the payment flow, and read both rails topics back."""
-    return _streamed_topics(spark, tables, PAYMENTS)
+    return _streamed_topics(spark, tables, PAYMENTS, output)
 
 
 @job
-def sales_stream_job(spark: SparkSession, tables: str) -> DataFrame:
+def sales_stream_job(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Stream the sales topic through the sales flow, and read both store topics back."""
-    return _streamed_topics(spark, tables, SALES)
-
+    return _streamed_topics(spark, tables, SALES, output)
 
-def _refuse(invalid: DataFrame) -> None:
-    if first := invalid.select(*POSITION, "reason").orderBy(*POSITION).first():
-        partition, offset, reason = first
-        raise InvalidMessageError(f"{reason} at offset {offset} of partition {partition}")
 
-
-def _streamed_topics(spark: SparkSession, tables: str, flow: Flow) -> DataFrame:
-    playback = Playback(spark, tables, flow.messages_table)
+@job
+def payments_replay_then_stream(
+    spark: SparkSession,
+    tables: str,
+    output: str | None = None,
+    handover: datetime = datetime(2024, 3, 12),
+) -> DataFrame:
+    """Replay the payments sent before a time in batch, then let the stream take over.
+
+    The stream is offered all the messages and counts each once. Per account, the result has the
+    balance at the hand-over, the payments on the rails topics and the final balance.
+    """
+    playback = Playback(spark, tables, PAYMENTS.messages_table, output=output)
+    backlog = read_messages(spark, tables, PAYMENTS).where(F.col("sent_at") < moment(handover))
+    outputs = replay(backlog, FlowOutputs(spark, playback.run.output, PAYMENTS))
+    handed_over = outputs.totals().withColumnRenamed("balance", "handover_balance")
+    playback.play(lambda messages, run: start_flow(messages, run, PAYMENTS))
+
+    delivered = outputs.entries(*PAYMENTS.output_topics)
+    senders = delivered.groupBy(F.col("store_key").alias("account_id"))
+    counted = senders.agg(F.count("amount").alias("payments")).join(outputs.totals(), "account_id")
+    return counted.join(handed_over, "account_id", "left").select(
+        "account_id", "handover_balance", "payments", "balance"
+    )
+
+
+def _streamed_topics(spark: SparkSession, tables: str, flow: Flow, output: str | None) -> DataFrame:
+    playback = Playback(spark, tables, flow.messages_table, output=output)
     playback.play(lambda messages, run: start_flow(messages, run, flow))
     routed = FlowOutputs(spark, playback.run.output, flow).routed()
     return routed.selectExpr(*POSITION, "topic", "sent_at", "msg_key", "string(payload) as payload")

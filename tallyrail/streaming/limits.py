@@ -14,8 +14,9 @@ from tallyrail.operators.frames import union_all
 from tallyrail.operators.ordered import OrderedGroups, running_sum
 from tallyrail.operators.routing import accepted_payments, by_sender
 from tallyrail.operators.skew import narrow_to
+from tallyrail.sources.layout import Clustering, Table
 from tallyrail.sources.scratch import LoopState
-from tallyrail.sources.warehouse import Commit, Table
+from tallyrail.sources.warehouse import Commit
 from tallyrail.streaming.playback import Playback
 from tallyrail.streaming.runner import Run, start_commits
 
@@ -33,7 +34,10 @@ LIMIT_ALERTS = Table(
 )
 # An account's past in the form of one payment: its last seq, its balance and the alerts raised.
 ACCOUNTS = Table(
-    "accounts", "account_id string, seq bigint, gbp_amount bigint, alerts bigint", _sum_up
+    "accounts",
+    "account_id string, seq bigint, gbp_amount bigint, alerts bigint",
+    _sum_up,
+    clustering=Clustering.by_hash("account_id"),
 )
 
 
@@ -47,7 +51,7 @@ def start_limit_alerts(events: DataFrame, run: Run, limit: int = 1_000_000) -> S
 
     def alert(commit: Commit, batch: DataFrame) -> None:
         payments = scratch.save("batch", batch)
-        past = scratch.save("past", _past_of_senders(payments, commit.read(ACCOUNTS)))
+        past = scratch.save("past", _past_of_senders(payments, commit.read(ACCOUNTS, payments)))
         raised = commit.append(LIMIT_ALERTS, _first_crossings(union_all([payments, past]), limit))
         marks = raised.selectExpr("account_id", "1 as alerts")
         commit.upsert(ACCOUNTS, _sum_up(union_all([payments, marks])))
@@ -58,10 +62,12 @@ def start_limit_alerts(events: DataFrame, run: Run, limit: int = 1_000_000) -> S
 
 
 @job
-def balance_stream_limit_alerts(spark: SparkSession, tables: str) -> DataFrame:
+def balance_stream_limit_alerts(
+    spark: SparkSession, tables: str, output: str | None = None
+) -> DataFrame:
     """For each account, the payment with which its running balance first reached the limit."""
-    playback = Playback(spark, tables, PAYMENTS.events_table)
-    return playback.play(start_limit_alerts).read(LIMIT_ALERTS)
+    playback = Playback(spark, tables, PAYMENTS.events_table, output=output, in_order=True)
+    return playback.play(start_limit_alerts).result(LIMIT_ALERTS)
 
 
 def _past_of_senders(payments: DataFrame, accounts: DataFrame) -> DataFrame:

@@ -11,16 +11,18 @@ from tallyrail.catalog import job
 from tallyrail.flows import DROPPED, INVALID, PAYMENTS, SALES, Flow
 from tallyrail.functions.times import epoch_micros, hour_start, moment, utc_now
 from tallyrail.operators.frames import union_all, with_flow
+from tallyrail.operators.offsets import from_offsets, not_yet_applied
 from tallyrail.operators.routing import triage_messages
-from tallyrail.operators.skew import join_keyed
-from tallyrail.outputs import FlowOutputs
+from tallyrail.outputs import CONSUMED, FlowOutputs, positions_in
 from tallyrail.settings import ServiceSettings
 from tallyrail.sources.broker import BrokerTopics
-from tallyrail.sources.topics import FolderTopics
-from tallyrail.sources.warehouse import KeepLatest, Table, Warehouse
+from tallyrail.sources.layout import KeepLatest, Table
+from tallyrail.sources.scratch import LoopState
+from tallyrail.sources.tables import POSITION
+from tallyrail.sources.warehouse import Warehouse
 from tallyrail.streaming.playback import Playback
-from tallyrail.streaming.runner import Run, start_upserts
-from tallyrail.streaming.service import flow_outputs, played_service
+from tallyrail.streaming.runner import Run, start_upserts, wait_for
+from tallyrail.streaming.service import Topics, flow_outputs, played_service
 
 LAG_READINGS = Table(
     "lag_readings",
@@ -35,21 +37,38 @@ REJECT_RATES = Table(
 )
 
 
-def partition_lag(messages: DataFrame, outputs: FlowOutputs) -> DataFrame:
-    """Per partition of a topic, the messages beyond what a flow has committed.
+def partition_lag(topics: Topics, outputs: FlowOutputs) -> DataFrame:
+    """Per partition of its input topic, the messages that a flow has yet to commit.
 
     They are counted, since offsets have gaps. ``next_sent_at`` is the time of the first in line.
+    The topic is read from the committed positions on. Files, unlike a broker, may also bring lower
+    offsets or new partitions; their row counts show that, and every position is then looked at.
     """
-    positions = outputs.positions()
-    placed = join_keyed(messages, positions, ["partition_id"], "left", row_id=["msg_offset"])
-    waiting = F.expr("if(last_offset is null or msg_offset > last_offset, msg_offset, null)")
-    return placed.groupBy("partition_id").agg(
-        F.max("msg_offset").alias("end_offset"),
-        F.max("last_offset").alias("consumed_offset"),
-        F.coalesce(F.max("consumed"), F.lit(0)).alias("consumed"),
-        F.count(waiting).alias("lag_messages"),
-        F.min_by("sent_at", waiting).alias("next_sent_at"),
-    )
+    spark, topic = outputs.warehouse.spark, outputs.flow.inbound_topic
+    scratch, consumed = LoopState(spark, "lag"), outputs.warehouse.read(CONSUMED)
+    positions, done = scratch.save_counting("positions", positions_in(consumed), "sum(consumed)")
+    starts = positions.selectExpr("partition_id", "last_offset + 1")
+
+    def count(waiting: DataFrame) -> tuple[DataFrame, int | None]:
+        backlog = waiting.groupBy("partition_id").agg(
+            F.max("msg_offset").alias("end_offset"),
+            F.count("*").alias("lag_messages"),
+            F.min_by("sent_at", "msg_offset").alias("next_sent_at"),
+        )
+        return scratch.save_counting("backlog", backlog, "sum(lag_messages)")
+
+    if isinstance(topics, BrokerTopics):
+        recent = topics.read_from(spark, topic, dict(starts.collect()))
+        recent = scratch.save("recent", recent.select(*POSITION, "sent_at"))
+        backlog, _ = count(not_yet_applied(recent, consumed, scratch))
+    else:
+        messages = topics.read(spark, topic)
+        backlog, found = count(from_offsets(messages, starts))
+        if (done or 0) + (found or 0) != messages.count():
+            backlog, _ = count(not_yet_applied(messages, consumed, scratch))
+    joined = positions.join(backlog, "partition_id", "full").fillna(0, ["consumed", "lag_messages"])
+    ends = joined.withColumn("end_offset", F.greatest("end_offset", "last_offset"))
+    return ends.withColumnRenamed("last_offset", "consumed_offset")
 
 
 @dataclass(frozen=True)
@@ -58,7 +77,7 @@ class LagMonitor:
 
     spark: SparkSession
     settings: ServiceSettings
-    topics: FolderTopics | BrokerTopics
+    topics: Topics
     output: str
 
     def record(self, now: datetime | None = None) -> None:
@@ -90,9 +109,8 @@ class LagMonitor:
         return readings.withColumns(rates).withColumn("seconds_to_catch_up", remaining)
 
     def _measure(self, flow: Flow) -> DataFrame:
-        messages = self.topics.read(self.spark, flow.inbound_topic)
         outputs = flow_outputs(self.spark, self.settings, self.output, flow)
-        return with_flow(partition_lag(messages, outputs), flow)
+        return with_flow(partition_lag(self.topics, outputs), flow)
 
     def _readings(self) -> Warehouse:
         return Warehouse(self.spark, f"{self.output}/{self.settings.service_id}/monitor")
@@ -121,19 +139,24 @@ def start_reject_rates(
 
 
 @job
-def service_lag_monitor(spark: SparkSession, tables: str) -> DataFrame:
-    """Each partition's lag and catch-up rate, read before and after the flows clear a backlog."""
-    playback, service = played_service(spark, tables)
+def service_lag_monitor(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Each partition's lag and catch-up rate, read while the flows work and when they are done."""
+    playback, service = played_service(spark, tables, output)
     monitor = LagMonitor(spark, service.settings, service.topics, service.run.output)
     for _ in playback.deliveries():
-        monitor.record()
-        service.serve()
+        queries = service.start()
+        try:
+            monitor.record()
+        finally:
+            wait_for(*queries)
     monitor.record()
     return monitor.report()
 
 
 @job
-def topics_stream_reject_rate(spark: SparkSession, tables: str) -> DataFrame:
+def topics_stream_reject_rate(
+    spark: SparkSession, tables: str, output: str | None = None
+) -> DataFrame:
     """The hourly share of invalid messages on both topics, with the unusual hours flagged."""
-    playback = Playback(spark, tables, PAYMENTS.messages_table, SALES.messages_table)
-    return playback.play(start_reject_rates).read(REJECT_RATES)
+    playback = Playback(spark, tables, PAYMENTS.messages_table, SALES.messages_table, output=output)
+    return playback.play(start_reject_rates).result(REJECT_RATES)

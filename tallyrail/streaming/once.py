@@ -1,7 +1,5 @@
 """Streams that act on a row only once, however often and however late it is sent again."""
 
-from http import HTTPStatus
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,11 +9,12 @@ from tallyrail.flows import PAYMENTS
 from tallyrail.functions.text import has_text
 from tallyrail.operators.frames import cached
 from tallyrail.operators.routing import accepted_payments
-from tallyrail.operators.totals import look_up
+from tallyrail.operators.totals import answer_status, look_up
 from tallyrail.outputs import FlowOutputs
 from tallyrail.plans.inputs import read_payments
 from tallyrail.plans.totals import balances, save_store
-from tallyrail.sources.warehouse import AddUp, Commit, Table
+from tallyrail.sources.layout import AddUp, Table
+from tallyrail.sources.warehouse import Commit
 from tallyrail.streaming.playback import Playback
 from tallyrail.streaming.runner import Run, start_commits
 
@@ -62,25 +61,27 @@ def start_answering(requests: DataFrame, run: Run, store: FlowOutputs) -> Stream
     """
 
     def answer(commit: Commit, batch: DataFrame) -> None:
-        status = F.when(F.col("found"), HTTPStatus.OK.value).otherwise(HTTPStatus.NOT_FOUND.value)
         with cached(batch):
-            answers = look_up(batch, store.totals(), PAYMENTS)
-            commit.append(ANSWERS, answers.withColumn("status", status))
+            answers = look_up(batch, store.totals(batch), PAYMENTS)
+            commit.append(ANSWERS, answers.select("*", answer_status("balance")))
 
     return start_commits(first_sightings(requests), run, ANSWERS.name, answer, "update")
 
 
 @job
-def payments_stream_dedup(spark: SparkSession, tables: str) -> DataFrame:
+def payments_stream_dedup(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Balances from the payment stream with every resent payment counted once."""
-    playback = Playback(spark, tables, PAYMENTS.events_table)
-    return playback.play(start_deduplicated_balances).read(DEDUPLICATED_BALANCES)
+    playback = Playback(spark, tables, PAYMENTS.events_table, output=output)
+    return playback.play(start_deduplicated_balances).result(DEDUPLICATED_BALANCES)
 
 
 @job
-def balance_stream_requests(spark: SparkSession, tables: str) -> DataFrame:
+def balance_stream_requests(
+    spark: SparkSession, tables: str, output: str | None = None
+) -> DataFrame:
     """Serve the stream of balance requests from stored balances, answering each request once."""
-    totals = balances(read_payments(spark, tables))
-    store = save_store(totals, FlowOutputs.fresh(spark, PAYMENTS))
-    playback = Playback(spark, tables, PAYMENTS.requests_table)
-    return playback.play(lambda requests, run: start_answering(requests, run, store)).read(ANSWERS)
+    playback = Playback(spark, tables, PAYMENTS.requests_table, output=output)
+    store = FlowOutputs(spark, f"{playback.run.output}/store", PAYMENTS)
+    save_store(balances(read_payments(spark, tables)), store)
+    playback.play(lambda requests, run: start_answering(requests, run, store))
+    return playback.result(ANSWERS)

@@ -2,7 +2,7 @@
 
 Either payment of a pair may arrive weeks late, so none can be forgotten. A stream-stream join would
 hold them all in executor state and could not split a hot account. They are kept in Parquet instead,
-and only the time range that a batch touches is read back.
+in a folder per day, and only the hours that a batch touches are read back.
 """
 
 from datetime import timedelta
@@ -13,17 +13,20 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyrail.catalog import job
 from tallyrail.flows import PAYMENTS
-from tallyrail.functions.times import epoch_micros, micros, period_number
+from tallyrail.functions.times import epoch_micros, hour_number, hours_around, micros, period_number
 from tallyrail.operators.routing import accepted_payments
 from tallyrail.operators.skew import KeyedRows, join_crowded, join_keyed, narrow_to
+from tallyrail.sources.layout import BY_DAY, Table
 from tallyrail.sources.scratch import LoopState
-from tallyrail.sources.warehouse import Commit, Table
+from tallyrail.sources.warehouse import Commit, Warehouse
 from tallyrail.streaming.playback import Playback
 from tallyrail.streaming.runner import Run, start_commits
 
 SEEN_PAYMENTS = Table(
     "seen_payments",
-    "seq bigint, instant bigint, from_account string, to_account string, gbp_amount bigint",
+    "seq bigint, instant bigint, from_account string, to_account string, gbp_amount bigint, "
+    "hour bigint",
+    clustering=BY_DAY,
 )
 PASS_THROUGHS = Table(
     "pass_throughs",
@@ -39,15 +42,11 @@ def start_pass_throughs(
 ) -> StreamingQuery:
     """Append each pair once, in the batch that brings the second of its payments."""
     scratch = LoopState(events.sparkSession, "pass-through")
-    reach = micros(within)
+    committed, reach = Warehouse(events.sparkSession, run.output), micros(within)
 
     def match(commit: Commit, batch: DataFrame) -> None:
-        seen = commit.read(SEEN_PAYMENTS)
         new = commit.append(SEEN_PAYMENTS, batch)
-        earliest, latest = new.agg(F.min("instant"), F.max("instant")).first()
-        if earliest is None:
-            return
-        near = seen.where(F.col("instant").between(earliest - reach, latest + reach))
+        near = committed.read(SEEN_PAYMENTS, new.select(hours_around(F.col("instant"), within)))
         new_sides, old_sides = _sides(new, within, True), _sides(near, within, False)
         sides = new_sides.unionByName(narrow_to(old_sides, new_sides, "meeting"))
         meetings = scratch.save("meetings", _promising_meetings(sides))
@@ -56,15 +55,18 @@ def start_pass_throughs(
 
     payments = accepted_payments(events).where("gbp_amount > 0")
     timed = payments.withColumn("instant", epoch_micros("event_time"))
-    timed = timed.select("seq", "instant", "from_account", "to_account", "gbp_amount")
+    hour = hour_number(F.col("instant"))
+    timed = timed.select("seq", "instant", "from_account", "to_account", "gbp_amount", hour)
     return start_commits(timed, run, PASS_THROUGHS.name, match)
 
 
 @job
-def payments_stream_pass_through(spark: SparkSession, tables: str) -> DataFrame:
+def payments_stream_pass_through(
+    spark: SparkSession, tables: str, output: str | None = None
+) -> DataFrame:
     """The cases in which an account sent on, within an hour, the very sum that it received."""
-    playback = Playback(spark, tables, PAYMENTS.events_table)
-    return playback.play(start_pass_throughs).read(PASS_THROUGHS)
+    playback = Playback(spark, tables, PAYMENTS.events_table, output=output)
+    return playback.play(start_pass_throughs).result(PASS_THROUGHS)
 
 
 def _sides(payments: DataFrame, within: timedelta, is_new: bool) -> DataFrame:

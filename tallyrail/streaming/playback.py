@@ -1,28 +1,36 @@
 """Playing recorded tables through a streaming job, with a restart between instalments.
 
-The rows reach the job unchanged and in their arrival order. Playback is how a stream is run over
-history, and how one sees before a deployment that it picks up where it stopped.
+The rows reach the job unchanged. Playback is how a stream is run over history, and how one sees
+before a deployment that it picks up where it stopped.
 """
 
+import re
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import replace
+from os.path import commonprefix
+from posixpath import basename
 from typing import Self
+from urllib.parse import unquote
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyrail.flows import FLOWS
-from tallyrail.operators.offsets import instalments
+from tallyrail.operators.offsets import instalment_number
+from tallyrail.sources.files import Folder
+from tallyrail.sources.layout import Table
 from tallyrail.sources.scratch import new_folder
 from tallyrail.sources.tables import ARRIVAL_ORDER, SCHEMAS, read_table
-from tallyrail.sources.topics import FolderTopics, stream_folder
-from tallyrail.sources.warehouse import Table, Warehouse
+from tallyrail.sources.topics import BATCH_BYTES, stream_folder
+from tallyrail.sources.warehouse import Warehouse
 from tallyrail.streaming.runner import Run, wait_for
 
 Start = Callable[..., StreamingQuery | Sequence[StreamingQuery]]
 
-_TOPIC_OF_TABLE = {flow.messages_table: flow.inbound_topic for flow in FLOWS}
+INSTALMENTS = 2
+
+_TABLE_OF_TOPIC = {flow.inbound_topic: flow.messages_table for flow in FLOWS}
 
 
 class PlannedCrash(RuntimeError):
@@ -30,31 +38,45 @@ class PlannedCrash(RuntimeError):
 
 
 class Playback:
-    """Some recorded tables, the inboxes to which they are delivered, and a fresh run."""
-
-    def __init__(self, spark: SparkSession, tables: str, *names: str, parts: int = 2):
-        root = new_folder(spark, "playback")
+    """Some recorded tables and a run that writes to ``output``, which must be a new folder.
+
+    A table of several files is streamed where it lies, and each instalment lets the stream see
+    more of its files. A single file cannot be cut that way, nor can a table whose rows must come
+    ``in_order``. Those are copied once, in ranges of their arrival order.
+
+    Like ``FolderTopics``, a playback can ``read`` and ``stream`` the topics that it holds.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        tables: str,
+        *names: str,
+        output: str | None = None,
+        in_order: bool = False,
+    ):
+        output = output or new_folder(spark, "playback")
+        if Folder(spark, output).glob("*"):
+            raise FileExistsError(f"a playback starts afresh, but {output} is not empty")
         self.spark = spark
-        self.topics = FolderTopics(f"{root}/input")
-        self.run = Run(f"{root}/output", f"{root}/progress")
-        self._instalments = {
-            name: instalments(read_table(spark, tables, name), ARRIVAL_ORDER[name], parts)
-            for name in names
-        }
+        self.run = Run(output, f"{output}/_progress")
+        self._feeds = {name: _Feed(spark, tables, name, in_order) for name in names}
 
     def deliveries(self) -> Iterator[None]:
-        """Each step puts the next instalment of every table into its inbox."""
-        for delivery in zip(*self._instalments.values()):
-            for name, rows in zip(self._instalments, delivery):
-                rows.write.mode("append").parquet(self._inbox(name))
+        """Each step makes the next instalment of every table visible."""
+        for number in range(INSTALMENTS):
+            for feed in self._feeds.values():
+                feed.deliver(number)
             yield
 
-    def streams(self) -> list[DataFrame]:
-        """The inboxes as streams. An instalment is one batch, which keeps the arrival order."""
-        return [
-            stream_folder(self.spark, self._inbox(name), SCHEMAS[name], batch_bytes=None)
-            for name in self._instalments
-        ]
+    def read(self, spark: SparkSession, topic: str) -> DataFrame:
+        """The messages of a topic that have been delivered so far."""
+        feed = self._feeds[_TABLE_OF_TOPIC[topic]]
+        return spark.read.schema(feed.schema).options(**feed.options).parquet(feed.folder)
+
+    def stream(self, spark: SparkSession, topic: str) -> DataFrame:
+        """The same as a stream."""
+        return self._feeds[_TABLE_OF_TOPIC[topic]].stream(spark)
 
     def play(self, start: Start, crash_first: bool = False) -> Self:
         """After each delivery, call ``start(*streams, run)`` and let it work until it stops.
@@ -74,16 +96,49 @@ class Playback:
             self._work_off(start, self.run)
         return self
 
-    def read(self, table: Table) -> DataFrame:
+    def result(self, table: Table) -> DataFrame:
         """A table that the job has written."""
         return Warehouse(self.spark, self.run.output).read(table)
 
     def _work_off(self, start: Start, run: Run) -> None:
-        started = start(*self.streams(), run)
+        started = start(*(feed.stream(self.spark) for feed in self._feeds.values()), run)
         wait_for(*(started if isinstance(started, Sequence) else [started]))
 
-    def _inbox(self, name: str) -> str:
-        return self.topics.folder(_TOPIC_OF_TABLE.get(name, name))
+
+class _Feed:
+    """The folder from which one table is streamed, and the reader's options for what is due."""
+
+    def __init__(self, spark: SparkSession, tables: str, name: str, in_order: bool):
+        rows = read_table(spark, tables, name)
+        self.schema, self.options = SCHEMAS[name], {"recursiveFileLookup": "true"}
+        self._files = sorted({unquote(basename(path)) for path in rows.inputFiles()})
+        self._batch_bytes = None if in_order else BATCH_BYTES
+        self._copy, self.folder = None, f"{tables}/{name}.parquet"
+        if in_order or len(self._files) < INSTALMENTS:
+            self._copy = Folder(spark, new_folder(spark, name))
+            self._copy.make("inbox")
+            self.folder = self._copy.resolve("inbox")
+            number = instalment_number(rows, ARRIVAL_ORDER[name], INSTALMENTS)
+            numbered = rows.withColumn("instalment", number).write.partitionBy("instalment")
+            numbered.parquet(self._copy.resolve("waiting"))
+
+    def deliver(self, number: int) -> None:
+        if self._copy:
+            self._copy.move(f"waiting/instalment={number}", f"inbox/{number}")
+        else:
+            due = len(self._files) * (number + 1) // INSTALMENTS
+            self.options = {"pathGlobFilter": _glob_for_first(due, self._files)}
+
+    def stream(self, spark: SparkSession) -> DataFrame:
+        return stream_folder(spark, self.folder, self.schema, self._batch_bytes, **self.options)
+
+
+def _glob_for_first(count: int, names: list[str]) -> str:
+    """A glob for the first of some sorted names. It lists beginnings, so it stays short."""
+    if count == len(names):
+        return "*"
+    beginnings = {name[: len(commonprefix([name, names[count]])) + 1] for name in names[:count]}
+    return "{" + ",".join(re.sub(r"\W", "?", beginning) for beginning in sorted(beginnings)) + "}*"
 
 
 def _crash(batch: int) -> None:

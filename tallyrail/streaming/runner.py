@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyrail.session import conf_defaults, parallelism
-from tallyrail.sources.warehouse import Commit, Table, Warehouse
+from tallyrail.sources.layout import Table
+from tallyrail.sources.warehouse import Commit, Warehouse
 
 # State that never expires has to be able to outgrow the heap, and is saved by its changes alone.
 # Counting its rows for the progress report would cost a read with every write.
@@ -27,6 +28,10 @@ class ProgressMismatchError(RuntimeError):
     """The output was written under other saved progress, so going on would count rows twice."""
 
 
+class UnfinishedBatch(RuntimeError):
+    """Stops a query but keeps what its batch has written so far. The batch comes again."""
+
+
 @dataclass(frozen=True)
 class Run:
     """Where a stream writes and saves its progress, and how it is paced.
@@ -79,9 +84,16 @@ def start_commits(
             # The rows are not needed, but the query's state only advances if they are computed.
             batch.write.save(format="noop", mode="append")
         else:
+            halt = None
             with warehouse.commit() as commit:
-                write(commit, batch)
-                commit.notes.update(query=query, batch=number)
+                commit.notes["query"] = query
+                try:
+                    write(commit, batch)
+                    commit.notes["batch"] = number
+                except UnfinishedBatch as unfinished:
+                    halt = unfinished
+            if halt:
+                raise halt
         if run.on_commit:
             run.on_commit(number)
 

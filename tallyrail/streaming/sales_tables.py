@@ -13,8 +13,9 @@ from tallyrail.operators.codec import decode
 from tallyrail.operators.frames import cached
 from tallyrail.operators.routing import accepted, route
 from tallyrail.operators.totals import keyed_amounts
+from tallyrail.sources.layout import AddUp, KeepLatest, Table
 from tallyrail.sources.tables import POSITION, read_table
-from tallyrail.sources.warehouse import AddUp, Commit, KeepLatest, Table, Warehouse
+from tallyrail.sources.warehouse import Commit, Warehouse
 from tallyrail.streaming.playback import Playback
 from tallyrail.streaming.runner import Run, start_commits, start_upserts
 
@@ -49,8 +50,9 @@ DB_SALES_WITHOUT_ID = Table("sales_without_id", _SALE_SCHEMA)
 def open_totals(opening: DataFrame, run: Run) -> None:
     """Start the totals table from handed-over totals. Once it exists, this does nothing."""
     warehouse = Warehouse(opening.sparkSession, run.output)
-    if not warehouse.folders(TOTALS):
+    if not warehouse.notes():
         with warehouse.commit() as commit:
+            commit.notes["opened"] = True
             commit.replace(
                 TOTALS, opening.selectExpr("*", "carried_amount as total", "0L as messages")
             )
@@ -101,29 +103,35 @@ def start_distinct_sales(events: DataFrame, run: Run) -> StreamingQuery:
 
 
 @job
-def sales_totals_stream_upsert(spark: SparkSession, tables: str) -> DataFrame:
+def sales_totals_stream_upsert(
+    spark: SparkSession, tables: str, output: str | None = None
+) -> DataFrame:
     """Stream sales into the handed-over totals, surviving a crash without counting any twice."""
-    playback = Playback(spark, tables, SALES.messages_table)
+    playback = Playback(spark, tables, SALES.messages_table, output=output)
     open_totals(read_table(spark, tables, "opening_totals"), playback.run)
-    return playback.play(start_totals_table, crash_first=True).read(TOTALS)
+    return playback.play(start_totals_table, crash_first=True).result(TOTALS)
 
 
 @job
-def sales_db_table_upsert(spark: SparkSession, tables: str) -> DataFrame:
+def sales_db_table_upsert(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The DB store's sales as a table in which resends and corrections replace older versions."""
-    playback = Playback(spark, tables, SALES.messages_table)
-    return playback.play(start_db_table).read(DB_SALES).drop(*POSITION)
+    playback = Playback(spark, tables, SALES.messages_table, output=output)
+    return playback.play(start_db_table).result(DB_SALES).drop(*POSITION)
 
 
 @job
-def sales_stream_hourly_totals(spark: SparkSession, tables: str) -> DataFrame:
+def sales_stream_hourly_totals(
+    spark: SparkSession, tables: str, output: str | None = None
+) -> DataFrame:
     """Hourly net totals per sales type, kept current from the sales topic."""
-    playback = Playback(spark, tables, SALES.messages_table)
-    return playback.play(start_hourly_totals).read(HOURLY_TOTALS)
+    playback = Playback(spark, tables, SALES.messages_table, output=output)
+    return playback.play(start_hourly_totals).result(HOURLY_TOTALS)
 
 
 @job
-def sales_stream_distinct_approx(spark: SparkSession, tables: str) -> DataFrame:
+def sales_stream_distinct_approx(
+    spark: SparkSession, tables: str, output: str | None = None
+) -> DataFrame:
     """Roughly how many distinct sales each store gets per day, without remembering their ids."""
-    playback = Playback(spark, tables, SALES.events_table)
-    return playback.play(start_distinct_sales).read(DISTINCT_SALES)
+    playback = Playback(spark, tables, SALES.events_table, output=output)
+    return playback.play(start_distinct_sales).result(DISTINCT_SALES)

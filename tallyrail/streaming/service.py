@@ -13,7 +13,7 @@ from tallyrail.flows import FLOWS, Flow
 from tallyrail.functions.money import sum_or_zero
 from tallyrail.operators.frames import union_all
 from tallyrail.operators.totals import topic_totals
-from tallyrail.outputs import FlowOutputs
+from tallyrail.outputs import FlowOutputs, Relay
 from tallyrail.settings import ServiceSettings
 from tallyrail.sources.broker import BrokerTopics
 from tallyrail.sources.topics import FolderTopics
@@ -21,6 +21,8 @@ from tallyrail.streaming.flow import start_flow
 from tallyrail.streaming.playback import Playback
 from tallyrail.streaming.runner import Run, wait_for
 
+Topics = FolderTopics | BrokerTopics | Playback
+
 
 @dataclass(frozen=True)
 class Service:
@@ -28,7 +30,7 @@ class Service:
 
     spark: SparkSession
     settings: ServiceSettings
-    topics: FolderTopics | BrokerTopics
+    topics: Topics
     run: Run
 
     def start(self) -> list[StreamingQuery]:
@@ -59,23 +61,23 @@ class Service:
 
 
 def flow_outputs(
-    spark: SparkSession, settings: ServiceSettings, output: str, flow: Flow
+    spark: SparkSession,
+    settings: ServiceSettings,
+    output: str,
+    flow: Flow,
+    relay: Relay | None = None,
 ) -> FlowOutputs:
     """The outputs of one of a service's flows under its output folder."""
-    return FlowOutputs(spark, f"{output}/{settings.service_id}/{flow.name}", flow)
+    return FlowOutputs(spark, f"{output}/{settings.service_id}/{flow.name}", flow, relay)
 
 
 def summarise(outputs: FlowOutputs) -> DataFrame:
     """The entries and their total in a flow's topics, quarantine and store."""
     flow = outputs.flow
-    names = [*flow.output_topics, flow.quarantine_topic]
-    topics = topic_totals(outputs.entries(*names), names).select(
-        F.col("topic").alias("output_name"),
-        F.col("messages").alias("entries"),
-        F.when(F.col("topic") != flow.quarantine_topic, F.col("total")).alias("total"),
-    )
+    topics = topic_totals(outputs.entries(*flow.output_topics), flow.output_topics)
+    quarantine = outputs.quarantine().agg(F.lit(flow.quarantine_topic), F.count("*"), F.lit(None))
     store = outputs.totals().agg(F.lit(flow.store), F.count("*"), sum_or_zero(flow.store_value))
-    return topics.union(store)
+    return topics.toDF("output_name", "entries", "total").union(quarantine).union(store)
 
 
 def describe(flow: Flow) -> str:
@@ -92,17 +94,21 @@ def describe(flow: Flow) -> str:
     return "\n".join([flow.name, *(f"  {stage:<8}{text}" for stage, text in stages)])
 
 
-def played_service(spark: SparkSession, tables: str) -> tuple[Playback, Service]:
-    """A service under the default topic names, and the playback that feeds its topics."""
-    playback = Playback(spark, tables, *(flow.messages_table for flow in FLOWS))
+def played_service(
+    spark: SparkSession, tables: str, output: str | None
+) -> tuple[Playback, Service]:
+    """A service under the default topic names, and the playback that holds its topics."""
+    playback = Playback(spark, tables, *(flow.messages_table for flow in FLOWS), output=output)
     settings = ServiceSettings.with_default_topics("playback")
-    return playback, Service(spark, settings, playback.topics, playback.run)
+    return playback, Service(spark, settings, playback, playback.run)
 
 
 @job
-def service_run_both_flows(spark: SparkSession, tables: str) -> DataFrame:
+def service_run_both_flows(
+    spark: SparkSession, tables: str, output: str | None = None
+) -> DataFrame:
     """Run both flows side by side, restart them, and summarise every output."""
-    playback, service = played_service(spark, tables)
+    playback, service = played_service(spark, tables, output)
     for _ in playback.deliveries():
         service.serve()
     return union_all(map(summarise, service.outputs()))

@@ -1,4 +1,4 @@
-"""All-time totals in Spark's own state store, for when the routed messages are not wanted.
+"""All-time totals from a stream, for when the routed messages are not wanted, and lookups in them.
 
 There is no watermark: a message counts however late it is, and no total ever expires.
 """
@@ -9,61 +9,46 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyrail.catalog import job
 from tallyrail.flows import DROPPED, INVALID, PAYMENTS, SALES, Flow
+from tallyrail.functions.money import exact_sum
 from tallyrail.functions.times import moment, utc_now
+from tallyrail.operators.frames import cached, union_all
 from tallyrail.operators.routing import triage_messages
-from tallyrail.operators.totals import message_totals, sum_by_key
-from tallyrail.outputs import store_table
-from tallyrail.sources.files import Folder
-from tallyrail.sources.tables import MESSAGE_SCHEMA, no_rows
-from tallyrail.sources.topics import stream_folder
-from tallyrail.sources.warehouse import Commit, Table
+from tallyrail.operators.totals import answer_status, message_totals
+from tallyrail.outputs import TOPICS, FlowOutputs, store_table
+from tallyrail.sources.layout import Table
+from tallyrail.sources.tables import read_table
+from tallyrail.sources.warehouse import Commit
 from tallyrail.streaming.playback import Playback
-from tallyrail.streaming.runner import Run, start, start_commits, wait_for
-
-_AMOUNTS, _QUARANTINE = "amounts", "quarantine"
-_SORTED_SCHEMA = (
-    f"store_key string, amount bigint, invalid struct<{MESSAGE_SCHEMA}, reason string>, "
-    "destination string"
-)
+from tallyrail.streaming.runner import Run, start_commits
 
 BALANCE_CHANGES = Table(
     "balance_changes", "change_id bigint, saved_at timestamp_ntz, account_id string, balance bigint"
 )
 
 
-def start_totals(messages: DataFrame, run: Run, flow: Flow) -> list[StreamingQuery]:
-    """Keep a flow's store as streaming state, and quarantine the invalid messages beside it.
+def start_totals(messages: DataFrame, run: Run, flow: Flow) -> StreamingQuery:
+    """Keep a flow's store and quarantine, which ``FlowOutputs`` reads, but not its output topics.
 
-    A stateful query has only one output, so there are two in a row. The first parses each message
-    once and writes either the whole of an invalid one or the key and amount of a routed one. The
-    second sums those two columns.
+    A batch is parsed once and reduced to its sums per key and its invalid messages. Nothing else
+    is shuffled or written.
     """
-    spark, sorting = messages.sparkSession, run.part(flow.name)
-    writer = _sorted_out(messages, flow).writeStream.format("parquet").partitionBy("destination")
-    sorter = start(spark, writer.option("path", sorting.output), sorting, flow.name)
-    if run.interval is None:
-        wait_for(sorter)
-
-    sorted_out = stream_folder(spark, sorting.output, _SORTED_SCHEMA)
-    amounts = sorted_out.where(F.col("destination") == _AMOUNTS)
-    totals = sum_by_key(amounts.withColumnRenamed("store_key", flow.store_key), flow)
-    writer = totals.writeStream.outputMode("update").format("noop")
-    return [sorter, start(spark, writer, run.part(flow.store), flow.store)]
-
-
-def read_totals(spark: SparkSession, run: Run, flow: Flow) -> DataFrame:
-    """The store of ``start_totals`` as of its last batch, over all state partitions."""
-    checkpoint = run.part(flow.store).progress
-    if not Folder(spark, checkpoint).glob("commits/[0-9]*"):
-        return no_rows(spark, store_table(flow).schema)
-    state = spark.read.load(checkpoint, format="statestore")
-    return state.select("key.*", "value.*").toDF(flow.store_key, flow.store_value)
+    key, value = flow.store_key, flow.store_value
+    invalid = F.when(F.col("verdict") == INVALID, F.struct(*messages.columns, "reason"))
+    triaged = triage_messages(messages, flow).where(F.col("verdict") != DROPPED)
+    entries = triaged.withColumns(flow.adjustments()).select(
+        F.col(flow.group_column).alias(key), flow.amount_column, invalid.alias("invalid")
+    )
 
+    def write(commit: Commit, batch: DataFrame) -> None:
+        sums = batch.groupBy(key, "invalid").agg(exact_sum(flow.amount_column).alias(value))
+        with cached(sums):
+            commit.upsert(
+                store_table(flow), sums.where("invalid is null").dropna(subset=[key, value])
+            )
+            quarantined = sums.where("invalid is not null").select("invalid.*")
+            commit.append(TOPICS, quarantined.withColumn("topic", F.lit(flow.quarantine_topic)))
 
-def read_quarantine(spark: SparkSession, run: Run, flow: Flow) -> DataFrame:
-    """The messages that ``start_totals`` has set aside, with their reasons."""
-    sorted_out = spark.read.schema(_SORTED_SCHEMA).parquet(run.part(flow.name).output)
-    return sorted_out.where(F.col("destination") == _QUARANTINE).select("invalid.*")
+    return start_commits(entries, run, flow.store, write)
 
 
 def start_change_feed(messages: DataFrame, run: Run) -> StreamingQuery:
@@ -80,38 +65,55 @@ def start_change_feed(messages: DataFrame, run: Run) -> StreamingQuery:
     return start_commits(balances, run, BALANCE_CHANGES.name, publish, "update")
 
 
+def look_up_account(store: FlowOutputs, account: str) -> DataFrame:
+    """One row of ``account_id``, ``status`` (200 or 404) and the last committed ``balance``."""
+    entry = store.entry_of(account).agg(F.max("balance").alias("balance"))
+    return entry.select(F.lit(account).alias("account_id"), answer_status("balance"), "balance")
+
+
 @job
-def payments_stream_balances(spark: SparkSession, tables: str) -> DataFrame:
+def payments_stream_balances(
+    spark: SparkSession, tables: str, output: str | None = None
+) -> DataFrame:
     """Keep each account's sum of sent pounds current from the payment topic, across a restart."""
-    return _streamed_totals(spark, tables, PAYMENTS)
+    return _streamed_store(spark, tables, PAYMENTS, output).totals()
 
 
 @job
-def sales_stream_totals(spark: SparkSession, tables: str) -> DataFrame:
+def sales_stream_totals(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Keep each sales type's net total current from the sales topic, across a restart."""
-    return _streamed_totals(spark, tables, SALES)
+    return _streamed_store(spark, tables, SALES, output).totals()
 
 
 @job
-def balance_stream_change_feed(spark: SparkSession, tables: str) -> DataFrame:
+def balance_point_lookup(
+    spark: SparkSession, tables: str, output: str | None = None, account: str = "no-such-account"
+) -> DataFrame:
+    """Stream the balances into a store, and look accounts up in it one by one.
+
+    The accounts are the five most and the five least requested ones, and ``account``.
+    """
+    store = _streamed_store(spark, tables, PAYMENTS, output)
+    requests = read_table(spark, tables, PAYMENTS.requests_table).where("account_id is not null")
+    demand = requests.groupBy("account_id").agg(F.count_distinct("request_id").alias("requests"))
+    most = demand.orderBy(F.desc("requests"), "account_id").limit(5)
+    least = demand.orderBy("requests", F.desc("account_id")).limit(5)
+    accounts = {account, *(row.account_id for row in most.union(least).collect())}
+    return union_all(look_up_account(store, account) for account in sorted(accounts))
+
+
+@job
+def balance_stream_change_feed(
+    spark: SparkSession, tables: str, output: str | None = None
+) -> DataFrame:
     """The balance changes published as the payment stream advances, one per account and batch."""
-    playback = Playback(spark, tables, PAYMENTS.messages_table)
-    return playback.play(start_change_feed).read(BALANCE_CHANGES)
-
-
-def _sorted_out(messages: DataFrame, flow: Flow) -> DataFrame:
-    is_invalid = F.col("verdict") == INVALID
-    entries = triage_messages(messages, flow).where(F.col("verdict") != DROPPED)
-    sorted_out = entries.withColumns(flow.adjustments()).select(
-        F.col(flow.group_column).alias("store_key"),
-        F.col(flow.amount_column).alias("amount"),
-        F.when(is_invalid, F.struct(*messages.columns, "reason")).alias("invalid"),
-        F.when(is_invalid, _QUARANTINE).otherwise(_AMOUNTS).alias("destination"),
-    )
-    return sorted_out.where("invalid is not null or store_key is not null and amount is not null")
+    playback = Playback(spark, tables, PAYMENTS.messages_table, output=output)
+    return playback.play(start_change_feed).result(BALANCE_CHANGES)
 
 
-def _streamed_totals(spark: SparkSession, tables: str, flow: Flow) -> DataFrame:
-    playback = Playback(spark, tables, flow.messages_table)
+def _streamed_store(
+    spark: SparkSession, tables: str, flow: Flow, output: str | None
+) -> FlowOutputs:
+    playback = Playback(spark, tables, flow.messages_table, output=output)
     playback.play(lambda messages, run: start_totals(messages, run, flow))
-    return read_totals(spark, playback.run, flow)
+    return FlowOutputs(spark, playback.run.output, flow)

@@ -82,7 +82,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         for n in range(80)
     ]
     huge = 2**53 + 1
-    return {
+    tables = {
         "payment_events": events(
             [a_payment() for _ in range(1200)]
             + [payment(huge, "big"), payment(huge, "big", currency="USD")]
@@ -99,3 +99,11 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
             {"sales_type": "carD", "carried_amount": 0},
         ],
     }
+    targets = [*tables["payment_messages"], *log([None], partition=5), *log([None], 7) * 60]
+    offers = [
+        {**log([random.choice([a_payment(), *BROKEN[:2]])])[0], "correction_id": n}
+        | {name: target[name] for name in ("partition_id", "msg_offset")}
+        | {"corrected_at": time()}
+        for n, target in enumerate(random.choices(targets, k=900))
+    ]
+    return {**tables, "payment_corrections": with_copies(offers)}

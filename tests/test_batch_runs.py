@@ -4,20 +4,25 @@ The payload "{cut" is deliberately corrupted for the tests.
 """
 
 import json
+from collections import Counter
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from tallyrail import PAYMENTS
+from tallyrail import PAYMENTS, SALES
 from tallyrail.operators.offsets import instalments
 from tallyrail.outputs import FlowOutputs, store_table
 from tallyrail.plans import balance_table, recovery, replay, strict
-from tallyrail.plans.messages import validate
+from tallyrail.plans.messages import payments_topic_append, validate
 from tallyrail.plans.search_export import DOCUMENTS, export_sales
+from tallyrail.sources.files import Folder
 from tallyrail.sources.warehouse import Warehouse
+from tests.awkward import awkward_tables
 from tests.support import (
     BAR,
+    FOO,
     LONG_MAX,
     START,
     XXX,
@@ -28,8 +33,10 @@ from tests.support import (
     log,
     messages_frame,
     payment,
+    run_sql,
     sale,
     to_json,
+    write_tables,
 )
 
 MIXED = [
@@ -68,6 +75,94 @@ def test_a_second_replay_replaces_the_outputs(spark, mixed, outputs, folder):
     assert Path(folder, "topics", "topic=rails-bar-topic").is_dir()
 
 
+@pytest.mark.parametrize(("flow", "event"), [(PAYMENTS, payment), (SALES, sale)])
+def test_folders_hold_each_row_once_after_a_crash_and_a_second_run(spark, folder, flow, event):
+    messages, outputs = messages_frame(
+        spark, log([event(1), event(2)])
+    ), FlowOutputs(spark, folder, flow)
+    replay.replay(messages, outputs)
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(Folder, "create_text", Mock(side_effect=OSError("power cut")))
+        replay.replay(messages, outputs)
+    for _ in range(2):
+        topic = spark.read.parquet(outputs.topic_folder(flow.output_topics[0]))
+        assert bag(topic, "msg_offset") == {(0,): 1, (1,): 1}
+        assert bag(spark.read.parquet(f"{folder}/{flow.store}"), flow.store_value) == {(3,): 1}
+        replay.replay(messages, outputs)
+
+
+def test_appended_payments_continue_their_partitions_without_gaps(spark, tmp_path, folder):
+    awkward = awkward_tables()
+    tables = write_tables(tmp_path / "tables", **awkward)
+    appended = payments_topic_append(spark, tables, folder)
+    published = run_sql(tables, "payments_publish").select("seq, sent_at, msg_key, payload")
+    assert bag(appended, *published.columns) == Counter(published.fetchall())
+
+    ends = dict(
+        sorted((row["partition_id"], row["msg_offset"]) for row in awkward["payment_messages"])
+    )
+    is_second = {row["seq"]: row["rails"] != FOO for row in awkward["payment_events"]}
+    homes = {}
+    for row in sorted(appended.collect(), key=lambda row: (is_second[row.seq], row.seq)):
+        ends[row.partition_id] += 1
+        assert row.msg_offset == ends[row.partition_id]
+        if row.msg_key is not None:
+            assert homes.setdefault(row.msg_key, row.partition_id) == row.partition_id
+    assert max(Counter(homes.values()).values()) < 2 * len(homes) / len(ends)
+    topic = spark.read.parquet(f"{folder}/{PAYMENTS.inbound_topic}")
+    assert topic.count() == len(awkward["payment_messages"]) + len(is_second)
+
+
+def test_the_first_usable_correction_releases_a_message_once(spark, outputs):
+    def offers(*rows):
+        listed = [
+            {**log([event], first=offset)[0], "correction_id": n} for n, offset, event in rows
+        ]
+        return frame(spark, "payment_corrections", listed)
+
+    messages = log([payment(1), "{cut", None, payment(rails=None), "", payment(currency="EUR")])
+    messages[1] |= {"msg_key": "kept", "sent_at": at(days=-1)}
+    replay.replay(messages_frame(spark, messages), outputs)
+    first = [(1, 1, "{cut"), (2, 2, payment(currency="EUR")), (3, 0, payment()), (4, 5, payment())]
+    second = [(5, 1, payment(25, currency="USD", rails=BAR)), (6, 1, payment(7))] * 2
+    third = [(7, 1, payment(9)), (8, 4, payment(3, None)), (9, 99, payment())]
+    for run in (first, second, second, third):
+        recovery.redrive_corrected(offers(*run), outputs)
+
+    outcomes = recovery.quarantine_outcomes(outputs).drop("partition_id", "msg_key")
+    assert as_dict(outcomes) == {
+        1: ("malformed", "delivered", 5, "rails-bar-topic", to_json(payment(20, rails=BAR)), 21),
+        2: ("no_event", "refused", None, None, None, None),
+        3: ("null_rails", "waiting", None, None, None, None),
+        4: ("malformed", "delivered", 8, "rails-foo-topic", to_json(payment(3, None)), None),
+    }
+    delivered = outputs.routed().where("msg_offset = 1")
+    assert bag(delivered, "msg_key", "sent_at", "size(headers)") == {("kept", at(days=-1), 1): 1}
+    assert bag(outputs.quarantine(), "msg_offset") == {(2,): 1, (3,): 1}
+    assert replay.reconcile(messages_frame(spark, messages), outputs).first().balanced
+
+
+def test_the_quarantine_redrive_agrees_with_routing_the_corrections(spark, tmp_path, no_broadcast):
+    awkward = awkward_tables()
+    tables = write_tables(tmp_path / "tables", **awkward)
+    offers = {row["correction_id"]: row for row in awkward["payment_corrections"]}
+    as_log = [{**row, "partition_id": 0, "msg_offset": n} for n, row in offers.items()]
+    routed = run_sql(
+        write_tables(tmp_path / "offers", payment_messages=as_log), "payments_stream_job"
+    )
+
+    invalid = run_sql(tables, "payments_rejects").filter("verdict = 'invalid'")
+    expected = {row[:2]: ("waiting", None, None, None) for row in invalid.fetchall()}
+    usable = {row[1]: ("delivered", row[1], row[2], row[5]) for row in routed.fetchall()}
+    for n, offer in sorted(offers.items()):
+        position = offer["partition_id"], offer["msg_offset"]
+        if position in expected and expected[position][0] != "delivered":
+            expected[position] = usable.get(n, ("refused", None, None, None))
+    found = recovery.payments_quarantine_redrive(spark, tables).collect()
+    assert Counter((row[:2], row[4:8]) for row in found) == Counter(expected.items())
+    assert {row.outcome for row in found} == {"delivered", "refused", "waiting"}
+
+
 def test_rejects_keep_their_bytes_and_headers(mixed, folder):
     invalid = validate(mixed, PAYMENTS, folder).where("verdict = 'invalid'")
     assert invalid.select(*mixed.columns).collect() == mixed.where("msg_offset = 7").collect()
@@ -117,7 +212,7 @@ def test_a_strict_run_stops_until_its_blocker_is_mended(spark, outputs):
 
     assert not run(payment(rails=None), [payment(100)])
     assert not run(payment(rails=None), [payment(100), payment(200)])
-    assert outputs.warehouse.notes() == {"complete": False}
+    assert outputs.warehouse.notes()["complete"] is False
     assert as_dict(strict.strict_report(outputs)) == {
         0: (2, "null_rails", 2, 1, 1),
         1: (None, None, 2, 2, 300),
@@ -167,8 +262,7 @@ def test_exporting_a_date_again_replaces_only_that_date(spark, folder):
         at(hours=2, microseconds=1): LONG_MAX,
         at(days=1): 2,
     }
-    first_day, _ = sorted(warehouse.folders(DOCUMENTS))
-    (file,) = Path(first_day.removeprefix("file:")).glob("*.json")
+    file, _ = sorted(Path(folder, "documents").rglob("*.json"))
     assert json.loads(file.read_text()) == {
         "partition_id": 0,
         "msg_offset": 0,
@@ -177,6 +271,8 @@ def test_exporting_a_date_again_replaces_only_that_date(spark, folder):
         "sales_type": "CASH",
         "net_amount": LONG_MAX,
     }
+    export_sales(messages_frame(spark, []), warehouse, only=START.date())
+    assert bag(spark.read.json(f"{folder}/documents"), "net_amount") == {(2,): 1}
 
 
 @pytest.mark.parametrize("offsets", [[], [3], [-LONG_MAX - 1, 0, 0, 5, LONG_MAX, LONG_MAX]])

@@ -186,3 +186,26 @@ def test_a_sender_without_history_gets_a_finite_score(spark, folder):
 )
 def test_without_events_there_are_no_rows(spark, tmp_path, job):
     assert job(spark, write_tables(tmp_path)).isEmpty()
+
+
+def test_segments_go_on_until_they_have_settled(spark, monkeypatch):
+    monkeypatch.setattr(segments, "FIRST_ITERATIONS", 1)
+    events = [payment(int(1.2**n), f"sender{n}") for n in range(100)]
+    centres = segments.train(segments.sender_features(accepted(spark, events))).stages[-1]
+    assert 1 <= centres.summary.numIter < centres.getMaxIter()
+
+
+def test_new_rows_are_scored_from_the_models_that_jobs_have_saved(spark, tmp_path):
+    history = [payment(10**n, f"sender{n}", rails=BAR) for n in range(5)] * 3
+    events = numbered([*history, payment(1, None, event_time=at(days=30))])
+    tables = write_tables(tmp_path / "tables", payment_events=events)
+    known = as_dict(
+        segments.account_segments(spark, tables, f"{tmp_path}/a"), "account_id", "segment"
+    )
+    rails.payments_rails_prediction(spark, tables, f"{tmp_path}/b")
+
+    newcomer = segments.sender_features(accepted(spark, [payment(90, "new")] * 3))
+    assigned = segments.assign(newcomer, PipelineModel.load(f"{tmp_path}/a"))
+    assert assigned.first().segment == known["sender2"]
+    unrouted = payments_frame(spark, [payment(1, "sender0", rails=None)])
+    assert rails.predict(unrouted, Warehouse(spark, f"{tmp_path}/b")).first().predicted_rails == BAR

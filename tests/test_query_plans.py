@@ -1,15 +1,21 @@
 """The physical plans keep the properties on which the jobs' cost at scale depends."""
 
 import re
+from functools import partial
 
 import pytest
 
 from tallyrail.catalog import all_jobs
 from tallyrail.flows import PAYMENTS
+from tallyrail.operators import offsets
 from tallyrail.operators.totals import look_up
 from tallyrail.outputs import FlowOutputs, store_table
+from tallyrail.plans.inputs import read_messages
+from tallyrail.plans.totals import save_store
 from tallyrail.session import conf_defaults
-from tests.support import as_dict
+from tallyrail.sources.warehouse import Snapshot
+from tallyrail.streaming import activity, limits, once, pass_through
+from tests.support import START, Inbox, as_dict, at, numbered, payment
 
 
 @pytest.fixture
@@ -85,3 +91,72 @@ def test_a_few_requests_do_not_shuffle_a_large_store(spark, folder, capsys):
         assert as_dict(answers, "request_id", "balance") == {-1: None, 0: 0, 1: 2}
     text = capsys.readouterr().out
     assert text.index("partial_sum") < text.index("LeftSemi") < text.index("FileScan")
+
+
+def scanned(rows) -> tuple[set[str], str]:
+    """The buckets whose files a frame opens, and the filters that reach them."""
+    with conf_defaults(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "10000"}):
+        text = rows._jdf.queryExecution().executedPlan().toString()
+    buckets = set(re.findall(r"bucket=\d+", " ".join(rows.inputFiles())))
+    return buckets, " ".join(re.findall(r"PushedFilters: (.*), ReadSchema", text))
+
+
+@pytest.fixture
+def store(spark, folder):
+    accounts = spark.range(200).selectExpr("string(id) as account_id", "id as balance")
+    return save_store(accounts, FlowOutputs(spark, folder, PAYMENTS))
+
+
+@pytest.fixture
+def reads(monkeypatch):
+    """What each read of a stored table has opened."""
+    seen, read = [], Snapshot.read
+
+    def watched(*arguments):
+        rows = read(*arguments)
+        seen.append(scanned(rows))
+        return rows
+
+    monkeypatch.setattr(Snapshot, "read", watched)
+    return seen
+
+
+def test_one_lookup_opens_one_bucket(store):
+    buckets, pushed = scanned(store.entry_of("7"))
+    assert len(buckets) == 1 < len(scanned(store.totals())[0])
+    assert "EqualTo(account_id,7)" in pushed
+
+
+def test_a_batch_of_requests_opens_only_its_accounts(spark, tmp_path, run, store, reads):
+    request = {"request_id": 1, "requested_at": START, "account_id": "7"}
+    start = partial(once.start_answering, run=run, store=store)
+    Inbox(spark, tmp_path / "in", "balance_requests").feed(start, [request])
+    ((buckets, pushed),) = reads
+    assert len(buckets) == 1 and "EqualTo(account_id,7)" in pushed
+
+
+@pytest.mark.parametrize(
+    ("start", "expected"),
+    [
+        (limits.start_limit_alerts, "EqualTo(account_id,7)"),
+        (activity.start_burst_alerts, "In(hour"),
+        (pass_through.start_pass_throughs, "In(hour"),
+    ],
+)
+def test_a_small_batch_reads_a_small_part_of_the_past(spark, tmp_path, run, reads, start, expected):
+    days = [*range(20), 7]
+    events = numbered(payment(5, str(day), event_time=at(days=day, hours=12)) for day in days)
+    inbox = Inbox(spark, tmp_path / "in", "payment_events")
+    inbox.feed(partial(start, run=run), events[:-1], events[-1:])
+    buckets, pushed = reads[-1]
+    assert len(buckets) == 1 and expected in pushed
+
+
+@pytest.mark.parametrize("pushed_ranges", [1, 64])
+def test_start_offsets_reach_the_scan(spark, recorded, monkeypatch, pushed_ranges):
+    monkeypatch.setattr(offsets, "PUSHED_RANGES", pushed_ranges)
+    messages = read_messages(spark, recorded, PAYMENTS)
+    recent = offsets.from_offsets(messages, spark.sql("values (0L, 300L), (1L, 700L)"))
+    assert "GreaterThanOrEqual(msg_offset,300)" in scanned(recent)[1]
+    expected = messages.where("partition_id in (0, 1) and msg_offset >= 300 + 400 * partition_id")
+    assert recent.count() == expected.count() > 0

@@ -3,6 +3,7 @@
 The payload "{cut" is deliberately corrupted, and the broker address is made up for the tests.
 """
 
+import json
 import tomllib
 from collections import Counter
 from dataclasses import dataclass, field, replace
@@ -10,6 +11,7 @@ from pathlib import Path
 from threading import Event
 from time import sleep
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -121,7 +123,7 @@ def test_a_stop_request_lets_the_running_batch_finish(spark, tmp_path, topics, r
     assert Path(run.progress, SETTINGS.service_id, "payments", "commits", "0").exists()
 
 
-def test_serving_resumes_and_a_flow_can_be_switched_off(command, topics):
+def test_serving_resumes_and_a_flow_can_be_switched_off(command, topics, tmp_path):
     payments, sales = topics
     payments.add(log([payment(100), "{cut"]))
     sales.add(log([sale(1000, "CARD")]))
@@ -137,6 +139,7 @@ def test_serving_resumes_and_a_flow_can_be_switched_off(command, topics):
     assert command("lookup payments A --settings --output") == (0, "114\n")
     assert command("reconcile payments --settings --input --output")[0] == 0
     assert "payments-quarantine" in command("summary --settings --output")[1]
+    assert "|3       |114  |" in command(f"subscribe --settings --output --state={tmp_path}/own")[1]
     assert "lag_messages" in command("lag --settings --input --output")[1]
 
 
@@ -162,6 +165,33 @@ def test_batch_commands(command, tmp_path):
     assert "sales_totals" in command("jobs")[1]
 
 
+def test_a_later_publish_with_a_lower_seq_is_appended_and_served(command, tmp_path):
+    for seq, amount, then in [(100, 1, "replay payments"), (50, 10, "serve --progress --no-sales")]:
+        tables = write_tables(tmp_path / str(seq), payment_events=[payment(amount, seq=seq)])
+        assert command(
+            f"publish payments {tables}/payment_events.parquet --settings --input"
+        )[0] == 0
+        assert command(f"{then} --settings --input --output")[0] == 0
+    assert command("lookup payments A --settings --output") == (0, "11\n")
+    topic = pq.read_table(tmp_path / "in" / "payment-topic").sort_by("msg_offset")
+    assert (topic["msg_offset"].to_pylist(), topic["seq"].to_pylist()) == ([0, 1], [100, 50])
+
+
+def test_reports_show_every_partition(command, topics):
+    topics[0].add([log([None], partition)[0] for partition in range(1000, 1150)])
+    for line in ("strict payments", "lag"):
+        _, text = command(f"{line} --settings --input --output")
+        assert all(f"|{partition} " in text for partition in range(1000, 1150))
+
+
+def test_a_job_writes_where_it_is_told_and_its_store_can_be_asked(command, tmp_path):
+    tables = write_tables(tmp_path / "tables", payment_messages=log([payment(5)]))
+    output = tmp_path / "out" / SETTINGS.service_id / "payments"
+    assert command(f"run payments_stream_balances --tables {tables} --output={output}")[0] == 0
+    assert command("lookup payments A --settings --output") == (0, "5\n")
+    assert command(f"run sales_totals --tables {tables} --output")[0] == cli.BAD_SETTINGS
+
+
 def test_the_description_names_every_topic_and_store(command):
     _, text = command("describe --settings")
     for flow in FLOWS:
@@ -218,6 +248,17 @@ def test_lag_and_catch_up_rate(spark, tmp_path, topics, run):
     )
 
 
+def test_lag_counts_lower_offsets_and_new_partitions(spark, tmp_path, topics, run):
+    settings, source = SETTINGS.without("sales"), FolderTopics(str(tmp_path / "in"))
+    topics[0].add(log([payment()], first=100))
+    Service(spark, settings, source, run).serve()
+    topics[0].add(log([payment()] * 2, first=50) + log([payment()], partition=1))
+    monitor = LagMonitor(spark, settings, source, run.output)
+    monitor.record()
+    lags = as_dict(monitor.report(), "partition_id", "end_offset", "lag_messages")
+    assert lags == {0: (100, 2), 1: (0, 1)}
+
+
 @dataclass(frozen=True)
 class FakeBroker(BrokerTopics):
     """Serves records from files, and fails on each topic listed in ``outages`` once."""
@@ -240,16 +281,46 @@ class FakeBroker(BrokerTopics):
         self.sent.extend((options["topic"], *record) for record in records.collect())
 
 
-def test_the_relay_delivers_at_least_once_and_counts_exactly_once(spark, tmp_path, run):
-    events = [payment(1), payment(2, rails=BAR)]
+def broker_holding(spark, folder, events) -> FakeBroker:
     spark.sql(
         "select binary('k') as key, binary(text) as value, 'payment-topic' as topic,"
         " 3 as partition, bigint(n) as offset, timestamp '2024-03-10 02:30:00.001Z' as timestamp,"
         " array(named_struct('key', 'trace', 'value', x'00ff')) as headers"
         " from posexplode(:texts) as t (n, text)",
         {"texts": [to_json(event) for event in events]},
-    ).write.parquet(str(tmp_path / "records"))
-    broker = FakeBroker("broker.invalid:9092", records=str(tmp_path / "records"))
+    ).write.parquet(str(folder))
+    return FakeBroker("broker.invalid:9092", records=str(folder))
+
+
+@pytest.mark.parametrize("first", ["replay", "strict"])
+def test_every_payment_in_the_balance_reaches_the_broker(
+    spark, tmp_path, command, monkeypatch, first
+):
+    events = [payment(1), payment(10, currency="gbp"), payment(100, rails=XXX), payment(rails=None)]
+    broker = broker_holding(spark, tmp_path / "records", events)
+    monkeypatch.setattr(cli, "BrokerTopics", lambda *_: broker)
+    widened = tmp_path / "widened.toml"
+    widened.write_text(EXAMPLE.read_text().replace("[extra_rails]", f'extra_rails.{XXX} = "third"'))
+    offer = {**log([payment(1000)], partition=3, first=3)[0], "correction_id": 1}
+    offers = f"{write_tables(tmp_path / 'tables', payment_corrections=[offer])}/payment_corrections"
+
+    def sent_after(line):
+        command(line)
+        return [json.loads(value)["amount"] for _, _, value, _ in broker.sent]
+
+    serve = f"serve --settings={widened} --broker=b --output --progress --no-sales"
+    assert sent_after(f"{first} payments --settings --broker=b --output") == [1]
+    assert sent_after("redrive --settings --broker=b --output") == [1, 10]
+    assert sent_after(f"backfill-rails --settings={widened} --output") == [1, 10]
+    assert sent_after(serve) == [1, 10, 100]
+    command(f"correct {offers}.parquet --settings --broker=b --output")
+    assert sent_after(serve) == [1, 10, 100, 1000]
+    assert command("lookup payments A --settings --output") == (0, "1111\n")
+
+
+def test_the_relay_delivers_at_least_once_and_counts_exactly_once(spark, tmp_path, run):
+    events = [payment(1), payment(2, rails=BAR)]
+    broker = broker_holding(spark, tmp_path / "records", events)
     broker.outages.append("rails-bar-topic")
     service = Service(spark, SETTINGS.without("sales"), broker, run)
 

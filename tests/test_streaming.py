@@ -5,7 +5,9 @@ from collections import Counter
 from dataclasses import replace
 from datetime import timedelta
 from functools import partial
+from pathlib import Path
 from random import Random
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -14,6 +16,7 @@ from tallyrail import PAYMENTS
 from tallyrail.flows import SALES
 from tallyrail.outputs import FlowOutputs
 from tallyrail.plans.replay import replay
+from tallyrail.sources.files import Folder, FreshFolder
 from tallyrail.sources.warehouse import Warehouse
 from tallyrail.streaming import (
     activity,
@@ -24,8 +27,10 @@ from tallyrail.streaming import (
     pass_through,
     sales_tables,
     stores,
+    subscriber,
 )
 from tallyrail.streaming.flow import start_flow
+from tallyrail.streaming.playback import Playback
 from tallyrail.streaming.runner import wait_for
 from tests.awkward import awkward_tables
 from tests.support import (
@@ -165,12 +170,67 @@ def test_a_stream_takes_over_from_a_replay_without_counting_twice(spark, inbox,
     assert as_dict(outputs.totals()) == {"A": 11111}
 
 
-def test_a_flow_can_be_made_to_stop_on_an_invalid_message(spark, inbox, run):
-    messages, stream = log([payment(1), payment(10), None]), inbox("payment_messages")
-    start = partial(start_flow, run=run, flow=PAYMENTS, stop_on_invalid=True)
-    with pytest.raises(StreamingQueryException, match="no_event at offset 2 of partition 0"):
-        stream.feed(start, messages[:1], messages[1:])
-    assert as_dict(FlowOutputs(spark, run.output, PAYMENTS).totals()) == {"A": 1}
+def test_a_stream_takes_in_the_offsets_that_a_replay_left_out(spark, inbox, run):
+    outputs = FlowOutputs(spark, run.output, PAYMENTS)
+    high, low = log([payment(1)], first=100), log([payment(10)], first=50)
+    replay(messages_frame(spark, high), outputs)
+    inbox("payment_messages").feed(partial(start_flow, run=run, flow=PAYMENTS), high + low)
+    assert outputs.total_of("A") == 11
+
+
+@pytest.mark.parametrize("cuts", [[], [1], [1, 2]])
+def test_a_strict_flow_delivers_all_before_an_invalid_message(spark, inbox, run, cuts):
+    messages = log([payment(1), payment(10), None, payment(100)])
+    stream, outputs = inbox("payment_messages"), FlowOutputs(spark, run.output, PAYMENTS)
+    start = partial(start_flow, run=run, flow=PAYMENTS)
+    batches = [messages[first:end] for first, end in zip([0, *cuts], [*cuts, None])]
+    for attempt in (batches, [[]]):
+        with pytest.raises(StreamingQueryException, match="no_event at offset 2 of partition 0"):
+            stream.feed(partial(start, stop_on_invalid=True), *attempt)
+        assert outputs.total_of("A") == 11
+
+    wait_for(start(stream.stream))
+    assert (outputs.total_of("A"), outputs.quarantine().count()) == (111, 1)
+
+
+@pytest.mark.parametrize(("flow", "event"), [(PAYMENTS, payment), (SALES, sale)])
+def test_a_crash_before_the_commit_leaves_nothing_in_the_topics(spark, inbox, run, flow, event):
+    stream, start = inbox(flow.messages_table), partial(start_flow, run=run, flow=flow)
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="power cut"):
+        patch.setattr(Folder, "create_text", Mock(side_effect=OSError("power cut")))
+        stream.feed(start, log([event()]))
+    stream.feed(start, log([event()], first=1))
+    folder = FlowOutputs(spark, run.output, flow).topic_folder(flow.output_topics[0])
+    assert bag(spark.read.parquet(folder), "msg_offset") == {(0,): 1, (1,): 1}
+
+
+def test_a_subscriber_counts_each_message_once_across_restarts_and_replays(spark, inbox, run):
+    messages = log([payment(1), payment(None), payment(100, event_time=at(days=1)), payment(1000)])
+    outputs, own = FlowOutputs(spark, run.output, PAYMENTS), run.part("subscriber")
+
+    def catch_up():
+        wait_for(subscriber.start_subscriber({PAYMENTS: subscriber.subscribe(outputs)}, own))
+        return as_dict(subscriber.read_figures(spark, own, PAYMENTS.output_topics))
+
+    assert catch_up() == dict.fromkeys(PAYMENTS.output_topics, (0, 0, None))
+    inbox("payment_messages").feed(partial(start_flow, run=run, flow=PAYMENTS), messages[:2])
+    assert catch_up()["rails-foo-topic"] == (2, 1, START)
+    for known in (3, 4):
+        replay(messages_frame(spark, messages[:known]), outputs)
+    assert catch_up() == {"rails-foo-topic": (4, 1101, at(days=1)), "rails-bar-topic": (0, 0, None)}
+
+
+def test_a_table_of_several_files_is_played_where_it_lies(spark, tmp_path):
+    table = Inbox(spark, tmp_path / "payment_messages.parquet", "payment_messages")
+    files = {table.add(log([payment(10**n)], first=n)).as_uri() for n in range(5)}
+    playback, seen = Playback(spark, str(tmp_path), "payment_messages"), []
+    outputs = FlowOutputs(spark, playback.run.output, PAYMENTS)
+    for _ in playback.deliveries():
+        messages = playback.stream(spark, PAYMENTS.inbound_topic)
+        wait_for(stores.start_totals(messages, playback.run, PAYMENTS))
+        seen.append(str(outputs.total_of("A")).replace("0", ""))
+    assert seen == ["11", "11111"]
+    assert set(playback.read(spark, PAYMENTS.inbound_topic).inputFiles()) == files
 
 
 def test_a_flow_can_report_its_stage_counts(inbox, run):
@@ -190,27 +250,29 @@ def test_a_flood_of_copies_forms_only_its_true_pairs(inbox, run, read):
     assert bag(read(pass_through.PASS_THROUGHS), "in_seq") == {(1,): len(copies)}
 
 
-def test_totals_in_state_survive_a_restart(spark, inbox, run):
+def test_totals_survive_a_crash_and_a_restart(spark, inbox, run):
     messages = log([payment(5), CUT_OFF, payment(-5, event_time=at(days=-900)), payment(1, "")])
-    start = partial(stores.start_totals, run=run, flow=PAYMENTS)
-    inbox("payment_messages").feed(start, messages[:2], messages[2:])
-    assert as_dict(stores.read_totals(spark, run, PAYMENTS)) == {"A": 0, "": 1}
-    quarantine = stores.read_quarantine(spark, run, PAYMENTS)
-    assert as_dict(quarantine, "payload", "reason") == {CUT_OFF: "malformed"}
+    stream, start = inbox("payment_messages"), partial(stores.start_totals, flow=PAYMENTS)
+    crashing(start, stream, run, messages[:2])
+    stream.feed(partial(start, run=run), messages[2:])
+    outputs = FlowOutputs(spark, run.output, PAYMENTS)
+    assert as_dict(outputs.totals()) == {"A": 0, "": 1}
+    assert as_dict(outputs.quarantine(), "payload", "reason") == {CUT_OFF: "malformed"}
+    answers = [stores.look_up_account(outputs, account).first() for account in ("A", "", "Z")]
+    assert answers == [("A", 200, 0), ("", 200, 1), ("Z", 404, None)]
 
 
-def test_totals_in_state_can_be_read_while_they_run(spark, inbox, run):
+def test_totals_can_be_read_while_they_run(spark, inbox, run):
     stream, live = inbox("sale_messages"), replace(run, interval="100 milliseconds")
-    queries = stores.start_totals(stream.stream, live, SALES)
+    outputs = FlowOutputs(spark, run.output, SALES)
+    query = stores.start_totals(stream.stream, live, SALES)
     try:
-        assert stores.read_totals(spark, live, SALES).isEmpty()
+        assert outputs.totals().isEmpty()
         stream.add(log([sale(1000, "card"), sale(None, "CARD")]))
-        for query in queries:
-            query.processAllAvailable()
-        assert as_dict(stores.read_totals(spark, live, SALES)) == {"card": 997}
+        query.processAllAvailable()
+        assert as_dict(outputs.totals()) == {"card": 997}
     finally:
-        for query in queries:
-            query.stop()
+        query.stop()
 
 
 def test_the_change_feed_has_one_row_per_changed_account_and_batch(inbox, run, read):
@@ -291,3 +353,26 @@ def test_the_archive_keeps_messages_unchanged(spark, inbox, run):
     sent = messages_frame(spark, messages)
     stored = archive.read_archive(spark, run.output).select(*sent.columns).orderBy("msg_offset")
     assert stored.collect() == sent.collect()
+
+
+def test_expiry_survives_a_crash_and_takes_in_late_messages(spark, tmp_path, inbox, run):
+    folder = FreshFolder(spark, str(tmp_path), "archive")
+    payments, sales = inbox("payment_messages"), inbox("sale_messages")
+    start = partial(archive.start_archive, sales=sales.stream, run=replace(run, output=folder.root))
+    days = [0, 1, 2, 0]
+    messages = log([payment(10**n, event_time=at(days=day)) for n, day in enumerate(days)])
+    cut_off = at(days=2).date()
+
+    def amounts():
+        return archive.rebuild_stores(spark, folder).first()[2:]
+
+    payments.feed(start, messages[:3])
+    assert len(archive.carry_forward(spark, folder, cut_off)) == 2
+    assert amounts() == (11, 100, 111)
+    archive.expire(spark, folder, cut_off)
+    payments.feed(start, messages[3:])
+    assert amounts() == (11, 1100, 1111)
+    archive.expire(spark, folder, START.date())
+    assert amounts() == (1011, 100, 1111)
+    kept = Path(folder.root.removeprefix("file:")).glob("flow=*/*")
+    assert [day.name for day in kept] == [f"sent_date={cut_off}"]

@@ -6,8 +6,10 @@ from unittest.mock import Mock
 import pytest
 
 from tallyrail.sources import warehouse as storage
+from tallyrail.sources.files import Folder
+from tallyrail.sources.layout import AddUp, Clustering, KeepLatest, Table
 from tallyrail.sources.scratch import LoopState, materialize, shared_folder
-from tallyrail.sources.warehouse import AddUp, ConcurrentWriteError, KeepLatest, Table, Warehouse
+from tallyrail.sources.warehouse import ConcurrentWriteError, Warehouse
 from tests.support import LONG_MAX, as_dict
 
 SCHEMA = "k string, v bigint"
@@ -15,6 +17,7 @@ PLAIN = Table("plain", SCHEMA)
 SUMS = Table("sums", SCHEMA, AddUp(["k"]))
 LATEST = Table("latest", SCHEMA, KeepLatest(["k"]))
 BY_KEY = Table("by_key", SCHEMA, partition_by="k")
+CLUSTERED = Table("clustered", SCHEMA, AddUp(["k"]), clustering=Clustering.by_hash("k"))
 
 
 @pytest.fixture
@@ -31,6 +34,11 @@ def rows(spark):
     return build
 
 
+def plainly(warehouse, path):
+    """What a tool that knows nothing of commits finds in a folder."""
+    return as_dict(warehouse.spark.read.parquet(warehouse.folder.resolve(path)), "k", "v")
+
+
 def test_an_unwritten_table_is_empty(warehouse):
     assert warehouse.read(SUMS).dtypes == [("k", "string"), ("v", "bigint")]
     assert warehouse.read(SUMS).isEmpty()
@@ -49,16 +57,39 @@ def test_a_failed_commit_changes_nothing(warehouse, rows):
     assert as_dict(warehouse.read(PLAIN)) == {"a": 1}
     assert as_dict(warehouse.read(BY_KEY)) == {"a": 3}
     assert warehouse.notes() == {}
-    assert len(warehouse.unused_folders()) == 2
+    assert (plainly(warehouse, "plain"), plainly(warehouse, "by_key")) == ({"a": 1}, {"a": 3})
 
 
-def test_a_reader_keeps_its_version_while_the_table_is_replaced(warehouse, rows):
-    with warehouse.commit() as commit:
-        commit.replace(PLAIN, rows(a=1))
-    before = warehouse.read(PLAIN)
-    with warehouse.commit() as commit:
-        commit.replace(PLAIN, rows(b=2))
-    assert (as_dict(before), as_dict(warehouse.read(PLAIN))) == ({"a": 1}, {"b": 2})
+def test_replaced_rows_leave_the_table_but_are_kept(warehouse, rows):
+    for values in ({"a": 1}, {"b": 2}):
+        with warehouse.commit() as commit:
+            commit.replace(PLAIN, rows(**values))
+            assert as_dict(commit.read(PLAIN)) == values
+    assert as_dict(warehouse.read(PLAIN)) == plainly(warehouse, "plain") == {"b": 2}
+    assert plainly(warehouse, "_retired/plain") == {"a": 1}
+
+
+@pytest.mark.parametrize("moves_done", range(4))
+def test_whoever_comes_next_finishes_an_interrupted_commit(spark, folder, rows, moves_done):
+    with Warehouse(spark, folder).commit() as commit:
+        commit.replace(BY_KEY, rows(a=1, b=1))
+    outcomes = iter([Folder.move] * moves_done + [Mock(side_effect=OSError("power cut"))])
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        with Warehouse(spark, folder).commit() as commit:
+            commit.replace(BY_KEY, rows(b=2, c=2))
+            patch.setattr(Folder, "move", lambda *arguments: next(outcomes)(*arguments))
+    warehouse = Warehouse(spark, folder)
+    assert as_dict(warehouse.read(BY_KEY)) == plainly(warehouse, "by_key") == {"b": 2, "c": 2}
+
+
+def test_commit_files_and_paths_per_read_do_not_grow(spark, folder, rows):
+    for n in range(20):
+        with Warehouse(spark, folder).commit() as commit:
+            commit.append(BY_KEY, rows(a=n, b=n))
+    early, late = (Path(folder, "_commits", f"{n}.json").stat().st_size for n in (10, 20))
+    table = Warehouse(spark, folder).read(BY_KEY)
+    assert (early, table.count()) == (late, 40)
+    assert "(1 paths)" in table._jdf.queryExecution().executedPlan().toString()
 
 
 def test_the_second_of_two_writers_is_refused(warehouse, rows):
@@ -74,18 +105,20 @@ def test_replacing_partitions_keeps_the_others(warehouse, rows):
         with warehouse.commit() as commit:
             commit.replace_partitions(BY_KEY, rows(**values))
     assert as_dict(warehouse.read(BY_KEY)) == {"a": 1, "b": 2, "c": 2}
+    assert plainly(warehouse, "by_key") == {"a": 1, "b": 2, "c": 2}
 
 
 def test_folding_keeps_the_rows_and_bounds_the_folders(spark, folder, rows, monkeypatch):
     monkeypatch.setattr(storage, "FOLD_SIZE", 3)
     for n in range(1, 14):
         with Warehouse(spark, folder).commit() as commit:
-            for table in (SUMS, LATEST):
+            for table in (SUMS, LATEST, CLUSTERED):
                 commit.upsert(table, rows(always=-n, **({"early": n} if n < 3 else {})))
     warehouse = Warehouse(spark, folder)
     assert as_dict(warehouse.read(SUMS)) == {"always": -91, "early": 3}
     assert as_dict(warehouse.read(LATEST)) == {"always": -13, "early": 2}
-    assert len(warehouse.folders(SUMS)) == 3
+    assert len({Path(file).parent for file in warehouse.read(SUMS).inputFiles()}) == 3
+    assert as_dict(warehouse.read(CLUSTERED, rows(early=0))) == {"early": 3}
 
 
 def test_an_overflow_fails_the_upsert_and_leaves_the_table_readable(warehouse, rows):
