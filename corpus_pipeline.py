@@ -36,8 +36,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """
     classes = near_duplicate_classes(docs)
     rows = _enclosed(docs).selectExpr("document.doc_id", "struct(text, document) as row")
+    unique = one_row_per_id(rows).select("doc_id", "row.document")
     later = classes.where("doc_id != component_id")
-    return one_row_per_id(rows).join(later, "doc_id", "left_anti").select("row.document.*")
+    return unique.join(later, "doc_id", "left_anti").select("document.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
