@@ -5,14 +5,17 @@ document has. The others are kept, ordered by how many documents of the corpus h
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -27,6 +30,10 @@ HOT_SHINGLES = 100_000
 # The other shingles are counted in buckets of about this many.
 BUCKET_SHINGLES = 1_000_000
 
+# A task deals into at most this many buckets, so that its parcels stay large. For more buckets the
+# shingles are dealt again; twice is enough for a few hundred terabytes.
+FAN_OUT = 10_000
+
 # Shingles are gathered from this much text before they are counted or dealt into buckets.
 GATHERED_BYTES = 8 << 20
 
@@ -57,14 +64,7 @@ def shingle_sets(
     frequent = census.where("shingle is not null").groupBy("shingle").agg(F.sum("count").alias("n"))
     hot = frequent.orderBy(F.desc("n"), "shingle").limit(HOT_SHINGLES).toArrow()
     buckets = max(4 * parallelism(texts.sparkSession), math.ceil(total / BUCKET_SHINGLES))
-    parcels = texts.mapInArrow(
-        partial(_pack_parcels, length=length, hot=hot, buckets=buckets),
-        "bucket long, shingles binary, doc_ids binary",
-    )
-    counted = parcels.groupBy("bucket").applyInArrow(
-        lambda bucket: _count_bucket(bucket, hot), "doc_id long, count long, shingle long"
-    )
-    counted = tables.save("counted", counted)
+    counted = tables.save("counted", _Counting.among(buckets, hot).shared_shingles(texts, length))
     tables.discard("census", "copies")
 
     representatives = members.where("doc_id = representative").select("doc_id", "size")
@@ -108,41 +108,74 @@ def _take_census(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.
             yield pa.record_batch(nulls | columns, _CENSUS)
 
 
-def _pack_parcels(
-    batches: Iterable[pa.RecordBatch], length: int, hot: pa.Table, buckets: int
-) -> Iterator[pa.RecordBatch]:
-    """One row per bucket, which shuffles in far fewer bytes than one row per shingle would.
+@dataclass(frozen=True)
+class _Counting:
+    """Brings each shingle's occurrences together in one of ``fan_out ** deals`` buckets.
 
-    A hot shingle needs no counting, so its occurrences are scattered over all the buckets.
+    They travel in parcels, which shuffle in far fewer bytes than one row each would. Every deal
+    appends one digit of the shingle's hash to the bucket's number and drops the oldest. A ``hot``
+    shingle needs no counting, so its occurrences are scattered over all the buckets.
     """
-    for doc_ids, sets in _gather(batches, length):
-        shingles, holders = np.concatenate(sets), np.repeat(doc_ids, list(map(len, sets)))
-        is_hot = pc.is_in(shingles, hot["shingle"]).to_numpy(zero_copy_only=False)
-        targets = scramble(shingles + holders * is_hot) % np.uint64(buckets)
-        targets = targets.astype(np.min_scalar_type(buckets))
-        order = np.argsort(targets, kind="stable")
-        starts = np.flatnonzero(run_starts(targets[order]))
+
+    fan_out: int
+    deals: int
+    hot: pa.Table
+
+    @classmethod
+    def among(cls, buckets: int, hot: pa.Table) -> Self:
+        deals = math.ceil(math.log(buckets, FAN_OUT))
+        return cls(math.ceil(buckets ** (1 / deals)), deals, hot)
+
+    def shared_shingles(self, texts: DataFrame, length: int) -> DataFrame:
+        """The occurrences of the shingles that several documents have, each with their number."""
+
+        def first_deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            task = TaskContext.get().partitionId()
+            for doc_ids, sets in _gather(batches, length):
+                holders = np.repeat(doc_ids, list(map(len, sets)))
+                yield from self._pack(np.concatenate(sets), holders, task, 0).to_batches()
+
+        def later_deal(deal: int) -> Callable[[pa.Table], pa.Table]:
+            return lambda rows: self._pack(*_unpack(rows), rows["bucket"][0].as_py(), deal)
+
+        schema = "bucket long, shingles binary, doc_ids binary"
+        parcels = texts.mapInArrow(first_deal, schema)
+        for deal in range(1, self.deals):
+            parcels = parcels.groupBy("bucket").applyInArrow(later_deal(deal), schema)
+        return parcels.groupBy("bucket").applyInArrow(
+            lambda rows: self._count(*_unpack(rows)), "doc_id long, count long, shingle long"
+        )
+
+    def _pack(self, shingles: np.ndarray, holders: np.ndarray, origin: int, deal: int) -> pa.Table:
+        is_hot = pc.is_in(shingles, self.hot["shingle"]).to_numpy(zero_copy_only=False)
+        digits = scramble(shingles + holders * is_hot + deal) % np.uint64(self.fan_out)
+        digits = digits.astype(np.uint16)
+        order = np.argsort(digits, kind="stable")
+        starts = np.flatnonzero(run_starts(digits[order]))
+        numbers = origin * self.fan_out + digits[order[starts]].astype(np.int64)
         parcels = np.split(order, starts)[1:]
         steps = (np.diff(holders[parcel], prepend=0) for parcel in parcels)
-        yield pa.record_batch(
+        return pa.table(
             {
-                "bucket": targets[order[starts]].astype(np.int64),
+                "bucket": numbers % self.fan_out**self.deals,
                 "shingles": pa.array((shingles[parcel].tobytes() for parcel in parcels), "binary"),
                 "doc_ids": pa.array((pa.compress(step, "zstd", True) for step in steps), "binary"),
             }
         )
 
+    def _count(self, shingles: np.ndarray, holders: np.ndarray) -> pa.Table:
+        numbers = pa.array(shingles).dictionary_encode().indices.to_numpy()
+        known = self.hot["n"].take(pc.index_in(shingles, self.hot["shingle"]))
+        counts = pc.coalesce(known, np.bincount(numbers)[numbers]).to_numpy()
+        counted = pa.table({"doc_id": holders, "count": counts, "shingle": shingles})
+        return counted.filter(counts > 1)
+
 
-def _count_bucket(parcels: pa.Table, hot: pa.Table) -> pa.Table:
-    """The occurrences of the shingles that several documents have, each with their number."""
+def _unpack(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     packed = parcels["shingles"].to_pylist()
     places = bounds_of([len(parcel) // 8 for parcel in packed])
     shingles, holders = np.frombuffer(b"".join(packed), np.int64), np.empty(places[-1], np.int64)
     for (start, end), steps in zip(pairwise(places), parcels["doc_ids"].to_pylist()):
         steps = pa.decompress(steps, 8 * (end - start), "zstd")
         np.cumsum(np.frombuffer(steps, np.int64), out=holders[start:end])
-
-    numbers = pa.array(shingles).dictionary_encode().indices.to_numpy()
-    known = hot["n"].take(pc.index_in(shingles, hot["shingle"]))
-    counts = pc.coalesce(known, np.bincount(numbers)[numbers]).to_numpy()
-    return pa.table({"doc_id": holders, "count": counts, "shingle": shingles}).filter(counts > 1)
+    return shingles, holders
