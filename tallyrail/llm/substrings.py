@@ -37,7 +37,7 @@ from tallyrail.llm.text import (
 # An anchor is crowded beyond this many passages in one batch of documents, or in the corpus. Its
 # windows are then dealt out one by one by their own hashes, so that no shard gets them all.
 CROWD_IN_BATCH = 8
-CROWD = 256
+CROWD = 10_000
 
 # A shard's passages take about this much as text.
 SHARD_BYTES = 4 << 20
@@ -80,9 +80,13 @@ def remove_repeats(
 
 
 def repeated_intervals(texts: DataFrame, window: int, anchor_words: int) -> DataFrame:
-    """Rows (doc_id, start, end), possibly overlapping, that cover the words of repeated windows."""
+    """Rows (doc_id, start, end), possibly overlapping, that cover the words of repeated windows.
+
+    What a task makes of a crowd depends on the order of its rows. They are therefore sorted, so
+    that a task that is run again after a lost executor sends the same.
+    """
     tables = WorkingTables(texts.sparkSession, "repeats")
-    anchored = texts.mapInArrow(
+    anchored = texts.sortWithinPartitions("doc_id").mapInArrow(
         partial(_anchor_passages, window=window, anchor_words=min(anchor_words, window)),
         "anchor long, doc_id long, start int, end int, weight int",
     )
@@ -92,7 +96,8 @@ def repeated_intervals(texts: DataFrame, window: int, anchor_words: int) -> Data
     wanted = shared.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end", route)))
     wanted = tables.save("wanted", wanted.toDF("doc_id", "passages"))
 
-    passages = texts.join(wanted, "doc_id").mapInArrow(
+    concerned = texts.join(wanted, "doc_id").sortWithinPartitions("doc_id")
+    passages = concerned.mapInArrow(
         partial(_spell_passages, window=window), from_arrow_schema(_PASSAGES)
     )
     dealt = passages.repartition("route").sortWithinPartitions("route", "doc_id", "start")
