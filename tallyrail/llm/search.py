@@ -144,7 +144,8 @@ def _search_shard(block: pa.Table, shard: pa.Table, k: int, exclude_own: bool) -
     if len(block) and len(shard):
         shard = shard.sort_by("vec_id")
         ids = shard["vec_id"].to_numpy()
-        vectors = _matrix(pa.concat_arrays(shard["vector"].chunks + block["vector"].chunks))
+        both = pa.concat_tables([shard, block], promote_options="permissive")
+        vectors = _matrix(both["vector"].combine_chunks())
         index = ImpactIndex(vectors[: len(ids)])
         for query_id, query in zip(block["vec_id"].to_numpy(), vectors[len(ids) :]):
             holds_own = exclude_own and query_id in ids
