@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyrail.llm.frames import annotate, whole_text
 from tallyrail.llm.tagger import Tagger, symbols_of
+from tallyrail.session import conf_defaults
 
 Span = tuple[str, int, int]
 
@@ -134,8 +135,11 @@ def train_span_model(
         F.col("n") <= examples_per_kind
     )
     values = {}
-    for kind, value, _ in drawn.limit((MAX_KINDS + 3) * examples_per_kind).collect():
-        values.setdefault(kind, []).append(value)
+    # Up to this threshold, tasks draw among their own rows before any are shuffled.
+    threshold = {"spark.sql.optimizer.windowGroupLimitThreshold": str(examples_per_kind)}
+    with conf_defaults(labelled.sparkSession, threshold):
+        for kind, value, _ in drawn.limit((MAX_KINDS + 3) * examples_per_kind).collect():
+            values.setdefault(kind, []).append(value)
     fillers, kinds = sorted(values.pop(None, [" "])), sorted(values)
     if len(kinds) > MAX_KINDS:
         raise ValueError(f"the spans have more than {MAX_KINDS} kinds")
