@@ -84,9 +84,9 @@ def declared_aliases(pages: DataFrame) -> DataFrame:
     tags = F.regexp_extract_all(F.col("html").cast("string"), F.lit(_HEAD_TAGS), 1)
     tagged = pages.select("url", F.explode(tags).alias("tag"))
     named = F.concat(F.regexp_extract("tag", _CANONICAL, 1), F.regexp_extract("tag", _REFRESH, 1))
-    references = tagged.select("url", F.replace(named, F.lit("&amp;"), F.lit("&")).alias("href"))
+    hrefs = tagged.select("url", F.replace(named, F.lit("&amp;"), F.lit("&")).alias("href"))
     target = _resolve(F.col("url"), F.col("href"))
-    return references.where("href != ''").select("url", target).toDF("source", "target")
+    return hrefs.where("href != ''").select("url", target).toDF("source", "target")
 
 
 def host_of(url: Column) -> Column:
