@@ -5,7 +5,6 @@ latest steps. Aggregations combine before they shuffle and joins salt their hot
 a third of all edges is shared among tasks like the rest. No search stops before it has converged.
 """
 
-from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from itertools import count
 from typing import Self
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 from tallyrail.functions.times import epoch_micros
 from tallyrail.operators.frames import cached, union_all
 from tallyrail.operators.ordered import OrderedGroups, earlier_max
-from tallyrail.operators.skew import SALT, KeyedRows, Skew, join_keyed
+from tallyrail.operators.skew import SALT, Skew, join_keyed
 from tallyrail.sources.scratch import LoopState, materialize
 from tallyrail.sources.tables import no_rows
 
@@ -74,16 +73,10 @@ def connected_components(graph: Graph) -> DataFrame:
     Whole stretches of a chain thus change at once, and a thousand links take some 20 iterations.
     """
     both_ways = graph.edges.selectExpr("stack(2, src, dst, dst, src) as (vertex, neighbour)")
-    contacts = KeyedRows(both_ways, ["vertex"], ["neighbour"])
-
-    def offers(labels: DataFrame) -> Iterable[DataFrame]:
-        changed = labels.where("changed")
-        yield contacts.join(changed).selectExpr("neighbour as vertex", "component")
-        yield changed.selectExpr("old_component as vertex", "component")
-        yield _label_of_label(labels, "component")
-
     first = both_ways.selectExpr("vertex", "least(vertex, neighbour) as component")
-    return _lower_until_stable(first, offers).select("vertex", "component")
+    shortcuts = "stack(2, vertex, old_component, component, vertex)"
+    labels = _lower_until_stable(first, both_ways, shortcuts, ["component"])
+    return labels.select("vertex", "component")
 
 
 def strong_components(graph: Graph) -> DataFrame:
@@ -153,61 +146,43 @@ def _least_relatives(edges: DataFrame) -> DataFrame:
     both_ways = edges.selectExpr(
         "stack(2, src, dst, true, dst, src, false) as (vertex, neighbour, is_downstream)"
     )
-    contacts = KeyedRows(both_ways, ["vertex"], ["neighbour"])
-
-    def offers(labels: DataFrame) -> Iterable[DataFrame]:
-        changed = labels.where("changed")
-        relatives = changed.selectExpr(
-            "*",
-            "stack(4, descendant, true, old_descendant, true, ancestor, false, old_ancestor, false)"
-            " as (neighbour, is_downstream)",
-        )
-        for reached in (contacts.join(changed), relatives):
-            yield reached.selectExpr(
-                "neighbour as vertex",
-                "if(is_downstream, ancestor, null) as ancestor",
-                "if(is_downstream, null, descendant) as descendant",
-            )
-        yield _label_of_label(labels, "ancestor")
-        yield _label_of_label(labels, "descendant")
-
     first = edges.selectExpr(
         "stack(2, src, src, least(src, dst), dst, least(src, dst), dst)"
         " as (vertex, ancestor, descendant)"
     )
-    return _lower_until_stable(first, offers)
-
-
-def _label_of_label(labels: DataFrame, label: str) -> DataFrame:
-    """Offer each vertex the label of the vertex that is its label, where that is any better."""
-    followers = labels.selectExpr("vertex", f"{label} as leader")
-    leaders = labels.where(f"{label} < vertex").selectExpr("vertex as leader", label)
-    return join_keyed(followers, leaders, ["leader"], row_id=["vertex"]).drop("leader")
+    shortcuts = """stack(6,
+        vertex, descendant, true, vertex, old_descendant, true, ancestor, vertex, true,
+        vertex, ancestor, false, vertex, old_ancestor, false, descendant, vertex, false)"""
+    offers = [
+        "if(is_downstream, ancestor, null) as ancestor",
+        "if(is_downstream, null, descendant) as descendant",
+    ]
+    return _lower_until_stable(first, both_ways, shortcuts, offers)
 
 
 def _lower_until_stable(
-    first: DataFrame, offers: Callable[[DataFrame], Iterable[DataFrame]]
+    first: DataFrame, links: DataFrame, shortcuts: str, offers: list[str]
 ) -> DataFrame:
     """Let each vertex keep the least labels that it is offered, until no offer is any better.
 
-    ``first`` has a ``vertex`` and a column per label. ``offers`` is given the current labels, each
-    also with its ``old_`` value, and a ``changed`` flag.
+    ``first`` has a ``vertex`` and a column per label. Over each of the ``links``, a ``vertex``
+    makes its ``neighbour`` the ``offers``. ``shortcuts`` generates further links from a vertex's
+    labels and their ``old_`` values. An iteration is thus one join and one aggregation.
     """
     state = LoopState(first.sparkSession, "labels")
     names = [name for name in first.columns if name != "vertex"]
     remembered = ["vertex", *names, *(f"{name} as old_{name}" for name in names)]
-    changed = F.expr(" or ".join(f"{name} < old_{name}" for name in names))
-
-    def least(rows: DataFrame) -> DataFrame:
-        columns = (name for name in rows.columns if name != "vertex")
-        return rows.groupBy("vertex").agg(*(F.min(name).alias(name) for name in columns))
+    unheld = ["neighbour", *offers, *["null"] * len(names)]
+    lowered = f"count_if({' or '.join(f'{name} < old_{name}' for name in names)})"
+    least = [F.min(name).alias(name) for name in (*names, *(f"old_{name}" for name in names))]
 
-    start = least(first).selectExpr(*remembered, "true as changed")
+    start = first.selectExpr(*remembered).groupBy("vertex").agg(*least)
     labels, changes = state.save_counting("labels", start)
     while changes:
-        lowered = least(union_all([labels.selectExpr(*remembered), *offers(labels)]))
-        lowered = lowered.withColumn("changed", changed)
-        labels, changes = state.save_counting("labels", lowered, "count_if(changed)")
+        routes = links.union(labels.selectExpr(shortcuts))
+        offered = join_keyed(routes, labels, ["vertex"], row_id=["neighbour"]).selectExpr(*unheld)
+        best = labels.selectExpr(*remembered).union(offered).groupBy("vertex").agg(*least)
+        labels, changes = state.save_counting("labels", best, lowered)
     return labels
 
 
