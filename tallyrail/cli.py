@@ -66,7 +66,13 @@ def lag(args: argparse.Namespace) -> None:
 
 def lookup(args: argparse.Namespace) -> int | None:
     """Print an account's balance or a sales type's total. Exits with 1 if it has none."""
-    total = _outputs(args).total_of(args.key)
+    if args.store:
+        flow = next(flow for flow in FLOWS if flow.name == args.flow)
+        total = FlowOutputs(build_session(), args.store, flow).total_of(args.key)
+    elif args.settings:
+        total = _outputs(args).total_of(args.key)
+    else:
+        raise SettingsError("--output needs the service's --settings")
     print("not found" if total is None else total)
     return NEEDS_ATTENTION if total is None else None
 
@@ -185,7 +191,12 @@ def build_parser() -> argparse.ArgumentParser:
     command("describe", describe, settings)
     command("summary", summary, settings, output)
     command("lag", lag, settings, source, output)
-    command("lookup", lookup, flow, settings, output).add_argument("key")
+    asking = command("lookup", lookup, flow)
+    asking.add_argument("key")
+    asking.add_argument("--settings", help="TOML file of the service behind --output")
+    place = asking.add_mutually_exclusive_group(required=True)
+    place.add_argument("--output", help="the service's output folder")
+    place.add_argument("--store", help="the output folder of a job that keeps the flow's store")
     command("publish", publish, flow, settings, source).add_argument("events", help="Parquet path")
     command("replay", rebuild, flow, settings, source, output)
     command("strict", run_strictly, flow, settings, source, output)

@@ -4,7 +4,7 @@ from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyrail.flows import Flow
@@ -21,6 +21,16 @@ def few_rows(rows: DataFrame, at_most: int = 1_000) -> list[Row] | None:
     return listed if len(listed) <= at_most else None
 
 
+def is_among(column: str, values: Iterable[int | str | None]) -> Column:
+    """Like ``isin``, but the values reach the JVM in one call however many they are."""
+    literals = (
+        f"string(x'{value.encode().hex()}')" if isinstance(value, str) else f"{value}L"
+        for value in values
+        if value is not None
+    )
+    return F.expr(f"{column} in ({', '.join(literals) or 'null'})")
+
+
 def with_flow(rows: DataFrame, flow: Flow) -> DataFrame:
     """Put the flow's name before the other columns."""
     return rows.select(F.lit(flow.name).alias("flow"), "*")

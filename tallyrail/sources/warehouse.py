@@ -21,7 +21,7 @@ from typing import Any
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tallyrail.operators.frames import few_rows, union_all
+from tallyrail.operators.frames import few_rows, is_among, union_all
 from tallyrail.sources.files import Folder, FreshFolder
 from tallyrail.sources.layout import WRITE, AddUp, Table
 from tallyrail.sources.tables import no_rows
@@ -133,7 +133,7 @@ class Snapshot:
         if keys is not None and table.clustering:
             key, bucket = table.clustering.key, table.clustering.bucket
             if (listed := few_rows(keys.selectExpr(bucket, key))) is not None:
-                wanted &= F.col(key).isin([row[key] for row in listed])
+                wanted &= is_among(key, (row[key] for row in listed))
             else:
                 listed = few_rows(keys.selectExpr(bucket))
             buckets = buckets if listed is None else sorted({row[0] for row in listed} - {None})

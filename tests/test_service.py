@@ -186,9 +186,8 @@ def test_reports_show_every_partition(command, topics):
 
 def test_a_job_writes_where_it_is_told_and_its_store_can_be_asked(command, tmp_path):
     tables = write_tables(tmp_path / "tables", payment_messages=log([payment(5)]))
-    output = tmp_path / "out" / SETTINGS.service_id / "payments"
-    assert command(f"run payments_stream_balances --tables {tables} --output={output}")[0] == 0
-    assert command("lookup payments A --settings --output") == (0, "5\n")
+    assert command(f"run payments_stream_balances --tables {tables} --output")[0] == 0
+    assert command(f"lookup payments A --store={tmp_path}/out") == (0, "5\n")
     assert command(f"run sales_totals --tables {tables} --output")[0] == cli.BAD_SETTINGS
 
 
