@@ -2,8 +2,9 @@
 
 With all sets in one order, rarest shingle first, two similar sets share a shingle among their first
 few. If both prefixes are made ``m - 1`` longer, they share ``m``. Each document takes the ``m`` at
-which the estimated cost of finding and verifying its candidates is least, after Wang, Li and Feng,
-"Can we beat the prefix filtering?" (2012).
+which the estimated cost of screening and verifying its candidates is least, after Wang, Li and
+Feng, "Can we beat the prefix filtering?" (2012). A pair is formed by its first match, must then
+show ``m`` matches in the lengthened prefixes, and only then has its whole sets compared.
 
 Shingles are compared by 64-bit hashes. Nothing else is approximate, and nothing is capped.
 """
@@ -23,9 +24,6 @@ from tallyrail.llm.shingles import shingle_sets
 # No prefix is lengthened beyond this many matches.
 MAX_MATCHES = 16
 
-# Verifying one shingle of a pair costs about this share of joining one pair of postings.
-VERIFY_COST = 0.1
-
 # Lists are joined in full once that makes at most this many pairs per posting.
 PAIRS_PER_POSTING = 4
 
@@ -75,21 +73,26 @@ def similar_pairs(
 def choose_prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Give each set that can be similar to another its ``matches`` and its ``prefix`` length.
 
-    A prefix costs one step for each other document on its shingles' lists. Of those steps, about
-    one in ``matches`` squared is taken to end in a candidate, whose whole set must be compared.
+    Each other document on the lists of the shortest prefix is a candidate, and costs a comparison
+    of prefixes. Of those on the lists of the lengthened prefix, about one in ``matches`` squared is
+    taken to pass, and costs a comparison of whole sets. Common shingles match anybody, so a prefix
+    does not grow into them. ``oddness`` is the mean of one over the counts of a set's shingles.
     """
     above, below = threshold.as_integer_ratio()
     sized = sets.withColumn("overlap", F.expr(f"({above} * size + {below - 1}) div {below}"))
     able = sized.withColumn("spare", F.expr("int(size(shared) - overlap)")).where("spare >= 0")
     steps = "aggregate(slice(shared, {}, {}), 0D, (sum, shingle) -> sum + shingle.count - 1)".format
-    cost = f"(basic + {steps('spare + 1', 'm')}) * (1 + {VERIFY_COST} * size / (m * m))"
+    screening = f"(basic + {steps('spare + 1', 1)}) * (spare + m)"
+    cost = f"{screening} + (basic + {steps('spare + 1', 'm')}) / (m * m) * size"
     options = f"sequence(1, int(least(overlap, {MAX_MATCHES})))"
     cheapest = f"array_min(transform({options}, m -> named_struct('cost', {cost}, 'm', m))).m"
     chosen = able.withColumn("basic", F.expr(steps(1, "spare"))).withColumn(
         "matches", F.expr(cheapest)
     )
+    own_share = "aggregate(shared, double(size - size(shared)), (sum, s) -> sum + 1 / s.count)"
     return chosen.selectExpr(
-        "doc_id", "size", "shared.shingle as shingles", "matches", "spare + matches as prefix"
+        *("doc_id", "size", "shared.shingle as shingles", "matches", "spare + matches as prefix"),
+        f"{own_share} / size as oddness",
     )
 
 
@@ -116,9 +119,9 @@ class _PrefixJoin:
     def components(self) -> DataFrame:
         """The components of all links, found without forming the pairs inside any of them.
 
-        While the lists would make many pairs, each is joined only to one of its members, drawn
-        anew every time. That connects most of a group of near copies at once. When few pairs are
-        left between components, or their number has twice failed to fall, all of them are joined.
+        While the lists would make many pairs, each is joined only to one of its members, its
+        leader. That connects most of a group of near copies at once. When few pairs are left
+        between components, or two draws of leaders have not halved them, all of them are joined.
         """
         components = self.sets.selectExpr("doc_id as vertex", "doc_id as component").limit(0)
         history = []
@@ -136,27 +139,36 @@ class _PrefixJoin:
                 return components
 
     def postings(self, sets: DataFrame) -> DataFrame:
-        """A row per prefix shingle. ``reach`` bounds the overlap if it is among the first matches.
+        """A row per shingle that can be a first match. ``reach`` bounds the overlap if it is one.
 
         A posting ``is_indexed`` if it reaches far enough for a partner that is no smaller.
         """
-        places = sets.selectExpr("*", "posexplode(slice(shingles, 1, prefix)) as (place, shingle)")
-        reach = "size(shingles) - greatest(place - matches + 1, 0) as reach"
-        rows = places.selectExpr("shingle", "doc_id", "component", "size", "matches", reach)
+        firsts = "posexplode(slice(shingles, 1, prefix - matches + 1)) as (place, shingle)"
+        rows = sets.withColumn("shared", F.size("shingles")).selectExpr("*", firsts).selectExpr(
+            "shingle", "doc_id", "component", "size", "oddness", "shared - place as reach"
+        )
         is_indexed = self._is_enough("reach", "2 * size")
         return self.tables.save("postings", rows.withColumn("is_indexed", is_indexed))
 
     def open_lists(self, postings: DataFrame, draw: int) -> tuple[DataFrame, float, int]:
-        """The lists that span components, with the pairs and postings that they have in all."""
-        lot = F.when(F.col("is_indexed"), F.xxhash64("doc_id", F.lit(draw)))
+        """The lists that span components, with the pairs and postings that they have in all.
+
+        A list's first leader is its least odd member, as near copies resemble their original more
+        than one another. Later leaders are drawn at random.
+        """
+        chance = F.xxhash64("doc_id", F.lit(draw)) / 2.0**64
+        lot = F.when(F.col("is_indexed"), chance if draw else F.col("oddness") * (1 + chance / 1e6))
         groups = postings.groupBy("shingle", "component").agg(
             F.expr("double(count(1)) as entries"),
-            F.expr("count_if(is_indexed) as indexed"),
+            F.expr("double(count_if(is_indexed)) as indexed"),
             F.min(lot).alias("lot"),
             F.min_by("doc_id", lot).alias("leader"),
         )
+        # Every posting meets the other components' summaries, and indexed ones their members too.
+        summaries = "sum(entries) * sum(sign(indexed)) - sum(entries * sign(indexed))"
+        members = "sum(indexed) * sum(indexed) - sum(indexed * indexed)"
         lists = groups.groupBy("shingle").agg(
-            F.expr("sum(entries) * sum(indexed) - sum(entries * indexed) as pairs"),
+            F.expr(f"greatest({summaries}, {members}) as pairs"),
             F.expr("sum(entries) as entries"),
             F.expr("min_by(leader, lot) as leader"),
         )
@@ -185,27 +197,26 @@ class _PrefixJoin:
         probes = opened.withColumn("tile", F.expr("pmod(hash(doc_id), tiles)")).alias("x")
         met = probes.join(self.tables.save("groups", groups).alias("y"), ["shingle", "tile"])
         met = met.where("x.component != y.component and x.size >= y.size").where(self._may_match())
-        aimed = met.selectExpr(
-            "shingle", "y.component", "x.doc_id", "x.size", "x.matches", "x.reach"
-        )
+        aimed = met.select("shingle", "y.component", "x.doc_id", "x.size", "x.reach")
         indexed = postings.where("is_indexed").alias("y")
         pairs = aimed.alias("x").join(indexed, ["shingle", "component"])
         return pairs.where("x.size > y.size or x.size = y.size and x.doc_id > y.doc_id")
 
     def verified(self, pairs: DataFrame) -> DataFrame:
         """The links (a, b, jaccard) among the documents whose prefixes match often enough."""
-        matching = pairs.where(self._may_match()).selectExpr(
-            "x.doc_id as a", "y.doc_id as b", "least(x.matches, y.matches) as needed"
-        )
-        candidates = matching.groupBy("a", "b", "needed").count().where("count >= needed")
+        met = pairs.where(self._may_match()).selectExpr("x.doc_id as a", "y.doc_id as b").distinct()
+        screened = self._with_overlap(met, "slice(shingles, 1, prefix)", "matches")
+        candidates = screened.where("common >= least(matches_a, matches_b)").select("a", "b")
+        compared = self._with_overlap(candidates, "shingles", "size")
+        links = compared.where(self._is_enough("common", "size_a + size_b"))
+        return links.selectExpr("a", "b", "common / (size_a + size_b - common) as jaccard")
+
+    def _with_overlap(self, pairs: DataFrame, shingles: str, figure: str) -> DataFrame:
+        """Add how many of some shingles two documents have in ``common``, and a figure of each."""
         for end in ("a", "b"):
-            sets = self.sets.selectExpr(f"doc_id {end}", f"size size_{end}", f"shingles set_{end}")
-            candidates = candidates.join(sets, end)
-        compared = candidates.selectExpr(
-            "a", "b", "size(array_intersect(set_a, set_b)) as common", "size_a + size_b as sizes"
-        )
-        links = compared.where(self._is_enough("common", "sizes"))
-        return links.selectExpr("a", "b", "common / (sizes - common) as jaccard")
+            side = f"doc_id as {end}", f"{shingles} as set_{end}", f"{figure} as {figure}_{end}"
+            pairs = pairs.join(self.sets.selectExpr(*side), end)
+        return pairs.withColumn("common", F.size(F.array_intersect("set_a", "set_b")))
 
     def _may_match(self) -> Column:
         return self._is_enough("least(x.reach, y.reach)", "x.size + y.size")

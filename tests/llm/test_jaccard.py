@@ -59,6 +59,7 @@ def families(seed: int) -> list[str]:
 @pytest.mark.parametrize("percent, length", [(80, 5), (50, 2)])
 def test_classes_equal_brute_force(spark, monkeypatch, no_broadcast, percent, length):
     monkeypatch.setattr(shingles, "HOT_SHINGLES", 40)
+    monkeypatch.setattr(shingles, "FAN_OUT", 6)
     monkeypatch.setattr(jaccard, "PAIRS_PER_TILE", 50)
     texts = families(percent)
     found = in_order(near_duplicate_classes(corpus(spark, texts), percent / 100, length))
@@ -84,7 +85,7 @@ def test_a_crowd_of_near_copies_is_not_joined_pair_by_pair(spark, monkeypatch):
 
     monkeypatch.setattr(jaccard._PrefixJoin, "verified", counting)
     original = prose(random, 200)
-    texts = [edited(random, original, 1) for _ in range(1500)]
+    texts = [*(edited(random, original, 1 + n % 3) for n in range(1500)), original]
     classes = near_duplicate_classes(corpus(spark, texts)).select("component_id").distinct()
     assert classes.collect() == [(0,)]
     assert 0 < sum(counts) < 10 * len(texts)
