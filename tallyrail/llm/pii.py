@@ -10,12 +10,12 @@ from random import Random
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyrail.llm.frames import annotate, whole_text
+from tallyrail.llm.frames import WorkingTables, annotate, whole_text
 from tallyrail.llm.tagger import Tagger, symbols_of
-from tallyrail.session import conf_defaults
+from tallyrail.operators.frames import few_rows
 
 Span = tuple[str, int, int]
 
@@ -121,28 +121,8 @@ def train_span_model(
     Spans with a null or outside their text are ignored, and repeated rows count once. Without any
     span the result is a model that finds nothing.
     """
-    rows = labelled.select(whole_text().alias("text"), F.col("spans").cast(_SPANS))
-    rows = annotate(
-        rows,
-        "examples array<struct<kind: string, value: string>>",
-        lambda: _examples,
-        {"texts": F.col("text"), "spans": F.col("spans")},
-    )
-    examples = rows.select(F.inline("examples")).distinct()
-    has_digits = F.col("kind").isNull() & F.col("value").rlike("[0-9]")
-    by_hash = Window.partitionBy("kind", has_digits).orderBy(F.xxhash64("value"), "value")
-    drawn = examples.withColumn("n", F.row_number().over(by_hash)).where(
-        F.col("n") <= examples_per_kind
-    )
-    values = {}
-    # Up to this threshold, tasks draw among their own rows before any are shuffled.
-    threshold = {"spark.sql.optimizer.windowGroupLimitThreshold": str(examples_per_kind)}
-    with conf_defaults(labelled.sparkSession, threshold):
-        for kind, value, _ in drawn.limit((MAX_KINDS + 3) * examples_per_kind).collect():
-            values.setdefault(kind, []).append(value)
+    values = _draw_examples(labelled, examples_per_kind)
     fillers, kinds = sorted(values.pop(None, [" "])), sorted(values)
-    if len(kinds) > MAX_KINDS:
-        raise ValueError(f"the spans have more than {MAX_KINDS} kinds")
     if not kinds:
         return SpanModel([], None)
     draw = partial(_training_batch, Random(0), [(k, sorted(values[k])) for k in kinds], fillers)
@@ -199,6 +179,26 @@ def _mask(text: str, spans: list[Span]) -> str:
     return "".join([*parts, text[done:]])
 
 
+def _draw_examples(labelled: DataFrame, wanted: int) -> dict[str | None, list[str]]:
+    """By kind, the distinct values of least hash. Unlabelled stretches have the kind None."""
+    inputs = {"texts": whole_text(), "spans": F.col("spans").cast(_SPANS)}
+    column = "examples array<struct<kind: string, value: string>>"
+    examples = annotate(labelled, column, lambda: _examples, inputs).select(F.inline("examples"))
+    has_digits = F.col("kind").isNull() & F.col("value").rlike("[0-9]")
+    tables = WorkingTables(labelled.sparkSession, "span-examples")
+    examples = tables.save("examples", examples.distinct().withColumn("has_digits", has_digits))
+
+    sorts = few_rows(examples.select("kind", "has_digits"), MAX_KINDS + 2)
+    if sorts is None:
+        raise ValueError(f"the spans have more than {MAX_KINDS} kinds")
+    values = {kind: [] for kind, _ in sorts}
+    for kind, numeric in sorts:
+        own = examples.where(F.col("kind").eqNullSafe(kind) & (F.col("has_digits") == numeric))
+        values[kind] += [row.value for row in own.orderBy(F.xxhash64("value")).take(wanted)]
+    tables.discard("examples")
+    return values
+
+
 def _examples(texts: pa.Array, spans: pa.Array) -> dict:
     """Each text's labelled values, and of the rest the beginning and the first number, if any."""
     examples = []
