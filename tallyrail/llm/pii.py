@@ -1,16 +1,17 @@
 """Finding and masking personal data: checked patterns, and a trained tagger for what they miss."""
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 from operator import itemgetter
 from random import Random
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyrail.llm.frames import WorkingTables, annotate, whole_text
@@ -19,7 +20,7 @@ from tallyrail.operators.frames import few_rows
 
 Span = tuple[str, int, int]
 
-# A training window has this many characters, and a batch this many windows.
+# A training window has at least this many characters, and a batch this many windows.
 TRAINING_WINDOW = 64
 TRAINING_BATCH = 48
 
@@ -27,6 +28,9 @@ TRAINING_BATCH = 48
 MAX_KINDS = 32
 MAX_EXAMPLE_LENGTH = 256
 
+# A labelled span is kept with up to this many unlabelled characters on each side.
+SURROUNDINGS = 16
+
 _SPANS = "array<struct<kind: string, start: bigint, end: bigint>>"
 
 # Other notations of a labelled value: "#" takes one of its digits, and "*" all that are left.
@@ -49,8 +53,13 @@ def _digits(value: str) -> str:
     return re.sub("[^0-9]", "", value)
 
 
+def _as_tagger_sees(value: str) -> str:
+    """To the tagger all digits are alike. Zeros pass every check of the digits' values."""
+    return re.sub("[0-9]", "0", value)
+
+
 def _is_address(value: str) -> bool:
-    parts = (part.lstrip("0") for part in value.split("."))
+    parts = (part.lstrip("0") for part in re.findall("[0-9]+", value))
     return all(len(part) <= 3 and int(part or 0) <= 255 for part in parts)
 
 
@@ -72,6 +81,9 @@ class _Pattern:
         matches = re.finditer(self.expression, text)
         return [match.span() for match in matches if self.check(match[0])]
 
+    def has_wrong_digits(self, value: str) -> bool:
+        return self.check(_as_tagger_sees(value)) and not self.check(value)
+
 
 # To keep the scans linear on long runs, an email's domain is optional and checked afterwards, and
 # an address starts only at the beginning of a number. Neither changes what is found.
@@ -95,38 +107,47 @@ class SpanModel:
 
     kinds: list[str]
     tagger: Tagger | None
+    spelled: bool = False
 
     def __call__(self, texts: list[str]) -> list[list[Span]]:
         spans = [[] for _ in texts]
-        for row, kind, start, end in self.tagger.find_spans(texts) if self.kinds else ():
+        found = self.tagger.find_spans(texts, self.spelled) if self.kinds else ()
+        for row, kind, start, end in found:
             spans[row].append((self.kinds[kind], start, end))
         return spans
 
 
-def label_by_patterns(documents: DataFrame) -> DataFrame:
-    """Add the ``spans`` that the patterns find, as labels where no hand-made ones exist."""
-    return annotate(documents, f"spans {_SPANS}", lambda: lambda texts: {"spans": _matches(texts)})
-
-
 def train_span_model(
-    labelled: DataFrame, examples_per_kind: int = 1_000, steps: int = 400
+    documents: DataFrame,
+    labels: str | None = None,
+    *,
+    examples_per_kind: int = 1_000,
+    steps: int = 400,
+    spelled: bool = False,
 ) -> SpanModel:
-    """Train the tagger on rows of ``text`` and ``spans`` (kind, start, end), in characters.
+    """Train the tagger on each ``text`` and its labelled spans (kind, start, end), in characters.
+
+    ``labels`` names a column of hand-made spans. Without one, the patterns' matches are the labels.
 
     At most ``examples_per_kind`` spans of each kind are drawn from all rows by hash, and as many
-    unlabelled stretches with and without digits. Training windows are put together from these, with
-    values also in other notations and among harmless numbers. The tagger so learns shapes that the
-    patterns refuse, such as local phone numbers and mistyped cards.
+    unlabelled stretches with and without digits. Training windows are put together from these: a
+    value appears in its own surroundings, and also in other notations and among harmless numbers.
+    The tagger so learns shapes that the patterns refuse, such as local phone numbers, and to part
+    numbers that stand side by side. It sees all letters as one, which needs few examples, unless it
+    is ``spelled``; then it can also learn from words and capitals, as names require.
 
     Spans with a null or outside their text are ignored, and repeated rows count once. Without any
     span the result is a model that finds nothing.
     """
-    values = _draw_examples(labelled, examples_per_kind)
-    fillers, kinds = sorted(values.pop(None, [" "])), sorted(values)
+    values = _draw_examples(documents, labels, examples_per_kind)
+    plain, kinds = [row.value for row in values.pop(None, [])], sorted(values)
     if not kinds:
         return SpanModel([], None)
-    draw = partial(_training_batch, Random(0), [(k, sorted(values[k])) for k in kinds], fillers)
-    return SpanModel(kinds, Tagger.train(draw, len(kinds), steps))
+    # A number that only its digits' values keep from being a match is no lesson in shapes.
+    lookalikes = _matches(pa.array(map(_as_tagger_sees, plain), pa.string()))
+    fillers = [text for text, spans in zip(plain, lookalikes) if not spans] or [" "]
+    lessons = _Lessons([values[kind] for kind in kinds], fillers, spelled, Random(0))
+    return SpanModel(kinds, Tagger.train(lessons.batch, len(kinds), steps), spelled)
 
 
 def find_personal_data(documents: DataFrame, model: SpanModel) -> DataFrame:
@@ -134,10 +155,10 @@ def find_personal_data(documents: DataFrame, model: SpanModel) -> DataFrame:
 
     ``pattern_spans`` are the leftmost matches of each kind's pattern that pass its check: emails,
     IPv4 addresses, card numbers with a right Luhn digit, and phone numbers with a country code.
-    ``spans`` are these and the model's, but for those that a pattern's span already covers. Spans
-    are (kind, start, end) in characters, ends excluded, by kind and then by start. In
-    ``masked_text`` each is replaced by its kind, as in ``[EMAIL]``; spans that overlap become one
-    mark, named after the first.
+    ``spans`` are these and the model's, but for those that a pattern's span already covers or whose
+    digits fail their kind's check. Spans are (kind, start, end) in characters, ends excluded, by
+    kind and then by start. In ``masked_text`` each is replaced by its kind, as in ``[EMAIL]``;
+    spans that overlap become one mark, named after the first.
 
     A null or empty text has no spans and stays as it is, and a long one is read whole. Every row
     comes back, repeated ones too, and an empty table gives an empty one. Columns named like the
@@ -161,15 +182,24 @@ def _find(model: SpanModel, texts: pa.Array) -> dict:
     order = {kind: place for place, kind in enumerate(dict.fromkeys([*PATTERNS, *model.kinds]))}
     spans, masked = [], []
     for text, known, tagged in zip(strings, matched, model(strings)):
-        covered = bytearray(len(text) if tagged else 0)
-        for _, start, end in known if tagged else ():
-            covered[start:end] = b"\1" * (end - start)
-        added = [span for span in tagged if 0 in covered[span[1] : span[2]]]
+        added = _additions(text, known, tagged) if tagged else []
         spans.append(sorted(known + added, key=lambda span: (order[span[0]], *span[1:])))
         masked.append(_mask(text, spans[-1]) if spans[-1] else None)
     return {"pattern_spans": matched, "spans": spans, "masked_text": masked}
 
 
+def _additions(text: str, known: list[Span], tagged: list[Span]) -> list[Span]:
+    covered = bytearray(len(text))
+    for _, start, end in known:
+        covered[start:end] = b"\1" * (end - start)
+    return [
+        (kind, start, end)
+        for kind, start, end in tagged
+        if 0 in covered[start:end]
+        and not (kind in PATTERNS and PATTERNS[kind].has_wrong_digits(text[start:end]))
+    ]
+
+
 def _mask(text: str, spans: list[Span]) -> str:
     parts, done = [], 0
     for kind, start, end in sorted(spans, key=lambda span: (span[1], -span[2])):
@@ -179,13 +209,15 @@ def _mask(text: str, spans: list[Span]) -> str:
     return "".join([*parts, text[done:]])
 
 
-def _draw_examples(labelled: DataFrame, wanted: int) -> dict[str | None, list[str]]:
-    """By kind, the distinct values of least hash. Unlabelled stretches have the kind None."""
-    inputs = {"texts": whole_text(), "spans": F.col("spans").cast(_SPANS)}
-    column = "examples array<struct<kind: string, value: string>>"
-    examples = annotate(labelled, column, lambda: _examples, inputs).select(F.inline("examples"))
+def _draw_examples(
+    documents: DataFrame, labels: str | None, wanted: int
+) -> dict[str | None, list[Row]]:
+    """By kind, the distinct examples of least hash. Unlabelled stretches have the kind None."""
+    inputs = {"texts": whole_text()} | ({"spans": F.col(labels).cast(_SPANS)} if labels else {})
+    column = "examples array<struct<kind: string, before: string, value: string, after: string>>"
+    examples = annotate(documents, column, lambda: _examples, inputs).select(F.inline("examples"))
     has_digits = F.col("kind").isNull() & F.col("value").rlike("[0-9]")
-    tables = WorkingTables(labelled.sparkSession, "span-examples")
+    tables = WorkingTables(documents.sparkSession, "span-examples")
     examples = tables.save("examples", examples.distinct().withColumn("has_digits", has_digits))
 
     sorts = few_rows(examples.select("kind", "has_digits"), MAX_KINDS + 2)
@@ -194,65 +226,85 @@ def _draw_examples(labelled: DataFrame, wanted: int) -> dict[str | None, list[st
     values = {kind: [] for kind, _ in sorts}
     for kind, numeric in sorts:
         own = examples.where(F.col("kind").eqNullSafe(kind) & (F.col("has_digits") == numeric))
-        values[kind] += [row.value for row in own.orderBy(F.xxhash64("value")).take(wanted)]
+        values[kind] += own.orderBy(F.xxhash64("before", "value", "after")).take(wanted)
     tables.discard("examples")
     return values
 
 
-def _examples(texts: pa.Array, spans: pa.Array) -> dict:
-    """Each text's labelled values, and of the rest the beginning and the first number, if any."""
+def _examples(texts: pa.Array, spans: pa.Array | None = None) -> dict:
+    """Each text's labelled values, a plain stretch, and the first unlabelled number if any."""
     examples = []
     has_digits = pc.match_substring_regex(texts, "[0-9]").to_pylist()
-    for text, labels, numeric in zip(texts.to_pylist(), spans.to_pylist(), has_digits):
-        whole = (label for label in labels or () if label and None not in label.values())
-        own, unlabelled, done = [], [], 0
-        for start, end, kind in sorted(map(itemgetter("start", "end", "kind"), whole)):
+    labelled = _matches(texts) if spans is None else map(_whole_spans, spans.to_pylist())
+    for text, labels, numeric in zip(texts.to_pylist(), labelled, has_digits):
+        values, gaps, done = [], [], 0
+        for kind, start, end in sorted(labels, key=itemgetter(1)):
             if 0 <= start < end <= len(text):
-                own.append((kind, text[start:end][:MAX_EXAMPLE_LENGTH]))
-                unlabelled.append(text[done:start])
+                values.append((kind, text[start:end][:MAX_EXAMPLE_LENGTH]))
+                gaps.append(text[done:start])
                 done = max(done, end)
-        rest = " ".join([*unlabelled, text[done:]])
-        number = numeric and re.search("[0-9]", rest)
-        starts = {0, max(number.start() - TRAINING_WINDOW // 4, 0) if number else 0}
-        examples.append(own + [(None, rest[at : at + TRAINING_WINDOW] or " ") for at in starts])
+        gaps.append(text[done:])
+        own = [
+            (kind, before[-SURROUNDINGS:], value, after[:SURROUNDINGS])
+            for (kind, value), (before, after) in zip(values, pairwise(gaps))
+        ]
+        plain = [max(gaps, key=len) or " "]
+        numbers = filter(None, (re.search("[0-9]", gap) for gap in gaps if numeric))
+        if number := next(numbers, None):
+            plain.append(number.string[max(number.start() - SURROUNDINGS, 0) :])
+        examples.append(own + [(None, "", stretch[:TRAINING_WINDOW], "") for stretch in plain])
     return {"examples": examples}
 
 
-def _training_batch(
-    random: Random, values: Sequence[tuple[str, list[str]]], fillers: list[str]
-) -> tuple[np.ndarray, np.ndarray]:
-    """Windows cut from random rows of values, harmless numbers and plain text, with their tags."""
-    windows, tags = [], []
-    for _ in range(TRAINING_BATCH):
+def _whole_spans(labels: list[dict | None] | None) -> list[Span]:
+    return [tuple(span.values()) for span in labels or () if span and None not in span.values()]
+
+
+@dataclass(frozen=True)
+class _Lessons:
+    """Training windows made of the ``examples`` of each kind, plain text and harmless numbers."""
+
+    examples: list[list[Row]]
+    fillers: list[str]
+    spelled: bool
+    random: Random
+
+    def batch(self) -> tuple[np.ndarray, np.ndarray]:
+        """The symbols and the tags of some new windows."""
+        windows = [self._window() for _ in range(TRAINING_BATCH)]
+        width = max(len(text) for text, _ in windows)
+        symbols = symbols_of([text.ljust(width) for text, _ in windows], self.spelled)
+        tags = np.array([marks + [0] * (width - len(marks)) for _, marks in windows])
+        return symbols.reshape(-1, width).T, tags.T
+
+    def _window(self) -> tuple[str, list[int]]:
         text, marks = "", []
         while len(text) < TRAINING_WINDOW:
-            value, tag = _training_piece(random, values, fillers)
-            opening = random.choice(["", "", "", "", "(", '"', "<", ": ", "="])
-            closing = random.choice(" " * 12 + ".,.,;:!?)>\"'*#$%&|/") * random.choice([1, 1, 2, 3])
-            text += f"{opening}{value}{closing.strip()} "
-            marks += [0] * len(opening) + [tag] + [tag and tag + 1] * (len(value) - 1)
-            marks += [0] * (len(text) - len(marks))
-        windows.append(text)
-        tags.append(marks)
-    width = max(map(len, windows))
-    symbols = symbols_of([text.ljust(width) for text in windows]).reshape(-1, width)
-    return symbols.T, np.array([marks + [0] * (width - len(marks)) for marks in tags]).T
-
-
-def _training_piece(
-    random: Random, values: Sequence[tuple[str, list[str]]], fillers: list[str]
-) -> tuple[str, int]:
-    sort = random.random()
-    if sort < 0.35:
-        return random.choice(fillers)[: random.randint(1, TRAINING_WINDOW)], 0
-    if sort < 0.6:
-        shape = random.choice(_HARMLESS).replace("#", "0")
-        return re.sub(r"\bx+\b", lambda run: random.randbytes(len(run[0]) // 2).hex(), shape), 0
-    number = random.randrange(len(values))
-    kind, examples = values[number]
-    value = random.choice(examples)
-    if kind in _NOTATIONS and random.random() < 0.5:
-        digits = iter(_digits(value))
-        take = {"#": lambda: next(digits, "0"), "*": lambda: "".join(digits) or "0"}
-        value = re.sub("[#*]", lambda mark: take[mark[0]](), random.choice(_NOTATIONS[kind]))
-    return value, 2 * number + 1
+            before, value, after, tag = self._piece()
+            text += f"{before}{value}{after} "
+            marks += [0] * len(before) + [tag] + [tag and tag + 1] * (len(value) - 1)
+            marks += [0] * (len(after) + 1)
+        return text, marks
+
+    def _piece(self) -> tuple[str, str, str, int]:
+        """A value between its surroundings, and the tag of its first character."""
+        choose, sort = self.random.choice, self.random.random()
+        before = choose(["", "", "", "", "(", '"', "<", ": ", "="])
+        after = choose(" " * 12 + ".,.,;:!?)>\"'*#$%&|/").strip() * choose([1, 1, 2, 3])
+        if sort < 0.35:
+            length = self.random.randint(1, TRAINING_WINDOW)
+            return before, choose(self.fillers)[:length], after, 0
+        if sort < 0.6:
+            shape = choose(_HARMLESS).replace("#", "0")
+            code = re.sub(r"\bx+\b", lambda x: self.random.randbytes(len(x[0]) // 2).hex(), shape)
+            return before, code, after, 0
+
+        number = self.random.randrange(len(self.examples))
+        example = choose(self.examples[number])
+        before, after = choose([(before, after), (example.before, example.after)])
+        value = example.value
+        if example.kind in _NOTATIONS and choose([False, True]):
+            digits = iter(_digits(value))
+            take = {"#": lambda: next(digits, "0"), "*": lambda: "".join(digits) or "0"}
+            value = re.sub("[#*]", lambda mark: take[mark[0]](), choose(_NOTATIONS[example.kind]))
+        return before, value, after, 2 * number + 1

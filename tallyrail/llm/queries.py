@@ -12,7 +12,7 @@ from tallyrail.llm.decontamination import mark_contamination
 from tallyrail.llm.frames import literal_rows, read_corpus_table
 from tallyrail.llm.jaccard import near_duplicate_classes
 from tallyrail.llm.language import identify_language, train_language_models
-from tallyrail.llm.pii import PATTERNS, find_personal_data, label_by_patterns, train_span_model
+from tallyrail.llm.pii import PATTERNS, find_personal_data, train_span_model
 from tallyrail.llm.search import quantise, top_k
 from tallyrail.llm.substrings import remove_repeats
 from tallyrail.llm.toxicity import score_toxicity, train_toxicity_model
@@ -44,7 +44,7 @@ def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
 def personal_data(spark: SparkSession, tables: str) -> DataFrame:
     """Per document, the counts and a digest of the patterns' spans, and all spans as text."""
     documents = read_corpus_table(spark, tables, "documents")
-    found = find_personal_data(documents, train_span_model(label_by_patterns(documents)))
+    found = find_personal_data(documents, train_span_model(documents))
 
     def listed(spans: str) -> Column:
         spelled = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))

@@ -21,18 +21,18 @@ CORE = 208
 MARGIN = 24
 WINDOWS_AT_ONCE = 512
 
-# Digits are one symbol, as are letters, since a span's kind lies in its shape.
-_DIGIT, _LETTER, _OTHER_LETTER, _BLANK, _OTHER = (ord(character) for character in "0ab c")
+# A symbol is an ASCII character. These stand for their whole class.
+_DIGIT, _LETTER, _BLANK, _OTHER_LETTER, _OTHER = b"0a \1\2"
 SYMBOLS = 128
 
 
-def symbols_of(texts: list[str]) -> np.ndarray:
-    """The tagger's input for the characters of some texts, end to end."""
+def symbols_of(texts: list[str], spelled: bool = False) -> np.ndarray:
+    """The tagger's input for some texts, end to end. Letters are told apart only if ``spelled``."""
 
     def symbol(character: str) -> int:
         if character.isdecimal():
             return _DIGIT
-        if character.isalpha():
+        if character.isalpha() and not (spelled and character.isascii()):
             return _LETTER if character.isascii() else _OTHER_LETTER
         if character.isspace():
             return _BLANK
@@ -119,14 +119,14 @@ class Tagger:
         gradients = np.transpose(by_embedding), np.array(by_cells), np.array(by_output)
         return loss, type(self)(*gradients, by_score.sum((0, 2))[:, None], by_transition)
 
-    def find_spans(self, texts: list[str]) -> Iterator[tuple[int, int, int, int]]:
+    def find_spans(self, texts: list[str], spelled: bool = False) -> Iterator[tuple[int, ...]]:
         """The (text, kind, start, end) of each span on the best tag path of each whole text.
 
         Overlapping windows are scored apart, and each character takes its scores from the window
         that has it in its core. One Viterbi path then runs across the windows' borders, so they
         cannot disagree. It need only be traced where leaving tag 0 could possibly pay.
         """
-        windows = _Windows.of(texts)
+        windows = _Windows.of(texts, spelled)
         contested = self._contested(windows)
         if not len(contested):
             return
@@ -202,12 +202,12 @@ class _Windows:
     lengths: np.ndarray
 
     @classmethod
-    def of(cls, texts: list[str]) -> Self:
+    def of(cls, texts: list[str], spelled: bool = False) -> Self:
         lengths = np.array([len(text) for text in texts], np.int64)
         bounds = bounds_of(-(-lengths // CORE))
         padded = [" " * MARGIN + text + " " * (-len(text) % CORE) for text in texts]
         starts = CORE * np.arange(bounds[-1]) + MARGIN * owners(bounds)
-        return cls(symbols_of([*padded, " " * MARGIN]), starts, bounds, lengths)
+        return cls(symbols_of([*padded, " " * MARGIN], spelled), starts, bounds, lengths)
 
     def read(self, chosen: np.ndarray) -> np.ndarray:
         views = np.lib.stride_tricks.sliding_window_view(self.symbols, CORE + 2 * MARGIN)

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from tallyrail.llm import tagger
-from tallyrail.llm.pii import SpanModel, find_personal_data, label_by_patterns, train_span_model
+from tallyrail.llm.pii import SpanModel, find_personal_data, train_span_model
 from tallyrail.llm.queries import personal_data
 from tallyrail.llm.tagger import CORE, MARGIN, Tagger, viterbi
 from tests.llm.support import corpus, in_order, prose, recorded_column, table
@@ -52,7 +52,7 @@ def random_tagger(seed: int, dtype=np.float64) -> Tagger:
 def model(spark):
     random = Random(0)
     texts = [f"{prose(random, 9)}, {value} {prose(random, 9)}." for value in VALUES * 10]
-    return train_span_model(label_by_patterns(corpus(spark, [*texts, None, ""])))
+    return train_span_model(corpus(spark, [*texts, None, ""]))
 
 
 def test_gradients_equal_finite_differences():
@@ -100,7 +100,7 @@ def test_patterns_equal_the_plain_expressions(spark):
     random = Random(0)
     pieces = [*"a1.@+- _é(", "25", "256", "007", "b.c", "1.2.", "+44 20", "7946 0958", CARD, "😀"]
     texts = ["".join(random.choices(pieces, k=random.randint(0, 25))) for _ in range(3000)]
-    found = in_order(label_by_patterns(corpus(spark, texts)))
+    found = in_order(find_personal_data(corpus(spark, texts), SpanModel([], None)))
     assert [row.spans for row in found] == list(map(plain_matches, texts))
     assert {span.kind for row in found for span in row.spans} == {"email", "ip", "card", "phone"}
 
@@ -108,13 +108,14 @@ def test_patterns_equal_the_plain_expressions(spark):
 def test_the_model_adds_what_the_patterns_refuse_and_spares_other_numbers(spark, model):
     expected = {
         "call (202) 555-0188 today": "call [PHONE] today",
-        "card 4111 1111 1111 1112, mistyped": "card [CARD], mistyped",
+        f"both {CARD} {CARD} and 4111.1111.1111.1111": "both [CARD] [CARD] and [CARD]",
+        "order 4111111111111112 from 192.0.2.999": None,
         "on 2024-03-10 at 12:30, version 3.11.2 cost $25": None,
         "é😀 b7@example.org": "é😀 [EMAIL]",
     }
     found = in_order(find_personal_data(corpus(spark, expected), model))
     assert [row.masked_text for row in found] == [new or old for old, new in expected.items()]
-    assert [row.pattern_spans for row in found] == [[], [], [], [("email", 3, 17)]]
+    assert [row.pattern_spans for row in found] == [[], [], [], [], [("email", 3, 17)]]
 
 
 def test_a_span_is_found_whole_wherever_the_windows_part(model):
@@ -124,13 +125,16 @@ def test_a_span_is_found_whole_wherever_the_windows_part(model):
 
 
 def test_hand_made_labels_teach_a_new_kind(spark):
-    odd = [None, (None, 0, 1), ("badge", 5, 2), ("badge", 0, 999)]
-    rows = [
-        (f"badge #AB/{number} was lost", [("badge", 6, 14), *odd]) for number in range(1000, 1020)
-    ]
+    random, rows = Random(0), [(None, None)]
+    odd = [None, (None, 0, 1), ("name", 5, 2), ("name", 0, 999)]
+    for _ in range(200):
+        lead = f"{prose(random, 2).title()} {prose(random, 2)} Mrs "
+        name = prose(random, 1).title()
+        span = ("name", len(lead), len(lead + name))
+        rows.append((f"{lead}{name} {prose(random, 3)}", [span, *odd]))
     schema = "text string, spans array<struct<kind: string, start: int, end: int>>"
-    model = train_span_model(table(spark, schema, [*rows, (None, None)]), steps=120)
-    assert model(["they found #XY/4711 there"]) == [[("badge", 11, 19)]]
+    model = train_span_model(table(spark, schema, rows), "spans", steps=150, spelled=True)
+    assert model(["Lone Kosa te Mrs Dibavu ruko"]) == [[("name", 17, 23)]]
 
 
 def test_odd_rows(spark, model):
@@ -145,15 +149,16 @@ def test_odd_rows(spark, model):
         None, "", "[EMAIL]", "[EMAIL]", long[:-14] + "[EMAIL]"
     ]
     assert [span.kind for span in found[2].spans] == ["email", "card"]
-    nothing = train_span_model(label_by_patterns(corpus(spark, [])))
+    nothing = train_span_model(corpus(spark, []))
     assert nothing == SpanModel([], None)
     assert find_personal_data(corpus(spark, []), nothing).collect() == []
 
 
 def test_the_model_alone_finds_the_spans_of_documents_that_it_has_not_seen(spark, recorded):
     texts = [text or "" for text in recorded_column(recorded, "documents").values()]
-    model = train_span_model(label_by_patterns(corpus(spark, texts[::2])))
-    unseen = sorted(set(texts) - set(texts[::2]))
+    model = train_span_model(corpus(spark, texts[::2]))
+    # The model cannot see the digits' values, so the patterns are not shown them either.
+    unseen = [re.sub("[0-9]", "0", text) for text in sorted(set(texts) - set(texts[::2]))]
     found = {(row, span) for row, spans in enumerate(model(unseen)) for span in spans}
     expected = {(row, span) for row, text in enumerate(unseen) for span in plain_matches(text)}
     assert len(found & expected) >= 0.9 * max(len(found), len(expected), 1)
