@@ -13,7 +13,7 @@ from tallyrail.llm.decontamination import mark_contamination
 from tallyrail.llm.frames import one_row_per_id, read_corpus_table, whole_text
 from tallyrail.llm.jaccard import near_duplicate_classes
 from tallyrail.llm.language import identify_language, train_language_models
-from tallyrail.llm.pii import find_personal_data, label_by_patterns, train_span_model
+from tallyrail.llm.pii import find_personal_data, train_span_model
 from tallyrail.sources.scratch import new_folder
 
 
@@ -55,7 +55,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
     Every row stays, and one without personal data, or with a null text, stays as it is.
     """
-    found = find_personal_data(_enclosed(docs), train_span_model(label_by_patterns(docs)))
+    found = find_personal_data(_enclosed(docs), train_span_model(docs))
     masked = F.col("document").withField("text", F.col("masked_text"))
     if "n_chars" in docs.columns:
         length = F.length("masked_text").cast(docs.schema["n_chars"].dataType)
