@@ -15,8 +15,8 @@ _jobs: dict[str, Job] = {}
 def job(function: Job) -> Job:
     """Offer a function of a session and a folder of tables on the command line.
 
-    What such a job writes goes to a new folder under ``spark.checkpoint.dir``. The functions that
-    it calls take frames and output folders, for use in a deployment.
+    A job that writes takes an ``output`` folder, by default a new one under
+    ``spark.checkpoint.dir``. The functions that it calls take frames, for use in a deployment.
     """
     _jobs[function.__name__] = function
     return function

@@ -19,6 +19,7 @@ from tallyrail.flows import Flow
 from tallyrail.operators.journal import JOURNAL_SCHEMA
 from tallyrail.operators.offsets import APPLIED_SCHEMA, BLOCK_KEY, offset_bits
 from tallyrail.operators.totals import sum_by_key
+from tallyrail.session import side_by_side
 from tallyrail.sources.layout import AddUp, Clustering, Table
 from tallyrail.sources.scratch import new_folder
 from tallyrail.sources.tables import POSITION
@@ -37,6 +38,13 @@ def _merge_consumed(consumed: DataFrame) -> DataFrame:
     return consumed.groupBy(*BLOCK_KEY).agg(*map(F.expr, _CONSUMED_FIGURES))
 
 
+def _as_consumed(messages: DataFrame) -> DataFrame:
+    bits = offset_bits(messages, "msg_offset")
+    counted = bits.selectExpr("*", "msg_offset as last_offset", "1L as consumed")
+    levels = counted.groupingSets([BLOCK_KEY, ["partition_id"]], *BLOCK_KEY)
+    return levels.agg(*map(F.expr, _CONSUMED_FIGURES)).sortWithinPartitions("block")
+
+
 TOPICS = Table("topics", JOURNAL_SCHEMA, partition_by="topic")
 RELEASES = Table("releases", "partition_id bigint, msg_offset bigint, correction_id bigint")
 
@@ -92,25 +100,18 @@ class FlowOutputs:
         changed.flow = flow
         return changed
 
-    def deliver(self, commit: Commit, entries: DataFrame) -> DataFrame:
+    def deliver(self, commit: Commit, entries: DataFrame) -> None:
         """Append journal entries to their topics, add their amounts to the store and relay them."""
-        written = commit.append(TOPICS, entries)
-        first_unsent = commit.notes.setdefault(UNSENT_SINCE, commit.last_write)
-        unsent = written if first_unsent == commit.last_write else None
-        amounts = written.where("store_key is not null and amount is not null")
-        changes = sum_by_key(amounts.withColumnRenamed("store_key", self.flow.store_key), self.flow)
-        commit.upsert(store_table(self.flow), changes)
-        if self.relay:
-            self._send(commit, unsent)
-        return written
+        self._pass_on(commit, commit.append(TOPICS, entries), commit.last_write)
 
     def consume(self, commit: Commit, entries: DataFrame) -> None:
         """Deliver the journal entries of newly read messages and record them as consumed."""
-        bits = offset_bits(self.deliver(commit, entries), "msg_offset")
-        counted = bits.selectExpr("*", "msg_offset as last_offset", "1L as consumed")
-        levels = counted.groupingSets([BLOCK_KEY, ["partition_id"]], *BLOCK_KEY)
-        consumed = levels.agg(*map(F.expr, _CONSUMED_FIGURES))
-        commit.upsert(CONSUMED, consumed.sortWithinPartitions("block"))
+        written, write = commit.append(TOPICS, entries), commit.last_write
+        side_by_side(
+            entries.sparkSession,
+            lambda: self._pass_on(commit, written, write),
+            lambda: commit.upsert(CONSUMED, _as_consumed(written)),
+        )
 
     def send_unsent(self) -> None:
         """Relay what runs without a relay have delivered."""
@@ -165,8 +166,20 @@ class FlowOutputs:
         """Per input partition, the highest offset consumed and the number of messages."""
         return positions_in(self.warehouse.read(CONSUMED))
 
+    def _pass_on(self, commit: Commit, written: DataFrame, write: int) -> None:
+        amounts = written.where("store_key is not null and amount is not null")
+        changes = sum_by_key(amounts.withColumnRenamed("store_key", self.flow.store_key), self.flow)
+        commit.upsert(store_table(self.flow), changes)
+        has_backlog = commit.notes.setdefault(UNSENT_SINCE, write) < write
+        if self.relay:
+            self._send(commit, None if has_backlog else written)
+
     def _send(self, commit: Commit, unsent: DataFrame | None = None) -> None:
-        since = commit.notes.pop(UNSENT_SINCE)
-        unsent = commit.read(TOPICS, since=since) if unsent is None else unsent
-        for topic in self.flow.output_topics:
+        """Relay what was just written, or else all that is unsent, on whichever output topic."""
+        since, topics = commit.notes.pop(UNSENT_SINCE), self.flow.output_topics
+        if unsent is None:
+            unsent = commit.read(TOPICS, since=since)
+            present = {row.topic for row in unsent.select("topic").distinct().collect()}
+            topics = sorted(present - {self.flow.quarantine_topic, self.flow.dropped_topic})
+        for topic in topics:
             self.relay(unsent.where(F.col("topic") == topic), topic)

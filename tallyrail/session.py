@@ -1,8 +1,10 @@
 """Spark sessions and the settings that the jobs read from them."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
@@ -32,6 +34,16 @@ def parallelism(spark: SparkSession) -> int:
     return int(configured) if configured else spark.sparkContext.defaultParallelism
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> None:
+    """Run independent steps at once, so that small jobs do not wait for one another."""
+    first, *others = steps
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in others]
+        first()
+    for step in running:
+        step.result()
+
+
 @contextmanager
 def conf_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of a block, those settings on which the session has no opinion."""

@@ -46,18 +46,29 @@ class AddUp:
 
 @dataclass(frozen=True)
 class Clustering:
-    """Rows are sorted by ``key``, in folders by ``bucket``, an integer expression of that key."""
+    """Rows are sorted by ``key``, in folders by ``bucket``, an integer expression of that key.
+
+    Buckets that are many and ``uneven`` are rebalanced on writing, or each task would leave a small
+    file in every one.
+    """
 
     key: str
     bucket: str
+    uneven: bool = False
 
     @classmethod
     def by_hash(cls, key: str) -> Self:
         return cls(key, f"pmod(xxhash64({key}), {KEY_BUCKETS})")
 
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """The rows with their ``bucket``, in the order in which they are to be written."""
+        rows = rows.withColumn("bucket", F.expr(self.bucket))
+        rows = rows.hint("rebalance", "bucket") if self.uneven else rows
+        return rows.sortWithinPartitions("bucket", self.key)
+
 
 # For tables that have a column of hours since 1970.
-BY_DAY = Clustering("hour", "hour div 24")
+BY_DAY = Clustering("hour", "hour div 24", uneven=True)
 
 
 @dataclass(frozen=True)

@@ -16,6 +16,7 @@ from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from itertools import count
 from posixpath import dirname
+from threading import Lock
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -169,8 +170,11 @@ class Commit(Snapshot):
     """The writes of one commit. Each returns the rows as written, for use until the commit ends.
 
     For a table with a ``merge``, the rows of one write must already be merged among themselves.
+    Different tables may be written at the same time.
     """
 
+    _numbering = Lock()
+
     @property
     def number(self) -> int:
         return self._record.number
@@ -186,8 +190,8 @@ class Commit(Snapshot):
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows to a table."""
-        self._write(table, rows, table.name)
-        return self._scan(table, [f"{self._record.staging}/{table.name}"], [self.last_write])
+        write, _ = self._write(table, rows, table.name)
+        return self._scan(table, [f"{self._record.staging}/{table.name}"], [write])
 
     def clear(self, *tables: Table) -> None:
         """Drop what earlier commits have written to some tables."""
@@ -202,7 +206,7 @@ class Commit(Snapshot):
 
     def replace_partitions(self, table: Table, rows: DataFrame, *emptied: object) -> None:
         """Replace the partitions of these rows and the ``emptied`` ones, and keep the rest."""
-        folders = [dirname(path) for path in self._write(table, rows, table.name)]
+        folders = [dirname(path) for path in self._write(table, rows, table.name)[1]]
         folders += [f"{table.name}/{table.partition_by}={value}" for value in emptied]
         self._record.replaced += [f"{folder}/{WRITE}=*" for folder in folders]
 
@@ -232,31 +236,30 @@ class Commit(Snapshot):
         self._parts(table)[:] = [part for part in self._parts(table) if part not in folded]
         self._write(table, rows, f"_folded/{table.name}", 1 + max(part["age"] for part in folded))
 
-    def _write(self, table: Table, rows: DataFrame, home: str, age: int = 0) -> list[str]:
-        self._record.last_write += 1
+    def _write(self, table: Table, rows: DataFrame, home: str, age: int = 0) -> tuple[int, list]:
+        """Write to the staging folder. Gives the write's number and its future folders."""
+        with self._numbering:
+            write = self._record.last_write = self.last_write + 1
         staging, observation = self._record.staging, Observation()
         rows = table.conform(rows)
         peak = table.merge.peak(rows) if isinstance(table.merge, AddUp) else None
-        if table.clustering:
-            rows = rows.withColumn("bucket", F.expr(table.clustering.bucket))
-            rows = rows.hint("rebalance", "bucket")
-            rows = rows.sortWithinPartitions("bucket", table.clustering.key)
+        rows = table.clustering.arrange(rows) if table.clustering else rows
         if peak:
             rows = rows.observe(observation, F.expr(peak).alias("peak"))
 
         # Spark writes the table's folders, and each then takes this write's name beneath its own.
-        draft = f"{staging}/{WRITE}-{self.last_write}"
+        draft = f"{staging}/{WRITE}-{write}"
         writer = rows.write.format(table.format).options(**table.options)
         writer.save(self._folder.resolve(draft), partitionBy=table.folder_column)
         written = []
         for path in self._folder.glob(f"{draft}/*=*") if table.folder_column else [draft]:
-            written.append(f"{home}{path.removeprefix(draft)}/{WRITE}={self.last_write}")
+            written.append(f"{home}{path.removeprefix(draft)}/{WRITE}={write}")
             self._folder.move(path, f"{staging}/{written[-1]}")
         self._record.added += written
         if table.merge and written:
             size = observation.get["peak"] if peak else 0
-            self._parts(table).append({"write": self.last_write, "age": age, "peak": size})
-        return written
+            self._parts(table).append({"write": write, "age": age, "peak": size})
+        return write, written
 
 
 def _any_of(names: Sequence) -> str:

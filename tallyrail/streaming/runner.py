@@ -55,7 +55,12 @@ def start(spark: SparkSession, writer: DataStreamWriter, run: Run, name: str) ->
     """Start a query, or resume it if the run has saved progress."""
     pace = {"processingTime": run.interval} if run.interval else {"availableNow": True}
     unique_name = f"{name}-{zlib.crc32(run.progress.encode()):08x}"
-    defaults = {**STATE_DEFAULTS, "spark.sql.shuffle.partitions": str(parallelism(spark))}
+    defaults = {
+        **STATE_DEFAULTS,
+        "spark.sql.shuffle.partitions": str(parallelism(spark)),
+        # This lets a small cached batch shrink to few partitions, and so to few files.
+        "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    }
     with conf_defaults(spark, defaults):
         return writer.trigger(**pace).start(queryName=unique_name, checkpointLocation=run.progress)
 

@@ -265,12 +265,14 @@ class FakeBroker(BrokerTopics):
     records: str = ""
     outages: list = field(default_factory=list)
     sent: list = field(default_factory=list)
+    starts: list = field(default_factory=list)
 
     def _load(self, reader, options):
         schema = (
             "key binary, value binary, topic string, partition int, offset bigint, "
             "timestamp timestamp, headers array<struct<key: string, value: binary>>"
         )
+        self.starts.append(options["startingOffsets"])
         return reader.schema(schema).parquet(self.records)
 
     def _save(self, records, options):
@@ -335,6 +337,11 @@ def test_the_relay_delivers_at_least_once_and_counts_exactly_once(spark, tmp_pat
     sent_at = at(hours=2.5, milliseconds=1)
     assert bag(outputs.routed(), "partition_id", "sent_at") == Counter({(3, sent_at): 2})
 
+    monitor = LagMonitor(spark, service.settings, broker, run.output)
+    monitor.record()
+    assert json.loads(broker.starts[-1]) == {"payment-topic": {"3": 2}}
+    assert as_dict(monitor.report(), "partition_id", "consumed", "lag_messages") == {3: (2, 0)}
+
 
 def test_broker_options():
     options = BrokerTopics("broker.invalid:9092", {"security.protocol": "SSL"}).source_options("t")

@@ -236,11 +236,12 @@ def test_a_table_of_several_files_is_played_where_it_lies(spark, tmp_path):
 def test_a_flow_can_report_its_stage_counts(inbox, run):
     stream = inbox("payment_messages")
     stream.add(log([None, payment(rails="?"), payment(currency="?"), payment(rails=BAR)]))
-    query = start_flow(stream.stream, run, PAYMENTS, count_stages=True)
+    stream.add(log([payment(rails="NEW_FOO")], partition=1))
+    query = start_flow(stream.stream, run, PAYMENTS.with_route("NEW_FOO", "new"), count_stages=True)
     wait_for(query)
     stages = query.lastProgress.observedMetrics["stages"]
-    assert [stages[name] for name in ("received", "inbound", "filtered", "merged")] == [4, 3, 2, 1]
-    assert (stages.foo_routed, stages.bar_routed) == (0, 1)
+    assert [stages[name] for name in ("received", "inbound", "filtered", "merged")] == [5, 4, 3, 2]
+    assert (stages.foo_routed, stages.bar_routed, stages.foo_3_routed) == (0, 1, 1)
 
 
 def test_a_flood_of_copies_forms_only_its_true_pairs(inbox, run, read):
