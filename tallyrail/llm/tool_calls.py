@@ -31,6 +31,7 @@ _SCHEDULE = """
     )"""
 
 # Validation walks nodes ``n`` (path, value, rule), of which the last two are JSON as variants.
+# In each test the rule comes first, so that a value is not looked at where the rule says nothing.
 _TYPES = """
     case left(to_json(n.value), 1)
         when '{' then array('object') when '[' then array('array') when '"' then array('string')
@@ -52,8 +53,8 @@ _FAULTS = f"""
             if(not exists(try_variant_get(n.rule, '$.enum', 'array<variant>'),
                     option -> to_json(option) = to_json(n.value)),
                 'not_in_enum', null),
-            if({_NUMBER} < try_variant_get(n.rule, '$.minimum', 'double'), 'too_small', null),
-            if({_NUMBER} > try_variant_get(n.rule, '$.maximum', 'double'), 'too_large', null)
+            if(try_variant_get(n.rule, '$.minimum', 'double') > {_NUMBER}, 'too_small', null),
+            if(try_variant_get(n.rule, '$.maximum', 'double') < {_NUMBER}, 'too_large', null)
         )),
         fault -> concat(fault, ' ', n.path)
     ) || coalesce(
@@ -133,17 +134,18 @@ def link_tool_calls(turns: DataFrame, tools: DataFrame) -> DataFrame:
         F.coalesce(F.array_compact("tool_calls"), F.array()).cast(TOOL_CALLS).alias("tool_calls"),
     )
     digest = F.unhex(F.sha2(F.to_json(F.struct(*content.columns)), 256))
-    messages = content.distinct().withColumn("place", F.struct("turn", digest.alias("digest")))
-    is_result = F.col("role").eqNullSafe("tool")
-    has_calls = F.size("tool_calls") > 0
-    calls = _ordered_calls(messages.where(has_calls))
+    messages = content.withColumn("place", F.struct("turn", digest.alias("digest")))
+    is_result, has_calls = F.col("role").eqNullSafe("tool"), F.size("tool_calls") > 0
     results = messages.where(is_result & ~has_calls)
     results = results.withColumn("link", F.expr(_link("tool_call_id")))
     plain = messages.where(~is_result & ~has_calls).withColumn("faults", F.array())
 
+    # Repeated rows are folded by the aggregations that follow, not by a shuffle of their own.
+    calls = _ordered_calls(messages.where(has_calls))
     links = WorkingTables(turns.sparkSession, "tool-calls").save("links", _links(calls, results))
-    calling = _with_calls(_checked(calls, links, tools), _broken_dependencies(calls, links))
-    return union_all([calling, *map(_without_calls, (plain, _stray_results(results, links)))])
+    calling = _with_calls(_checked(calls, links, tools), _broken_dependencies(messages, links))
+    others = union_all(map(_without_calls, (plain, _stray_results(results, links))))
+    return calling.union(others.distinct())
 
 
 def _link(call_id: str) -> str:
@@ -199,7 +201,8 @@ def _checked(calls: DataFrame, links: DataFrame, tools: DataFrame) -> DataFrame:
     return read.withColumns({"faults": F.expr(faults), "result": result})
 
 
-def _broken_dependencies(calls: DataFrame, links: DataFrame) -> DataFrame:
+def _broken_dependencies(messages: DataFrame, links: DataFrame) -> DataFrame:
+    calls = messages.select("conv_id", "place", "role", F.inline("tool_calls"))
     needs = calls.select("conv_id", "place", "role", "id", F.explode("after").alias("needed"))
     met = needs.withColumn("link", F.expr(_link("needed"))).join(links, "link", "left")
     is_met = F.expr("owner.place = place or struct(owner.place.turn) < struct(place.turn)")
@@ -213,8 +216,8 @@ def _with_calls(checked: DataFrame, broken: DataFrame) -> DataFrame:
     rows = checked.selectExpr(*broken.columns, entry).unionByName(broken, allowMissingColumns=True)
     named_faults = "transform(faults, fault -> concat_ws(': ', id, fault))"
     messages = rows.groupBy("conv_id", "place", "role").agg(
-        F.expr("sort_array(collect_list(entry)) as entries"),
-        F.expr(f"sort_array(array_distinct(flatten(collect_list({named_faults})))) as faults"),
+        F.expr("sort_array(collect_set(entry)) as entries"),
+        F.expr(f"sort_array(array_distinct(flatten(collect_set({named_faults})))) as faults"),
     )
     calls = """transform(entries, call -> named_struct(
         'after', if(size(call.after) > 0, sort_array(array_distinct(call.after)), null),
