@@ -1,18 +1,15 @@
 """Finding benchmark passages in documents with one Aho-Corasick automaton."""
 
 import math
-from collections import defaultdict
 from collections.abc import Sequence
-from functools import partial
-from itertools import chain, pairwise
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyrail.llm.automaton import WordAutomaton
 from tallyrail.llm.frames import WorkingTables, annotate, whole_text
 from tallyrail.llm.text import (
     NOT_ALPHANUMERIC,
@@ -20,9 +17,12 @@ from tallyrail.llm.text import (
     as_lists,
     as_structs,
     characters_before,
+    cut_bytes,
     list_bounds,
     merge_intervals,
     owners,
+    ranges,
+    run_starts,
 )
 
 _HITS = "array<struct<first_word: bigint, end_word: bigint, start: bigint, end: bigint>>"
@@ -34,7 +34,7 @@ def mark_contamination(
     benchmark: DataFrame,
     fields: Sequence[str] = ("text",),
     window: int = 10,
-    automaton_bytes: int = 1 << 20,
+    automaton_bytes: int = 8 << 20,
 ) -> DataFrame:
     """Add ``n_words``, ``n_hit``, ``hits``, ``item_ids`` and ``contaminated`` to documents.
 
@@ -49,9 +49,9 @@ def mark_contamination(
     words without being listed. An empty benchmark hits nothing. Columns named like the added ones
     are replaced.
 
-    The corpus is scanned once and not shuffled. An automaton takes some 400 times the memory of its
-    text, so a benchmark of more than ``automaton_bytes`` is dealt into parts of about that size,
-    and each further part adds its hits in one more scan.
+    The corpus is scanned once and not shuffled. The automaton is built once and broadcast. It takes
+    some 30 times the memory of its text, so a benchmark of more than ``automaton_bytes`` is dealt
+    into parts of about that size, and each further part adds its hits in one more scan.
     """
     texts = F.explode(F.array(*map(whole_text, fields)))
     items = benchmark.select(F.col("item_id").cast("string"), texts.alias("text")).distinct()
@@ -65,46 +65,35 @@ def mark_contamination(
     for part in range(parts):
         chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
         marked = tables.save("marked", marked) if part else marked
-        marked = annotate(marked, _COLUMNS, partial(_Scanner, chosen.toArrow(), window), inputs)
+        scanner = documents.sparkSession.sparkContext.broadcast(_Scanner(chosen.toArrow(), window))
+        marked = annotate(marked, _COLUMNS, lambda sent=scanner: sent.value, inputs)
     return marked
 
 
 class _Scanner:
-    """The automaton of some items. It reads bytes, and spaces around a pattern keep words whole."""
+    """The automaton of some items, the numbers of their words, and the items of each pattern."""
 
     def __init__(self, items: pa.Table, window: int):
-        words, normal, places = _normalise(items["text"].combine_chunks())
-        patterns = defaultdict(set)
-        for item_id, (first, end) in zip(items["item_id"].to_pylist(), pairwise(words.bounds)):
-            length = min(window, max(end - first, 1))
-            for word in range(first, end - length + 1):
-                patterns[normal[places[word] : places[word + length] + 1]].add(item_id)
-
-        self._items = [ids - {None} for ids in patterns.values()]
-        self._lengths = np.array([pattern.count(" ") - 1 for pattern in patterns], np.int64)
-        self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        for number, pattern in enumerate(patterns):
-            self._automaton.add_word(pattern, number)
-        self._automaton.make_automaton()
+        words, spelled = _normalise(items["text"].combine_chunks())
+        self._vocabulary, self._item_ids = spelled.unique(), items["item_id"].combine_chunks()
+        lengths = words.counts.clip(1, window)
+        starts = ranges(words.bounds[:-1], words.counts - lengths + 1)
+        sources = words.text_of(starts)
+        self._automaton = WordAutomaton(self._symbols(spelled), starts, lengths[sources])
+        self._sources = np.unique(self._automaton.final_states << 32 | sources)
 
     def __call__(self, texts: pa.Array, hits: pa.Array, item_ids: pa.Array) -> dict:
         """Scan texts, and add what is found to the hits and items that they already have."""
-        words, normal, places = _normalise(texts)
+        words, spelled = _normalise(texts)
+        matches = self._automaton.matches(self._symbols(spelled), words.bounds)
+        firsts, ends, states = np.hstack([np.empty((3, 0), np.int64), *matches])
+        item_ids = self._with_items(item_ids.to_pylist(), words.text_of(firsts), states)
+
         offsets, known = words.bounds[owners(list_bounds(hits))], hits.flatten()
-        firsts = [offsets + known.field("first_word").to_numpy()]
-        ends = [offsets + known.field("end_word").to_numpy()]
-        item_ids = item_ids.to_pylist()
-
-        stretches = pairwise(places[words.bounds].tolist()) if self._items else ()
-        for row, (start, end) in enumerate(stretches):
-            if matches := list(chain.from_iterable(self._automaton.iter(normal[start : end + 1]))):
-                last_spaces, patterns = np.reshape(matches, (-1, 2)).T
-                ends.append(np.searchsorted(places, start + last_spaces))
-                firsts.append(ends[-1] - self._lengths[patterns])
-                matched = (self._items[pattern] for pattern in np.unique(patterns))
-                item_ids[row] = sorted(set(item_ids[row]).union(*matched))
-
-        first, end = merge_intervals(np.concatenate(firsts), np.concatenate(ends))
+        first, end = merge_intervals(
+            np.append(firsts, offsets + known.field("first_word").to_numpy()),
+            np.append(ends, offsets + known.field("end_word").to_numpy()),
+        )
         rows, characters = words.text_of(first), characters_before(words.data)
         origins = characters[words.text_bounds[rows]].astype(np.int64)
         spans = as_structs(
@@ -122,9 +111,24 @@ class _Scanner:
             "contaminated": n_hit > 0,
         }
 
+    def _symbols(self, spelled: pa.Array) -> np.ndarray:
+        """Words are looked up by their bytes. All that no item has share one further number."""
+        return pc.index_in(spelled, self._vocabulary).fill_null(len(self._vocabulary)).to_numpy()
+
+    def _with_items(self, item_ids: list, rows: np.ndarray, states: np.ndarray) -> list[list[str]]:
+        """Add to each row's ids those of the items whose patterns end in one of its states."""
+        rows, states = np.divmod(np.unique(rows << 32 | states), 1 << 32)
+        starts = np.flatnonzero(run_starts(rows))
+        for row, own in zip(rows[starts], np.split(states, starts[1:])):
+            first, end = np.searchsorted(self._sources, [own << 32, own + 1 << 32])
+            sources = np.unique(self._sources[ranges(first, end - first)] % (1 << 32))
+            matched = self._item_ids.take(sources).drop_null().to_pylist()
+            item_ids[row] = sorted({*item_ids[row], *matched})
+        return item_ids
+
 
-def _normalise(texts: pa.Array) -> tuple[Words, str, np.ndarray]:
-    """The words, their bytes with single spaces around them, and the space before each word."""
+def _normalise(texts: pa.Array) -> tuple[Words, pa.Array]:
+    """Where the words of some texts lie, and the lower-cased bytes of each."""
     words = Words.of(pc.ascii_lower(texts), NOT_ALPHANUMERIC)
     spaced, places = words.single_spaced()
-    return words, " " + spaced.decode("latin-1"), places
+    return words, cut_bytes(np.frombuffer(spaced, np.uint8), places)
