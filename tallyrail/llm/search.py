@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyrail.llm.frames import one_row_per_id
 from tallyrail.llm.text import list_bounds, run_starts
+from tallyrail.session import parallelism
 
 # Magnitudes fall into this many impact levels, for each dimension and sign.
 IMPACT_LEVELS = 16
@@ -23,6 +24,13 @@ PROOF_ATTEMPTS = 8
 # It stops once at most this share of a shard can still be among the best.
 RESCORED_SHARE = 0.02
 
+# Fewer queries than this do not repay the indexing of a shard.
+LEAST_BLOCK_ROWS = 64
+
+# Pairs of a block and a shard are few bytes but much work, so they are dealt to the tasks in turn
+# rather than by size. There are at most this many tasks for each shuffle partition.
+TASKS_PER_SLOT = 16
+
 
 def quantise(vector: Column, scale: int = 256) -> Column:
     """``floor(scale * x)`` of each component; null if any is null or not finite."""
@@ -38,7 +46,7 @@ def top_k(
     *,
     exclude_own: bool = True,
     shard_rows: int = 16_384,
-    block_rows: int = 1_024,
+    block_rows: int = 16_384,
 ) -> DataFrame:
     """For each query the ``k`` candidates of highest inner product: query_id, rank, vec_id, score.
 
@@ -50,17 +58,23 @@ def top_k(
     with its greatest vector. Short and empty vectors are padded with zeros. If either frame is
     empty, so is the result. Components so large that a score might pass 64 bits fail the job.
 
-    Shards of about ``shard_rows`` candidates meet blocks of about ``block_rows`` queries. Both are
-    dealt by id, so copies of a vector spread evenly, and nothing is broadcast or collected.
+    Shards of about ``shard_rows`` candidates meet blocks of up to about ``block_rows`` queries. A
+    shard is sent and indexed once per block, so blocks are only smaller if tasks would be idle.
+    Both are dealt by id, so copies of a vector spread evenly; nothing is broadcast or collected.
     """
     queries, candidates = _usable(queries), _usable(candidates)
-    blocks = max(1, math.ceil(queries.count() / block_rows))
+    slots = parallelism(candidates.sparkSession)
     shards = max(1, math.ceil(candidates.count() / shard_rows))
+    asked = queries.count()
+    blocks = max(1, math.ceil(asked / block_rows), min(slots // shards, asked // LEAST_BLOCK_ROWS))
+    tasks = min(blocks * shards, TASKS_PER_SLOT * slots)
 
     def dealt(rows: DataFrame, own: str, among: int, other: str, to_all: int):
         placed = rows.withColumn(own, F.pmod(F.hash("vec_id"), F.lit(among)))
         copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(to_all - 1))))
-        return copied.groupBy("block", "shard")
+        task = F.expr(f"int((block * {shards}L + shard) % {tasks})")
+        in_turn = copied.withColumn("task", task).repartitionById(tasks, "task")
+        return in_turn.groupBy("task", "block", "shard")
 
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
         return _search_shard(block, shard, k, exclude_own)
