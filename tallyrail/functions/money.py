@@ -19,19 +19,19 @@ def at_rate(amount: Column, rate: float) -> Column:
     return round_half_ceiling(amount * float(rate))
 
 
-def exact_sum(amount: str) -> Column:
+def exact_sum(amount: Column | str) -> Column:
     """The sum of a column, which overflows only if the result does, in whatever order rows come.
 
     The upper and lower halves of the amounts are summed apart. Before they are put together, one
     unit is moved from the upper to the lower, so that both have the sign of the result.
     """
-    unit = f"{2**32}L"
-    lower = f"sum({amount} % {unit})"
-    upper = f"(sum({amount} div {unit}) + {lower} div {unit})"
-    moved = f"bigint(sign({upper}))"
-    return F.expr(f"({upper} - {moved}) * {unit} + ({lower} % {unit} + {moved} * {unit})")
+    amount, unit = F.expr(amount) if isinstance(amount, str) else amount, F.lit(2**32)
+    lower = F.sum(amount % unit)
+    upper = F.sum(F.call_function("div", amount, unit)) + F.call_function("div", lower, unit)
+    moved = F.sign(upper).cast("long")
+    return (upper - moved) * unit + (lower % unit + moved * unit)
 
 
 def sum_or_zero(amount: Column | str) -> Column:
-    """The sum of the non-null amounts, or 0 where there are none."""
-    return F.coalesce(F.sum(amount), F.lit(0))
+    """The ``exact_sum`` of the non-null amounts, or 0 where there are none."""
+    return F.coalesce(exact_sum(amount), F.lit(0))

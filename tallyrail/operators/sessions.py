@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyrail.functions.money import exact_sum
 from tallyrail.functions.times import epoch_micros, interval, period_number
 
 
@@ -18,7 +19,7 @@ def merge_sessions(spans: DataFrame, key: str, gap: timedelta, sums: list[str])
     figures = [
         F.min("first_time").alias("first_time"),
         F.max("last_time").alias("last_time"),
-        *(F.sum(name).alias(name) for name in sums),
+        *(exact_sum(name).alias(name) for name in sums),
     ]
     period = period_number(epoch_micros("first_time"), max(gap, timedelta.resolution))
     periods = spans.groupBy(key, period.alias("_period")).agg(*figures)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyrail.catalog import job
 from tallyrail.flows import PAYMENTS, SALES, Flow
-from tallyrail.functions.money import at_rate
+from tallyrail.functions.money import at_rate, exact_sum
 from tallyrail.functions.text import has_text
 from tallyrail.functions.times import date_of
 from tallyrail.operators.frames import union_all
@@ -27,7 +27,7 @@ def duplicate_ids(payments: DataFrame) -> DataFrame:
         F.min("seq").alias("first_seq"),
         F.max("seq").alias("last_seq"),
     )
-    counted = F.sum(F.col("copies") * F.col("gbp_amount"))
+    counted = exact_sum("copies * gbp_amount")
     ids = variants.groupBy("payment_id").agg(
         F.sum("copies").alias("copies"),
         F.count("*").alias("variants"),
@@ -44,8 +44,8 @@ def rounding_drift(events: DataFrame, flow: Flow) -> DataFrame:
     adjusted = accepted(events, flow).where(flow.is_adjusted())
     days = adjusted.groupBy(date_of("event_time").alias("event_date")).agg(
         F.count("*").alias("records"),
-        F.sum(amount).alias("gross_amount"),
-        F.sum(at_rate(amount, flow.rate)).alias("booked_amount"),
+        exact_sum(amount).alias("gross_amount"),
+        exact_sum(at_rate(amount, flow.rate)).alias("booked_amount"),
     )
     exact = F.col("gross_amount") * Decimal(str(flow.rate))
     return days.withColumn("drift", (F.col("booked_amount") - exact).cast("decimal(38,4)"))

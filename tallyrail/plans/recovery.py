@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyrail.catalog import job
 from tallyrail.flows import PAYMENTS, ROUTED
+from tallyrail.functions.money import exact_sum
 from tallyrail.functions.text import has_text
 from tallyrail.operators.codec import OK, decode
 from tallyrail.operators.journal import journal
@@ -76,7 +77,7 @@ def backfill_new_rails(outputs: FlowOutputs) -> None:
         old_balances = outputs.totals().withColumnRenamed("balance", "old_balance")
         outputs.deliver(commit, journal(recovered, flow))
         senders = keyed_amounts(recovered, flow).groupBy("account_id")
-        added = senders.agg(F.count("*").alias("recovered"), F.sum("amount").alias("added"))
+        added = senders.agg(F.count("*").alias("recovered"), exact_sum("amount").alias("added"))
         commit.append(CORRECTIONS, added.join(old_balances, "account_id", "left"))
 
 
@@ -145,7 +146,7 @@ def backfill_balances(messages: DataFrame, events: DataFrame, folder: str) -> Da
     combined = amounts.groupBy("account_id").agg(
         F.count_if("from_topic").alias("topic_payments"),
         F.count_if(~F.col("from_topic")).alias("backfilled_payments"),
-        F.sum("amount").alias("balance"),
+        exact_sum("amount").alias("balance"),
     )
     warehouse = Warehouse(messages.sparkSession, folder)
     with warehouse.commit() as commit:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyrail.catalog import job
 from tallyrail.flows import PAYMENTS, SALES, Flow
-from tallyrail.functions.money import sum_or_zero
+from tallyrail.functions.money import exact_sum, sum_or_zero
 from tallyrail.functions.times import at_hour, date_of
 from tallyrail.operators.frames import union_all
 from tallyrail.operators.ordered import OrderedGroups, group_sum, running_sum
@@ -24,7 +24,7 @@ def daily_statements(payments: DataFrame) -> DataFrame:
     """Per sender and active day, the opening balance, the day's movement and the closing one."""
     dated = by_sender(payments).withColumn("event_date", date_of("event_time"))
     days = dated.groupBy("account_id", "event_date").agg(
-        F.count("*").alias("payments"), F.sum("gbp_amount").alias("sent_amount")
+        F.count("*").alias("payments"), exact_sum("gbp_amount").alias("sent_amount")
     )
     to_date = Window.partitionBy("account_id").orderBy("event_date")
     return days.withColumn("closing", F.sum("sent_amount").over(to_date)).selectExpr(
@@ -45,7 +45,7 @@ def net_positions(payments: DataFrame) -> DataFrame:
     )
     accounts = sides.where("account_id is not null").groupBy("account_id")
     sums = accounts.agg(
-        F.sum("sent").alias("sent_amount"), F.sum("received").alias("received_amount")
+        exact_sum("sent").alias("sent_amount"), exact_sum("received").alias("received_amount")
     )
     return sums.selectExpr("*", "received_amount - sent_amount as net_amount")
 
@@ -55,11 +55,11 @@ def settlement_figures(payments: DataFrame) -> DataFrame:
     levels = ["settlement_day", "rails", "currency"]
     dated = payments.withColumn("settlement_day", date_of("event_time"))
     senders = dated.groupBy(*levels, "from_account").agg(
-        F.count("*").alias("payments"), F.sum("gbp_amount").alias("gbp_amount")
+        F.count("*").alias("payments"), exact_sum("gbp_amount").alias("gbp_amount")
     )
     figures = senders.rollup(*levels).agg(
         F.sum("payments").alias("payments"),
-        F.sum("gbp_amount").alias("gbp_amount"),
+        exact_sum("gbp_amount").alias("gbp_amount"),
         F.count_distinct("from_account").alias("senders"),
     )
     return figures.where("payments > 0").withColumns({name: _or_all(name) for name in levels})
@@ -89,7 +89,7 @@ def top_senders(payments: DataFrame, places: int = 10) -> DataFrame:
     """
     weekly = by_sender(payments).withColumn("week_start", F.trunc(date_of("event_time"), "week"))
     sums = weekly.groupBy("week_start", "rails", "account_id").agg(
-        F.count("*").alias("payments"), F.sum("gbp_amount").alias("gbp_amount")
+        F.count("*").alias("payments"), exact_sum("gbp_amount").alias("gbp_amount")
     )
     league = Window.partitionBy("week_start", "rails").orderBy(F.desc("gbp_amount"), "account_id")
     ranked = sums.withColumn("place", F.row_number().over(league)).where(F.col("place") <= places)
@@ -119,9 +119,9 @@ def takings(sales: DataFrame) -> DataFrame:
     return ranked.rows.groupBy(*keys).agg(
         F.expr("sum(sales) as sale_count"),
         F.expr("sum(if(sales_amount < 0, sales, 0)) as refunds"),
-        F.expr("sum(sales * sales_amount) as gross_amount"),
-        F.expr("sum(sales * fee) as fees"),
-        F.expr("sum(sales * (sales_amount - fee)) as net_amount"),
+        exact_sum("sales * sales_amount").alias("gross_amount"),
+        exact_sum("sales * fee").alias("fees"),
+        exact_sum("sales * (sales_amount - fee)").alias("net_amount"),
         F.expr("min(if(2 * position >= size, sales_amount, null)) as median_amount"),
     )
 
@@ -136,9 +136,9 @@ def hourly_volume(payment_events: DataFrame, sale_events: DataFrame) -> DataFram
     )
     busy_hours = events.groupBy("date", "hour").agg(
         F.count("gbp_amount").alias("payments"),
-        F.sum("gbp_amount").alias("gbp_amount"),
+        exact_sum("gbp_amount").alias("gbp_amount"),
         F.count("net_amount").alias("sale_count"),
-        F.sum("net_amount").alias("net_amount"),
+        exact_sum("net_amount").alias("net_amount"),
     )
     # Each busy hour names all the hours of its date, but gives its figures only to itself.
     clock = busy_hours.withColumn("clock_hour", F.expr("explode(sequence(0, 23))"))

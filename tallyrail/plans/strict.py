@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyrail.catalog import job
 from tallyrail.flows import INVALID, PAYMENTS, SALES, Flow
+from tallyrail.functions.money import exact_sum
 from tallyrail.operators.journal import journal
 from tallyrail.operators.offsets import not_yet_applied
 from tallyrail.operators.routing import triage_messages
@@ -68,7 +69,7 @@ def before_blockers(messages: DataFrame, blockers: DataFrame) -> DataFrame:
 def strict_report(outputs: FlowOutputs) -> DataFrame:
     """Per partition, where and why it stopped, and what was consumed and routed before that."""
     delivered = outputs.entries(*outputs.flow.output_topics).groupBy("partition_id")
-    routed = delivered.agg(F.count("*").alias("routed"), F.sum("amount").alias("total"))
+    routed = delivered.agg(F.count("*").alias("routed"), exact_sum("amount").alias("total"))
     return (
         outputs.warehouse.read(BLOCKERS)
         .join(outputs.positions(), "partition_id", "full")

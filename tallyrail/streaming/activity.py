@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyrail.catalog import job
 from tallyrail.flows import PAYMENTS
+from tallyrail.functions.money import exact_sum
 from tallyrail.functions.times import epoch_micros, hour_number, hours_around, micros
 from tallyrail.operators.routing import accepted_payments, by_sender
 from tallyrail.operators.sessions import merge_sessions
@@ -53,7 +54,7 @@ def start_burst_alerts(
     """
     scratch = LoopState(events.sparkSession, "bursts")
     grain = gcd(micros(length), micros(step))
-    sums = [F.sum(name).alias(name) for name in ("payments", "gbp_amount")]
+    sums = [exact_sum(name).alias(name) for name in ("payments", "gbp_amount")]
 
     def start_of_windows(time: str, *spans: int) -> Column:
         return F.window(time, *(f"{span} microseconds" for span in spans))["start"]

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyrail.catalog import job
 from tallyrail.flows import PAYMENTS
+from tallyrail.functions.money import exact_sum
 from tallyrail.operators.frames import union_all
 from tallyrail.operators.ordered import OrderedGroups, running_sum
 from tallyrail.operators.routing import accepted_payments, by_sender
@@ -24,7 +25,7 @@ from tallyrail.streaming.runner import Run, start_commits
 def _sum_up(payments: DataFrame) -> DataFrame:
     return payments.groupBy("account_id").agg(
         F.max("seq").alias("seq"),
-        F.sum("gbp_amount").alias("gbp_amount"),
+        exact_sum("gbp_amount").alias("gbp_amount"),
         F.sum("alerts").alias("alerts"),
     )
 

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyrail.catalog import job
 from tallyrail.flows import SALES
+from tallyrail.functions.money import exact_sum
 from tallyrail.functions.sketches import distinct_sketch
 from tallyrail.functions.text import has_text
 from tallyrail.functions.times import date_of, hour_start
@@ -62,7 +63,7 @@ def start_totals_table(messages: DataFrame, run: Run) -> StreamingQuery:
     """Add each batch to the totals table. The table is the only state, so it can be seeded."""
 
     def add(commit: Commit, amounts: DataFrame) -> None:
-        sums = [F.sum("amount").alias("total"), F.count("*").alias("messages")]
+        sums = [exact_sum("amount").alias("total"), F.count("*").alias("messages")]
         commit.upsert(TOTALS, amounts.groupBy("sales_type").agg(*sums))
 
     return start_commits(keyed_amounts(decode(messages, SALES), SALES), run, TOTALS.name, add)
@@ -88,7 +89,7 @@ def start_hourly_totals(messages: DataFrame, run: Run) -> StreamingQuery:
     """Keep net totals per hour and type. A late sale corrects its own hour, however old that is."""
     amounts = keyed_amounts(decode(messages, SALES), SALES, "sent_at")
     hours = amounts.groupBy(hour_start("sent_at").alias("hour_start"), "sales_type")
-    totals = hours.agg(F.count("*").alias("sale_count"), F.sum("amount").alias("total"))
+    totals = hours.agg(F.count("*").alias("sale_count"), exact_sum("amount").alias("total"))
     return start_upserts(totals, run, HOURLY_TOTALS)
 
 

@@ -34,6 +34,22 @@ def test_a_sum_that_fits_never_overflows_whatever_the_order(result):
     assert result("account_balances", payments) == expected
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        "account_daily_statements",
+        "account_net_positions",
+        "rails_settlement_report",
+        "account_pair_netting",
+        "top_senders_per_rail",
+        "flows_hourly_volume",
+    ],
+)
+def test_a_report_may_pass_64_bits_on_the_way_to_a_sum_that_fits(result, job):
+    payments = [payment(amount, "A", "B") for amount in (LONG_MAX, 1, -2)]
+    assert any(LONG_MAX - 1 in row for row in result(job, payments))
+
+
 def test_statements_put_a_late_payment_on_its_own_day(result):
     payments = [payment(100, event_time=at(days=1)), payment(5, currency="USD"), payment(-1)]
     assert result("account_daily_statements", payments) == {
