@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyrail.llm.frames import annotate, whole_text
+from tallyrail.llm.frames import annotate, one_row_per_id, whole_text
 from tallyrail.llm.text import NOT_ALPHANUMERIC, Words, chunks, gram_hashes, run_starts
 
 # The distances of a feature's words: one word, two neighbours, and two that skip one or two.
@@ -81,18 +81,20 @@ def train_toxicity_model(
     each, and the shards' weights are averaged. Only weights other than zero are shuffled.
 
     Labels with a null id, or other than 0 and 1, are ignored. An id is toxic if any of its labels
-    says so, and every row with that id is an example. Without examples every score is 0.5.
+    says so. Rows that share an id are one example, with the greatest of their texts, so repeats
+    cannot swell a shard. Without examples every score is 0.5.
     """
     usable = labels.select("doc_id", F.col("toxic").cast("int")).where("toxic in (0, 1)").dropna()
     per_id = usable.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     shards = max(1, math.ceil(min(per_id.count(), max_examples) / shard_examples))
     drawn = per_id.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
 
-    examples = documents.select("doc_id", whole_text().alias("text")).join(
-        F.broadcast(drawn), "doc_id"
-    )
-    dealt = examples.withColumn("shard", F.pmod(F.hash("doc_id"), F.lit(shards))).groupBy("shard")
-    learned = dealt.applyInArrow(
+    texts = documents.select("doc_id", whole_text().alias("text"))
+    labelled = texts.join(F.broadcast(drawn), "doc_id").selectExpr("doc_id", "(text, toxic) as row")
+    examples = one_row_per_id(labelled).select("doc_id", "row.*")
+    dealt = examples.withColumn("shard", F.pmod(F.hash("doc_id"), F.lit(shards)))
+    # Hashing the shards' numbers would send several to one task and leave other tasks idle.
+    learned = dealt.repartitionById(shards, "shard").groupBy("shard").applyInArrow(
         lambda rows: _fit_shard(rows, learner), "feature long, weight double"
     )
     averaged = learned.groupBy("feature").agg(F.sum("weight") / shards).toArrow().sort_by("feature")
@@ -140,7 +142,7 @@ def _fit_shard(rows: pa.Table, learner: Ftrl) -> pa.Table:
     """Examples are put in a fixed order, so that a task that is run again learns the same."""
     parts = (features_of(chunk["text"]) for chunk in chunks(rows.to_batches(), "text"))
     examples = [features for part in parts for features in part]
-    order = pc.sort_indices(rows, [("doc_id", "ascending"), ("text", "ascending")]).to_numpy()
+    order = pc.sort_indices(rows["doc_id"]).to_numpy()
     weights = learner.fit([examples[row] for row in order], rows["toxic"].to_numpy()[order])
     features = np.flatnonzero(weights)
     return pa.table({"feature": features, "weight": weights[features].astype(float)})

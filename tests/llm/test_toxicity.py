@@ -56,6 +56,16 @@ def test_words_and_skip_grams_are_learned_by_few_weights(spark, model):
     assert len(model.features) < 100
 
 
+def test_a_flood_of_repeated_rows_teaches_no_more_than_one(spark):
+    texts, labels = examples(2, 120)
+    documents, labels = corpus(spark, texts), table(spark, LABELS, enumerate(labels))
+    flooded = documents.union(table(spark, "doc_id long, text string", [(0, texts[0])] * 60))
+    once, repeated = (train_toxicity_model(rows, labels) for rows in (documents, flooded))
+    assert len(once.features) > 0
+    assert np.array_equal(once.features, repeated.features)
+    assert np.array_equal(once.weights, repeated.weights)
+
+
 def test_odd_rows(spark, model):
     long = "ba " * 900_000 + "grelk"
     rows = [(1, None), (2, ""), (3, "grelk"), (3, "grelk"), (None, long)]
