@@ -84,14 +84,12 @@ _CHILDREN = f"""
         child -> child.rule is not null
     )"""
 
-# The walk goes down one level at a time. A schema has no more levels than it has braces.
+# The walk goes down one level at a time.
 _ARGUMENT_FAULTS = f"""
     aggregate(
-        sequence(0, regexp_count(parameters, '[{{]')),
+        sequence(0, levels),
         named_struct(
-            'open', array(
-                named_struct('path', '$', 'value', parsed, 'rule', parse_json(parameters))
-            ),
+            'open', array(named_struct('path', '$', 'value', parsed, 'rule', parameters)),
             'faults', cast(array() as array<string>)
         ),
         (s, level) -> named_struct(
@@ -179,10 +177,19 @@ def _links(calls: DataFrame, results: DataFrame) -> DataFrame:
     return linked.withColumn("is_answered", F.expr(is_timely))
 
 
+def _schemas(tools: DataFrame) -> DataFrame:
+    """Each tool's schema, parsed once for all its calls. It has no more ``levels`` than braces."""
+    readable = tools.select("name", "parameters").where("try_parse_json(parameters) is not null")
+    return one_row_per_id(readable).selectExpr(
+        "name",
+        "try_parse_json(parameters) as parameters",
+        "regexp_count(parameters, '[{]') as levels",
+    )
+
+
 def _checked(calls: DataFrame, links: DataFrame, tools: DataFrame) -> DataFrame:
     """Each call with its ``result`` and its ``faults``."""
-    schemas = tools.select("name", "parameters").where("try_parse_json(parameters) is not null")
-    known = calls.join(links, "link", "left").join(one_row_per_id(schemas), "name", "left")
+    known = calls.join(links, "link", "left").join(_schemas(tools), "name", "left")
     read = known.withColumns(
         {
             "parsed": F.expr("try_parse_json(coalesce(arguments, '{}'))"),
