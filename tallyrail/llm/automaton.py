@@ -32,7 +32,7 @@ class WordAutomaton:
             level, places = np.unique(edges, return_inverse=True)
             states[longer] = sum(map(len, levels)) + places
             levels.append(level)
-        self.final_states = states
+        self.final_states, self._greatest_symbol = states, symbols.max(initial=-1)
         self._edges, self._levels = np.concatenate(levels), bounds_of(list(map(len, levels)))
 
         # Per state: its longest proper suffix that is a state, and its longest that is a pattern.
@@ -66,7 +66,8 @@ class WordAutomaton:
 
     def _step(self, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         """Where each state goes on its symbol, by way of failure links if it has no such edge."""
-        reached, pending = np.full(len(states), ROOT), np.arange(len(states))
+        pending = np.flatnonzero(symbols <= self._greatest_symbol)
+        reached, states = np.full(len(states), ROOT), states[pending]
         while len(pending):
             wanted = _edge(states, symbols[pending])
             nearest = np.searchsorted(self._edges, wanted, "right") - 1
