@@ -1,28 +1,44 @@
-"""An interpolated Kneser-Ney character model (Chen and Goodman, 1998) in sorted hash arrays."""
+"""Interpolated Kneser-Ney character models (Chen and Goodman, 1998), estimated by Spark.
 
+A model is kept as terms that add up. A character costs ``BASE_BITS``, plus a toll for each of its
+contexts that was seen, less a saving for each of its endings that was seen. The terms can therefore
+be dealt into any number of shards, and a text's cost is the sum of what each shard finds in it.
+"""
+
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from typing import Self
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tallyrail.llm.text import scramble
+from tallyrail.llm.frames import WorkingTables
+from tallyrail.llm.text import bytes_of, scramble
 
 # Below the shortest n-grams lies an even choice among this many characters.
 ALPHABET_SIZE = 65_536
+BASE_BITS = math.log2(ALPHABET_SIZE)
+
+# The usual estimate from the n-grams seen once and twice, smoothed to lie inside (0, 1).
+_DISCOUNT = "(1 + count_if({v} = 1)) / (1 + count_if({v} = 1) + 2 * (1 + count_if({v} = 2)))"
 
 
 @dataclass(frozen=True)
 class HashTable:
-    """Values under sorted 64-bit hashes, found by binary search."""
+    """Rows of values under sorted 64-bit hashes, found by binary search."""
 
     keys: np.ndarray
     values: np.ndarray
 
-    def get(self, keys: np.ndarray, default: float) -> np.ndarray:
-        if not len(self.keys):
-            return np.full(len(keys), default)
-        places = np.searchsorted(self.keys, keys).clip(max=len(self.keys) - 1)
-        return np.where(self.keys[places] == keys, self.values[places], default)
+    def add_to(self, sums: np.ndarray, keys: np.ndarray) -> None:
+        if len(self.keys):
+            places = np.searchsorted(self.keys, keys).clip(max=len(self.keys) - 1)
+            sums += self.values.take(places, 0) * (self.keys[places] == keys)[:, None]
 
 
 def suffix_keys(grams: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -36,40 +52,111 @@ def suffix_keys(grams: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
 
 
 @dataclass(frozen=True)
-class KneserNey:
-    """Per length, each n-gram's discounted probability and each context's left-over mass."""
+class Terms:
+    """One language's terms in one shard: per length, those of the endings and of the contexts."""
 
     levels: list[tuple[HashTable, HashTable]]
 
     @classmethod
-    def fit(cls, grams: np.ndarray, counts: np.ndarray) -> Self:
-        """Estimate from distinct n-grams, one per row of code points, and their counts.
-
-        A shorter n-gram counts once for each different character that was seen before it.
-        """
-        keys, counts = suffix_keys(grams[counts > 0]), counts[counts > 0]
-        rows, levels = np.arange(len(counts)), []
-        for endings, contexts in reversed(keys):
-            distinct, first, numbers = np.unique(endings[rows], True, True)
-            counts, rows = np.bincount(numbers, counts), rows[first]
-            discount = _discount(counts)
-            seen, context_of = np.unique(contexts[rows], return_inverse=True)
-            totals = np.bincount(context_of, counts)
-            kept = ((counts - discount) / totals[context_of]).astype(np.float32)
-            left_over = (discount * np.bincount(context_of) / totals).astype(np.float32)
-            levels.append((HashTable(distinct, kept), HashTable(seen, left_over)))
-            counts = np.ones(len(rows))
-        return cls(levels[::-1])
+    def of(cls, rows: pa.Table, order: int, variants: list[str]) -> Self:
+        def hashed(length: int, is_context: bool) -> HashTable:
+            is_as_long = pc.equal(pc.binary_length(rows["gram"]), 4 * length)
+            own = rows.filter(pc.and_(is_as_long, pc.equal(rows["is_context"], is_context)))
+            grams = bytes_of(own["gram"].combine_chunks())[0].view(np.uint32).reshape(-1, length)
+            keys = suffix_keys(grams)[-1][is_context]
+            values = np.column_stack([own[variant].to_numpy() for variant in variants])
+            ranked = np.argsort(keys)
+            return HashTable(keys[ranked], values[ranked])
+
+        return cls([(hashed(n, False), hashed(n, True)) for n in range(1, order + 1)])
 
     def bits(self, keys: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-        """The cost of each n-gram's last character after the others, given its ``suffix_keys``."""
-        probability = np.float64(1 / ALPHABET_SIZE)
-        for (endings, contexts), (kept, left_over) in zip(keys, self.levels):
-            probability = kept.get(endings, 0.0) + left_over.get(contexts, 1.0) * probability
-        return -np.log2(probability)
+        """Per n-gram and variant, what these terms add to its cost, given its ``suffix_keys``."""
+        sums = np.zeros((len(keys[0][0]), self.levels[0][0].values.shape[1]))
+        for (endings, contexts), (savings, tolls) in zip(keys, self.levels):
+            savings.add_to(sums, endings)
+            tolls.add_to(sums, contexts)
+        return sums
 
 
-def _discount(counts: np.ndarray) -> float:
-    """The usual estimate from the n-grams seen once and twice, smoothed to lie inside (0, 1)."""
-    once, twice = 1 + np.sum(counts == 1), 1 + np.sum(counts == 2)
-    return once / (once + 2 * twice)
+@dataclass(frozen=True)
+class KneserNey:
+    """The models of several languages, each in several variants, as tables in the shared folder.
+
+    ``terms`` has (lang, gram, is_context) and the bits of each variant. ``probabilities`` has
+    (lang, gram) and, in each variant, the probability of the last character after the others.
+    """
+
+    order: int
+    terms: DataFrame
+    probabilities: DataFrame
+
+    @classmethod
+    def fit(cls, counts: DataFrame, order: int) -> Self:
+        """Estimate from distinct (lang, gram), in UTF-32, and a column of counts for each variant.
+
+        A shorter n-gram counts once for each different character that was seen before it. In the
+        shuffled joins, no key has more rows than there are characters.
+        """
+        variants = [name for name in counts.columns if name not in ("lang", "gram")]
+
+        def each(*expressions: str) -> list[Column]:
+            return [F.expr(text.format(v=variant)) for text in expressions for variant in variants]
+
+        tables = WorkingTables(counts.sparkSession, "kneser-ney")
+        shorter = F.expr("substring(gram, 5)")
+        levels = [counts]
+        for _ in range(order - 1):
+            endings = levels[-1].groupBy("lang", shorter.alias("gram"))
+            levels.append(endings.agg(*each("count_if({v} > 0) as {v}")))
+        grams = tables.save("grams", reduce(DataFrame.unionByName, levels)).selectExpr(
+            "*", "length(gram) div 4 as length", "substring(gram, 1, length(gram) - 4) as context"
+        )
+
+        discounts = grams.groupBy("lang", "length").agg(*each(_DISCOUNT + " as discount_{v}"))
+        sums = grams.groupBy("lang", "length", "context").agg(
+            *each("nullif(sum({v}), 0) as total_{v}", "count_if({v} > 0) as followers_{v}")
+        )
+        contexts = sums.join(F.broadcast(discounts), ["lang", "length"]).select(
+            *("lang", "context", *each("total_{v}", "discount_{v}")),
+            *each("coalesce(discount_{v} * followers_{v} / total_{v}, 1) as left_over_{v}"),
+        )
+        contexts = tables.save("contexts", contexts)
+
+        kept = "coalesce(greatest({v} - discount_{v}, 0) / total_{v}, 0)"
+        handed_down, levels = "left_over_{v} * lower_{v}", []
+        for length in range(1, order + 1):
+            own = contexts.where(F.length("context") == 4 * (length - 1))
+            level = grams.where(F.col("length") == length).join(own, ["lang", "context"])
+            if levels:
+                lower = levels[-1].withColumnRenamed("gram", "shorter")
+                lower = lower.select("lang", "shorter", *each("{v} as lower_{v}"))
+                level = level.withColumn("shorter", shorter).join(lower, ["lang", "shorter"])
+            else:
+                even = F.lit(1 / ALPHABET_SIZE)
+                level = level.withColumns({f"lower_{variant}": even for variant in variants})
+            level = level.select(
+                *("lang", "gram", *each(f"{kept} + {handed_down} as {{v}}")),
+                *each(f"float(-log2(1 + {kept} / ({handed_down}))) as bits_{{v}}"),
+            )
+            levels.append(tables.save(f"level-{length}", level))
+        tables.discard("grams")
+
+        endings = reduce(DataFrame.unionByName, levels)
+        savings = endings.select("lang", "gram", *each("bits_{v} as {v}"))
+        # A context is spelled as an n-gram whose last character does not matter.
+        spelled = F.expr("concat(context, X'00000000') as gram")
+        tolls = contexts.select("lang", spelled, *each("float(-log2(left_over_{v})) as {v}"))
+        terms = savings.withColumn("is_context", F.lit(False))
+        terms = terms.unionByName(tolls.withColumn("is_context", F.lit(True)))
+        return cls(order, terms, endings.select("lang", "gram", *variants))
+
+    def shards(
+        self, count: int, languages: list[str], variants: list[str]
+    ) -> Iterator[list[Terms]]:
+        """All the terms, dealt by hash into ``count`` shards that are fetched one at a time."""
+        terms = self.terms.select("lang", "gram", "is_context", *variants)
+        for shard in range(count):
+            rows = terms.where(F.pmod(F.xxhash64("gram"), F.lit(count)) == shard).toArrow()
+            parts = (rows.filter(pc.equal(rows["lang"], language)) for language in languages)
+            yield [Terms.of(part, self.order, variants) for part in parts]

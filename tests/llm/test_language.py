@@ -4,7 +4,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from tallyrail.llm.kneser_ney import ALPHABET_SIZE, KneserNey, suffix_keys
+from tallyrail.llm.kneser_ney import ALPHABET_SIZE, BASE_BITS, KneserNey, suffix_keys
 from tallyrail.llm.language import identify_language, train_language_models
 from tallyrail.llm.queries import document_languages
 from tests.llm.support import corpus, in_order, prose, recorded_column, table
@@ -41,15 +41,21 @@ def textbook_probability(counts: Counter, gram: tuple) -> float:
     return (max(counts[gram] - discount, 0) + discount * len(followers) * lower) / sum(followers)
 
 
-def test_probabilities_follow_the_recursion_and_add_up_to_one():
+def test_probabilities_follow_the_recursion_and_add_up_to_one(spark):
     text = list(map(ord, prose(Random(0), 150)))
     counts = Counter(zip(text, text[1:], text[2:]))
-    model = KneserNey.fit(np.array(list(counts), np.uint32), np.array(list(counts.values())))
+    rows = [("xx", np.array(gram, np.uint32).tobytes(), count) for gram, count in counts.items()]
+    model = KneserNey.fit(table(spark, "lang string, gram binary, seen long", rows), order=3)
+    shards = list(model.shards(2, ["xx"], ["seen"]))
+
+    def bits(grams: np.ndarray) -> np.ndarray:
+        return BASE_BITS + sum(terms.bits(suffix_keys(grams))[:, 0] for (terms,) in shards)
+
     asked = [*list(counts)[:40], *(tuple(map(ord, gram)) for gram in ("zba", "baz", "zzz", "aab"))]
-    found = np.exp2(-model.bits(suffix_keys(np.array(asked, np.uint32))))
+    found = np.exp2(-bits(np.array(asked, np.uint32)))
     assert found == pytest.approx([textbook_probability(counts, gram) for gram in asked], rel=1e-5)
     after = np.array([(*b"ba", code) for code in range(ALPHABET_SIZE)], np.uint32)
-    assert np.exp2(-model.bits(suffix_keys(after))).sum() == pytest.approx(1)
+    assert np.exp2(-bits(after)).sum() == pytest.approx(1)
 
 
 def test_new_texts_are_recognised_and_foreign_ones_rejected(spark, models):
@@ -73,11 +79,23 @@ def test_odd_rows(spark, models):
     assert identify_language(corpus(spark, []), models).collect() == []
 
 
-def test_the_size_of_the_models_is_bounded(spark, labelled):
-    small = train_language_models(labelled, max_ngrams=300)
-    assert all(0 < len(model.levels[-1][0].keys) <= 100 for model in small.models)
-    text = prose(Random(2), 50, SYLLABLES["south"])
-    assert identify_language(corpus(spark, [text]), small).first().lang_pred == "south"
+def test_shards_are_bounded_and_lose_no_ngram(spark, labelled, models):
+    sharded = train_language_models(labelled, shard_ngrams=300)
+    shards = sharded.models.shards(sharded.shards, sharded.languages, ["whole"])
+    sizes = np.array(
+        [[[len(t.keys) for level in terms.levels for t in level] for terms in s] for s in shards]
+    )
+    assert len(sizes) > 2 and sizes.sum((1, 2)).max() <= 1.2 * 300
+    rows = labelled.collect()
+    texts = [(lang, f"   {text} ") for lang, text in rows if lang in SYLLABLES and text]
+    grams = {(lang, text[at : at + 4]) for lang, text in texts for at in range(len(text) - 3)}
+    assert sizes[:, :, -2].sum() == len(grams)
+
+    asked = [prose(Random(2), 50, parts) for parts in (*SYLLABLES.values(), "ul ip ka")]
+    documents = corpus(spark, [*asked, None])
+    found, expected = (in_order(identify_language(documents, m)) for m in (sharded, models))
+    assert [row.lang_pred for row in found[:3]] == list(SYLLABLES)
+    assert [row.asDict() for row in found] == [pytest.approx(row.asDict()) for row in expected]
 
 
 @pytest.mark.parametrize(
