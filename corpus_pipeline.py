@@ -12,7 +12,7 @@ from tallyrail.llm import bpe
 from tallyrail.llm.decontamination import mark_contamination
 from tallyrail.llm.frames import one_row_per_id, read_corpus_table, whole_text
 from tallyrail.llm.jaccard import near_duplicate_classes
-from tallyrail.llm.language import identify_language, train_language_models
+from tallyrail.llm.language import identify_out_of_fold, train_language_models
 from tallyrail.llm.pii import find_personal_data, train_span_model
 from tallyrail.sources.scratch import new_folder
 
@@ -22,9 +22,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Null and empty texts, and others without a letter, go too. A document with a null ``lang`` is
     judged like the rest, but if no document has one there is no language to be in. Repeated rows
-    share their fate.
+    share their fate. A document is judged by models that have seen neither it nor its exact copies.
     """
-    identified = identify_language(_enclosed(docs), train_language_models(docs))
+    identified = identify_out_of_fold(_enclosed(docs), train_language_models(docs), "document.lang")
     return identified.where("not rejected").select("document.*")
 
 

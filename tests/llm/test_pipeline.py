@@ -5,6 +5,7 @@ from random import Random
 import pytest
 
 import corpus_pipeline
+from tallyrail.llm.language import CALIBRATION_FOLDS
 from tests.llm.support import in_order, prose, recorded_column, table
 
 DOCUMENTS = "doc_id long, text string, lang string, n_chars long, rejected string, spans string"
@@ -46,6 +47,24 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
     assert all(row.round_trips and row.n_tokens == len(row.token_ids) > 0 for row in kept)
 
 
+def test_foreign_texts_go_although_they_carry_a_learned_language(spark, tmp_path):
+    random = Random(0)
+    clean = [(prose(random, 150), "xx") for _ in range(400)]
+    clean.append((prose(random, 150, "ul ip ka ars mt"), "rare"))
+    # Gibberish in forty scripts and in Latin letters, made up for the test.
+    scripts = [" ".join(chr(0x4E00 + 20 * n + at) for at in range(20)) for n in range(40)]
+    foreign = [prose(random, 150, letters) for letters in scripts]
+    foreign.append("".join(random.choices("abcdefghijklmnopqrstuvwxyz ", k=2_000)))
+    rows = clean + [(text, "xx") for text in foreign + foreign[:1] * 3]
+    tables = write_tables(spark, tmp_path, [(doc_id, *row) for doc_id, row in enumerate(rows)])
+    docs = spark.read.parquet(f"{tables}/documents.parquet")
+    calibrating = docs.where(f"pmod(xxhash64(text), {CALIBRATION_FOLDS}) = 0")
+    assert not calibrating.where(docs.doc_id >= len(clean)).isEmpty()
+
+    kept = corpus_pipeline.keep_known_languages(spark, docs, tables)
+    assert [row.doc_id for row in in_order(kept)] == list(range(len(clean)))
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES[1:])
 def test_later_stages_keep_null_and_empty_texts(spark, tmp_path, name, stage):
     tables = write_tables(spark, tmp_path, [(1, None, None), (2, "", None), (3, None, None)])
