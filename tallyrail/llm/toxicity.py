@@ -3,10 +3,11 @@
 The learner is FTRL-Proximal (McMahan and others, "Ad click prediction", 2013).
 """
 
-import math
-from collections.abc import Iterator
+import tempfile
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
@@ -41,7 +42,7 @@ class Ftrl:
     l2: float = 0.0
     epochs: int = 10
 
-    def fit(self, examples: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
+    def fit(self, examples: Sequence[np.ndarray], labels: np.ndarray) -> np.ndarray:
         """The weights of all features, from each example's distinct features and its 0 or 1."""
         pulls, norms = np.zeros((2, BIAS + 1), np.float32)
         random = np.random.default_rng(0)
@@ -72,33 +73,29 @@ def train_toxicity_model(
     labels: DataFrame,
     learner: Ftrl = Ftrl(),
     max_examples: int = 100_000,
-    shard_examples: int = 4_000,
 ) -> ToxicityModel:
     """Learn from the ``text`` of the documents that have ``labels`` (doc_id, toxic).
 
     At most ``max_examples`` labels are used, drawn by a hash of the id, and only they are
-    broadcast. The examples are dealt into shards of about ``shard_examples``, a task learns on
-    each, and the shards' weights are averaged. Only weights other than zero are shuffled.
+    broadcast. One task learns on all the examples, so that all the evidence for a rare word counts
+    against ``l1`` together. It reads their features from a temporary file in each epoch.
 
     Labels with a null id, or other than 0 and 1, are ignored. An id is toxic if any of its labels
     says so. Rows that share an id are one example, with the greatest of their texts, so repeats
-    cannot swell a shard. Without examples every score is 0.5.
+    teach nothing more. Without examples every score is 0.5.
     """
     usable = labels.select("doc_id", F.col("toxic").cast("int")).where("toxic in (0, 1)").dropna()
     per_id = usable.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    shards = max(1, math.ceil(min(per_id.count(), max_examples) / shard_examples))
     drawn = per_id.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
 
     texts = documents.select("doc_id", whole_text().alias("text"))
     labelled = texts.join(F.broadcast(drawn), "doc_id").selectExpr("doc_id", "(text, toxic) as row")
     examples = one_row_per_id(labelled).select("doc_id", "row.*")
-    dealt = examples.withColumn("shard", F.pmod(F.hash("doc_id"), F.lit(shards)))
-    # Hashing the shards' numbers would send several to one task and leave other tasks idle.
-    learned = dealt.repartitionById(shards, "shard").groupBy("shard").applyInArrow(
-        lambda rows: _fit_shard(rows, learner), "feature long, weight double"
+    fitted = examples.repartition(1).mapInArrow(
+        lambda batches: _fit(batches, learner), "feature long, weight double"
     )
-    averaged = learned.groupBy("feature").agg(F.sum("weight") / shards).toArrow().sort_by("feature")
-    return ToxicityModel(*(column.to_numpy() for column in averaged.columns))
+    learned = fitted.toArrow().sort_by("feature")
+    return ToxicityModel(*(column.to_numpy() for column in learned.columns))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
@@ -138,14 +135,38 @@ def _occurrences(hashes: np.ndarray, is_wanted: np.ndarray | None) -> Iterator[t
         yield places, features[places], shape[-1]
 
 
-def _fit_shard(rows: pa.Table, learner: Ftrl) -> pa.Table:
+@dataclass(frozen=True)
+class _Spooled(Sequence):
+    """Examples in a file, as the gaps between their features, each at an (offset, size, type)."""
+
+    file: BinaryIO
+    places: list[tuple[int, int, np.dtype]]
+
+    def __len__(self) -> int:
+        return len(self.places)
+
+    def __getitem__(self, row: int) -> np.ndarray:
+        offset, size, kind = self.places[row]
+        self.file.seek(offset)
+        return np.frombuffer(self.file.read(size), kind).cumsum(dtype=np.intp)
+
+
+def _fit(batches: Iterator[pa.RecordBatch], learner: Ftrl) -> Iterator[pa.RecordBatch]:
     """Examples are put in a fixed order, so that a task that is run again learns the same."""
-    parts = (features_of(chunk["text"]) for chunk in chunks(rows.to_batches(), "text"))
-    examples = [features for part in parts for features in part]
-    order = pc.sort_indices(rows["doc_id"]).to_numpy()
-    weights = learner.fit([examples[row] for row in order], rows["toxic"].to_numpy()[order])
+    with tempfile.TemporaryFile() as file:
+        rows = []
+        for chunk in chunks(batches, "text"):
+            ids, labels = chunk["doc_id"].to_pylist(), chunk["toxic"].to_pylist()
+            for doc_id, label, features in zip(ids, labels, features_of(chunk["text"])):
+                gaps = np.diff(features, prepend=0)
+                gaps = gaps.astype(np.min_scalar_type(gaps.max()))
+                rows.append((doc_id, label, (file.tell(), gaps.nbytes, gaps.dtype)))
+                file.write(gaps)
+        rows.sort()
+        examples = _Spooled(file, [place for _, _, place in rows])
+        weights = learner.fit(examples, np.array([label for _, label, _ in rows], np.int32))
     features = np.flatnonzero(weights)
-    return pa.table({"feature": features, "weight": weights[features].astype(float)})
+    yield pa.record_batch({"feature": features, "weight": weights[features].astype(float)})
 
 
 def _score(effects: np.ndarray, has_effect: np.ndarray, texts: pa.Array) -> dict:

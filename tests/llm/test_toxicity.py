@@ -28,9 +28,7 @@ def examples(seed: int, count: int) -> tuple[list[str], list[int]]:
 def model(spark):
     texts, labels = examples(0, 900)
     rows = [*enumerate(labels), (0, None), (None, 1), (1, 7), (2, labels[2]), (5000, 1)]
-    return train_toxicity_model(
-        corpus(spark, texts), table(spark, LABELS, rows), shard_examples=500
-    )
+    return train_toxicity_model(corpus(spark, texts), table(spark, LABELS, rows))
 
 
 def test_two_steps_worked_by_hand():
@@ -56,6 +54,21 @@ def test_words_and_skip_grams_are_learned_by_few_weights(spark, model):
     assert len(model.features) < 100
 
 
+@pytest.mark.parametrize("count", [4_000, 4_001, 12_001])
+def test_rare_words_are_caught_however_many_labels_there_are(spark, count):
+    random, insults = Random(3), [f"grelk{number}" for number in range(20)]
+    texts = [f"{prose(random, 8)} {insult}" for insult in insults * 6]
+    labels = [1] * len(texts) + [0] * (count - len(texts))
+    texts += [prose(random, 9) for _ in range(count - len(texts))]
+    model = train_toxicity_model(corpus(spark, texts), table(spark, LABELS, enumerate(labels)))
+    scored = score_toxicity(corpus(spark, insults), model, threshold=0.7)
+    assert [row.predicted for row in scored.collect()] == [1] * len(insults)
+
+    alone = Ftrl().fit(features_of(pa.array(texts)), np.array(labels))
+    assert np.array_equal(model.features, np.flatnonzero(alone))
+    assert model.weights == pytest.approx(alone[model.features])
+
+
 def test_a_flood_of_repeated_rows_teaches_no_more_than_one(spark):
     texts, labels = examples(2, 120)
     documents, labels = corpus(spark, texts), table(spark, LABELS, enumerate(labels))
