@@ -33,7 +33,7 @@ UNDETERMINED = "und"
 # More labels than this are taken for a mistake, such as a column of ids.
 MAX_LANGUAGES = 2_000
 
-# Texts are dealt by hash into this many folds. The first calibrates the rejection.
+# Texts are dealt by hash into this many folds, each scored by models learned from the others.
 CALIBRATION_FOLDS = 10
 
 # The cross-entropy of a text this long varies about twice as much as that of a very long one.
@@ -72,10 +72,10 @@ def train_language_models(
     n-gram is kept. The models stay in the shared folder, and are collected and sent to the
     executors in shards of about ``shard_ngrams``, whose number has no bearing on the results.
 
-    A tenth of the texts are scored by models that have not seen them. The limit on ``surprise`` is
-    set so that at most the share ``false_rejections`` of these would be rejected, leaving aside
-    those so far above the rest that they are foreign themselves. A language with too few texts to
-    have one in that tenth rejects nothing.
+    Every text is then scored by the models that lack its fold, which gives each language's usual
+    cost. The limit on ``surprise`` is set so that at most the share ``false_rejections`` of all the
+    texts would be rejected, leaving aside those so far above the rest that they are foreign
+    themselves. A language with so few texts that they lie in one fold rejects nothing.
 
     Rows with a null ``lang`` or without letters teach nothing, and repeated rows count each time.
     """
@@ -94,8 +94,8 @@ def train_language_models(
     models = LanguageModels(languages, fitted, shards, _usual_bits(counts, fitted, languages))
     tables.discard("counts")
 
-    aside = _identify(rows.where(_text_fold() == 0), models, _WITHOUT[:1], F.lit(0))
-    return replace(models, surprise_limit=_surprise_limit(aside, false_rejections))
+    scored = identify_out_of_fold(rows, models)
+    return replace(models, surprise_limit=_surprise_limit(scored, false_rejections))
 
 
 def identify_language(documents: DataFrame, models: LanguageModels) -> DataFrame:
@@ -244,8 +244,7 @@ def _fold(character: str) -> int:
 
 def _candidates(labels: pa.Array, languages: list[str], usual_bits: np.ndarray) -> np.ndarray:
     """Per language and text, whether ``identify_out_of_fold`` lets the text be in it."""
-    # If all of a language's texts lie in the first fold, an empty model has scored them.
-    is_rare = np.isnan(usual_bits) | np.isclose(usual_bits, BASE_BITS)
+    is_rare = np.isnan(usual_bits)
     own = pc.index_in(labels, pa.array(languages, labels.type)).fill_null(-1).to_numpy()
     is_own = np.arange(len(languages))[:, None] == own
     return (own < 0) | np.where(is_rare[own], is_own, ~is_rare[:, None])
@@ -289,11 +288,17 @@ def _count_chunks(rows: pa.RecordBatch, order: int, folds: list[str]) -> Iterato
 
 
 def _usual_bits(counts: DataFrame, fitted: KneserNey, languages: list[str]) -> np.ndarray:
-    """What a character of each language's first fold costs in the model that lacks that fold."""
-    aside = counts.selectExpr("lang", "gram", "whole - without_0 as seen").where("seen > 0")
-    mean = F.expr("-sum(seen * log2(without_0)) / sum(seen)")
-    means = aside.join(fitted.probabilities, ["lang", "gram"]).groupBy("lang").agg(mean)
-    usual = dict(means.collect())
+    """What a character of each language costs on average in the model that lacks its text's fold.
+
+    This is NaN for a language whose texts all lie in one fold, as no model is left to score them.
+    """
+    own = {f"aside_{name}": F.col("whole") - F.col(name) for name in _WITHOUT}
+    aside = counts.withColumns(own).select("lang", "gram", *own)
+    bits = F.sum(sum(-F.col(f"aside_{name}") * F.log2(name) for name in _WITHOUT))
+    sizes = [F.sum(name) for name in own]
+    by_language = aside.join(fitted.probabilities, ["lang", "gram"]).groupBy("lang")
+    means = by_language.agg(bits / sum(sizes), sum(map(F.sign, sizes)).alias("folds"))
+    usual = dict(means.where("folds > 1").drop("folds").collect())
     return np.array([usual.get(language, np.nan) for language in languages])
 
 

@@ -5,7 +5,13 @@ import numpy as np
 import pytest
 
 from tallyrail.llm.kneser_ney import ALPHABET_SIZE, BASE_BITS, KneserNey, suffix_keys
-from tallyrail.llm.language import identify_language, train_language_models
+from tallyrail.llm.language import (
+    CALIBRATION_FOLDS,
+    LEAST_LIMIT,
+    identify_language,
+    identify_out_of_fold,
+    train_language_models,
+)
 from tallyrail.llm.queries import document_languages
 from tests.llm.support import corpus, in_order, prose, recorded_column, table
 
@@ -69,6 +75,27 @@ def test_new_texts_are_recognised_and_foreign_ones_rejected(spark, models):
     assert all(0 <= row.score <= 1 for row in rows)
 
 
+def test_the_usual_cost_is_the_mean_over_all_texts(labelled, models):
+    rows = identify_out_of_fold(labelled.dropna(), models).collect()
+    for language, usual in zip(models.languages, models.usual_bits, strict=True):
+        own = [(row.cross_entropy, len(row.text) + 1) for row in rows if row.lang == language]
+        costs, lengths = zip(*own)
+        assert usual == pytest.approx(np.average(costs, weights=lengths), rel=1e-5)
+
+
+def test_the_limit_allows_for_unusual_texts_in_any_fold(spark):
+    # Texts that end in a random key, made up for the test.
+    random, letters = Random(0), "abcdefghijklmnopqrstuvwxyz"
+    keys = ["".join(random.choices(letters, k=length)) for length in [*range(200), *[900] * 4]]
+    rows = [("xx", f"{prose(random, 150)} {key}") for key in keys]
+    unusual = table(spark, LABELLED, rows[200:])
+    unusual = unusual.where(f"pmod(xxhash64(text), {CALIBRATION_FOLDS}) > 0")
+    labelled = table(spark, LABELLED, rows[:200]).union(unusual)
+    models = train_language_models(labelled)
+    greatest = max(row.surprise for row in identify_out_of_fold(labelled, models).collect())
+    assert LEAST_LIMIT < greatest <= models.surprise_limit < greatest + 0.01
+
+
 def test_odd_rows(spark, models):
     long = prose(Random(0), 400_000, SYLLABLES["east"])
     rows = [(1, None), (2, ""), (3, "12 ?!"), (4, "lami"), (4, "lami"), (None, long)]
