@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallyrail.functions.times import epoch_micros
 from tallyrail.operators.frames import cached, union_all
 from tallyrail.operators.ordered import OrderedGroups, earlier_max
-from tallyrail.operators.skew import SALT, Skew, join_keyed
+from tallyrail.operators.skew import SALT, LoopRows, Skew, join_keyed
 from tallyrail.sources.scratch import LoopState, materialize
 from tallyrail.sources.tables import no_rows
 
@@ -228,34 +228,46 @@ def earliest_arrivals(trips: DataFrame, origin: str) -> DataFrame:
 
     ``trips`` are rows (src, dst, time), and a route takes them at strictly rising times. The origin
     itself is left out. Each iteration follows one more trip from the vertices whose arrival has
-    just improved, and reads no trip that leaves before the earliest of those arrivals. A long chain
-    would take as many iterations as it has links, so after a while ready-made routes are offered
-    too, which double in length every time.
+    just improved. Those arrivals are sent to the trips, which stay where they are. A long chain
+    would take as many iterations as it has links, so after a while the trips not yet taken are
+    offered as ready-made routes too, which double in length every time.
     """
     state = LoopState(trips.sparkSession, "arrivals")
-    hops = trips.where(F.col("dst") != origin).selectExpr("src", "dst", "time as leaves", "time")
-    direct = hops.where(F.col("src") == origin).groupBy(F.col("dst").alias("vertex"))
+    trips = trips.where(F.col("dst") != origin).select("src", "dst", "time")
+    direct = trips.where(F.col("src") == origin).groupBy(F.col("dst").alias("vertex"))
     best = direct.agg(F.min("time").alias("reached_at"), F.lit(True).alias("changed"))
     strides, routes = None, 0
 
-    for hop in count(1):
-        earliest = "string(min(if(changed, reached_at, null)))"
-        arrivals, frontier_time = state.save_counting("arrivals", best, earliest)
-        if frontier_time is None:
-            return arrivals.drop("changed")
-        reached = arrivals.withColumnRenamed("vertex", "src")
-        later = hops.where(F.col("leaves") > F.lit(frontier_time).cast("timestamp_ntz"))
-        onward = join_keyed(later, reached.where("changed"), ["src"], row_id=["dst", "time"])
-        if hop == HOPS_BEFORE_STRIDES:
-            strides, routes = state.save_counting("strides", _without_dead_ends(later, arrivals))
-        if routes:
-            strides, routes = state.save_counting("strides", _doubled(strides))
-            onward = onward.unionByName(join_keyed(strides, reached, ["src"], row_id=["leaves"]))
-        offers = onward.where("leaves > reached_at").selectExpr("dst as vertex", "time")
-        held = arrivals.selectExpr("vertex", "reached_at as time", "reached_at as held")
-        improved = F.expr("min(time) is distinct from min(held) as changed")
-        by_vertex = union_all([held, offers]).groupBy("vertex")
-        best = by_vertex.agg(F.min("time").alias("reached_at"), improved)
+    with LoopRows(trips.where(F.col("src") != origin), ["src"], ["dst", "time"]) as hops:
+        for hop in count(1):
+            earliest = "string(min(if(changed, reached_at, null)))"
+            arrivals, frontier_time = state.save_counting("arrivals", best, earliest)
+            if frontier_time is None:
+                return arrivals.drop("changed")
+            reached = arrivals.withColumnRenamed("vertex", "src")
+            is_later = F.col("time") > F.lit(frontier_time).cast("timestamp_ntz")
+            onward = hops.join(reached.where("changed")).where(is_later).where("time > reached_at")
+            if hop == HOPS_BEFORE_STRIDES:
+                untaken = _not_yet_taken(hops.join(reached, "left").where(is_later))
+                useful = _without_dead_ends(untaken, arrivals)
+                strides, routes = state.save_counting("strides", useful)
+            if routes:
+                strides, routes = state.save_counting("strides", _doubled(strides))
+                further = join_keyed(strides, reached, ["src"], row_id=["leaves"])
+                onward = union_all([onward, further.where("leaves > reached_at")])
+            offers = onward.selectExpr("dst as vertex", "time")
+            held = arrivals.selectExpr("vertex", "reached_at as time", "reached_at as held")
+            improved = F.expr("min(time) is distinct from min(held) as changed")
+            by_vertex = union_all([held, offers]).groupBy("vertex")
+            best = by_vertex.agg(F.min("time").alias("reached_at"), improved)
+
+
+def _not_yet_taken(trips: DataFrame) -> DataFrame:
+    """Of trips with the arrival at their start, those that no earlier iteration has followed."""
+    untaken = trips.where("reached_at is null or time <= reached_at or changed")
+    return materialize(untaken.select("src", "dst", "time"), "untaken").selectExpr(
+        "src", "dst", "time as leaves", "time"
+    )
 
 
 def _without_dead_ends(hops: DataFrame, arrivals: DataFrame) -> DataFrame:

@@ -21,6 +21,9 @@ PIECES_PER_TASK = 4
 PROBES_PER_PIECE = 64
 PROBE_BYTES = 16
 
+# A loop joins a new table in every iteration, so this many of them share one broadcast's size.
+BROADCASTS_PER_LOOP = 32
+
 
 @dataclass(frozen=True)
 class Skew:
@@ -110,6 +113,35 @@ def join_keyed(
     return KeyedRows(rows, keys, row_id, probe).join(table, how)
 
 
+class LoopRows(KeyedRows):
+    """Rows that a loop joins to a new table in every iteration, for the length of a block.
+
+    Plain joins would shuffle the rows every time, or pass every table through the driver. Here only
+    tiny tables are broadcast. For the others the rows are salted, shuffled and sorted once, and the
+    executors hold them, so that nothing but the table moves.
+    """
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        if "_held" in vars(self):
+            self._held.unpersist()
+
+    @cached_property
+    def _held(self) -> DataFrame:
+        salted = self.skew.spread(self.rows, self.row_id)
+        placed = salted.repartition(parallelism(salted.sparkSession), *self.keys, SALT)
+        return placed.sortWithinPartitions(*self.keys, SALT).persist()
+
+    def join(self, table: DataFrame, how: str = "inner") -> DataFrame:
+        """Join a table that has one row per key. ``how`` is inner or one of the left joins."""
+        if fits_broadcast(table, BROADCASTS_PER_LOOP):
+            return self.rows.join(F.broadcast(table), list(self.keys), how)
+        repeated = self.skew.replicate(table).hint("merge")
+        return self._held.join(repeated, [*self.keys, SALT], how).drop(SALT)
+
+
 def join_crowded(left: KeyedRows, right: KeyedRows) -> DataFrame:
     """An inner join in which either side, or both, may have many rows for one key."""
     if fits_broadcast(right.rows):
@@ -131,10 +163,10 @@ def narrow_to(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     return table.join(F.broadcast(rows.select(key)), key, "left_semi")
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark puts a frame's size within ``spark.sql.autoBroadcastJoinThreshold``."""
+def fits_broadcast(table: DataFrame, times: int = 1) -> bool:
+    """Whether ``times`` a frame's size is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return _estimated_bytes(table) <= limit
+    return times * _estimated_bytes(table) <= limit
 
 
 def long_literals(values: Sequence[int]) -> str:

@@ -7,6 +7,7 @@ from unittest.mock import create_autospec
 
 import pytest
 
+from tallyrail.operators.graph import earliest_arrivals
 from tallyrail.operators.routing import accepted_payments
 from tallyrail.plans import networks
 from tallyrail.sources.scratch import LoopState
@@ -137,6 +138,24 @@ def test_a_long_trail_is_followed_to_its_end_in_few_iterations(spark, monkeypatc
     assert save.call_count < 40
 
 
+def test_a_trace_does_not_fetch_the_transfers_again_for_every_hop(spark, no_broadcast):
+    stops = [f"stop{n}" for n in range(16)]
+    links = list(enumerate(pairwise(stops)))
+    trail = [payment(1, src, dst, event_time=at(minutes=n)) for n, (src, dst) in links]
+    errands = [payment(1, stops[1], "shop", event_time=at(days=1, seconds=n)) for n in range(500)]
+    trips = networks.transfers(accepted_payments(payments_frame(spark, trail + errands)))
+    fetched = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            fetched.add(len(batch))
+            yield batch
+
+    reached = as_dict(earliest_arrivals(trips.mapInArrow(counting, trips.schema), stops[0]))
+    assert reached == {dst: at(minutes=n) for n, (_, dst) in links} | {"shop": at(days=1)}
+    assert 0 < fetched.value <= 5 * len(trail + errands)
+
+
 @pytest.mark.parametrize(
     "analyse", [networks.networks, networks.rings, networks.flow_rank, networks.trace]
 )

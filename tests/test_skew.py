@@ -9,7 +9,15 @@ from pyspark.sql import functions as F
 
 from tallyrail.operators import ordered
 from tallyrail.operators.ordered import OrderedGroups
-from tallyrail.operators.skew import SALT, KeyedRows, Skew, fits_broadcast, join_crowded, join_keyed
+from tallyrail.operators.skew import (
+    SALT,
+    KeyedRows,
+    LoopRows,
+    Skew,
+    fits_broadcast,
+    join_crowded,
+    join_keyed,
+)
 from tests.support import LONG_MAX, as_dict, bag
 
 
@@ -110,3 +118,19 @@ def test_empty_input(spark):
     rows = spark.range(0).selectExpr("id", "'k' as k")
     groups = OrderedGroups.of(rows, ["k"], "id").measure(total=ordered.running_sum("id"))
     assert bag(groups.rows) == Counter()
+
+
+def test_a_loop_shuffles_only_its_table_and_lets_go_of_its_rows(
+    spark, crowded, no_broadcast, capsys
+):
+    rows = table(spark, crowded, "id", "key", "time", "value")
+    labels = {"hot": 1, "cold7": 2}
+    with LoopRows(rows, ["key"], ["id"]) as held:
+        first = held.join(table(spark, labels.items(), "key", "label"), "left")
+        assert as_dict(first, "id", "label") == {row[0]: labels.get(row[1]) for row in crowded}
+        second = held.join(table(spark, [("warm", 3), ("hot", 4)], "key", "label"))
+        second.explain()
+        plan = capsys.readouterr().out
+        assert "InMemoryTableScan" in plan and plan.count("ENSURE_REQUIREMENTS") == 1
+    second.select("label").explain()
+    assert "InMemoryTableScan" not in capsys.readouterr().out
