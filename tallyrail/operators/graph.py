@@ -3,8 +3,10 @@
 Iterations are written to the shared folder, so plans stay short and a lost executor costs only the
 latest steps. Aggregations combine before they shuffle and joins salt their hot keys, so a hub with
 a third of all edges is shared among tasks like the rest. No search stops before it has converged.
+Every broadcast passes through the driver, so the component searches broadcast only tiny tables.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import count
 from typing import Self
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 from tallyrail.functions.times import epoch_micros
 from tallyrail.operators.frames import cached, union_all
 from tallyrail.operators.ordered import OrderedGroups, earlier_max
-from tallyrail.operators.skew import SALT, LoopRows, Skew, join_keyed
+from tallyrail.operators.skew import SALT, LoopRows, Skew, join_in_loop, join_keyed
 from tallyrail.sources.scratch import LoopState, materialize
 from tallyrail.sources.tables import no_rows
 
@@ -56,12 +58,14 @@ class Graph:
         return rows.join(self.vertices, "vertex").drop("vertex")
 
 
-def label_ends(edges: DataFrame, labels: DataFrame, key: str, label: str) -> DataFrame:
+def label_ends(
+    edges: DataFrame, labels: DataFrame, key: str, label: str, join: Callable = join_keyed
+) -> DataFrame:
     """Add ``src_label`` and ``dst_label`` to the edges whose ends both have a label."""
     labelled = edges
     for end in ("src", "dst"):
         of_end = labels.selectExpr(f"{key} as {end}", f"{label} as {end}_label")
-        labelled = join_keyed(labelled, of_end, [end], row_id=["src", "dst"], probe=edges)
+        labelled = join(labelled, of_end, [end], row_id=["src", "dst"], probe=edges)
     return labelled
 
 
@@ -99,14 +103,15 @@ def strong_components(graph: Graph) -> DataFrame:
             return found
         # This mask turns the hub into the least number, and turns it back when applied again.
         mask = f"{hub ^ -(2**63)}L"
-        core = label_ends(edges, candidates, "vertex", f"vertex ^ {mask}")
+        core = label_ends(edges, candidates, "vertex", f"vertex ^ {mask}", join_in_loop)
         core = state.save("core", core.selectExpr("src_label as src", "dst_label as dst"))
         labels = _least_relatives(core)
 
         settled = labels.where("ancestor = descendant")
         found = found.union(settled.selectExpr(f"vertex ^ {mask}", f"ancestor ^ {mask}"))
         unsettled = labels.where("ancestor != descendant")
-        labelled = label_ends(core, unsettled, "vertex", "struct(ancestor, descendant)")
+        relatives = "struct(ancestor, descendant)"
+        labelled = label_ends(core, unsettled, "vertex", relatives, join_in_loop)
         uncut = labelled.where("src_label = dst_label")
         uncut = uncut.selectExpr(f"src ^ {mask} as src", f"dst ^ {mask} as dst")
         edges, remaining = state.save_counting("edges", uncut)
@@ -133,7 +138,7 @@ def _cycle_candidates(edges: DataFrame) -> tuple[DataFrame, int | None]:
         if size in (0, size_before):
             return candidates, hub
         sources = candidates.selectExpr("vertex as source", "source as further")
-        fed = join_keyed(candidates, sources, ["source"], row_id=["vertex"])
+        fed = join_in_loop(candidates, sources, ["source"], row_id=["vertex"])
         jumped, size_before = fed.selectExpr("vertex", "traffic", "further as source"), size
 
 
@@ -167,22 +172,30 @@ def _lower_until_stable(
 
     ``first`` has a ``vertex`` and a column per label. Over each of the ``links``, a ``vertex``
     makes its ``neighbour`` the ``offers``. ``shortcuts`` generates further links from a vertex's
-    labels and their ``old_`` values. An iteration is thus one join and one aggregation.
+    labels and their ``old_`` values. The ``links`` stay in place and only new labels go to them.
+    A shortcut needs a join only if it starts at another vertex than the one that generated it.
     """
     state = LoopState(first.sparkSession, "labels")
     names = [name for name in first.columns if name != "vertex"]
     remembered = ["vertex", *names, *(f"{name} as old_{name}" for name in names)]
     unheld = ["neighbour", *offers, *["null"] * len(names)]
-    lowered = f"count_if({' or '.join(f'{name} < old_{name}' for name in names)})"
+    is_lowered = " or ".join(f"{name} < old_{name}" for name in names)
     least = [F.min(name).alias(name) for name in (*names, *(f"old_{name}" for name in names))]
 
     start = first.selectExpr(*remembered).groupBy("vertex").agg(*least)
     labels, changes = state.save_counting("labels", start)
-    while changes:
-        routes = links.union(labels.selectExpr(shortcuts))
-        offered = join_keyed(routes, labels, ["vertex"], row_id=["neighbour"]).selectExpr(*unheld)
-        best = labels.selectExpr(*remembered).union(offered).groupBy("vertex").agg(*least)
-        labels, changes = state.save_counting("labels", best, lowered)
+    fresh = labels
+    with LoopRows(links, ["vertex"], ["neighbour"]) as standing:
+        while changes:
+            jumps = labels.selectExpr("vertex", *names, shortcuts)
+            jumps = jumps.toDF("owner", *names, *links.columns)
+            inward = jumps.where("vertex != owner").select(*links.columns)
+            fetched = join_in_loop(inward, labels, ["vertex"], row_id=["neighbour"])
+            routes = union_all([standing.join(fresh), fetched, jumps.where("vertex = owner")])
+            offered = routes.selectExpr(*unheld)
+            best = labels.selectExpr(*remembered).union(offered).groupBy("vertex").agg(*least)
+            labels, changes = state.save_counting("labels", best, f"count_if({is_lowered})")
+            fresh = labels.where(is_lowered)
     return labels
 
 

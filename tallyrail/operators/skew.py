@@ -142,6 +142,25 @@ class LoopRows(KeyedRows):
         return self._held.join(repeated, [*self.keys, SALT], how).drop(SALT)
 
 
+def join_in_loop(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    *,
+    row_id: Sequence[str],
+    probe: DataFrame | None = None,
+) -> DataFrame:
+    """An inner ``join_keyed`` whose sides are both new in every iteration of a loop.
+
+    Only a tiny table is broadcast. The hint keeps adaptive execution from broadcasting the others.
+    """
+    keyed = KeyedRows(rows, keys, row_id, probe)
+    if fits_broadcast(table, BROADCASTS_PER_LOOP):
+        return keyed.join(table)
+    repeated = keyed.skew.replicate(table).hint("merge")
+    return keyed.skew.spread(rows, row_id).join(repeated, [*keys, SALT]).drop(SALT)
+
+
 def join_crowded(left: KeyedRows, right: KeyedRows) -> DataFrame:
     """An inner join in which either side, or both, may have many rows for one key."""
     if fits_broadcast(right.rows):

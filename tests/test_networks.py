@@ -10,6 +10,7 @@ import pytest
 from tallyrail.operators.graph import earliest_arrivals
 from tallyrail.operators.routing import accepted_payments
 from tallyrail.plans import networks
+from tallyrail.session import conf_defaults
 from tallyrail.sources.scratch import LoopState
 from tests.support import XXX, as_dict, at, payment, payments_frame
 
@@ -86,6 +87,31 @@ def test_rings(payments, transfers):
     assert as_dict(networks.rings(payments)) == expected
 
 
+@pytest.mark.parametrize(
+    "analyse, expected",
+    [
+        (networks.rings, dict.fromkeys("abc", ("a", 3, 15))),
+        (networks.networks, dict.fromkeys("abcde", ("a", 5))),
+    ],
+)
+def test_iterations_do_not_send_their_labels_through_the_driver(
+    spark, monkeypatch, capsys, analyse, expected
+):
+    """Any one of these tables fits a broadcast, but a loop's worth of them does not."""
+    events = [payment(5, src, dst) for src, dst in pairwise("abcade")]
+    payments, save = accepted_payments(payments_frame(spark, events)), LoopState.save
+
+    def explain_and_save(state, name, frame):
+        frame.explain()
+        return save(state, name, frame)
+
+    monkeypatch.setattr(LoopState, "save", explain_and_save)
+    with conf_defaults(spark, {"spark.sql.autoBroadcastJoinThreshold": "8k"}):
+        assert as_dict(analyse(payments)) == expected
+    plans = capsys.readouterr().out
+    assert "SortMergeJoin" in plans and "Broadcast" not in plans
+
+
 def test_flow_rank(payments, transfers):
     accounts = {account for transfer in transfers for account in ends(transfer)}
     sent = Counter()
