@@ -81,6 +81,9 @@ class _Pattern:
         matches = re.finditer(self.expression, text)
         return [match.span() for match in matches if self.check(match[0])]
 
+    def is_match(self, value: str) -> bool:
+        return self.find(value) == [(0, len(value))]
+
     def has_wrong_digits(self, value: str) -> bool:
         return self.check(_as_tagger_sees(value)) and not self.check(value)
 
@@ -194,12 +197,21 @@ def _additions(text: str, known: list[Span], tagged: list[Span]) -> list[Span]:
         covered[start:end] = b"\1" * (end - start)
     return [
         (kind, start, end)
-        for kind, start, end in tagged
+        for span in tagged
+        for kind, start, end in _parted(text, *span)
         if 0 in covered[start:end]
         and not (kind in PATTERNS and PATTERNS[kind].has_wrong_digits(text[start:end]))
     ]
 
 
+def _parted(text: str, kind: str, start: int, end: int) -> list[Span]:
+    """A tagged span, or its words if the tagger ran whole values of one kind together."""
+    words = list(re.compile(r"\S+").finditer(text, start, end))
+    if len(words) > 1 and kind in PATTERNS and all(PATTERNS[kind].is_match(w[0]) for w in words):
+        return [(kind, *word.span()) for word in words]
+    return [(kind, start, end)]
+
+
 def _mask(text: str, spans: list[Span]) -> str:
     parts, done = [], 0
     for kind, start, end in sorted(spans, key=lambda span: (span[1], -span[2])):
