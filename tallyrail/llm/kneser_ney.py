@@ -25,7 +25,7 @@ ALPHABET_SIZE = 65_536
 BASE_BITS = math.log2(ALPHABET_SIZE)
 
 # The usual estimate from the n-grams seen once and twice, smoothed to lie inside (0, 1).
-_DISCOUNT = "(1 + count_if({v} = 1)) / (1 + count_if({v} = 1) + 2 * (1 + count_if({v} = 2)))"
+_DISCOUNT = "(1 + count_if(n = 1)) / (1 + count_if(n = 1) + 2 * (1 + count_if(n = 2)))"
 
 
 @dataclass(frozen=True)
@@ -58,13 +58,13 @@ class Terms:
     levels: list[tuple[HashTable, HashTable]]
 
     @classmethod
-    def of(cls, rows: pa.Table, order: int, variants: list[str]) -> Self:
+    def of(cls, rows: pa.Table, order: int, variants: int) -> Self:
         def hashed(length: int, is_context: bool) -> HashTable:
             is_as_long = pc.equal(pc.binary_length(rows["gram"]), 4 * length)
             own = rows.filter(pc.and_(is_as_long, pc.equal(rows["is_context"], is_context)))
             grams = bytes_of(own["gram"].combine_chunks())[0].view(np.uint32).reshape(-1, length)
             keys = suffix_keys(grams)[-1][is_context]
-            values = np.column_stack([own[variant].to_numpy() for variant in variants])
+            values = pc.list_flatten(own["bits"]).to_numpy().reshape(-1, variants)
             ranked = np.argsort(keys)
             return HashTable(keys[ranked], values[ranked])
 
@@ -83,12 +83,17 @@ class Terms:
 class KneserNey:
     """The models of several languages, each in several variants, as tables in the shared folder.
 
-    ``terms`` has (lang, gram, is_context) and the bits of each variant. ``probabilities`` has
-    (lang, gram) and, in each variant, the probability of the last character after the others.
+    ``terms`` has ``size`` rows (lang, gram, is_context, bits). ``probabilities`` has each counted
+    (lang, gram), its ``counts`` and the ``probabilities`` of its last character after the others.
+
+    Such figures are arrays with a value for each of the ``variants``, so that the plans, their
+    generated code and the memory for compiling it do not grow with the number of variants.
     """
 
     order: int
+    variants: list[str]
     terms: DataFrame
+    size: int
     probabilities: DataFrame
 
     @classmethod
@@ -96,67 +101,80 @@ class KneserNey:
         """Estimate from distinct (lang, gram), in UTF-32, and a column of counts for each variant.
 
         A shorter n-gram counts once for each different character that was seen before it. In the
-        shuffled joins, no key has more rows than there are characters.
+        gathered lists and the shuffled joins, no key has more rows than there are characters.
         """
         variants = [name for name in counts.columns if name not in ("lang", "gram")]
 
-        def each(*expressions: str) -> list[Column]:
-            return [F.expr(text.format(v=variant)) for text in expressions for variant in variants]
+        def each(name: str, expression: str) -> Column:
+            return F.expr(f"transform(sequence(0, {len(variants) - 1}), v -> {expression}) {name}")
 
         tables = WorkingTables(counts.sparkSession, "kneser-ney")
         shorter = F.expr("substring(gram, 5)")
-        levels = [counts]
+        levels = [counts.select("lang", "gram", F.array(*variants).alias("counts"))]
         for _ in range(order - 1):
             endings = levels[-1].groupBy("lang", shorter.alias("gram"))
-            levels.append(endings.agg(*each("count_if({v} > 0) as {v}")))
+            endings = endings.agg(F.expr("collect_list(transform(counts, n -> n > 0)) as longer"))
+            preceded = each("counts", "bigint(size(filter(longer, is_seen -> is_seen[v])))")
+            levels.append(endings.select("lang", "gram", preceded))
         grams = tables.save("grams", reduce(DataFrame.unionByName, levels)).selectExpr(
             "*", "length(gram) div 4 as length", "substring(gram, 1, length(gram) - 4) as context"
         )
 
-        discounts = grams.groupBy("lang", "length").agg(*each(_DISCOUNT + " as discount_{v}"))
-        sums = grams.groupBy("lang", "length", "context").agg(
-            *each("nullif(sum({v}), 0) as total_{v}", "count_if({v} > 0) as followers_{v}")
+        singly = grams.selectExpr("lang", "length", "posexplode(counts) as (v, n)")
+        discounts = singly.groupBy("lang", "length", "v").agg(F.expr(f"{_DISCOUNT} as discount"))
+        discounts = discounts.groupBy("lang", "length").agg(
+            F.expr("sort_array(collect_list(struct(v, discount))).discount as discounts")
+        )
+        followed = grams.groupBy("lang", "length", "context").agg(
+            F.collect_list(F.struct("gram", "counts")).alias("followers")
         )
-        contexts = sums.join(F.broadcast(discounts), ["lang", "length"]).select(
-            *("lang", "context", *each("total_{v}", "discount_{v}")),
-            *each("coalesce(discount_{v} * followers_{v} / total_{v}, 1) as left_over_{v}"),
+        discounted = "discounts[v] * size(filter(followers, f -> f.counts[v] > 0))"
+        contexts = (
+            followed.join(F.broadcast(discounts), ["lang", "length"])
+            .select("*", each("totals", "aggregate(followers, 0L, (sum, f) -> sum + f.counts[v])"))
+            .select("*", each("left_over", f"if(totals[v] > 0, {discounted} / totals[v], 1)"))
+            .select("*", each("bits", "float(-log2(left_over[v]))"))
         )
-        contexts = tables.save("contexts", contexts)
+        size = "coalesce(sum(1 + size(followers)), 0)"
+        contexts, size = tables.save_counting("contexts", contexts, size)
+        tables.discard("grams")
 
-        kept = "coalesce(greatest({v} - discount_{v}, 0) / total_{v}, 0)"
-        handed_down, levels = "left_over_{v} * lower_{v}", []
+        kept = each("kept", "if(counts[v] > 0, (counts[v] - discounts[v]) / totals[v], 0)")
+        handed_down, levels = "left_over[v] * lower[v]", []
         for length in range(1, order + 1):
-            own = contexts.where(F.length("context") == 4 * (length - 1))
-            level = grams.where(F.col("length") == length).join(own, ["lang", "context"])
+            level = contexts.where(F.col("length") == length).select("*", F.inline("followers"))
+            level = level.select("lang", "gram", "counts", "left_over", kept)
             if levels:
-                lower = levels[-1].withColumnRenamed("gram", "shorter")
-                lower = lower.select("lang", "shorter", *each("{v} as lower_{v}"))
+                lower = levels[-1].selectExpr("lang", "gram as shorter", "probabilities as lower")
                 level = level.withColumn("shorter", shorter).join(lower, ["lang", "shorter"])
             else:
-                even = F.lit(1 / ALPHABET_SIZE)
-                level = level.withColumns({f"lower_{variant}": even for variant in variants})
+                level = level.select("*", each("lower", f"1 / {ALPHABET_SIZE}"))
             level = level.select(
-                *("lang", "gram", *each(f"{kept} + {handed_down} as {{v}}")),
-                *each(f"float(-log2(1 + {kept} / ({handed_down}))) as bits_{{v}}"),
+                *("lang", "gram", "counts", each("probabilities", f"kept[v] + {handed_down}")),
+                each("bits", f"float(-log2(1 + kept[v] / ({handed_down})))"),
             )
             levels.append(tables.save(f"level-{length}", level))
-        tables.discard("grams")
 
         endings = reduce(DataFrame.unionByName, levels)
-        savings = endings.select("lang", "gram", *each("bits_{v} as {v}"))
+        savings = endings.selectExpr("lang", "gram", "false as is_context", "bits")
         # A context is spelled as an n-gram whose last character does not matter.
-        spelled = F.expr("concat(context, X'00000000') as gram")
-        tolls = contexts.select("lang", spelled, *each("float(-log2(left_over_{v})) as {v}"))
-        terms = savings.withColumn("is_context", F.lit(False))
-        terms = terms.unionByName(tolls.withColumn("is_context", F.lit(True)))
-        return cls(order, terms, endings.select("lang", "gram", *variants))
+        spelled = "concat(context, X'00000000') as gram"
+        tolls = contexts.selectExpr("lang", spelled, "true as is_context", "bits")
+        return cls(order, variants, savings.unionByName(tolls), size, levels[-1].drop("bits"))
 
     def shards(
         self, count: int, languages: list[str], variants: list[str]
     ) -> Iterator[list[Terms]]:
         """All the terms, dealt by hash into ``count`` shards that are fetched one at a time."""
-        terms = self.terms.select("lang", "gram", "is_context", *variants)
-        for shard in range(count):
+        places = F.lit([self.variants.index(variant) for variant in variants])
+        terms = self.terms.withColumn("bits", F.transform(places, lambda v: F.col("bits")[v]))
+
+        def fetch(shard: int) -> list[Terms]:
             rows = terms.where(F.pmod(F.xxhash64("gram"), F.lit(count)) == shard).toArrow()
             parts = (rows.filter(pc.equal(rows["lang"], language)) for language in languages)
-            yield [Terms.of(part, self.order, variants) for part in parts]
+            return [Terms.of(part, self.order, len(variants)) for part in parts]
+
+        for shard in map(fetch, range(count)):
+            # Arrow would keep the room that the rows took for the rest of the session.
+            pa.default_memory_pool().release_unused()
+            yield shard

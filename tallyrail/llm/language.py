@@ -2,8 +2,8 @@
 
 import math
 import unicodedata
-from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, field, replace
 from functools import partial
 from typing import Self
 from uuid import uuid4
@@ -57,6 +57,15 @@ class LanguageModels:
     shards: int
     usual_bits: np.ndarray
     surprise_limit: float = math.inf
+    sent: dict[tuple[str, ...], list[Broadcast]] = field(default_factory=dict, repr=False)
+
+    def broadcasts(self, variants: list[str]) -> Iterable[Broadcast]:
+        """Each shard in turn. A sole one is kept, so that later scans do not fetch it again."""
+        context = self.models.terms.sparkSession.sparkContext
+        shards = map(context.broadcast, self.models.shards(self.shards, self.languages, variants))
+        if self.shards == 1 and tuple(variants) not in self.sent:
+            self.sent[tuple(variants)] = list(shards)
+        return self.sent.get(tuple(variants), shards)
 
 
 def train_language_models(
@@ -90,8 +99,8 @@ def train_language_models(
         raise ValueError(f"lang has more than {MAX_LANGUAGES} different values")
 
     fitted = KneserNey.fit(counts, order)
-    shards = max(1, math.ceil(fitted.terms.count() / shard_ngrams))
-    models = LanguageModels(languages, fitted, shards, _usual_bits(counts, fitted, languages))
+    shards = max(1, math.ceil(fitted.size / shard_ngrams))
+    models = LanguageModels(languages, fitted, shards, _usual_bits(fitted, languages))
     tables.discard("counts")
 
     scored = identify_out_of_fold(rows, models)
@@ -138,8 +147,8 @@ def _identify(
     spark, carried = documents.sparkSession, f"bits_{uuid4().hex}"
     tables = WorkingTables(spark, "language-scores")
     inputs = {"texts": whole_text(), "choices": choice}
-    for number, terms in enumerate(models.models.shards(models.shards, models.languages, variants)):
-        scan = _Scan(models.models.order, len(variants), spark.sparkContext.broadcast(terms))
+    for number, shard in enumerate(models.broadcasts(variants)):
+        scan = _Scan(models.models.order, len(variants), shard)
         if number < models.shards - 1:
             carry = partial(scan.carry, carried)
             summed = annotate(documents, f"{carried} array<double>", lambda f=carry: f, inputs)
@@ -270,10 +279,10 @@ def _count_ngrams(rows: DataFrame, order: int) -> DataFrame:
 
     columns = ", ".join(f"{fold}_sum long" for fold in folds)
     counted = rows.mapInArrow(count, f"gram binary, {columns}, lang string")
-    sums = [F.sum(f"{fold}_sum") for fold in folds]
-    whole = sum(sums)
-    others = ((whole - own).alias(name) for name, own in zip(_WITHOUT, sums))
-    return counted.groupBy("lang", "gram").agg(whole.alias("whole"), *others)
+    sums = counted.groupBy("lang", "gram").agg(*(F.sum(f"{f}_sum").alias(f) for f in folds))
+    others = (f"whole - {own} as {name}" for name, own in zip(_WITHOUT, folds))
+    whole = F.expr(" + ".join(folds))
+    return sums.withColumn("whole", whole).selectExpr("lang", "gram", "whole", *others)
 
 
 def _count_chunks(rows: pa.RecordBatch, order: int, folds: list[str]) -> Iterator[pa.RecordBatch]:
@@ -287,18 +296,18 @@ def _count_chunks(rows: pa.RecordBatch, order: int, folds: list[str]) -> Iterato
         yield pa.record_batch({"gram": spelled, **dict(zip(folds, seen))})
 
 
-def _usual_bits(counts: DataFrame, fitted: KneserNey, languages: list[str]) -> np.ndarray:
+def _usual_bits(fitted: KneserNey, languages: list[str]) -> np.ndarray:
     """What a character of each language costs on average in the model that lacks its text's fold.
 
     This is NaN for a language whose texts all lie in one fold, as no model is left to score them.
     """
-    own = {f"aside_{name}": F.col("whole") - F.col(name) for name in _WITHOUT}
-    aside = counts.withColumns(own).select("lang", "gram", *own)
-    bits = F.sum(sum(-F.col(f"aside_{name}") * F.log2(name) for name in _WITHOUT))
-    sizes = [F.sum(name) for name in own]
-    by_language = aside.join(fitted.probabilities, ["lang", "gram"]).groupBy("lang")
-    means = by_language.agg(bits / sum(sizes), sum(map(F.sign, sizes)).alias("folds"))
-    usual = dict(means.where("folds > 1").drop("folds").collect())
+    aside = f"transform(counts, n -> counts[{fitted.variants.index('whole')}] - n)"
+    folds = fitted.probabilities.selectExpr("*", f"posexplode({aside}) as (v, aside)")
+    means = folds.where("aside > 0").groupBy("lang").agg(
+        F.expr("sum(-aside * log2(probabilities[v])) / sum(aside)"),
+        F.expr("min(v) < max(v) as spans_folds"),
+    )
+    usual = dict(means.where("spans_folds").drop("spans_folds").collect())
     return np.array([usual.get(language, np.nan) for language in languages])
 
 

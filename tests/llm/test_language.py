@@ -4,6 +4,7 @@ from random import Random
 import numpy as np
 import pytest
 
+from tallyrail.llm.frames import WorkingTables
 from tallyrail.llm.kneser_ney import ALPHABET_SIZE, BASE_BITS, KneserNey, suffix_keys
 from tallyrail.llm.language import (
     CALIBRATION_FOLDS,
@@ -64,6 +65,35 @@ def test_probabilities_follow_the_recursion_and_add_up_to_one(spark):
     assert np.exp2(-bits(after)).sum() == pytest.approx(1)
 
 
+def test_each_variant_is_the_model_of_its_own_counts(spark):
+    texts = [prose(Random(0), 60).encode(), prose(Random(1), 9, "ba zu ki").encode(), b""]
+    counts = [Counter(zip(text, text[1:], text[2:])) for text in texts]
+    grams = list(counts[0] + counts[1])
+    rows = [("xx", np.array(g, np.uint32).tobytes(), *(own[g] for own in counts)) for g in grams]
+    model = KneserNey.fit(table(spark, "lang string, gram binary, a long, b long, c long", rows), 3)
+    ((terms,),) = model.shards(1, ["xx"], ["c", "b", "a"])
+    found = np.exp2(-BASE_BITS - terms.bits(suffix_keys(np.array(grams, np.uint32))))
+    expected = [[textbook_probability(own, gram) for own in counts[::-1]] for gram in grams]
+    assert found == pytest.approx(np.array(expected), rel=1e-5)
+    assert model.size == model.terms.count()
+
+
+def test_the_plans_of_a_fit_hardly_grow_with_the_variants(spark, monkeypatch, capsys):
+    save = WorkingTables.save
+
+    def explain_and_save(tables, name, frame):
+        frame.explain("formatted")
+        return save(tables, name, frame)
+
+    def planned(variants: int) -> int:
+        counts = table(spark, "lang string, gram binary", [("xx", "abc".encode("utf-32-le"))])
+        KneserNey.fit(counts.selectExpr("*", *(f"1L as seen_{n}" for n in range(variants))), 3)
+        return len(capsys.readouterr().out)
+
+    monkeypatch.setattr(WorkingTables, "save", explain_and_save)
+    assert planned(1 + CALIBRATION_FOLDS) < 1.2 * planned(1)
+
+
 def test_new_texts_are_recognised_and_foreign_ones_rejected(spark, models):
     random = Random(1)
     langs = list(SYLLABLES) * 30

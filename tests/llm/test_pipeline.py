@@ -1,6 +1,7 @@
 """The address here is made up for the test."""
 
 from random import Random
+from unittest.mock import Mock
 
 import pytest
 
@@ -65,6 +66,16 @@ def test_foreign_texts_go_although_they_carry_a_learned_language(spark, tmp_path
     assert [row.doc_id for row in in_order(kept)] == list(range(len(clean)))
 
 
+def test_calibrating_and_judging_share_one_copy_of_the_models(spark, tmp_path, monkeypatch):
+    random = Random(0)
+    tables = write_tables(spark, tmp_path, [(n, prose(random, 150), "xx") for n in range(30)])
+    docs = spark.read.parquet(f"{tables}/documents.parquet")
+    broadcast = Mock(wraps=spark.sparkContext.broadcast)
+    monkeypatch.setattr(spark.sparkContext, "broadcast", broadcast)
+    assert corpus_pipeline.keep_known_languages(spark, docs, tables).count() == 30
+    assert broadcast.call_count == 1
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES[1:])
 def test_later_stages_keep_null_and_empty_texts(spark, tmp_path, name, stage):
     tables = write_tables(spark, tmp_path, [(1, None, None), (2, "", None), (3, None, None)])
